@@ -1,0 +1,15 @@
+"""Joins of raw records, where one key may hold a large share of all rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def attach_aggregate(records: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join an aggregate with one row per key, in a way that lets Spark split a hot key.
+
+    Adaptive execution splits a skewed partition only if both sides of the join come straight from a shuffle.
+    An aggregate is already partitioned by its keys, so it would get none, and all records of a hot key would
+    go to one task. Rebalancing the aggregate, the far smaller side, gives it that shuffle.
+    """
+    return records.join(aggregate.hint("rebalance"), list(keys), "left")
