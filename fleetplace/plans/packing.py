@@ -1,0 +1,125 @@
+"""The search that one task runs on its shard of the fleet. ``optimizer`` prepares and shares out the work."""
+
+from dataclasses import dataclass
+from itertools import combinations
+
+import numpy as np
+import pandas as pd
+
+_PRICE_ROUNDS = 60
+
+
+@dataclass(frozen=True)
+class HostSets:
+    """Every set of a few hosts, with where it would send the requests of each origin.
+
+    ``members`` is sets × slots, padded with -1. ``latency_ms`` is origins × sets, to the nearest member, and
+    ``serving_slot`` is origins × sets, that member's slot. None of it depends on a service.
+    """
+
+    members: np.ndarray
+    latency_ms: np.ndarray
+    serving_slot: np.ndarray
+
+    @classmethod
+    def of(cls, origin_to_host_ms: np.ndarray, max_hosts: int) -> "HostSets":
+        hosts = range(origin_to_host_ms.shape[1])
+        chosen = (some for size in range(1, max_hosts + 1) for some in combinations(hosts, size))
+        members = np.array([some + (-1,) * (max_hosts - len(some)) for some in chosen])
+        to_members = np.where(members >= 0, origin_to_host_ms[:, members], np.inf)
+        return cls(members, to_members.min(axis=2), to_members.argmin(axis=2))
+
+
+def pack_shard(services: pd.DataFrame, sets: HostSets, prices: np.ndarray, room: np.ndarray) -> pd.DataFrame:
+    """Choose a host set per service within ``room`` (hosts × resources); one row per service and host.
+
+    A service for which no set has room gets no row.
+    """
+    services = services.sort_values("service_id", ignore_index=True)
+    demand, sizes = np.stack(services["demand"]), np.stack(services["instance_size"])
+    total = demand.sum(axis=1)
+    share = demand / np.where(total > 0, total, 1)[:, None]
+
+    is_member = sets.members >= 0
+    served = np.stack([share @ (sets.serving_slot == slot) for slot in range(is_member.shape[1])], axis=2)
+    served[total == 0] = is_member / is_member.sum(axis=1, keepdims=True)
+    needed = np.ceil(np.round(served * services["instances"].to_numpy()[:, None, None], 9))
+    instances = np.maximum(needed, 1) * is_member
+    cost = total[:, None] * (served * prices[sets.members]).sum(axis=2)
+    latency_ms = share @ sets.latency_ms
+    overshoot = np.maximum(latency_ms - services["budget_ms"].to_numpy()[:, None], 0).round(6)
+    overshoot[is_member.sum(axis=1) < services["min_hosts"].to_numpy()[:, None]] = np.inf
+
+    choices = _Search(sets.members, instances, sizes, cost, overshoot, room).run()
+    service, slot = np.nonzero(is_member[choices] & (choices >= 0)[:, None])
+    chosen = choices[service]
+    return pd.DataFrame(
+        {
+            "service_id": services["service_id"].to_numpy()[service],
+            "host": sets.members[chosen, slot],
+            "instances": instances[service, chosen, slot].astype(np.int64),
+            "requests": total[service] * served[service, chosen, slot],
+            "user_latency_ms": np.where(total[service] > 0, latency_ms[service, chosen], np.nan),
+        }
+    )
+
+
+@dataclass
+class _Search:
+    """Lagrangian relaxation of the shared limits, followed by a packing that keeps them strictly.
+
+    Arrays run over services × sets (× slots). Meeting the latency budget always comes before cost.
+    """
+
+    members: np.ndarray
+    instances: np.ndarray
+    sizes: np.ndarray
+    cost: np.ndarray
+    overshoot: np.ndarray
+    room: np.ndarray
+
+    def run(self) -> np.ndarray:
+        """The chosen set of each service, or -1."""
+        priced_cost = self._priced_cost(self._scarcity_prices())
+        free = self.room.astype(float)
+        choices = np.full(len(self.cost), -1)
+        bulk = self.instances[:, 0, 0] * (self.sizes / self.sizes.sum(axis=0)).max(axis=1)
+        for service in np.argsort(-bulk, kind="stable"):
+            choices[service] = self._take(service, priced_cost[service], free)
+        # The prices leave some cheap room unused. Those with most to gain may now move into it.
+        for service in np.argsort(-self.cost.max(axis=1), kind="stable"):
+            if choices[service] >= 0:
+                self._book(service, choices[service], free, sign=+1)
+            choices[service] = self._take(service, self.cost[service], free)
+        return choices
+
+    def _scarcity_prices(self) -> np.ndarray:
+        """A price per host and resource at which the services' free choices about fit the room."""
+        services = np.arange(len(self.cost))
+        barred = np.where(self.overshoot > self.overshoot.min(axis=1, keepdims=True), np.inf, 0.0)
+        worth = max(self.cost.min(axis=1).sum(), 1.0) / (self.instances[:, 0, 0] @ self.sizes)
+        prices = np.zeros(self.room.shape)
+        for step in range(_PRICE_ROUNDS):
+            choices = (self._priced_cost(prices) + barred).argmin(axis=1)
+            used = np.zeros(self.room.shape)
+            np.add.at(used, self.members[choices], self.instances[services, choices, :, None] * self.sizes[:, None])
+            excess = (used - self.room) / np.maximum(np.maximum(used, self.room), 1e-9)
+            prices = np.maximum(prices + worth * excess / (step + 5), 0)
+        return prices
+
+    def _priced_cost(self, prices: np.ndarray) -> np.ndarray:
+        per_instance = (self.sizes @ prices.T)[:, self.members]
+        return self.cost + np.einsum("ijk,ijk->ij", self.instances, per_instance)
+
+    def _take(self, service: int, cost: np.ndarray, free: np.ndarray) -> int:
+        """Book the best set that still has room for a service."""
+        fits = (self.instances[service] <= (free / self.sizes[service]).min(axis=1)[self.members]).all(axis=1)
+        overshoot = np.where(fits, self.overshoot[service], np.inf)
+        if np.isinf(overshoot.min()):
+            return -1
+        choice = int(np.where(overshoot == overshoot.min(), cost, np.inf).argmin())
+        self._book(service, choice, free, sign=-1)
+        return choice
+
+    def _book(self, service: int, choice: int, free: np.ndarray, sign: int) -> None:
+        np.add.at(free, self.members[choice], sign * np.outer(self.instances[service, choice], self.sizes[service]))
