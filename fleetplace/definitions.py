@@ -15,11 +15,13 @@ _INCLUDE = re.compile(r"^-- include (\w+)/(\w+)$", re.MULTILINE)
 def sql_for(job: Callable) -> str | None:
     """The statement for a job, or None if its result is random, learned or estimated."""
     statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return _expand(statement.read_text(encoding="utf-8")) if statement.is_file() else None
+    return expand(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 
-def _expand(statement: str) -> str:
+def expand(statement: str) -> str:
+    """Replace a statement's include lines by what they stand for."""
+
     def included(line: re.Match) -> str:
-        return _expand((files(__package__) / line[1] / "sql" / f"{line[2]}.sql").read_text(encoding="utf-8"))
+        return expand((files(__package__) / line[1] / "sql" / f"{line[2]}.sql").read_text(encoding="utf-8"))
 
     return _INCLUDE.sub(included, statement)

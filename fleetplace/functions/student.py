@@ -10,6 +10,8 @@ from fleetplace.functions.numeric import is_true, nan_to_null, varies
 DEFAULT_ALPHA = 0.05
 # Below this a double has too few digits left, and the p-value is reported as 0.
 SMALLEST_P_VALUE = 1e-300
+# At these degrees of freedom, both ways to a p-value are good to nine digits.
+_NEARLY_NORMAL_FREEDOM = 10_000_000
 
 
 class Sample(NamedTuple):
@@ -50,13 +52,16 @@ def one_sample_t(sample: Sample) -> Column:
 def two_sided_p(t: Column, freedom: Column) -> Column:
     """The chance of a statistic at least as far from zero as ``t``.
 
-    It equals the regularized incomplete beta function at ``freedom / (freedom + t²)``. For a small ``t``
-    and billions of observations that point rounds to 1, so there the mirrored form is used.
+    It equals the regularized incomplete beta function at ``freedom / (freedom + t²)``, a point that loses
+    digits as it nears 1. So a small ``t`` takes the mirrored form, and a very large sample Hill's (1970)
+    transformation to a normal deviate.
     """
     square, half = t * t, F.lit(0.5)
-    body = 1 - _regularized_beta(square / (freedom + square), half, freedom / 2)
-    tail = _regularized_beta(freedom / (freedom + square), freedom / 2, half)
-    return F.when(square < 1, body).when(square >= 1, tail)
+    body = 1 - _special("Beta", "regularizedBeta", square / (freedom + square), half, freedom / 2)
+    tail = _special("Beta", "regularizedBeta", freedom / (freedom + square), freedom / 2, half)
+    normal = _special("Erf", "erfc", F.sqrt((freedom - half) * F.log1p(square / freedom) / 2))
+    exact = F.when(square < 1, body).otherwise(tail)
+    return F.when(t.isNotNull(), F.when(freedom > _NEARLY_NORMAL_FREEDOM, normal).otherwise(exact))
 
 
 def flush_to_zero(p_value: Column) -> Column:
@@ -69,7 +74,7 @@ def is_significant(p_value: Column, alpha: float = DEFAULT_ALPHA) -> Column:
     return is_true(p_value < alpha)
 
 
-def _regularized_beta(x: Column, a: Column, b: Column) -> Column:
-    """Calls Commons Math, which is part of every Spark distribution."""
-    method = F.lit("org.apache.commons.math3.special.Beta"), F.lit("regularizedBeta")
-    return F.try_reflect(*method, x, a, b).cast("double")
+def _special(family: str, function: str, *arguments: Column) -> Column:
+    """Calls a special function of Commons Math, which is part of every Spark distribution."""
+    method = F.lit(f"org.apache.commons.math3.special.{family}"), F.lit(function)
+    return F.try_reflect(*method, *arguments).cast("double")

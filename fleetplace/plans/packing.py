@@ -6,7 +6,8 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 
-_PRICE_ROUNDS = 60
+_PRICE_STEPS = 40
+_TARGET_FILLS = (0.85, 0.8, 0.7)
 
 
 @dataclass(frozen=True)
@@ -79,34 +80,53 @@ class _Search:
     room: np.ndarray
 
     def run(self) -> np.ndarray:
-        """The chosen set of each service, or -1."""
-        priced_cost = self._priced_cost(self._scarcity_prices())
-        free = self.room.astype(float)
-        choices = np.full(len(self.cost), -1)
+        """The chosen set of each service, or -1.
+
+        Whole instances never fill a region exactly, and what spills over can crowd the last services out of
+        all regions near them. So the prices aim lower and lower until no service suffers that.
+        """
+        services, unavoidable = np.arange(len(self.cost)), self.overshoot.min(axis=1)
+        prices, attempts = np.zeros(self.room.shape), []
+        for fill in _TARGET_FILLS:
+            prices = self._scarcity_prices(prices, fill * self.room)
+            choices = self._pack(self._priced_cost(prices))
+            harm = (choices < 0).sum(), (self.overshoot[services, choices] > unavoidable).sum()
+            attempts.append((harm, choices))
+            if not any(harm):
+                break
+        return min(attempts, key=lambda attempt: attempt[0])[1]
+
+    def _scarcity_prices(self, prices: np.ndarray, target: np.ndarray) -> np.ndarray:
+        """Move the price of each host's resources until the services' free choices about meet the target.
+
+        A price rises while its resource is overbooked and falls otherwise, by a step that grows as long as
+        the direction holds and halves when it turns.
+        """
+        services = np.arange(len(self.cost))
+        barred = np.where(self.overshoot > self.overshoot.min(axis=1, keepdims=True), np.inf, 0.0)
+        spent_per_unit = max(self.cost.min(axis=1).sum(), 1.0) / (self.instances[:, 0, 0] @ self.sizes)
+        steps, direction = spent_per_unit / 50, np.zeros(target.shape)
+        for _ in range(_PRICE_STEPS):
+            choices = (self._priced_cost(prices) + barred).argmin(axis=1)
+            used = np.zeros(target.shape)
+            np.add.at(used, self.members[choices], self.instances[services, choices, :, None] * self.sizes[:, None])
+            previous, direction = direction, np.where(used > target, 1, -np.sign(prices))
+            steps = steps * np.select([direction * previous > 0, direction * previous < 0], [1.2, 0.5], 1.0)
+            prices = np.maximum(prices + direction * steps, 0)
+        return prices
+
+    def _pack(self, priced_cost: np.ndarray) -> np.ndarray:
+        free, choices = self.room.astype(float), np.full(len(self.cost), -1)
         bulk = self.instances[:, 0, 0] * (self.sizes / self.sizes.sum(axis=0)).max(axis=1)
         for service in np.argsort(-bulk, kind="stable"):
             choices[service] = self._take(service, priced_cost[service], free)
-        # The prices leave some cheap room unused. Those with most to gain may now move into it.
-        for service in np.argsort(-self.cost.max(axis=1), kind="stable"):
+        # The prices leave some cheap room unused. Those with most traffic for their bulk may now move into it.
+        for service in np.argsort(-self.cost.max(axis=1) / bulk, kind="stable"):
             if choices[service] >= 0:
                 self._book(service, choices[service], free, sign=+1)
             choices[service] = self._take(service, self.cost[service], free)
         return choices
 
-    def _scarcity_prices(self) -> np.ndarray:
-        """A price per host and resource at which the services' free choices about fit the room."""
-        services = np.arange(len(self.cost))
-        barred = np.where(self.overshoot > self.overshoot.min(axis=1, keepdims=True), np.inf, 0.0)
-        worth = max(self.cost.min(axis=1).sum(), 1.0) / (self.instances[:, 0, 0] @ self.sizes)
-        prices = np.zeros(self.room.shape)
-        for step in range(_PRICE_ROUNDS):
-            choices = (self._priced_cost(prices) + barred).argmin(axis=1)
-            used = np.zeros(self.room.shape)
-            np.add.at(used, self.members[choices], self.instances[services, choices, :, None] * self.sizes[:, None])
-            excess = (used - self.room) / np.maximum(np.maximum(used, self.room), 1e-9)
-            prices = np.maximum(prices + worth * excess / (step + 5), 0)
-        return prices
-
     def _priced_cost(self, prices: np.ndarray) -> np.ndarray:
         per_instance = (self.sizes @ prices.T)[:, self.members]
         return self.cost + np.einsum("ijk,ijk->ij", self.instances, per_instance)

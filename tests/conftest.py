@@ -7,7 +7,7 @@ import pytest
 
 from fleetplace.session import build_session
 from tests import messy_fleet
-from tests.support import write_fleet
+from tests.support import with_settings, write_fleet
 
 
 @pytest.fixture(scope="session")
@@ -24,6 +24,13 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles in several partitions, as large ones would be."""
+    with with_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A fleet of 300 services with five weeks of history."""

@@ -47,7 +47,7 @@ def tables(seed=7):
 
     def probe():
         latency_ms = pick([8.0, 16.0, 64.0, 100.0, 128.0, 300.5, 0.0, -1.0, NAN, None])
-        return pick(_SEEN_REGIONS[1:]), pick(_SEEN_REGIONS), latency_ms, moment([7, 8], [0, 2.5, 3, 5.75, 23])
+        return pick(_SEEN_REGIONS[1:]), pick(_SEEN_REGIONS), latency_ms, moment([7, 8], [0, 2.5, 3, 7.75, 12, 23])
 
     def record():
         service_id = pick(_SEEN_IDS)

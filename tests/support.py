@@ -1,8 +1,10 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -12,11 +14,43 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetplace.runtime import small_frame
 from fleetplace.schemas import TABLES
+from fleetplace.sources.files import Folder
 
 NAN = float("nan")
 INF = float("inf")
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping_before_publish(allowed=0):
+    """Stop a job when it has written its data and is about to publish it, after ``allowed`` that succeed."""
+    publish, calls = Folder.publish_json, iter(range(allowed))
+
+    def publish_or_stop(folder, name, value):
+        if next(calls, None) is None:
+            raise Stop
+        publish(folder, name, value)
+
+    with patch.object(Folder, "publish_json", publish_or_stop):
+        yield
+
+
+@contextmanager
+def with_settings(spark, settings):
+    """Change session settings for a while."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def at(text):
     return datetime.fromisoformat(text)
 
