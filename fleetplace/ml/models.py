@@ -27,9 +27,8 @@ from fleetplace.sources.csv_files import read_csv, write_csv
 from fleetplace.sources.files import Folder
 
 _TREE_MODELS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestClassificationModel)}
-# Boosting runs a Spark job per level of every tree. A task needs about this many rows to be worth starting.
-_ROWS_PER_TASK = 50_000
-_MAX_TASKS = 10_000
+# Starting a task and merging its statistics costs about as much as passing over this many rows.
+_TASK_OVERHEAD_ROWS = 5_000
 
 
 @dataclass(frozen=True)
@@ -131,12 +130,13 @@ def fit_strategy_model(services: DataFrame, settings: TreeSettings = DEFAULT_SET
 def in_fixed_layout(examples: DataFrame, keys: list[str]) -> DataFrame:
     """Partition and order rows by their unique keys alone.
 
-    MLlib draws its samples partition by partition, so this is what makes a rerun agree on any cluster.
+    MLlib draws its samples partition by partition, so this is what makes a rerun agree on any cluster. A fit
+    makes hundreds of passes; the number of tasks balances each one's rows against the overhead of them all.
     """
-    tasks = math.ceil(examples.count() / _ROWS_PER_TASK)
+    tasks = math.ceil(math.sqrt(examples.count() / _TASK_OVERHEAD_ROWS))
     if not tasks:
         raise ValueError("There are no usable training rows.")
-    return examples.repartition(min(tasks, _MAX_TASKS), *keys).sortWithinPartitions(*keys)
+    return examples.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
 def _fit(
