@@ -34,8 +34,8 @@ def at_hour(start: Column | str, hours: Column | str) -> Column:
 
 
 def hour_start(timestamp: Column | str = "timestamp") -> Column:
-    """The start of the clock hour that a timestamp falls in."""
-    return at_hour(day_of(timestamp), F.hour(timestamp))
+    """A grouping key: the start of the clock hour. Like any time window, it drops rows without a time."""
+    return F.window(timestamp, "1 hour").start
 
 
 def week_start(timestamp: Column | str = "timestamp") -> Column:
@@ -79,11 +79,6 @@ class DemandProfile:
         dayparts = (self.peak, self.night, self.shoulder)
         return sorted({level * scale for level in dayparts for scale in (1.0, float(self.weekend))})
 
-    def period(self, timestamp: Column | str = "timestamp") -> Column:
-        """One of the week's six periods, such as ``weekend_night``."""
-        days = F.when(is_weekend(timestamp), "weekend_").otherwise("weekday_")
-        return F.concat(days, self.daypart(timestamp))
-
     def _by_daypart(self, timestamp: Column | str, peak: object, night: object, shoulder: object) -> Column:
         hour = F.hour(timestamp)
         return (

@@ -13,6 +13,7 @@ from fleetplace.ml.datasets import (
 )
 from fleetplace.ml.models import Model
 from fleetplace.operators.regions import in_every_region
+from fleetplace.operators.skew import NO_SALTING
 from fleetplace.plans.routing import priced_regions
 from fleetplace.plans.rules import regions_wanted
 from fleetplace.runtime import broadcast_if_small, spread
@@ -91,5 +92,5 @@ def _with_usual_instances(rows: DataFrame, placement: DataFrame) -> DataFrame:
 
 def _predict_latency(model: Model, features: LatencyFeatures, candidates: DataFrame, *keep: str) -> DataFrame:
     """Add ``predicted_latency_ms``. Services without a CPU quota are unlike any seen in training and left out."""
-    scored = model.predict(features.attach(candidates).where(is_finite("cpu_cores")))
+    scored = model.predict(features.attach(candidates, NO_SALTING).where(is_finite("cpu_cores")))
     return scored.select(*candidates.columns, *keep, F.col("prediction").alias("predicted_latency_ms"))

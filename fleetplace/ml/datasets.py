@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetplace.functions.numeric import is_finite, is_true, present
 from fleetplace.operators.features import outbound_latency, regions_per_service, traffic_features
-from fleetplace.operators.joins import attach_aggregate
 from fleetplace.operators.ordering import exact_median
+from fleetplace.operators.skew import Salting
 from fleetplace.runtime import broadcast_if_small, materialize, materialize_all
 from fleetplace.schemas import DEPLOYMENT
 
@@ -75,12 +75,16 @@ class LatencyFeatures:
         """The same features, computed now, for attaching more than once."""
         return LatencyFeatures(self.services, *materialize_all(self.traffic_stats, self.outbound))
 
-    def attach(self, deployments: DataFrame) -> DataFrame:
-        """Add the features to rows with a service, a region and ``instances``. Missing ones become 0."""
+    def attach(self, deployments: DataFrame, salting: Salting | None = None) -> DataFrame:
+        """Add the features to rows with a service, a region and ``instances``. Missing ones become 0.
+
+        Without a ``salting``, the rows are searched for hot services.
+        """
+        salting = salting or Salting.for_records(deployments)
         added = [*_SERVICE_DETAILS, *_TRAFFIC_DETAILS, "avg_outbound_latency"]
         return (
-            attach_aggregate(deployments, self.traffic_stats, DEPLOYMENT)
-            .join(self.services.select("service_id", *_SERVICE_DETAILS), "service_id", "left")
+            salting.left_join(deployments, self.traffic_stats, DEPLOYMENT)
+            .transform(salting.left_join, self.services.select("service_id", *_SERVICE_DETAILS), ["service_id"])
             .join(broadcast_if_small(self.outbound), "region", "left")
             .select(*deployments.columns, *added)
             .transform(fill_missing, ["instances", *added])

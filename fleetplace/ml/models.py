@@ -21,6 +21,7 @@ from fleetplace.ml.datasets import (
 )
 from fleetplace.ml.scaling import Scaler
 from fleetplace.ml.splits import balanced_class_weights
+from fleetplace.operators.skew import NO_SALTING
 from fleetplace.runtime import materialize, small_frame
 from fleetplace.schemas import DEPLOYMENT
 from fleetplace.sources.csv_files import read_csv, write_csv
@@ -105,7 +106,7 @@ def fit_latency_model(
     examples = materialize(
         records.groupBy(*DEPLOYMENT, or_zero("instances").alias("instances"))
         .agg(F.sum(copies).alias("weight"), (F.sum(copies * F.col(LATENCY_LABEL)) / F.sum(copies)).alias("label"))
-        .transform(features.attach)
+        .transform(features.attach, NO_SALTING)
         .transform(feature_matrix, [*DEPLOYMENT, "weight"], LATENCY_FEATURES, "label")
     )
     booster = GBTRegressor(

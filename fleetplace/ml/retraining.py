@@ -71,8 +71,9 @@ def retrain_latency_model(
         model = fit_latency_model(training.withColumn("copies", F.lit(1)), features, settings)
         model.save(spark, f"{run.path}/{name}")
         train_rows, mean_label = training.agg(F.count("*"), F.avg(LATENCY_LABEL)).first()
-        errors = (F.sqrt(F.avg((F.col(LATENCY_LABEL) - guess) ** 2)) for guess in (mean_label, F.col("prediction")))
-        trial = Trial(name, cutoff, train_rows, *model.predict(features.attach(test)).agg(F.count("*"), *errors).first())
+        scored = model.predict(features.attach(test))
+        results = scored.agg(F.count("*"), _rmse(F.lit(mean_label)), _rmse(F.col("prediction"))).first()
+        trial = Trial(name, cutoff, train_rows, *results)
         run.write_json(f"{name}/{SCORES_FILE}", asdict(trial) | {"cutoff_day": cutoff.isoformat()})
         return trial
 
@@ -86,3 +87,7 @@ def retrain_latency_model(
 
 def _is_known_on(day: date) -> Column:
     return F.col("timestamp") < local_time(day + timedelta(days=1))
+
+
+def _rmse(guess: Column) -> Column:
+    return F.sqrt(F.avg((F.col(LATENCY_LABEL) - guess) ** 2))

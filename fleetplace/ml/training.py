@@ -22,7 +22,7 @@ from fleetplace.ml.models import DEFAULT_SETTINGS, Model, TreeSettings, fit_late
 from fleetplace.ml.splits import counted_split, stratified_split, unfold_copies
 from fleetplace.operators.reports import class_distribution
 from fleetplace.runtime import materialize
-from fleetplace.schemas import DEPLOYMENT
+from fleetplace.schemas import PLACEMENT_KEY
 from fleetplace.sources.files import Folder
 
 SCORES_FILE = "scores.json"
@@ -36,10 +36,7 @@ class LatencyTraining:
     name = "latency"
 
     def __init__(self, placement: DataFrame, features: LatencyFeatures, settings: TreeSettings = DEFAULT_SETTINGS):
-        labelled = placement.where(is_finite(LATENCY_LABEL))
-        self._records = counted_split(
-            labelled.select(*DEPLOYMENT, "timestamp", "instances", LATENCY_LABEL), seed=settings.seed
-        )
+        self._placement = placement
         self._features = features
         self._settings = settings
 
@@ -49,17 +46,22 @@ class LatencyTraining:
 
     def run(self, models_dir: str) -> DataFrame:
         """Fit and save the model with its test scores. Returns every usable record with its prediction."""
-        spark, folder = self._records.sparkSession, f"{models_dir}/{self.name}"
+        spark, folder = self._placement.sparkSession, f"{models_dir}/{self.name}"
         model = self.fit()
         model.save(spark, folder)
         scored = model.predict(self._features.attach(self._records).where(all_finite(LATENCY_FEATURES)))
         predictions = unfold_copies(
-            materialize(scored.select(*DEPLOYMENT, "timestamp", LATENCY_LABEL, "is_test", "prediction", "copies"))
+            materialize(scored.select(*PLACEMENT_KEY, LATENCY_LABEL, "is_test", "prediction", "copies"))
         )
         scores = regression_metrics(predictions.where("is_test"), LATENCY_LABEL).first().asDict()
         _save_scores(Folder(spark, folder), scores)
         return predictions
 
+    @cached_property
+    def _records(self) -> DataFrame:
+        labelled = self._placement.where(is_finite(LATENCY_LABEL)).select(*PLACEMENT_KEY, "instances", LATENCY_LABEL)
+        return materialize(counted_split(labelled, seed=self._settings.seed))
+
 
 class StrategyTraining:
     """The classifier of single- against multi-region services, with its split of the catalog."""

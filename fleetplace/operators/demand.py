@@ -17,7 +17,7 @@ from fleetplace.functions.calendar import (
 from fleetplace.functions.numeric import is_finite, or_zero, present
 from fleetplace.operators.regions import in_every_region
 from fleetplace.operators.traffic import hourly_requests
-from fleetplace.runtime import spread
+from fleetplace.runtime import broadcast_if_small, spread
 
 DEFAULT_HORIZON_DAYS = 90
 
@@ -108,7 +108,7 @@ def demand_projection_error(
     projected = _expected_requests(profile.multiplier("hour_start"))
     return (
         hourly_requests(traffic)
-        .join(_with_demand(regions), "region")
+        .join(broadcast_if_small(_with_demand(regions)), "region")
         .join(_declared_rates(services), "service_id")
         .groupBy(
             "region",

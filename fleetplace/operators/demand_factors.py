@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetplace.functions.calendar import DEFAULT_PROFILE, DemandProfile
+from fleetplace.functions.calendar import DEFAULT_PROFILE, DemandProfile, is_weekend
 from fleetplace.functions.numeric import present
 from fleetplace.operators.regions import name_array, region_names
 from fleetplace.runtime import materialize, small_frame
@@ -54,11 +54,12 @@ def fit_demand_factors(
 def _cells_per_service(traffic: DataFrame, names: list[str], profile: DemandProfile) -> DataFrame:
     """Per service, the rows and requests in each of its cells. Cells number the regions × periods grid."""
     region = F.array_position(name_array(names), F.col("region")) - 1
-    period = F.array_position(name_array(PERIODS), F.col("period")) - 1
+    period_name = F.concat(F.when(F.col("is_weekend"), "weekend_").otherwise("weekday_"), "daypart")
+    period = F.array_position(name_array(PERIODS), period_name) - 1
     cell = F.struct((region * len(PERIODS) + period).alias("cell"), "samples", "requests")
     return (
         traffic.where(present("service_id", "timestamp") & (F.col("requests") > 0) & F.col("region").isin(names))
-        .groupBy("service_id", "region", profile.period().alias("period"))
+        .groupBy("service_id", "region", is_weekend().alias("is_weekend"), profile.daypart().alias("daypart"))
         .agg(F.count("*").alias("samples"), F.sum(F.col("requests").cast("double")).alias("requests"))
         .groupBy("service_id")
         .agg(F.collect_list(cell).alias("cells"), F.sum("requests").alias("requests"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetplace.functions.calendar import day_of
 from fleetplace.functions.numeric import is_finite, or_zero, present
-from fleetplace.runtime import materialize
+from fleetplace.runtime import broadcast_if_small, materialize
 from fleetplace.schemas import LINK
 
 # The latency assumed within one region.
@@ -67,7 +67,7 @@ def latency_band_breaches(latency: DataFrame, bands: DataFrame) -> DataFrame:
     reading = F.col("latency_ms")
     return (
         latency.where(is_good_probe() & present("timestamp") & (F.col("region1") != F.col("region2")))
-        .join(two_way_bands(bands), LINK)
+        .join(broadcast_if_small(two_way_bands(bands)), LINK)
         .groupBy(*LINK, day_of().alias("day"))
         .agg(
             F.count("*").alias("samples"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplace.functions.numeric import or_zero
-from fleetplace.runtime import materialize
+from fleetplace.runtime import broadcast_if_small, materialize
 
 SORT_KEY = "sort_key"
 # The keys of ``with_sort_key`` count up within a partition: a block has at most 2**18 rows.
@@ -55,7 +55,7 @@ def nth_sort_key(rows: DataFrame, by: str, position: Column, block_bits: int = S
         .where(F.col("wanted").between(1, F.col("block_size")))
     )
     return (
-        blocked.join(wanted_block, [by, "_block"])
+        blocked.join(broadcast_if_small(wanted_block), [by, "_block"])
         .withColumn("place", F.row_number().over(Window.partitionBy(by, "_block").orderBy(SORT_KEY)))
         .where(F.col("place") == F.col("wanted"))
         .select(by, SORT_KEY, "group_size")

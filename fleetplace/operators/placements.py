@@ -11,6 +11,7 @@ from fleetplace.functions.calendar import day_of
 from fleetplace.functions.numeric import finite_or_null, is_finite, or_zero, present, total
 from fleetplace.operators.regions import name_array
 from fleetplace.operators.traffic import daily_requests, hourly_requests
+from fleetplace.runtime import materialize
 from fleetplace.schemas import DEPLOYMENT
 
 
@@ -113,15 +114,19 @@ def instance_rightsizing(
 
     A busy hour is the 95th percentile of hourly requests, and one core serves ``requests_per_core`` of them.
     """
-    sized = daily_deployments(placement.where(present("instances")))
-    latest_day = placement.where(present(*DEPLOYMENT, "instances")).agg(day_of(F.max("timestamp"))).scalar()
+    sized = placement.where(present(*DEPLOYMENT, "instances"))
+    # As a constant, the latest day lets the scan skip the files of all earlier ones.
+    latest_day = sized.agg(day_of(F.max("timestamp"))).first()[0]
     cores = F.col("cpu_cores")
-    sizes = services.where(is_finite(cores) & (cores > 0)).select("service_id", "cpu_cores")
+    running = materialize(
+        daily_deployments(sized.where(F.col("timestamp") >= F.lit(latest_day).cast("timestamp_ntz")))
+        .join(services.where(is_finite(cores) & (cores > 0)), "service_id")
+        .select(*DEPLOYMENT, "instances", "cpu_cores")
+    )
+    hours = hourly_requests(traffic).join(running, DEPLOYMENT, "semi")
     needed = F.greatest(F.ceil(F.col("p95_requests") / (requests_per_core * cores)), F.lit(1))
     return (
-        sized.where(F.col("day") == latest_day)
-        .join(sizes, "service_id")
-        .join(_busy_hour_requests(traffic), DEPLOYMENT, "left")
+        running.join(_busy_hour_requests(hours), DEPLOYMENT, "left")
         .withColumn("p95_requests", or_zero("p95_requests"))
         .select(
             *DEPLOYMENT,
@@ -170,13 +175,12 @@ def _daily_hosts(placement: DataFrame) -> DataFrame:
     return days.groupBy("service_id", "day").agg(F.collect_list("region").alias("hosts"))
 
 
-def _busy_hour_requests(traffic: DataFrame) -> DataFrame:
+def _busy_hour_requests(hourly: DataFrame) -> DataFrame:
     """The nearest-rank 95th percentile of each deployment's hourly requests."""
     hours = Window.partitionBy(*DEPLOYMENT).orderBy("requests")
     all_hours = hours.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        hourly_requests(traffic)
-        .withColumn("is_p95", F.row_number().over(hours) == F.ceil(95 * F.count("*").over(all_hours) / 100))
+        hourly.withColumn("is_p95", F.row_number().over(hours) == F.ceil(95 * F.count("*").over(all_hours) / 100))
         .where("is_p95")
         .select(*DEPLOYMENT, F.col("requests").alias("p95_requests"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetplace.functions.calendar import DAYS_PER_WEEK, day_of, hour_start, week_start
 from fleetplace.functions.numeric import finite_or_null, or_zero, present, total
+from fleetplace.runtime import broadcast_if_small
 from fleetplace.schemas import DEPLOYMENT
 
 # HyperLogLog sketches of 2**14 registers have a standard error of 0.8%.
@@ -101,7 +102,7 @@ def cost_rollup(traffic: DataFrame, regions: DataFrame) -> DataFrame:
         traffic.where(present("region", "requests", "timestamp"))
         .groupBy(*DEPLOYMENT, week_start().alias("week_start"))
         .agg(F.sum("requests").alias("requests"))
-        .join(regions, "region", "left")
+        .join(broadcast_if_small(regions), "region", "left")
         .withColumn("provider", F.coalesce("provider", F.lit("unknown")))
     )
     # A rollup of no rows has no total. One blank row makes sure of it, and its own subtotals are left out.

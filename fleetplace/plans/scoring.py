@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetplace.functions.numeric import is_true, or_zero, present, smoothed_ratio, total
-from fleetplace.operators.joins import attach_aggregate
+from fleetplace.operators.skew import NO_SALTING, Salting
 from fleetplace.plans.rules import recommend_plan
 from fleetplace.runtime import broadcast_if_small, materialize, materialize_all
 from fleetplace.schemas import DEPLOYMENT
@@ -20,17 +20,23 @@ INCUMBENT = "incumbent"
 
 
 def enrich_plan(
-    plans: DataFrame, services: DataFrame, demand: DataFrame, outbound: DataFrame, regions: DataFrame
+    plans: DataFrame,
+    services: DataFrame,
+    demand: DataFrame,
+    outbound: DataFrame,
+    regions: DataFrame,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """Attach expected traffic, criticality, the region's ``avg_latency`` and the ``cost`` to every plan row.
 
     All figures of ``demand`` are attached, as 0 where there are none. Latency and cost stay null where the
-    region is unmeasured or unpriced.
+    region is unmeasured or unpriced. Without a ``salting``, the plans are searched for hot services.
     """
+    salting = salting or Salting.for_records(plans)
     figures = [name for name in demand.columns if name not in DEPLOYMENT]
     return (
-        attach_aggregate(plans, demand, DEPLOYMENT)
-        .join(services.select("service_id", "latency_critical"), "service_id", "left")
+        salting.left_join(plans, demand, DEPLOYMENT)
+        .transform(salting.left_join, services.select("service_id", "latency_critical"), ["service_id"])
         .join(broadcast_if_small(outbound), "region", "left")
         .join(broadcast_if_small(regions.select("region", "cost_per_request")), "region", "left")
         .select(
@@ -51,7 +57,7 @@ def plan_metrics(
     lines = plans.groupBy("strategy", *DEPLOYMENT).agg(F.count("*").alias("copies"))
     requests = F.col("copies") * F.col("avg_requests")
     per_service = (
-        enrich_plan(lines, services, demand, outbound, regions)
+        enrich_plan(lines, services, demand, outbound, regions, NO_SALTING)
         .groupBy("strategy", "service_id", "latency_critical")
         .agg(
             F.sum("copies").alias("pairs"),
@@ -115,7 +121,7 @@ def region_count_sweep(
     demand, outbound = materialize_all(demand, outbound)
     widest = recommend_plan(services, demand, outbound, k_critical=max_regions, k_other=max_regions)
     per_slot = (
-        enrich_plan(widest.select(*DEPLOYMENT, "slot"), services, demand, outbound, regions)
+        enrich_plan(widest.select(*DEPLOYMENT, "slot"), services, demand, outbound, regions, NO_SALTING)
         .groupBy("slot", is_true("latency_critical").alias("is_critical"))
         .agg(
             F.count("*").alias("pairs"),

@@ -76,11 +76,14 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks that keeps all cores busy and each task's share of a shuffle small enough."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share ``rows`` among all cores ahead of a step that does far more work than its input suggests."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return rows.repartition(parallelism(rows.sparkSession), *keys)
 
 
 def evaluate_once(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -11,6 +11,14 @@ from fleetplace.sources import csv_files, delivery, merges, report_files, tables
 from fleetplace.sources.tables import Fleet
 from fleetplace.sources.traffic_statistics import TrafficStatistics
 
+EXAMPLE_STATEMENT = """
+    SELECT latency_critical, count(*) AS num_services, sum(requests) AS total_requests
+    FROM services
+    LEFT JOIN (SELECT service_id, sum(requests) AS requests FROM traffic_patterns GROUP BY service_id)
+        USING (service_id)
+    GROUP BY latency_critical
+"""
+
 
 def load_csv_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a CSV delivery into the four base tables and report what was stored and rejected."""
@@ -76,3 +84,9 @@ def read_experiment_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the four base tables."""
     return tables.table_row_counts({name: tables.read_table(spark, data_dir, name) for name in schemas.BASE_TABLES})
+
+
+def query_tables(spark: SparkSession, data_dir: str, statement: str = EXAMPLE_STATEMENT) -> DataFrame:
+    """Run a Spark SQL statement over the four base tables, by default one for traffic by criticality."""
+    tables.load_tables(spark, data_dir)
+    return spark.sql(statement)

@@ -103,8 +103,9 @@ class VersionedTable:
     def accumulate(
         self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
-        """Merge rows into a table of summaries. ``summarize`` must take its own results as input too."""
-        self.merge(summarize(rows), lambda stored, changes: summarize(stored.unionByName(changes)), batch_id)
+        """Merge raw rows into a table of summaries. ``summarize`` must take its own results as rows too."""
+        if not self._includes(batch_id) and (touched := self.partitions_of(rows)):
+            self._publish(summarize(self.read(touched).unionByName(rows)), touched, batch_id)
 
     def _includes(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self.version.last_batch

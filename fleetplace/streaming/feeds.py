@@ -9,6 +9,7 @@ from fleetplace.sources.files import Folder
 from fleetplace.sources.tables import read_table, table_path
 
 DEFAULT_BATCHES = 3
+_COMPLETE = "_complete.json"
 
 
 def watch(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
@@ -17,8 +18,10 @@ def watch(spark: SparkSession, path: str, table: str, files_per_batch: int | Non
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-def replay(spark: SparkSession, data_dir: str, table: str, landing_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """A stored table as a stream of about that many batches, as for a backfill.
+def replay(
+    spark: SparkSession, data_dir: str, table: str, landing_dir: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
+    """A stored table as a stream of at least that many batches, if it has the rows, as for a backfill.
 
     A batch is made of whole files. A table of enough files is streamed where it lies, and files added to it
     later are picked up. One of fewer is first cut into pieces under ``landing_dir``, once, in its stored order.
@@ -26,9 +29,16 @@ def replay(spark: SparkSession, data_dir: str, table: str, landing_dir: str, bat
     rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
     num_files = len(rows.inputFiles())
     landing = Folder(spark, table_path(landing_dir, table))
-    if num_files < batches and not landing.contains("_SUCCESS"):
+    if num_files < batches and not landing.contains(_COMPLETE):
         piece = max(math.ceil(rows.count() / batches), 1)
         rows.write.option("maxRecordsPerFile", piece).parquet(landing.path, mode="overwrite")
-    if landing.contains("_SUCCESS"):
+        landing.write_json(_COMPLETE, {"source": path})
+    if landing.contains(_COMPLETE):
         path, num_files = landing.path, len(landing.names("*.parquet"))
-    return watch(spark, path, table, max(math.ceil(num_files / batches), 1))
+    return watch(spark, path, table, _files_per_batch(num_files, batches))
+
+
+def _files_per_batch(num_files: int, batches: int) -> int:
+    """An even share of the files, rounded up unless that would leave the last batch empty."""
+    share = math.ceil(num_files / batches)
+    return max(share if share * (batches - 1) < num_files else share - 1, 1)

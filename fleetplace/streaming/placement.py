@@ -30,7 +30,7 @@ class CurrentPlacement(LiveTable):
     def start(self, placement: DataFrame) -> StreamingQuery:
         """Follow a stream of placement records."""
         keyed = placement.where(present(*DEPLOYMENT, "timestamp"))
-        return self._start(keyed.select(*DEPLOYMENT, "timestamp", "instances"))
+        return self._start(keyed.select(*DEPLOYMENT, "timestamp", "instances", day_of().alias("day")))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._deployments.accumulate(batch, _latest_reports, batch_id)

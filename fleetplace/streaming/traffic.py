@@ -48,8 +48,16 @@ class TrafficIngest(LiveTable):
 
     def _append_unseen(self, valid: DataFrame) -> None:
         days = [day for (day,) in valid.select("day").distinct().collect()]
-        arrived, stored = valid.distinct(), self.read().where(F.col("day").isin(days))
-        unseen = arrived.join(stored, [arrived[name].eqNullSafe(stored[name]) for name in TRAFFIC_PATTERNS.names], "anti")
+        stored = self.read().where(F.col("day").isin(days))
+        # One aggregation drops both the repeats within the batch and the rows that are stored already.
+        unseen = (
+            stored.withColumn("is_stored", F.lit(True))
+            .unionByName(valid.withColumn("is_stored", F.lit(False)))
+            .groupBy(*valid.columns)
+            .agg(F.max("is_stored").alias("is_stored"))
+            .where(~F.col("is_stored"))
+            .drop("is_stored")
+        )
         unseen.hint("rebalance", "day").write.parquet(f"{self.path}/rows", "append", "day")
 
     def _read_folder(self, name: str, schema: StructType) -> DataFrame:

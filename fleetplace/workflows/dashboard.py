@@ -9,7 +9,7 @@ from fleetplace.operators import reports
 from fleetplace.operators.features import pair_latency_features
 from fleetplace.runtime import materialize, stack
 from fleetplace.schemas import IMPROVEMENTS, LINK
-from fleetplace.sources.report_files import flatten_reports, parse_archive
+from fleetplace.sources.report_files import flatten_reports, is_json_object, parse_archive
 
 
 def dashboard_tables(services: DataFrame, latency: DataFrame, archive: DataFrame) -> dict[str, DataFrame]:
@@ -24,7 +24,7 @@ def dashboard_tables(services: DataFrame, latency: DataFrame, archive: DataFrame
 
 def latest_report(archive: DataFrame) -> DataFrame:
     """The newest readable report of an archive; no row if there is none."""
-    return parse_archive(archive).where("is_readable").orderBy(F.desc("report_id")).limit(1)
+    return parse_archive(archive.where(is_json_object("report_json")).orderBy(F.desc("report_id")).limit(1))
 
 
 def panels(services: DataFrame, latency: DataFrame, report: DataFrame) -> DataFrame:

@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -113,6 +114,13 @@ def assert_rows(actual, expected, ordered=False, tolerance=1e-9):
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def physical_plan(rows):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _as_tuples(name, rows):
     names = TABLES[name].names
     return [tuple(row.get(column) for column in names) if isinstance(row, dict) else row for row in rows]

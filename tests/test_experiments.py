@@ -4,6 +4,7 @@ import json
 import math
 from collections import defaultdict
 from datetime import timedelta
+from statistics import fmean
 
 import numpy as np
 import pytest
@@ -46,7 +47,7 @@ def pooled_test(first, second):
 
 def ttest_row(control, treatment):
     t, freedom, p = pooled_test(control, treatment)
-    means = [float(np.mean(arm)) if arm else None for arm in (control, treatment)]
+    means = [fmean(arm) if arm else None for arm in (control, treatment)]
     return len(control), len(treatment), *means, t, freedom, p, p is not None and p < 0.05
 
 
@@ -100,10 +101,15 @@ def test_plan_latency_ttest(spark, fleet_dir):
 
 def test_link_congestion_ttest(spark, messy_dir):
     probes = expand("WITH\n-- include operators/calendar_cte\n,\n-- include operators/banded_probes_cte\n")
-    by_daypart = "SELECT region1, region2, daypart, latency_ms FROM probes JOIN calendar ON hour = hour(timestamp) AND is_weekend"
+    by_daypart = """
+        SELECT region1, region2, daypart, latency_ms
+        FROM probes JOIN (SELECT DISTINCT hour, daypart FROM calendar) ON hour = hour(timestamp)
+    """
     arms = grouped(sql_rows(messy_dir, probes + by_daypart))
     expected = [
-        (*key, *ttest_row(arms.get((*key[:2], "night"), []), values)) for key, values in arms.items() if key[2] != "night"
+        (*key, *ttest_row(arms.get((*key[:2], "night"), []), values))
+        for key, values in arms.items()
+        if key[2] != "night"
     ]
     assert_rows(jobs.link_congestion_ttest(spark, messy_dir), expected, tolerance=1e-7)
     assert any(row[-2] is not None for row in expected)
@@ -122,7 +128,8 @@ def test_paired_plan_test(spark, fleet_dir):
 
 
 def test_ttest_from_summary(spark, fleet_dir):
-    means = f"SELECT report_id, control_avg_latency_ms, treatment_avg_latency_ms FROM ({sql_for(read_experiment_reports)})"
+    reports = sql_for(read_experiment_reports)
+    means = f"SELECT report_id, control_avg_latency_ms, treatment_avg_latency_ms FROM ({reports})"
     expected = []
     for report_id, control, treatment in sql_rows(fleet_dir, means):
         if None not in (control, treatment):
@@ -135,8 +142,8 @@ def test_ttest_from_summary(spark, fleet_dir):
 
 @pytest.mark.usefixtures("many_partitions")
 def test_latency_shift_tests(spark, fleet_dir):
-    statement = "SELECT service_id, region, timestamp::DATE, avg_latency_ms FROM service_placement WHERE isfinite(avg_latency_ms)"
-    readings = [row for row in sql_rows(fleet_dir, statement) if None not in row]
+    statement = "SELECT service_id, region, timestamp::DATE, avg_latency_ms FROM service_placement"
+    readings = [row for row in sql_rows(fleet_dir, statement) if None not in row and math.isfinite(row[3])]
     first_recent = max(day for _, _, day, _ in readings) - timedelta(days=6)
     periods = grouped((service, region, day >= first_recent, ms) for service, region, day, ms in readings)
     tests = []
@@ -144,7 +151,7 @@ def test_latency_shift_tests(spark, fleet_dir):
         earlier, recent = periods[*deployment, False], periods[*deployment, True]
         t, _, p = pooled_test(recent, earlier)
         if t is not None:
-            tests.append((*deployment, len(earlier), len(recent), float(np.mean(earlier)), float(np.mean(recent)), t, p))
+            tests.append((*deployment, len(earlier), len(recent), fmean(earlier), fmean(recent), t, p))
     tests.sort(key=lambda test: test[-1])
     scaled = [test[-1] * len(tests) / rank for rank, test in enumerate(tests, start=1)]
     expected = [(*test, min(scaled[index:]), min(scaled[index:]) < 0.05) for index, test in enumerate(tests)]
@@ -160,7 +167,7 @@ def test_bootstrap_plan_intervals(spark, fleet_dir):
     gains = grouped(sql_rows(fleet_dir, LATENCIES + "SELECT strategy, gain_ms FROM gains"))
     found = jobs.bootstrap_plan_intervals(spark, fleet_dir).collect()
 
-    exact = [(*plan, len(values), float(np.mean(values))) for plan, values in gains.items()]
+    exact = [(*plan, len(values), fmean(values)) for plan, values in gains.items()]
     assert_rows([row[:3] for row in found], exact, tolerance=1e-6)
     for row in found:
         values = gains[row.strategy,]
@@ -198,7 +205,8 @@ def test_ab_test_report_follows_from_its_saved_plans(spark, fleet_dir, tmp_path)
     (report_file,) = (tmp_path / "out" / "report.json").glob("part-*")
     report = json.loads(report_file.read_text())
     assert list(report) == ["control_metrics", "treatment_metrics", "improvements", "statistical_significance"]
-    assert_rows(summary, [[value for section in report.values() for name, value in section.items() if name != "strategy"]])
+    figures = [value for section in report.values() for name, value in section.items() if name != "strategy"]
+    assert_rows(summary, [figures])
 
 
 def test_ab_test_of_an_empty_fleet(spark, empty_dir):

@@ -112,7 +112,8 @@ def test_importances_are_ranked_shares(spark, sample_dir, models, tmp_path):
 def test_candidates_cover_all_regions_and_track_observations(spark, sample_dir, models):
     expected = """
         SELECT s.service_id, r.region,
-               (SELECT coalesce(ceil(avg(instances)), 1)::BIGINT FROM service_placement WHERE service_id = s.service_id),
+               (SELECT coalesce(ceil(avg(instances)), 1)::BIGINT FROM service_placement
+                WHERE service_id = s.service_id),
                (SELECT avg(avg_latency_ms) FROM service_placement
                 WHERE service_id = s.service_id AND region = r.region AND isfinite(avg_latency_ms))
         FROM services s, cloud_regions r WHERE isinf(cpu_cores) IS NOT TRUE

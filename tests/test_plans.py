@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetplace.definitions import sql_for
 from fleetplace.operators.features import mean_demand
+from fleetplace.operators.jobs import pair_latency_features
 from fleetplace.operators.placements import current_deployments
 from fleetplace.operators.regions import collect_regions
 from fleetplace.plans import jobs, optimizer
@@ -24,8 +26,8 @@ class Network:
 
     def __init__(self, data_dir):
         self.prices = dict(sql_rows(data_dir, "SELECT region, cost_per_request FROM cloud_regions ORDER BY 1"))
-        links = "SELECT region1, region2, avg(latency_ms) FROM regional_latency WHERE NOT isnan(latency_ms) GROUP BY ALL"
-        self.links = {(a, b): ms for a, b, ms in sql_rows(data_dir, links) if None not in (a, b)}
+        links = sql_rows(data_dir, sql_for(pair_latency_features))
+        self.links = {(a, b): ms for a, b, ms, _ in links if ms is not None}
         self.slowest = max(self.links.values())
         self.demand = defaultdict(dict)
         means = "SELECT service_id, region, avg(requests) AS w FROM traffic_patterns GROUP BY ALL HAVING w > 0"
@@ -68,8 +70,9 @@ def test_capacity_assignment_matches_a_sequential_walk(spark, request, fleet, he
     data_dir = request.getfixturevalue(fleet)
     network = Network(data_dir)
     room = math.ceil(headroom * len(network.demand) / len(network.prices))
+    pairs = [(network.latency(service, [host]), service, host) for service in network.demand for host in network.prices]
     homes, taken = {}, Counter()
-    for latency, service, host in sorted((network.latency(s, [h]), s, h) for s in network.demand for h in network.prices):
+    for latency, service, host in sorted(pairs):
         if service not in homes and taken[host] < room:
             homes[service] = (service, host, latency)
             taken[host] += 1
@@ -77,11 +80,10 @@ def test_capacity_assignment_matches_a_sequential_walk(spark, request, fleet, he
 
 
 @pytest.mark.parametrize(
-    "job",
-    [jobs.greedy_placement, jobs.capacity_assignment, jobs.optimize_fleet_placement, jobs.baseline_plan, jobs.recommend_plan],
+    "job", ["greedy_placement", "capacity_assignment", "optimize_fleet_placement", "baseline_plan", "recommend_plan"]
 )
 def test_an_empty_fleet_has_an_empty_plan(spark, empty_dir, job):
-    assert job(spark, empty_dir).isEmpty()
+    assert getattr(jobs, job)(spark, empty_dir).isEmpty()
 
 
 def test_baseline_draws_counts_and_regions_evenly(spark, sample_dir):

@@ -40,8 +40,8 @@ def test_any_plan_survives_its_export(spark, tmp_path_factory, lines):
 
 
 def test_an_export_replaces_the_earlier_one(spark, tmp_path):
-    csv_files.export_plans(table(spark, "placement_plans", [(1, "a", "old")]), str(tmp_path))
-    assert_rows(csv_files.export_plans(table(spark, "placement_plans", [(2, "b", "new")]), str(tmp_path)), [(2, "b", "new")])
+    for lines in ([(1, "a", "old")], [(2, "b", "new")]):
+        assert_rows(csv_files.export_plans(table(spark, "placement_plans", lines), str(tmp_path)), lines)
     (written,) = tmp_path.glob("plans/*/part-*")
     assert (written.parent.name, written.read_text()) == ("plan=new", "service_id,region,strategy\n2,b,new\n")
 
@@ -100,7 +100,8 @@ def test_an_indented_report_file_round_trips(spark, tmp_path):
 
 def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
     text = json.dumps({"control_metrics": {"total_cost": "high", "avg_latency_ms": 2}, "improvements": [1]})
-    row = report_files.flatten_reports(report_files.parse_archive(table(spark, "experiment_reports", [(1, text)]))).first()
+    reports = report_files.parse_archive(table(spark, "experiment_reports", [(1, text)]))
+    row = report_files.flatten_reports(reports).first()
     assert (row.is_readable, row.control_total_cost, row.control_avg_latency_ms) == (True, None, 2.0)
 
 

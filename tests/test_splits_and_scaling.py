@@ -68,7 +68,7 @@ def test_counted_split_shares_out_a_flood_of_copies(spark):
 
 
 def test_scaler_uses_the_population_deviation_of_training_rows(spark):
-    rows = small_frame(spark, [(True, 1, 0.1), (True, 3, 0.1), (False, 100, 2.1)], "train boolean, x bigint, flat double")
+    rows = small_frame(spark, [(True, 1, 0.1), (True, 3, 0.1), (False, 100, 2.1)], "train boolean, x int, flat double")
     scaled, _ = standardize(rows, ["x", "flat"], fit_on=F.col("train"))
     assert_rows(scaled, [(True, -1.0, 0.0), (True, 1.0, 0.0), (False, 98.0, 2.0)])
 
@@ -81,7 +81,8 @@ def test_scaler_counts_copies(spark):
 def test_saved_scaler_reproduces_the_z_scores(spark, messy_dir, tmp_path):
     scaled = jobs.standardize_features(spark, messy_dir, str(tmp_path))
     z_scores = Scaler.load(spark, str(tmp_path)).z_scores()
-    assert_rows(jobs.latency_feature_matrix(spark, messy_dir).select(*PLACEMENT_KEY, *z_scores), scaled.drop("is_train"))
+    again = jobs.latency_feature_matrix(spark, messy_dir).select(*PLACEMENT_KEY, *z_scores)
+    assert_rows(again, scaled.drop("is_train"))
 
 
 def test_without_training_rows_all_z_scores_are_null(spark, messy_dir):

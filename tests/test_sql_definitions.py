@@ -1,11 +1,13 @@
-"""Every job that has a SQL statement returns what the statement returns."""
+"""Every job that has a SQL statement returns what it returns, without a cross join or a Python UDF."""
+
+import re
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetplace.cli import all_jobs
 from fleetplace.definitions import sql_for
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, physical_plan, run_sql
 
 # The end-to-end run trains models, which needs real rows; the workflow tests compare it with its statement.
 JOBS = {name: job for name, job in all_jobs().items() if sql_for(job) and name != "run_all_stages"}
@@ -36,3 +38,4 @@ def test_job_matches_its_statement(spark, request, name, fleet):
     expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
     assert result.schema.simpleString() == expected_schema.simpleString()
     assert_rows(result, expected, ordered=name in SORTED_REPORTS)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
