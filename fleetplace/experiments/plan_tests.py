@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplace.experiments.significance import paired_ttest, two_sample_ttest
-from fleetplace.functions.numeric import is_true, present, rounded_latency
+from fleetplace.functions.numeric import is_true, present, rounded_latency, weighted_mean
 from fleetplace.functions.student import DEFAULT_ALPHA
 from fleetplace.plans.rollout import distinct_lines
 from fleetplace.plans.scoring import INCUMBENT
@@ -17,9 +17,8 @@ def service_latencies(plans: DataFrame, demand: DataFrame, outbound: DataFrame)
 
     It is null for a service that the plan puts in no measured region with positive demand.
     """
-    requests = F.col("avg_requests")
-    served = demand.where(requests > 0).join(broadcast_if_small(outbound), "region")
-    mean = F.sum(requests * F.col("avg_outbound_latency")) / F.sum(requests)
+    served = demand.where(F.col("avg_requests") > 0).join(broadcast_if_small(outbound), "region")
+    mean = weighted_mean("avg_outbound_latency", "avg_requests")
     return (
         distinct_lines(plans)
         .join(served, DEPLOYMENT, "left")

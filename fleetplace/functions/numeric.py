@@ -54,6 +54,11 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return or_zero(F.sum(value if where is None else F.when(where, as_column(value))))
 
 
+def weighted_mean(value: Column | str, weight: Column | str) -> Column:
+    """Aggregate: the mean of a value under positive weights."""
+    return F.sum(as_column(weight) * as_column(value)) / F.sum(weight)
+
+
 def varies(value: Column | str) -> Column:
     """Aggregate: whether two values differ. A variance can miss zero by a rounding error; this cannot."""
     return F.min(value) < F.max(value)

@@ -12,9 +12,8 @@ from fleetplace.ml.datasets import (
     multi_region_label,
 )
 from fleetplace.ml.models import Model
-from fleetplace.operators.regions import in_every_region
+from fleetplace.operators.regions import in_every_region, priced_regions
 from fleetplace.operators.skew import NO_SALTING
-from fleetplace.plans.routing import priced_regions
 from fleetplace.plans.rules import regions_wanted
 from fleetplace.runtime import broadcast_if_small, spread
 from fleetplace.schemas import DEPLOYMENT

@@ -4,6 +4,7 @@ Training jobs save to ``output_dir``. Jobs that apply a model take that folder a
 they first train and save a model of their own.
 """
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,9 @@ from fleetplace.ml import advice, clustering, datasets, evaluation, retraining,
 from fleetplace.ml.datasets import LATENCY_FEATURES, LATENCY_LABEL, LatencyFeatures
 from fleetplace.ml.models import Model
 from fleetplace.ml.splits import DEFAULT_TEST_SHARE
+from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
 from fleetplace.ml.training import LatencyTraining, StrategyTraining
-from fleetplace.runtime import materialize, output_folder, run_together, scratch_folder, stack
+from fleetplace.runtime import materialize, output_folder, run_together, stack
 from fleetplace.schemas import PLACEMENT_KEY
 from fleetplace.sources.csv_files import export_plans
 from fleetplace.sources.tables import Fleet
@@ -84,20 +86,20 @@ def train_latency_model(spark: SparkSession, data_dir: str, output_dir: str | No
     """Train, evaluate and save the model that predicts a placement's latency."""
     fleet = Fleet(spark, data_dir)
     training = LatencyTraining(fleet.placement, _latency_features(fleet).stored())
-    return training.run(output_folder(spark, output_dir))
+    return training.run(_store(spark, output_dir))
 
 
 def train_strategy_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and save the classifier of single- against multi-region services."""
     fleet = Fleet(spark, data_dir)
-    return StrategyTraining(fleet.services, fleet.placement).run(output_folder(spark, output_dir))
+    return StrategyTraining(fleet.services, fleet.placement).run(_store(spark, output_dir))
 
 
 def retrain_latency_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain the latency model on newer data, and promote it only if it predicts the last week better."""
     fleet = Fleet(spark, data_dir)
     tables = fleet.placement, fleet.services, fleet.traffic, fleet.latency
-    return retraining.retrain_latency_model(*tables, output_folder(spark, output_dir))
+    return retraining.retrain_latency_model(*tables, _store(spark, output_dir))
 
 
 def feature_importance(
@@ -105,15 +107,15 @@ def feature_importance(
 ) -> DataFrame:
     """Rank the features that drive each of the two models, and export the rankings as CSV."""
     fleet = Fleet(spark, data_dir)
-    if models_dir:
-        latency, strategy = retraining.load_latency_model(spark, models_dir), _strategy_model(fleet, models_dir)
-    else:
+    if models_dir is None:
         latency, strategy = run_together(
             spark,
             LatencyTraining(fleet.placement, _latency_features(fleet)).fit,
             StrategyTraining(fleet.services, fleet.placement).fit,
         )
-    models = {LatencyTraining.name: latency, StrategyTraining.name: strategy}
+    else:
+        latency, strategy = map(ModelStore(spark, models_dir).load, (LATENCY, STRATEGY))
+    models = {LATENCY: latency, STRATEGY: strategy}
     folder = output_folder(spark, output_dir)
     for name, model in models.items():
         model.export_importances(spark, f"{folder}/{name}")
@@ -124,7 +126,7 @@ def score_candidate_placements(spark: SparkSession, data_dir: str, models_dir: s
     """Predict with the saved model what latency every service would have in every region."""
     fleet = Fleet(spark, data_dir)
     features = _latency_features(fleet).stored()
-    model = _latency_model(fleet, features, models_dir)
+    model = _saved_model(spark, models_dir, LATENCY, LatencyTraining(fleet.placement, features).fit)
     return advice.score_candidate_placements(model, features, fleet.placement, fleet.regions)
 
 
@@ -138,7 +140,7 @@ def model_driven_plan(
     """Let the latency model choose regions, preferring cheap ones where it can, and export that plan."""
     fleet = Fleet(spark, data_dir)
     features = _latency_features(fleet).stored()
-    model = _latency_model(fleet, features, models_dir)
+    model = _saved_model(spark, models_dir, LATENCY, LatencyTraining(fleet.placement, features).fit)
     candidates = materialize(
         advice.model_driven_plan(model, features, fleet.placement, fleet.latency, fleet.regions, slack_ms)
     )
@@ -149,7 +151,8 @@ def model_driven_plan(
 def advise_service_strategy(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Advise with the saved classifier which services to spread out, consolidate or leave alone."""
     fleet = Fleet(spark, data_dir)
-    return advice.advise_service_strategy(_strategy_model(fleet, models_dir), fleet.services, fleet.placement)
+    model = _saved_model(spark, models_dir, STRATEGY, StrategyTraining(fleet.services, fleet.placement).fit)
+    return advice.advise_service_strategy(model, fleet.services, fleet.placement)
 
 
 def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,17 +177,12 @@ def _latency_features(fleet: Fleet) -> LatencyFeatures:
     return LatencyFeatures.of(fleet.services, fleet.traffic, fleet.latency)
 
 
-def _latency_model(fleet: Fleet, features: LatencyFeatures, models_dir: str | None) -> Model:
-    models_dir = models_dir or _train_in_scratch(fleet.spark, LatencyTraining(fleet.placement, features))
-    return retraining.load_latency_model(fleet.spark, models_dir)
-
-
-def _strategy_model(fleet: Fleet, models_dir: str | None) -> Model:
-    models_dir = models_dir or _train_in_scratch(fleet.spark, StrategyTraining(fleet.services, fleet.placement))
-    return Model.load(fleet.spark, f"{models_dir}/{StrategyTraining.name}")
+def _store(spark: SparkSession, folder: str | None) -> ModelStore:
+    return ModelStore(spark, output_folder(spark, folder))
 
 
-def _train_in_scratch(spark: SparkSession, training: LatencyTraining | StrategyTraining) -> str:
-    models_dir = scratch_folder(spark)
-    training.fit().save(spark, f"{models_dir}/{training.name}")
-    return models_dir
+def _saved_model(spark: SparkSession, models_dir: str | None, purpose: str, fit: Callable[[], Model]) -> Model:
+    store = _store(spark, models_dir)
+    if models_dir is None:
+        store.release(purpose, fit())
+    return store.load(purpose)

@@ -8,10 +8,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from fleetplace.functions.hashing import DEFAULT_SEED
-from fleetplace.functions.numeric import or_zero
+from fleetplace.functions.numeric import or_zero, weighted_mean
 from fleetplace.ml.datasets import (
     LATENCY_FEATURES,
     LATENCY_LABEL,
@@ -24,9 +23,11 @@ from fleetplace.ml.splits import balanced_class_weights
 from fleetplace.operators.skew import NO_SALTING
 from fleetplace.runtime import materialize, small_frame
 from fleetplace.schemas import DEPLOYMENT
-from fleetplace.sources.csv_files import read_csv, write_csv
+from fleetplace.sources.csv_files import write_csv
 from fleetplace.sources.files import Folder
 
+IMPORTANCE_EXPORT = "importance"
+
 _TREE_MODELS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestClassificationModel)}
 # Starting a task and merging its statistics costs about as much as passing over this many rows.
 _TASK_OVERHEAD_ROWS = 5_000
@@ -72,7 +73,7 @@ class Model:
 
     def export_importances(self, spark: SparkSession, folder: str) -> None:
         """Write the importances as one headed CSV file, highest first."""
-        write_csv(self.importances(spark).drop("importance_rank").coalesce(1), folder, "importance")
+        write_csv(self.importances(spark).drop("importance_rank").coalesce(1), folder, IMPORTANCE_EXPORT)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the trees, the scaler and, as CSV, the importances, in place of an earlier model."""
@@ -88,11 +89,6 @@ class Model:
         return cls(Scaler.load(spark, folder), kind.load(f"{folder}/trees"))
 
 
-def read_importances(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``feature`` and ``importance`` rows that were saved with a model."""
-    return read_csv(spark, f"{folder}/importance.csv", StructType.fromDDL("feature string, importance double"))
-
-
 def fit_latency_model(
     records: DataFrame, features: LatencyFeatures, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> Model:
@@ -102,10 +98,9 @@ def fit_latency_model(
     their mean label and their number as its weight gives the same splits as all of them, so boosting makes
     its hundreds of passes over a table that does not grow with the length of the history.
     """
-    copies = F.col("copies")
     examples = materialize(
         records.groupBy(*DEPLOYMENT, or_zero("instances").alias("instances"))
-        .agg(F.sum(copies).alias("weight"), (F.sum(copies * F.col(LATENCY_LABEL)) / F.sum(copies)).alias("label"))
+        .agg(F.sum("copies").alias("weight"), weighted_mean(LATENCY_LABEL, "copies").alias("label"))
         .transform(features.attach, NO_SALTING)
         .transform(feature_matrix, [*DEPLOYMENT, "weight"], LATENCY_FEATURES, "label")
     )

@@ -1,21 +1,20 @@
 """Retrain the latency model on newer data, and switch to it only if it predicts the latest week better."""
 
+import uuid
 from dataclasses import asdict, astuple, dataclass
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetplace.functions.calendar import DAYS_PER_WEEK, day_of, local_time
 from fleetplace.functions.numeric import is_finite, present
 from fleetplace.ml.datasets import LATENCY_LABEL, LatencyFeatures
-from fleetplace.ml.models import DEFAULT_SETTINGS, Model, TreeSettings, fit_latency_model
-from fleetplace.ml.training import SCORES_FILE, LatencyTraining
+from fleetplace.ml.models import DEFAULT_SETTINGS, TreeSettings, fit_latency_model
+from fleetplace.ml.store import LATENCY, ModelStore
 from fleetplace.runtime import run_together, small_frame
-from fleetplace.sources.files import Folder, FreshFolder
 
-_PROMOTION_FILE = "promoted_latency_model.json"
 _TRIALS_SCHEMA = (
     "model string, cutoff_day date, train_rows bigint, test_rows bigint, "
     "baseline_rmse double, rmse double, is_promoted boolean"
@@ -34,19 +33,12 @@ class Trial:
     rmse: float
 
 
-def load_latency_model(spark: SparkSession, models_dir: str) -> Model:
-    """The latency model to use: the one last promoted, or else the one first trained."""
-    models = Folder(spark, models_dir)
-    name = models.read_json(_PROMOTION_FILE)["folder"] if models.contains(_PROMOTION_FILE) else LatencyTraining.name
-    return Model.load(spark, f"{models_dir}/{name}")
-
-
 def retrain_latency_model(
     placement: DataFrame,
     services: DataFrame,
     traffic: DataFrame,
     latency: DataFrame,
-    models_dir: str,
+    store: ModelStore,
     settings: TreeSettings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Let a model that is two weeks old compete with one that is a week old, on the latest week.
@@ -62,26 +54,26 @@ def retrain_latency_model(
         raise ValueError("There are no usable placement records.")
     week = timedelta(days=DAYS_PER_WEEK)
     test = records.where(~_is_known_on(last_day - week))
-    run = FreshFolder(spark, models_dir, f"latency-{last_day}")
+    # Every run saves under new names, so the model in use is never touched.
+    run = f"{LATENCY}-{last_day}-{uuid.uuid4().hex[:8]}"
 
     def compete(name: str, cutoff: date) -> Trial:
         is_known = _is_known_on(cutoff)
         training = records.where(is_known)
         features = LatencyFeatures.of(services, traffic.where(is_known), latency.where(is_known)).stored()
         model = fit_latency_model(training.withColumn("copies", F.lit(1)), features, settings)
-        model.save(spark, f"{run.path}/{name}")
         train_rows, mean_label = training.agg(F.count("*"), F.avg(LATENCY_LABEL)).first()
         scored = model.predict(features.attach(test))
         results = scored.agg(F.count("*"), _rmse(F.lit(mean_label)), _rmse(F.col("prediction"))).first()
         trial = Trial(name, cutoff, train_rows, *results)
-        run.write_json(f"{name}/{SCORES_FILE}", asdict(trial) | {"cutoff_day": cutoff.isoformat()})
+        store.save(f"{run}/{name}", model, asdict(trial) | {"cutoff_day": cutoff.isoformat()})
         return trial
 
     trials = run_together(
         spark, partial(compete, "current", last_day - 2 * week), partial(compete, "retrained", last_day - week)
     )
     winner = min(trials, key=lambda trial: trial.rmse)
-    Folder(spark, models_dir).write_json(_PROMOTION_FILE, {"folder": f"{run.name}/{winner.model}"})
+    store.promote(LATENCY, f"{run}/{winner.model}")
     return small_frame(spark, [(*astuple(trial), trial is winner) for trial in trials], _TRIALS_SCHEMA)
 
 

@@ -2,11 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetplace.functions.numeric import varies
+from fleetplace.functions.numeric import varies, weighted_mean
 from fleetplace.sources.files import Folder
 
 _FILE_NAME = "scaler.json"
@@ -22,12 +23,9 @@ class Scaler:
     @classmethod
     def fit(cls, training: DataFrame, features: Sequence[str], copies: str | None = None) -> "Scaler":
         """Fit on training rows, each counting ``copies`` times. A constant feature gets deviation 1."""
-        weight = F.col(copies) if copies else F.lit(1)
+        mean = partial(weighted_mean, weight=copies or F.lit(1))
         values = {name: F.col(name).cast("double") for name in features}
 
-        def mean(value: Column) -> Column:
-            return F.sum(weight * value) / F.sum(weight)
-
         def aggregate(figures: dict[str, Column]) -> dict[str, float | None]:
             return training.agg(*(figure.alias(name) for name, figure in figures.items())).first().asDict()
 

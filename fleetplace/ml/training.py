@@ -1,6 +1,6 @@
-"""Train, evaluate and save the two models. Each gets a folder of its own under the models folder."""
+"""Train, evaluate and save the two models."""
 
-import logging
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -20,89 +20,73 @@ from fleetplace.ml.datasets import (
 from fleetplace.ml.evaluation import classification_report, regression_metrics
 from fleetplace.ml.models import DEFAULT_SETTINGS, Model, TreeSettings, fit_latency_model, fit_strategy_model
 from fleetplace.ml.splits import counted_split, stratified_split, unfold_copies
+from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
 from fleetplace.operators.reports import class_distribution
 from fleetplace.runtime import materialize
 from fleetplace.schemas import PLACEMENT_KEY
-from fleetplace.sources.files import Folder
-
-SCORES_FILE = "scores.json"
-
-_log = logging.getLogger(__name__)
 
 
+@dataclass
 class LatencyTraining:
     """The model of a placement's latency, with its split of the placement records."""
 
-    name = "latency"
-
-    def __init__(self, placement: DataFrame, features: LatencyFeatures, settings: TreeSettings = DEFAULT_SETTINGS):
-        self._placement = placement
-        self._features = features
-        self._settings = settings
+    placement: DataFrame
+    features: LatencyFeatures
+    settings: TreeSettings = DEFAULT_SETTINGS
 
     def fit(self) -> Model:
         """Fit the scaler and the trees on the training records alone."""
-        return fit_latency_model(self._records.where(~F.col("is_test")), self._features, self._settings)
+        return fit_latency_model(self._records.where(~F.col("is_test")), self.features, self.settings)
 
-    def run(self, models_dir: str) -> DataFrame:
-        """Fit and save the model with its test scores. Returns every usable record with its prediction."""
-        spark, folder = self._placement.sparkSession, f"{models_dir}/{self.name}"
+    def run(self, store: ModelStore) -> DataFrame:
+        """Fit the model and release it with its test scores. Returns every usable record with its prediction."""
         model = self.fit()
-        model.save(spark, folder)
-        scored = model.predict(self._features.attach(self._records).where(all_finite(LATENCY_FEATURES)))
+        scored = model.predict(self.features.attach(self._records).where(all_finite(LATENCY_FEATURES)))
         predictions = unfold_copies(
             materialize(scored.select(*PLACEMENT_KEY, LATENCY_LABEL, "is_test", "prediction", "copies"))
         )
-        scores = regression_metrics(predictions.where("is_test"), LATENCY_LABEL).first().asDict()
-        _save_scores(Folder(spark, folder), scores)
+        scores = regression_metrics(predictions.where("is_test"), LATENCY_LABEL).first()
+        store.release(LATENCY, model, scores.asDict())
         return predictions
 
     @cached_property
     def _records(self) -> DataFrame:
-        labelled = self._placement.where(is_finite(LATENCY_LABEL)).select(*PLACEMENT_KEY, "instances", LATENCY_LABEL)
-        return materialize(counted_split(labelled, seed=self._settings.seed))
+        labelled = self.placement.where(is_finite(LATENCY_LABEL)).select(*PLACEMENT_KEY, "instances", LATENCY_LABEL)
+        return materialize(counted_split(labelled, seed=self.settings.seed))
 
 
+@dataclass
 class StrategyTraining:
     """The classifier of single- against multi-region services, with its split of the catalog."""
 
-    name = "strategy"
-
-    def __init__(self, services: DataFrame, placement: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS):
-        self._services = services
-        self._placement = placement
-        self._settings = settings
+    services: DataFrame
+    placement: DataFrame
+    settings: TreeSettings = DEFAULT_SETTINGS
 
     def fit(self) -> Model:
         """Fit the scaler and the forest on the training services alone."""
-        return fit_strategy_model(self._examples.where(~F.col("is_test")), self._settings)
+        return fit_strategy_model(self._examples.where(~F.col("is_test")), self.settings)
 
-    def run(self, models_dir: str) -> DataFrame:
-        """Fit and save the model with its test scores. Returns every labelled service with its prediction."""
-        spark, folder = self._services.sparkSession, f"{models_dir}/{self.name}"
+    def run(self, store: ModelStore) -> DataFrame:
+        """Fit the model and release it with its test scores. Returns every labelled service with its prediction."""
         model = self.fit()
-        model.save(spark, folder)
         predictions = model.predict(self._examples).select("service_id", "label", "label_kind", "is_test", "prediction")
-        label_kind = self._examples.first().label_kind
-        names = CLASS_NAMES[label_kind]
-        report = classification_report(predictions.where("is_test"), names=names)
-        scores = {
-            "label_kind": label_kind,
-            "class_distribution": {
-                names[label]: count for label, count in class_distribution(self._examples, "label").collect()
-            },
-            "test_report": [line.asDict() for line in report.collect()],
-        }
-        _save_scores(Folder(spark, folder), scores)
+        store.release(STRATEGY, model, self._scores(predictions))
         return predictions
 
     @cached_property
     def _examples(self) -> DataFrame:
-        labelled = strategy_training_set(self._services, self._placement)
+        labelled = strategy_training_set(self.services, self.placement)
         usable = feature_matrix(labelled, ["service_id", "label_kind"], STRATEGY_FEATURES, "label")
-        return stratified_split(usable, ["service_id"], seed=self._settings.seed)
-
+        return stratified_split(usable, ["service_id"], seed=self.settings.seed)
 
-def _save_scores(folder: Folder, scores: dict) -> None:
-    folder.write_json(SCORES_FILE, scores)
-    _log.info("Saved the model in %s with scores %s", folder.path, scores)
+    def _scores(self, predictions: DataFrame) -> dict:
+        label_kind = self._examples.first().label_kind
+        names = CLASS_NAMES[label_kind]
+        sizes = class_distribution(self._examples, "label").collect()
+        report = classification_report(predictions.where("is_test"), names=names).collect()
+        return {
+            "label_kind": label_kind,
+            "class_distribution": {names[label]: size for label, size in sizes},
+            "test_report": [line.asDict() for line in report],
+        }

@@ -61,12 +61,20 @@ def forecast_requests(
     )
 
 
+def forecast_ahead(traffic: DataFrame, regions: DataFrame, days: int = DAYS_PER_WEEK) -> DataFrame:
+    """Forecast the days after the last recorded one, with the cost that the requests would have."""
+    hourly, regions, last_day = _recorded(traffic, regions)
+    return (
+        forecast_requests(hourly, regions, last_day + timedelta(days=1), days)
+        .join(regions.select("region", "cost_per_request"), "region")
+        .withColumn("forecast_cost", F.col("forecast_requests") * F.col("cost_per_request"))
+        .drop("cost_per_request")
+    )
+
+
 def backtest_last_week(traffic: DataFrame, regions: DataFrame) -> DataFrame:
     """Forecast the last recorded week from the time before it, next to the truth and the week before."""
-    hourly = materialize(hourly_region_requests(traffic, regions))
-    last_day = hourly.agg(day_of(F.max("hour_start"))).first()[0]
-    if last_day is None:
-        regions, last_day = regions.limit(0), date.today()
+    hourly, regions, last_day = _recorded(traffic, regions)
     start = last_day - timedelta(days=DAYS_PER_WEEK - 1)
     a_week_on = hourly.withColumn("hour_start", at_hour("hour_start", F.lit(DAYS_PER_WEEK * HOURS_PER_DAY)))
     return (
@@ -82,6 +90,13 @@ def backtest_last_week(traffic: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def _recorded(traffic: DataFrame, regions: DataFrame) -> tuple[DataFrame, DataFrame, date]:
+    """The hourly totals, the regions to forecast and the last day. Without traffic no region is forecast."""
+    hourly = materialize(hourly_region_requests(traffic, regions))
+    last_day = hourly.agg(day_of(F.max("hour_start"))).first()[0]
+    return (hourly, regions, last_day) if last_day else (hourly, regions.limit(0), date.today())
+
+
 def _whole_days(history: DataFrame) -> DataFrame:
     """Fill the silent hours of each reported day with 0. A day without any report is a gap, not a lull."""
     return (

@@ -195,6 +195,12 @@ def forecast_region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest_last_week(fleet.traffic, fleet.regions)
 
 
+def forecast_traffic_ahead(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Forecast each region's hourly traffic and cost for the days after the last recorded one."""
+    fleet = Fleet(spark, data_dir)
+    return forecast.forecast_ahead(fleet.traffic, fleet.regions, days)
+
+
 def rolling_service_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each service's daily traffic, its seven-day total and its weekly growth."""
     return traffic.rolling_service_traffic(Fleet(spark, data_dir).traffic)
@@ -216,6 +222,12 @@ def cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.cost_rollup(fleet.traffic, fleet.regions)
 
 
+def daily_resource_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the instances, CPU and memory in use in each region each day."""
+    fleet = Fleet(spark, data_dir)
+    return placements.daily_resource_usage(fleet.placement, fleet.services)
+
+
 def placement_stints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn daily placement records into unbroken periods of a service in a region."""
     return placements.placement_stints(Fleet(spark, data_dir).placement)

@@ -44,6 +44,26 @@ def current_deployments(placement: DataFrame) -> DataFrame:
     return on_latest_day(daily_deployments(placement).select(*DEPLOYMENT, "day", "instances"))
 
 
+def daily_resource_usage(placement: DataFrame, services: DataFrame) -> DataFrame:
+    """Per day and region, the instances that ran and the CPU and memory that the catalog gives them.
+
+    ``unsized_instances`` are missing from one of the two sums, because their size is unknown or unlimited.
+    """
+    instances, cores = F.col("instances"), finite_or_null("cpu_cores")
+    return (
+        daily_deployments(placement)
+        .join(services, "service_id", "left")
+        .groupBy("day", "region")
+        .agg(
+            F.count("*").alias("deployments"),
+            total(instances).alias("instances"),
+            total(instances * cores).alias("cpu_cores"),
+            total(instances * F.col("memory_mb")).alias("memory_mb"),
+            total(instances, where=cores.isNull() | ~present("memory_mb")).alias("unsized_instances"),
+        )
+    )
+
+
 def placement_stints(placement: DataFrame) -> DataFrame:
     """The unbroken runs of days during which a service ran in a region."""
     # Within a run the date and the row number rise together, so their difference names the run.

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetplace.functions.hashing import DEFAULT_SEED
 from fleetplace.operators.features import mean_demand, outbound_latency, traffic_features
-from fleetplace.plans import capacity, optimizer, rollout, routing, rules, scoring
+from fleetplace.plans import capacity, comparison, near_users, optimizer, rollout, routing, rules, scoring
 from fleetplace.runtime import output_folder
 from fleetplace.schemas import DEPLOYMENT
 from fleetplace.sources.csv_files import export_plans
@@ -83,22 +83,28 @@ def rerouted_plan_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.rerouted_plan_metrics(fleet.plans, _routes(fleet), fleet.regions)
 
 
+def region_failover_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each plan where a failed region's traffic would go, and how much slower it would be."""
+    fleet = Fleet(spark, data_dir)
+    return routing.region_failover_load(fleet.plans, _routes(fleet))
+
+
 def cost_aware_plan(spark: SparkSession, data_dir: str, budget_ms: float = routing.DEFAULT_BUDGET_MS) -> DataFrame:
     """Place each service in the cheapest regions that keep its users' latency within a budget."""
     fleet = Fleet(spark, data_dir)
-    return routing.cost_aware_plan(fleet.services, _routes(fleet), fleet.regions, budget_ms)
+    return near_users.cost_aware_plan(fleet.services, _routes(fleet), fleet.regions, budget_ms)
 
 
 def cost_latency_frontier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each service's hosts that no other beats on both price and user latency."""
     fleet = Fleet(spark, data_dir)
-    return routing.cost_latency_frontier(_routes(fleet), fleet.regions)
+    return near_users.cost_latency_frontier(_routes(fleet), fleet.regions)
 
 
 def greedy_placement(spark: SparkSession, data_dir: str, min_gain_ms: float = 5.0, max_steps: int = 4) -> DataFrame:
     """Add the most helpful region to each service until the gain is small."""
     fleet = Fleet(spark, data_dir)
-    return routing.greedy_placement(_routes(fleet), fleet.regions, min_gain_ms, max_steps)
+    return near_users.greedy_placement(_routes(fleet), fleet.regions, min_gain_ms, max_steps)
 
 
 def capacity_assignment(spark: SparkSession, data_dir: str, headroom: float = 1.25) -> DataFrame:
@@ -113,6 +119,12 @@ def optimize_fleet_placement(spark: SparkSession, data_dir: str) -> DataFrame:
     return optimizer.optimize_placement(fleet.services, _routes(fleet), fleet.placement, fleet.regions)
 
 
+def compare_planners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the random, recommended, cost-aware and greedy plans against today's placement."""
+    fleet = Fleet(spark, data_dir)
+    return comparison.compare_planners(fleet.services, fleet.traffic, fleet.latency, fleet.placement, fleet.regions)
+
+
 def _planning_inputs(fleet: Fleet) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     return fleet.services, mean_demand(fleet.traffic), outbound_latency(fleet.latency), fleet.regions
 

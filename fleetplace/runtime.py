@@ -1,8 +1,9 @@
 """What jobs of several steps need from Spark: shared scratch space, cut lineage and safe broadcasts."""
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any
 
@@ -32,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder inside the shared one. It is removed when the application ends."""
-    folder = FreshFolder(spark, shared_folder(spark), "fleetplace")
+    folder = _fresh_folder(spark)
     folder.remove_at_exit()
     return folder.path
 
@@ -48,10 +49,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache, the table outlives any executor. It also tells Spark the true size of the rows, so
     later joins broadcast them only if they really are small.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_reopen(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for a step that repeats without end: the table is removed when the block is left."""
+    folder = _fresh_folder(rows.sparkSession)
+    try:
+        yield _write_and_reopen(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -106,3 +114,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _fresh_folder(spark: SparkSession) -> FreshFolder:
+    return FreshFolder(spark, shared_folder(spark), "fleetplace")
+
+
+def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -37,7 +37,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: obje
 
 
 def export_plans(plans: DataFrame, folder: str) -> DataFrame:
-    """Write each plan to a CSV folder of its own under ``plans``, and return the rows as read back."""
+    """Replace the export ``plans`` by one with a CSV folder per plan, and return the rows as read back."""
     named = plans.select(*schemas.PLACEMENT_PLANS.names, _folder_name(F.col("strategy")).alias("plan"))
     writer = named.write.partitionBy("plan").options(**DIALECT, lineSep="\n", partitionOverwriteMode="static")
     writer.csv(f"{folder}/plans", mode="overwrite")

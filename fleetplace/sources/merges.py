@@ -7,12 +7,12 @@ from fleetplace.functions.calendar import day_of
 from fleetplace.runtime import materialize
 from fleetplace.schemas import PLACEMENT_KEY, SERVICE_PLACEMENT, SERVICES
 from fleetplace.sources.delivery import accepted_rows, latest_per_key
-from fleetplace.sources.versioned import VersionedTable, replacing, service_bucket
+from fleetplace.sources.versioned import VersionedTable, replacing
 
 
 def stored_catalog(spark: SparkSession, folder: str) -> VersionedTable:
     """The service catalog that is kept in a folder."""
-    return VersionedTable(spark, f"{folder}/catalog", SERVICES, service_bucket())
+    return VersionedTable.by_service(spark, f"{folder}/catalog", SERVICES)
 
 
 def stored_history(spark: SparkSession, folder: str) -> VersionedTable:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplace.functions.numeric import present
-from fleetplace.runtime import small_frame
+from fleetplace.runtime import materialize, small_frame
 from fleetplace.schemas import DEPLOYMENT
 from fleetplace.sources.delivery import accepted_rows
-from fleetplace.sources.versioned import VersionedTable, service_bucket
+from fleetplace.sources.versioned import VersionedTable
 
 # ``squares`` is the sum of squared distances from the mean. Unlike a plain sum of squares, it merges
 # without losing the spread of large, steady counts to cancellation.
@@ -22,7 +22,7 @@ class TrafficStatistics:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._moments = VersionedTable(spark, f"{folder}/traffic_moments", _MOMENTS, service_bucket())
+        self._moments = VersionedTable.by_service(spark, f"{folder}/traffic_moments", _MOMENTS)
         self._ledger_path = f"{folder}/applied_files"
 
     @property
@@ -44,7 +44,7 @@ class TrafficStatistics:
         unseen = lines.where(F.col("table_name") == "traffic_patterns").select("file_name").distinct()
         new_files = self._announce(unseen.join(self.applied_files(), "file_name", "anti"))
         delivered = _moments(accepted_rows(lines.join(new_files, "file_name", "semi"), "traffic_patterns"))
-        self._moments.merge(delivered.withColumn("new_samples", F.col("samples")), _pool)
+        self._moments.merge(materialize(delivered).withColumn("new_samples", F.col("samples")), _pool)
 
     def applied_files(self) -> DataFrame:
         """The ``file_name`` of every delivered file that the statistics include."""

@@ -16,6 +16,7 @@ from fleetplace.runtime import small_frame
 from fleetplace.sources.files import Folder, FreshFolder
 
 _PARTITION = "part"
+_BUCKETS_FILE = "buckets.json"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -29,11 +30,6 @@ class Version:
     last_batch: int = -1
 
 
-def service_bucket(buckets: int = 8) -> Column:
-    """Partitions for a table keyed by service. A large bucket is still written by many tasks."""
-    return F.pmod(F.xxhash64("service_id"), buckets)
-
-
 def replacing(keys: list[str]) -> Combine:
     """The plain upsert: changed rows take the place of all stored rows with their key."""
     return lambda stored, changes: stored.join(changes, keys, "anti").unionByName(changes)
@@ -56,6 +52,19 @@ class VersionedTable:
         self._known = Version(**self._log.read_json(published[-1])) if published else Version()
         self._written: list[FreshFolder] = []
 
+    @classmethod
+    def by_service(
+        cls, spark: SparkSession, path: str, schema: StructType | str, buckets: int | None = None
+    ) -> "VersionedTable":
+        """A table partitioned by a hash of ``service_id``, by default into one bucket per core of the cluster.
+
+        The number is fixed when the table is first opened. A large bucket is still written by many tasks.
+        """
+        folder = Folder(spark, path)
+        if not folder.contains(_BUCKETS_FILE):
+            folder.publish_json(_BUCKETS_FILE, buckets or spark.sparkContext.defaultParallelism)
+        return cls(spark, path, schema, F.pmod(F.xxhash64("service_id"), folder.read_json(_BUCKETS_FILE)))
+
     @property
     def version(self) -> Version:
         """The latest published state. Number 0 is the empty table."""
@@ -89,23 +98,16 @@ class VersionedTable:
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine(their stored rows, changes)``.
 
-        A stream batch that is in the table already, as after a restart, is not merged again.
+        ``changes`` are read more than once. A stream batch that is in the table already is not merged again.
         """
-        if self._includes(batch_id):
-            return
-        changes = changes.persist()
-        try:
-            if touched := self.partitions_of(changes):
-                self._publish(combine(self.read(touched), changes), touched, batch_id)
-        finally:
-            changes.unpersist()
+        if not self._includes(batch_id) and (touched := self.partitions_of(changes)):
+            self._publish(combine(self.read(touched), changes), touched, batch_id)
 
     def accumulate(
         self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], batch_id: int | None = None
     ) -> None:
         """Merge raw rows into a table of summaries. ``summarize`` must take its own results as rows too."""
-        if not self._includes(batch_id) and (touched := self.partitions_of(rows)):
-            self._publish(summarize(self.read(touched).unionByName(rows)), touched, batch_id)
+        self.merge(rows, lambda stored, arrived: summarize(stored.unionByName(arrived)), batch_id)
 
     def _includes(self, batch_id: int | None) -> bool:
         return batch_id is not None and batch_id <= self.version.last_batch

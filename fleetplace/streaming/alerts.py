@@ -52,7 +52,7 @@ class LatencyAlerts(LiveTable):
                 F.coalesce("max_ms", F.lit(default_limit_ms)).alias("limit_ms"),
             )
         )
-        return self._start(windows, "update")
+        return self._start_updates(windows)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # An update carries its window's full figures, so applying it twice does no harm.

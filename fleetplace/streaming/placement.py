@@ -10,7 +10,7 @@ from fleetplace.functions.calendar import SECONDS_PER_HOUR, at_hour, day_of, epo
 from fleetplace.functions.numeric import is_true, present
 from fleetplace.operators.placements import on_latest_day
 from fleetplace.schemas import DEPLOYMENT
-from fleetplace.sources.versioned import VersionedTable, service_bucket
+from fleetplace.sources.versioned import VersionedTable
 from fleetplace.streaming.live import LiveTable
 
 
@@ -25,7 +25,7 @@ class CurrentPlacement(LiveTable):
 
     @cached_property
     def _deployments(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/deployments", self._SCHEMA, service_bucket())
+        return VersionedTable.by_service(self.spark, f"{self.path}/deployments", self._SCHEMA)
 
     def start(self, placement: DataFrame) -> StreamingQuery:
         """Follow a stream of placement records."""
@@ -54,7 +54,7 @@ class ErrorIncidents(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, max_gap_hours: int = 36):
         super().__init__(spark, folder, interval)
         self._max_gap_hours = max_gap_hours
-        self._incidents = VersionedTable(spark, f"{self.path}/incidents", self._SCHEMA, service_bucket())
+        self._incidents = VersionedTable.by_service(spark, f"{self.path}/incidents", self._SCHEMA)
 
     def start(self, placement: DataFrame, tolerated_rate: float = 0.05) -> StreamingQuery:
         """Follow a stream of placement records. A rate above 1 is a faulty reading, not a bad day."""

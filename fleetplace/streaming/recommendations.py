@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fleetplace.functions.numeric import present
 from fleetplace.plans.rules import recommend_plan
 from fleetplace.schemas import DEPLOYMENT
-from fleetplace.sources.versioned import VersionedTable, service_bucket
+from fleetplace.sources.versioned import VersionedTable
 from fleetplace.streaming.live import LiveTable
 
 
@@ -26,8 +26,8 @@ class Recommendations(LiveTable):
         self._services = services
         sums = "service_id bigint, region string, amount double, samples bigint"
         plan = "service_id bigint, slot int, region string, score double"
-        self._sums = VersionedTable(spark, f"{self.path}/sums", sums, service_bucket())
-        self._plan = VersionedTable(spark, f"{self.path}/plan", plan, service_bucket())
+        self._sums = VersionedTable.by_service(spark, f"{self.path}/sums", sums)
+        self._plan = VersionedTable.by_service(spark, f"{self.path}/plan", plan)
 
     def start(self, traffic: DataFrame, latency: DataFrame) -> StreamingQuery:
         """Follow a stream of traffic rows and one of probes."""

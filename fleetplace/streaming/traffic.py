@@ -93,7 +93,7 @@ class RegionTraffic(LiveTable):
             .withColumn("cost", F.col("total_requests") * F.col("cost_per_request"))
             .drop("cost_per_request")
         )
-        return self._start(hours, "update")
+        return self._start_updates(hours)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         # An update carries its hour's full totals, so applying it twice does no harm.

@@ -1,10 +1,12 @@
 """From raw CSV to an experiment report in one run that resumes after a stop.
 
-Each stage writes to a folder of its own and ends by publishing a marker there. A restart skips the stages
-that have their marker and runs the others from their start, over whatever they had left behind.
+Each stage writes to a folder of its own, and marks there the start and the finish of every attempt. A restart
+skips a stage if its last attempt finished on the same input. Any other stage runs from its start, over whatever
+it had left behind, and so do all stages after it.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -14,7 +16,8 @@ from pyspark.sql import functions as F
 from fleetplace import schemas
 from fleetplace.experiments.ab_test import Experiment
 from fleetplace.ml.datasets import LatencyFeatures
-from fleetplace.ml.models import DEFAULT_SETTINGS, TreeSettings, read_importances
+from fleetplace.ml.models import DEFAULT_SETTINGS, TreeSettings
+from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
 from fleetplace.ml.training import LatencyTraining, StrategyTraining
 from fleetplace.plans.rules import TREATMENT
 from fleetplace.runtime import run_together, stack
@@ -24,7 +27,6 @@ from fleetplace.sources.files import Folder
 from fleetplace.sources.report_files import read_report, report_path
 from fleetplace.sources.tables import Fleet, read_table, table_row_counts, write_table
 
-MARKER = "_finished.json"
 # The loaded services with one row per id. The ``services`` table itself keeps every accepted line.
 _CATALOG = "catalog"
 
@@ -35,7 +37,7 @@ _log = logging.getLogger(__name__)
 class StagedRun:
     """One run over the delivery and the ``cloud_regions`` table in ``input_dir``.
 
-    An output folder belongs to one delivery; take a new one for the next.
+    A delivery is known by its folder, so the next one needs another input or another output folder.
     """
 
     spark: SparkSession
@@ -45,13 +47,9 @@ class StagedRun:
 
     def run(self) -> DataFrame:
         """Run the stages that have not finished, and count the rows of the outputs as stored."""
+        built_on = self.input_dir
         for stage, work in (("load", self.load), ("train", self.train), ("compare", self.compare)):
-            folder = Folder(self.spark, self.folder(stage))
-            if folder.contains(MARKER):
-                _log.info("Stage %s has finished before; skipping it.", stage)
-                continue
-            work()
-            folder.publish_json(MARKER, {"stage": stage, "input_dir": self.input_dir})
+            built_on = self._finish(stage, work, built_on)
         return self.output_counts()
 
     def folder(self, stage: str) -> str:
@@ -76,7 +74,7 @@ class StagedRun:
             LatencyTraining(loaded.placement, features, self.settings),
             StrategyTraining(catalog, loaded.placement, self.settings),
         )
-        run_together(self.spark, *(partial(training.run, self.folder("train")) for training in trainings))
+        run_together(self.spark, *(partial(training.run, self._models) for training in trainings))
 
     def compare(self) -> None:
         """Run the placement experiment on the stored tables, saving both plans and the report."""
@@ -89,10 +87,7 @@ class StagedRun:
         spark, compared = self.spark, self.folder("compare")
         outputs = {
             "load": {name: read_table(spark, self.folder("load"), name) for name in schemas.BASE_TABLES},
-            "train": {
-                f"{model}_importance": read_importances(spark, f"{self.folder('train')}/{model}")
-                for model in (LatencyTraining.name, StrategyTraining.name)
-            },
+            "train": {f"{purpose}_importance": self._models.importances(purpose) for purpose in (LATENCY, STRATEGY)},
             "compare": {
                 "treatment_plan": read_plans(spark, compared).where(F.col("strategy") == TREATMENT),
                 "report": read_report(spark, report_path(compared)),
@@ -101,5 +96,22 @@ class StagedRun:
         counts = (table_row_counts(tables).select(F.lit(stage), "*") for stage, tables in outputs.items())
         return stack(count.toDF("stage", "output_name", "row_count") for count in counts)
 
+    def _finish(self, stage: str, work: Callable[[], None], built_on: str) -> str:
+        """Run a stage unless it has finished on the same input, and return the id of its result."""
+        folder = Folder(self.spark, self.folder(stage))
+        attempt = len(folder.names("_started-*.json"))
+        if folder.contains(marker := f"_finished-{attempt}.json") and folder.read_json(marker) == built_on:
+            _log.info("Stage %s has finished before; skipping it.", stage)
+        else:
+            attempt += 1
+            folder.write_json(f"_started-{attempt}.json", built_on)
+            work()
+            folder.publish_json(f"_finished-{attempt}.json", built_on)
+        return f"{stage} attempt {attempt}"
+
+    @property
+    def _models(self) -> ModelStore:
+        return ModelStore(self.spark, self.folder("train"))
+
     def _loaded(self) -> tuple[DataFrame, Fleet]:
         return read_table(self.spark, self.folder("load"), _CATALOG), Fleet(self.spark, self.folder("load"))

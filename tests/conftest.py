@@ -31,6 +31,13 @@ def many_partitions(spark):
         yield
 
 
+@pytest.fixture
+def large_tables(spark, many_partitions):
+    """Plan as for tables that are too large to broadcast."""
+    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A fleet of 300 services with five weeks of history."""

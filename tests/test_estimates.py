@@ -12,7 +12,7 @@ from fleetplace.definitions import expand
 from fleetplace.functions.calendar import DemandProfile
 from fleetplace.operators import demand, jobs
 from fleetplace.operators.demand_factors import fit_demand_factors
-from fleetplace.operators.forecast import backtest_last_week
+from fleetplace.operators.forecast import backtest_last_week, forecast_ahead
 from fleetplace.operators.network import relay_latency
 from fleetplace.operators.traffic import approx_active_services
 from fleetplace.sources.tables import Fleet
@@ -124,6 +124,13 @@ def test_forecast_does_not_see_the_test_week(spark, sample_dir):
     assert_rows(*forecasts)
 
 
+def test_a_forecast_made_a_week_ago_is_the_one_that_is_judged(spark, sample_dir):
+    fleet = Fleet(spark, sample_dir)
+    ahead = forecast_ahead(fleet.traffic.where("timestamp < timestamp_ntz'2025-03-31'"), fleet.regions)
+    judged = backtest_last_week(fleet.traffic, fleet.regions).join(fleet.regions, "region")
+    assert_rows(ahead, judged.selectExpr(*ahead.columns[:3], "forecast_requests * cost_per_request"))
+
+
 @pytest.mark.parametrize("job", [jobs.fit_demand_factors, jobs.forecast_region_traffic, jobs.approx_active_services])
 def test_nothing_is_estimated_from_nothing(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()

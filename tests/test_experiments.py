@@ -65,6 +65,7 @@ def grouped(rows):
         (0.0, 5, 1.0),
         (1.0, 1, 0.5),
         (-math.sqrt(2), 2, 1 - math.sqrt(0.5)),
+        (6.493542664285135, 1998, 1.0549336552475258e-10),
         (6.5, 1998, student_p(6.5, 1998)),
         (30.0, 1998, student_p(30.0, 1998)),
         (0.001, 10**12, math.erfc(0.001 / math.sqrt(2))),

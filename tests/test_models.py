@@ -15,16 +15,22 @@ from fleetplace.definitions import sql_for
 from fleetplace.ml import jobs
 from fleetplace.ml.datasets import LATENCY_FEATURES, STRATEGY_FEATURES, LatencyFeatures
 from fleetplace.ml.models import Model, TreeSettings
-from fleetplace.ml.retraining import load_latency_model, retrain_latency_model
+from fleetplace.ml.retraining import retrain_latency_model
+from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
 from fleetplace.ml.training import LatencyTraining, StrategyTraining
 from fleetplace.sources.csv_files import read_plans
 from fleetplace.sources.tables import Fleet
-from tests.support import assert_rows, sql_rows
+from tests.support import assert_rows, sql_rows, table
 
 # For tests of the mechanics around a model, where its accuracy does not matter.
 FEW_TREES = TreeSettings(trees=3)
 
 
+@pytest.fixture
+def store(spark, tmp_path):
+    return ModelStore(spark, str(tmp_path))
+
+
 @pytest.fixture(scope="module")
 def models(tmp_path_factory):
     return tmp_path_factory.mktemp("models")
@@ -66,7 +72,7 @@ def test_latency_model_beats_the_mean_on_held_out_rows(sample_dir, models, laten
 
 
 def test_reloaded_latency_model_predicts_the_same(spark, sample_dir, models, latency_rows):
-    again = load_latency_model(spark, str(models)).predict(jobs.latency_feature_matrix(spark, sample_dir))
+    again = ModelStore(spark, str(models)).load(LATENCY).predict(jobs.latency_feature_matrix(spark, sample_dir))
     assert_rows(again.drop(*LATENCY_FEATURES), [(*row[:4], row.prediction) for row in latency_rows])
 
 
@@ -166,24 +172,24 @@ def test_retraining_promotes_the_better_model(spark, sample_dir, tmp_path):
     assert winner.rmse == min(trial.rmse for trial in trials)
     saved = {path.parent.name: Model.load(spark, str(path.parent)) for path in tmp_path.glob("*/*/scores.json")}
     assert saved.keys() == {"current", "retrained"}
-    assert load_latency_model(spark, str(tmp_path)).scaler == saved[winner.model].scaler
+    assert ModelStore(spark, str(tmp_path)).load(LATENCY).scaler == saved[winner.model].scaler
 
 
-def test_retraining_sees_nothing_after_its_cutoff(spark, messy_dir, tmp_path):
+def test_retraining_sees_nothing_after_its_cutoff(spark, messy_dir, store):
     fleet = Fleet(spark, messy_dir)
     is_early = F.expr("timestamp < timestamp_ntz'2025-03-29'")
     trials = [
-        retrain_latency_model(fleet.placement, fleet.services, traffic, fleet.latency, str(tmp_path), FEW_TREES)
+        retrain_latency_model(fleet.placement, fleet.services, traffic, fleet.latency, store, FEW_TREES)
         for traffic in (fleet.traffic, fleet.traffic.where(is_early))
     ]
     assert_rows(*trials)
 
 
-def test_latency_training_copes_with_bad_records_and_repeats_itself(spark, messy_dir, tmp_path):
+def test_latency_training_copes_with_bad_records_and_repeats_itself(spark, messy_dir, store):
     fleet = Fleet(spark, messy_dir)
     features = LatencyFeatures.of(fleet.services, fleet.traffic, fleet.latency).stored()
     first, second = (
-        LatencyTraining(placement, features, FEW_TREES).run(str(tmp_path)).collect()
+        LatencyTraining(placement, features, FEW_TREES).run(store).collect()
         for placement in (fleet.placement, fleet.placement.repartition(5))
     )
     assert_rows([row[:4] for row in first], usable_records(messy_dir))
@@ -191,15 +197,30 @@ def test_latency_training_copes_with_bad_records_and_repeats_itself(spark, messy
     assert_rows(second, first)
 
 
-def test_classifier_learns_the_traffic_label_when_nothing_was_placed(spark, sample_dir, tmp_path):
+def test_classifier_learns_the_traffic_label_when_nothing_was_placed(spark, sample_dir, store):
     # A session that has observed a query can no longer be serialized, nor can a model that holds it.
     spark.range(1).observe(Observation(), F.count("*")).collect()
     fleet = Fleet(spark, sample_dir)
-    rows = StrategyTraining(fleet.services, fleet.placement.limit(0)).run(str(tmp_path)).collect()
+    rows = StrategyTraining(fleet.services, fleet.placement.limit(0)).run(store).collect()
     assert {row.label_kind for row in rows} == {"high_traffic"}
     assert balanced_accuracy([row for row in rows if row.is_test]) > 0.9
 
 
+def test_models_of_a_single_example_have_no_splits(spark, store):
+    services = table(spark, "services", [(1, "only", 512, 1.0, True, 10, 0)])
+    placement = table(spark, "service_placement", [(1, "a", None, 1, 25.0, 0.0)] * 10)
+    features = LatencyFeatures.of(services, table(spark, "traffic_patterns", []), table(spark, "regional_latency", []))
+
+    assert {row.prediction for row in LatencyTraining(placement, features, FEW_TREES).run(store).collect()} == {25.0}
+    assert_rows(StrategyTraining(services, placement, FEW_TREES).run(store), [(1, 0, "high_traffic", False, 0)])
+    assert {row.importance for purpose in (LATENCY, STRATEGY) for row in store.importances(purpose).collect()} == {0.0}
+
+
+def test_loading_from_an_empty_store_says_so(store):
+    with pytest.raises(FileNotFoundError, match="No latency model"):
+        store.load(LATENCY)
+
+
 def test_training_without_rows_says_so(spark, empty_dir):
     with pytest.raises(ValueError, match="no usable training rows"):
         jobs.train_latency_model(spark, empty_dir)

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import cache
 from itertools import combinations
 
 import numpy as np
@@ -18,6 +19,7 @@ from fleetplace.plans.routing import Routes
 from fleetplace.plans.rules import baseline_plan
 from fleetplace.sources.csv_files import read_plans
 from fleetplace.sources.tables import Fleet
+from fleetplace.streaming.jobs import stream_current_placement
 from tests.support import assert_rows, rows_of, sql_rows
 
 
@@ -86,6 +88,21 @@ def test_an_empty_fleet_has_an_empty_plan(spark, empty_dir, job):
     assert getattr(jobs, job)(spark, empty_dir).isEmpty()
 
 
+def test_planners_are_compared_on_the_same_traffic(spark, messy_dir):
+    network = Network(messy_dir)
+    running = f"FROM ({sql_for(stream_current_placement)}) SEMI JOIN services USING (service_id)"
+    hosts = dict(sql_rows(messy_dir, f"SELECT service_id, list(region) {running} GROUP BY ALL"))
+    requests = {service: sum(network.demand[service].values()) for service in hosts if service in network.demand}
+    waited_ms = sum(amount * network.latency(service, hosts[service]) for service, amount in requests.items())
+
+    scores = {row.strategy: row for row in jobs.compare_planners(spark, messy_dir).collect()}
+
+    assert [row.total_requests for row in scores.values()] == pytest.approx([sum(requests.values())] * 5)
+    assert scores["today"].avg_latency_ms == pytest.approx(waited_ms / sum(requests.values()))
+    assert scores["today"].deployments == sum(len(hosts[service]) for service in requests)
+    assert scores["greedy"].avg_latency_ms < scores["random"].avg_latency_ms
+
+
 def test_baseline_draws_counts_and_regions_evenly(spark, sample_dir):
     services, regions = spark.range(20_000).toDF("service_id"), Fleet(spark, sample_dir).regions
     plan = baseline_plan(services, regions).collect()
@@ -145,6 +162,7 @@ def test_with_ample_room_every_service_gets_its_cheapest_hosts_within_budget(spa
             assert found == pytest.approx((max(network.latency(service, hosts), budget), network.cost(service, hosts)))
 
 
+@cache
 def cost_floor(spark, data_dir, cores_per_region):
     """A cost that no placement within the CPU limits and latency budgets can undercut.
 

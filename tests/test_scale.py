@@ -10,14 +10,7 @@ from fleetplace import runtime
 from fleetplace.operators import jobs as operator_jobs
 from fleetplace.operators.skew import NO_SALTING, Salting
 from fleetplace.plans import jobs as plan_jobs
-from tests.support import assert_rows, physical_plan, with_settings
-
-
-@pytest.fixture
-def large_tables(spark, many_partitions):
-    """Plan as for tables that are too large to broadcast."""
-    with with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        yield
+from tests.support import assert_rows, physical_plan
 
 
 def largest_share(rows):

@@ -170,6 +170,12 @@ class TestVersionedTable:
         stored.merge(small_frame(spark, [(1, 0)], self.SCHEMA), lambda old, new: old.limit(0))
         assert_rows(stored.read(), [(2, 20)])
 
+    def test_the_first_number_of_buckets_stays(self, spark, tmp_path):
+        rows = spark.range(100).toDF("service_id")
+        VersionedTable.by_service(spark, str(tmp_path), rows.schema, buckets=3).replace(rows)
+        reopened = VersionedTable.by_service(spark, str(tmp_path), rows.schema, buckets=50)
+        assert reopened.partitions_of(rows) == {"0", "1", "2"}
+
     def test_a_batch_applies_once(self, spark, tmp_path):
         self.upsert(spark, self.open(spark, tmp_path), (1, 10), batch_id=0)
         self.upsert(spark, self.open(spark, tmp_path), (1, 99), batch_id=0)

@@ -7,6 +7,8 @@ from fleetplace.ml import jobs as ml
 from fleetplace.ml.datasets import strategy_training_set
 from fleetplace.operators import jobs as reports
 from fleetplace.plans import jobs as plans
+from fleetplace.plans.scoring import plan_improvements
+from fleetplace.runtime import small_frame
 from fleetplace.sources.tables import Fleet
 from tests.support import assert_rows, rows_of, write_fleet
 
@@ -115,3 +117,14 @@ def test_plan_metrics_and_improvements(spark, example):
     assert_rows(plans.plan_metrics(spark, example), metrics, tolerance=1e-6)
     improvements = [("proposal", 43.095700, -69.076675, 4.349776)]
     assert_rows(plans.plan_improvements(spark, example), improvements, tolerance=1e-6)
+
+
+def test_improvements_of_known_figures_to_full_precision(spark):
+    # Two arms' latency, cost and critical latency from a saved report, and the reductions stated in it.
+    arms = [
+        ("incumbent", 114.30821763097148, 963234.2061527779, 113.80035557003376),
+        ("proposal", 108.68522063698082, 902063.7020092593, 104.26008331417714),
+    ]
+    reductions = [("proposal", 4.919153767355334, 6.350532793871361, 8.310315946745126)]
+    schema = "strategy string, avg_latency_ms double, total_cost double, critical_services_latency_ms double"
+    assert_rows(plan_improvements(small_frame(spark, arms, schema)), reductions, tolerance=1e-12)

@@ -8,7 +8,8 @@ import pytest
 from fleetplace import cli
 from fleetplace.definitions import sql_for
 from fleetplace.experiments.jobs import comparison_table
-from fleetplace.ml.models import TreeSettings, read_importances
+from fleetplace.ml.models import TreeSettings
+from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
 from fleetplace.operators.jobs import region_latency_stats
 from fleetplace.sources.csv_files import read_plans
 from fleetplace.sources.report_files import flatten_reports, read_report, report_path
@@ -63,12 +64,27 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, sample_dir, raw_delivery
     def outputs(run):
         yield read_plans(spark, run.folder("compare"))
         yield flatten_reports(read_report(spark, report_path(run.folder("compare"))))
-        yield from (read_importances(spark, f"{run.folder('train')}/{model}") for model in ("latency", "strategy"))
+        yield from map(ModelStore(spark, run.folder("train")).importances, (LATENCY, STRATEGY))
 
     for found, wanted in zip(outputs(resumed), outputs(unbroken), strict=True):
         assert_rows(found, wanted)
 
 
+def test_stages_run_again_once_another_delivery_has_touched_their_output(spark, tmp_path, monkeypatch):
+    ran = []
+    for stage in ("load", "train", "compare"):
+        monkeypatch.setattr(StagedRun, stage, lambda run, stage=stage: ran.append(f"{stage} {run.input_dir}"))
+    monkeypatch.setattr(StagedRun, "output_counts", lambda run: None)
+
+    StagedRun(spark, "a", str(tmp_path)).run()
+    StagedRun(spark, "a", str(tmp_path)).run()
+    with stopping_before_publish(), pytest.raises(Stop):
+        StagedRun(spark, "b", str(tmp_path)).run()
+    StagedRun(spark, "a", str(tmp_path)).run()
+
+    assert ran == ["load a", "train a", "compare a", "load b", "load a", "train a", "compare a"]
+
+
 def test_command_line_passes_typed_options(spark, messy_dir, tmp_path):
     cli.main(["projected_region_cost", messy_dir, "--start", "2030-01-01", "--days", "1", "--save-to", str(tmp_path)])
     stored = read_table(spark, str(tmp_path), "projected_region_cost")
