@@ -22,20 +22,21 @@ _FIELD_AND_COMMA = rf'({_QUOTED}|(?!")[^,]*+),'
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line without their quotes; null if a quote does not close at its field's end."""
+    """The fields of a line, still in their quotes; null if a quote does not close at its field's end."""
     closed = F.concat(line, F.lit(","))
-    fields = F.transform(F.regexp_extract_all(closed, F.lit(_FIELD_AND_COMMA)), _unquote)
+    fields = F.regexp_extract_all(closed, F.lit(_FIELD_AND_COMMA))
     is_well_quoted = closed.rlike(rf"\A(?:{_FIELD_AND_COMMA})++\z")
     return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, fields)
 
 
+def unquote(field: Column) -> Column:
+    """The text that a field stands for."""
+    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
+
+
 def parse_field(text: Column, data_type: DataType) -> Column:
-    """The value of a field; null if the field is empty or does not fit the type."""
+    """The value of an unquoted field; null if it is empty or does not fit the type."""
     if data_type == StringType():
         return F.when(text != "", text)
     return F.when(text.rlike(rf"\A(?:{_SPELLINGS[data_type]})\z"), text.try_cast(data_type))
-
-
-def _unquote(field: Column) -> Column:
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), inner).otherwise(field)

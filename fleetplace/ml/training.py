@@ -78,7 +78,7 @@ class StrategyTraining:
     def _examples(self) -> DataFrame:
         labelled = strategy_training_set(self.services, self.placement)
         usable = feature_matrix(labelled, ["service_id", "label_kind"], STRATEGY_FEATURES, "label")
-        return stratified_split(usable, ["service_id"], seed=self.settings.seed)
+        return materialize(stratified_split(usable, ["service_id"], seed=self.settings.seed))
 
     def _scores(self, predictions: DataFrame) -> dict:
         label_kind = self._examples.first().label_kind

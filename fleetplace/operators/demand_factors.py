@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetplace.functions.calendar import DEFAULT_PROFILE, DemandProfile, is_weekend
+from fleetplace.functions.literals import name_array
 from fleetplace.functions.numeric import present
-from fleetplace.operators.regions import name_array, region_names
+from fleetplace.operators.regions import region_names
 from fleetplace.runtime import materialize, small_frame
 
 PERIODS = [f"{days}_{daypart}" for days in ("weekday", "weekend") for daypart in ("peak", "night", "shoulder")]

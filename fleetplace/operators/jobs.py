@@ -190,7 +190,7 @@ def fit_demand_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_region_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each region's hourly traffic for the last recorded week, to judge the method by."""
+    """Forecast each region's hourly traffic for the last recorded week, beside what really happened."""
     fleet = Fleet(spark, data_dir)
     return forecast.backtest_last_week(fleet.traffic, fleet.regions)
 

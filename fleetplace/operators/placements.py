@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplace.functions.calendar import day_of
+from fleetplace.functions.literals import name_array
 from fleetplace.functions.numeric import finite_or_null, is_finite, or_zero, present, total
-from fleetplace.operators.regions import name_array
 from fleetplace.operators.traffic import daily_requests, hourly_requests
 from fleetplace.runtime import materialize
 from fleetplace.schemas import DEPLOYMENT

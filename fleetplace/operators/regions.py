@@ -4,11 +4,10 @@ Jobs that weigh every region for every service carry the list as a constant and
 needs no join and no shuffle, and each task's work stays in proportion to its services.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from fleetplace.functions.literals import constant
 from fleetplace.functions.numeric import is_finite
 
 # All public clouds together offer a few hundred regions.
@@ -33,18 +32,8 @@ def priced_regions(regions: DataFrame) -> DataFrame:
     return regions.where(is_finite("cost_per_request")).select("region", "cost_per_request")
 
 
-def name_array(names: Sequence[str]) -> Column:
-    """A constant array of names, which keeps its type when it is empty."""
-    return F.lit(list(names)).cast("array<string>")
-
-
 def in_every_region(rows: DataFrame, regions: DataFrame, name: str = "region") -> DataFrame:
     """Repeat each row once per region, with the columns of ``regions`` added and ``region`` as ``name``."""
-    listed = collect_regions(regions)
-    columns = [
-        F.lit([region[field.name] for region in listed])
-        .cast(f"array<{field.dataType.simpleString()}>")
-        .alias(name if field.name == "region" else field.name)
-        for field in regions.schema
-    ]
-    return rows.select("*", F.inline(F.arrays_zip(*columns)))
+    listed = [region.asDict() for region in collect_regions(regions)]
+    columns = [name if column == "region" else column for column in regions.columns]
+    return rows.select("*", F.inline(constant(listed, f"array<{regions.schema.simpleString()}>")).alias(*columns))

@@ -5,8 +5,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetplace.functions.literals import constant
 from fleetplace.operators.ordering import SORT_KEY, nth_sort_key, with_sort_key
-from fleetplace.operators.regions import name_array, region_names
+from fleetplace.operators.regions import region_names
 from fleetplace.plans.routing import Routes
 from fleetplace.runtime import evaluate_once, materialize
 
@@ -40,6 +41,6 @@ def capacity_assignment(routes: Routes, regions: DataFrame, headroom: float = 1.
 
 
 def _best_open_hosts(services: DataFrame, closes_after: dict[str, int]) -> DataFrame:
-    last_turns = F.map_from_arrays(name_array(closes_after), F.lit(list(closes_after.values())).cast("array<long>"))
+    last_turns = constant(closes_after, "map<string, bigint>")
     still_open = F.filter("options", lambda option: option[SORT_KEY] <= last_turns[option.region])
     return evaluate_once(services, home=F.get(still_open, 0)).select("service_id", "home.*")

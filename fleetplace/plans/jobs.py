@@ -8,7 +8,7 @@ from fleetplace.plans import capacity, comparison, near_users, optimizer, rollou
 from fleetplace.runtime import output_folder
 from fleetplace.schemas import DEPLOYMENT
 from fleetplace.sources.csv_files import export_plans
-from fleetplace.sources.tables import Fleet
+from fleetplace.sources.tables import Fleet, read_table
 
 
 def outbound_latency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,10 +113,22 @@ def capacity_assignment(spark: SparkSession, data_dir: str, headroom: float = 1.
     return capacity.capacity_assignment(_routes(fleet), fleet.regions, headroom)
 
 
-def optimize_fleet_placement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Search for the cheapest placement that meets latency budgets, redundancy and regional limits."""
+def optimize_fleet_placement(
+    spark: SparkSession,
+    data_dir: str,
+    critical_budget_ms: float = optimizer.DEFAULT_REQUIREMENTS.critical_budget_ms,
+    other_budget_ms: float = optimizer.DEFAULT_REQUIREMENTS.other_budget_ms,
+    limits_table: str | None = None,
+) -> DataFrame:
+    """Search for the cheapest placement that meets latency budgets, redundancy and regional limits.
+
+    ``limits_table`` names a table of ``region``, ``cpu_cores`` and ``memory_mb`` in the folder. Without one,
+    the limits follow from today's usage.
+    """
     fleet = Fleet(spark, data_dir)
-    return optimizer.optimize_placement(fleet.services, _routes(fleet), fleet.placement, fleet.regions)
+    limits = read_table(spark, data_dir, limits_table) if limits_table else None
+    wants = optimizer.Requirements(critical_budget_ms, other_budget_ms)
+    return optimizer.optimize_placement(fleet.services, _routes(fleet), fleet.placement, fleet.regions, limits, wants)
 
 
 def compare_planners(spark: SparkSession, data_dir: str) -> DataFrame:

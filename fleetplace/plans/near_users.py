@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetplace.functions.literals import name_array
 from fleetplace.functions.numeric import rounded_latency
-from fleetplace.operators.regions import name_array, priced_regions, region_names
+from fleetplace.operators.regions import priced_regions, region_names
 from fleetplace.plans.routing import DEFAULT_BUDGET_MS, Routes
 from fleetplace.plans.rules import CRITICAL_REGIONS, OTHER_REGIONS, regions_wanted
 from fleetplace.runtime import evaluate_once

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplace.functions.hashing import DEFAULT_SEED, random_choice, random_subset
+from fleetplace.functions.literals import name_array
 from fleetplace.functions.numeric import is_true
-from fleetplace.operators.regions import name_array, region_names
+from fleetplace.operators.regions import region_names
 from fleetplace.schemas import PLACEMENT_PLANS
 
 CONTROL = "control"

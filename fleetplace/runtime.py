@@ -1,5 +1,6 @@
 """What jobs of several steps need from Spark: shared scratch space, cut lineage and safe broadcasts."""
 
+import logging
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -19,6 +20,8 @@ from fleetplace.sources.files import FreshFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
 
+_log = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -40,6 +43,8 @@ def scratch_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job stores its outputs: the caller's folder, or scratch space for a trial run."""
+    if not output_dir:
+        _log.info("No output folder was given: what this job stores is removed when the application ends.")
     return output_dir or scratch_folder(spark)
 
 

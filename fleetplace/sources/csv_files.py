@@ -57,8 +57,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     Large files are read in splits by many tasks; a line's number is its place within its split plus the
     lines of the file's earlier splits.
     """
+    texts = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    if not texts.inputFiles():
+        raise FileNotFoundError(f"There are no CSV files under {folder}.")
     lines = materialize(
-        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv").select(
+        texts.select(
             F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("place"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from fleetplace.functions.csv_fields import parse_field, split_fields
+from fleetplace.functions.csv_fields import parse_field, split_fields, unquote
 from fleetplace.functions.numeric import is_true, nan_to_null, or_zero, present
 from fleetplace.runtime import evaluate_once, stack
 from fleetplace.schemas import BASE_TABLES, CSV_LINES
@@ -49,7 +49,7 @@ def mismatched_headers(lines: DataFrame) -> DataFrame:
     expected = F.coalesce(
         *(F.when(F.col("table_name") == table, F.lit(schema.names)) for table, schema in BASE_TABLES.items())
     )
-    matches = split_fields(F.col("line_text")).eqNullSafe(expected)
+    matches = F.transform(split_fields(F.col("line_text")), unquote).eqNullSafe(expected)
     return lines.where((F.col("line_no") == 1) & expected.isNotNull() & ~matches).select(
         "file_name",
         "table_name",
@@ -99,16 +99,18 @@ def _data_lines(lines: DataFrame) -> DataFrame:
 def _judge(lines: DataFrame, table: str) -> DataFrame:
     """One table's data lines with their typed values, and ``reason`` and ``bad_column`` where they are bad."""
     schema = BASE_TABLES[table]
-    texts = {name: F.get("fields", index) for index, name in enumerate(schema.names)}
+    texts = {f"{name}_text": unquote(F.get("fields", index)) for index, name in enumerate(schema.names)}
+    values = {field.name: parse_field(F.col(f"{field.name}_text"), field.dataType) for field in schema}
+    misfit = F.coalesce(*(F.when((F.col(f"{name}_text") != "") & F.col(name).isNull(), name) for name in values))
     is_complete = is_true(F.array_size("fields") == len(schema))
-    misfit = F.coalesce(*(F.when((text != "") & F.col(name).isNull(), name) for name, text in texts.items()))
-    reason = F.when(~is_complete, "field_count").when(misfit.isNotNull(), "bad_value")
     return (
         _data_lines(lines)
         .where(F.col("table_name") == table)
         .transform(evaluate_once, fields=split_fields(F.col("line_text")))
-        .transform(evaluate_once, **{f.name: parse_field(texts[f.name], f.dataType) for f in schema})
-        .withColumns({"reason": reason, "bad_column": F.when(is_complete, misfit)})
+        .withColumns(texts)
+        .withColumns(values)
+        .transform(evaluate_once, bad_column=F.when(is_complete, misfit), is_complete=is_complete)
+        .withColumn("reason", F.when(~F.col("is_complete"), "field_count").when(present("bad_column"), "bad_value"))
     )
 
 

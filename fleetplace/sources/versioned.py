@@ -2,7 +2,8 @@
 
 Spark cannot overwrite Parquet files that it is reading, and a stop in mid-overwrite loses them. So a change
 writes the partitions that it touches to a new folder, and then publishes a small JSON file that says where
-every partition now lies. Until that file appears, readers see the table as it was. One job writes at a time.
+every partition now lies. Until that file appears, readers see the table as it was. Of two changes that start
+from the same version, the one that finishes second fails.
 """
 
 from collections.abc import Callable, Iterable
@@ -29,6 +30,10 @@ class Version:
     folders: dict[str, str] = field(default_factory=dict)
     last_batch: int = -1
 
+    def includes(self, batch_id: int | None) -> bool:
+        """Whether a stream batch has been merged. A change that is no batch never counts as merged."""
+        return batch_id is not None and batch_id <= self.last_batch
+
 
 def replacing(keys: list[str]) -> Combine:
     """The plain upsert: changed rows take the place of all stored rows with their key."""
@@ -92,16 +97,18 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table, unless the stream batch ``batch_id`` is in it already."""
-        if not self._includes(batch_id):
-            self._publish(rows, set(self.version.folders), batch_id)
+        previous = self.version
+        if not previous.includes(batch_id):
+            self._publish(previous, rows, set(previous.folders), batch_id)
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine(their stored rows, changes)``.
 
         ``changes`` are read more than once. A stream batch that is in the table already is not merged again.
         """
-        if not self._includes(batch_id) and (touched := self.partitions_of(changes)):
-            self._publish(combine(self.read(touched), changes), touched, batch_id)
+        previous = self.version
+        if not previous.includes(batch_id) and (touched := self.partitions_of(changes)):
+            self._publish(previous, combine(self.read(touched), changes), touched, batch_id)
 
     def accumulate(
         self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -109,11 +116,7 @@ class VersionedTable:
         """Merge raw rows into a table of summaries. ``summarize`` must take its own results as rows too."""
         self.merge(rows, lambda stored, arrived: summarize(stored.unionByName(arrived)), batch_id)
 
-    def _includes(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self.version.last_batch
-
-    def _publish(self, rows: DataFrame, replaced: set[str], batch_id: int | None) -> None:
-        previous = self.version
+    def _publish(self, previous: Version, rows: DataFrame, replaced: set[str], batch_id: int | None) -> None:
         number = previous.number + 1
         folder = FreshFolder(self._spark, self._path, f"v{number}")
         self._written.append(folder)

@@ -1,9 +1,8 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from datetime import datetime
-from io import StringIO
 from pathlib import Path
 from unittest.mock import patch
 
@@ -116,9 +115,7 @@ def assert_rows(actual, expected, ordered=False, tolerance=1e-9):
 
 def physical_plan(rows):
     """The text of a DataFrame's physical plan."""
-    with redirect_stdout(StringIO()) as text:
-        rows.explain("formatted")
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def _as_tuples(name, rows):

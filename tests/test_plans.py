@@ -213,6 +213,16 @@ def test_tight_limits_hold_at_a_modest_price(spark, sample_dir, monkeypatch, cho
     assert sum(row.cost for row in rows) < allowed_excess * cost_floor(spark, sample_dir, limits["cpu_cores"])
 
 
+def test_the_job_keeps_the_limits_and_budgets_that_it_reports(spark, messy_dir):
+    placed = jobs.optimize_fleet_placement(spark, messy_dir, critical_budget_ms=70.0).where("status <> 'no_room'")
+    regions = placed.groupBy("region", "region_cpu_cores_limit", "region_memory_mb_limit").sum(*optimizer.RESOURCES)
+    assert all(cores <= most_cores and mb <= most_mb for _, most_cores, most_mb, cores, mb in regions.collect())
+    services = placed.groupBy("service_id", "min_hosts", "user_latency_ms", "budget_ms", "status").count().collect()
+    assert {row.budget_ms for row in services} == {70.0, 100.0}
+    assert all(row["count"] >= row.min_hosts for row in services)
+    assert all(((row.user_latency_ms or 0) <= row.budget_ms) == (row.status == "placed") for row in services)
+
+
 def test_a_service_that_fits_nowhere_is_reported(spark, messy_dir):
     placed = optimize(spark, messy_dir, 0.25, 1e12)
     assert len(placed) == Fleet(spark, messy_dir).services.count()

@@ -72,6 +72,11 @@ def test_raw_files_are_numbered_across_splits(spark, tmp_path):
     assert_rows(lines.withColumn("file_name", F.substring_index("file_name", "/", -2)), expected)
 
 
+def test_a_folder_without_a_delivery_is_not_loaded_as_an_empty_one(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no CSV files"):
+        jobs.load_csv_delivery(spark, str(tmp_path))
+
+
 def test_an_exported_table_is_a_valid_delivery(spark, messy_dir, tmp_path):
     jobs.export_table_csv(spark, messy_dir, str(tmp_path), "traffic_patterns")
     assert_rows(jobs.read_traffic_csv(spark, str(tmp_path)).drop(*delivery.LINE), Fleet(spark, messy_dir).traffic)
@@ -181,6 +186,15 @@ class TestVersionedTable:
         self.upsert(spark, self.open(spark, tmp_path), (1, 99), batch_id=0)
         assert_rows(self.open(spark, tmp_path).read(), [(1, 10)])
 
+    def test_a_merge_that_was_overtaken_fails(self, spark, tmp_path):
+        def overtaken(stored, changes):
+            self.upsert(spark, self.open(spark, tmp_path), (1, 10))
+            return changes
+
+        with pytest.raises(FileExistsError):
+            self.open(spark, tmp_path).merge(small_frame(spark, [(1, 99)], self.SCHEMA), overtaken)
+        assert_rows(self.open(spark, tmp_path).read(), [(1, 10)])
+
     def test_only_own_superseded_versions_are_removed(self, spark, tmp_path):
         self.upsert(spark, self.open(spark, tmp_path), (1, 0))
         stored = self.open(spark, tmp_path)

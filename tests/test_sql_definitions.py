@@ -1,12 +1,14 @@
 """Every job that has a SQL statement returns what it returns, without a cross join or a Python UDF."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetplace.cli import all_jobs
 from fleetplace.definitions import sql_for
+from fleetplace.runtime import run_together
 from tests.support import assert_rows, physical_plan, run_sql
 
 # The end-to-end run trains models, which needs real rows; the workflow tests compare it with its statement.
@@ -27,15 +29,23 @@ SORTED_REPORTS = {
 }
 
 
-@pytest.mark.parametrize("fleet", ["sample_dir", "messy_dir", "empty_dir"])
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, request, name, fleet):
-    data_dir = request.getfixturevalue(fleet)
-    expected = run_sql(data_dir, sql_for(JOBS[name]))
+def test_job_matches_its_statement(spark, name, sample_dir, messy_dir, empty_dir):
+    # The fleets are checked side by side, each in a session of its own because jobs may register views.
+    checks = (partial(check, spark.newSession(), name, folder) for folder in (sample_dir, messy_dir, empty_dir))
+    run_together(spark, *checks)
 
-    result = JOBS[name](spark, data_dir)
 
-    expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
-    assert result.schema.simpleString() == expected_schema.simpleString()
-    assert_rows(result, expected, ordered=name in SORTED_REPORTS)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+def check(spark, name, data_dir):
+    try:
+        expected = run_sql(data_dir, sql_for(JOBS[name]))
+
+        result = JOBS[name](spark, data_dir)
+
+        expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
+        assert result.schema.simpleString() == expected_schema.simpleString()
+        assert_rows(result, expected, ordered=name in SORTED_REPORTS)
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", physical_plan(result))
+    except Exception as failure:
+        failure.add_note(f"on the fleet in {data_dir}")
+        raise

@@ -57,6 +57,22 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, messy_dir,
     assert seen == [0, 1, 1, 2]
 
 
+def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path):
+    def add_file(day):
+        record = (1, f"region-{day}", at(f"2025-03-0{day}"), day, 1.0, 0.0)
+        write_rows(tmp_path / "service_placement.parquet" / f"{day}.parquet", "service_placement", [record])
+
+    def current():
+        return jobs.stream_current_placement(spark, str(tmp_path), str(tmp_path / "out")).select("region")
+
+    for day in (4, 1, 2, 3):
+        add_file(day)
+    assert_rows(current(), [("region-4",)])
+    add_file(5)
+    assert_rows(current(), [("region-5",)])
+    assert not list(tmp_path.glob("out/*/landing"))
+
+
 def test_ingest_drops_late_redeliveries_and_quarantines_invalid_rows(spark, tmp_path):
     feed, live = Feed(spark, tmp_path, "traffic_patterns"), TrafficIngest(spark, str(tmp_path))
     noon = at("2025-03-03 12:00")
