@@ -16,6 +16,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # All sessions share their compiled code, which small tables spend most of their time waiting for.
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         # Clocks here skip an hour on 2025-03-09, so any reliance on the session's zone shows.
         "spark.sql.session.timeZone": "America/New_York",
     }

@@ -5,6 +5,7 @@ import json
 import math
 from collections import defaultdict
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -18,6 +19,7 @@ from fleetplace.ml.models import Model, TreeSettings
 from fleetplace.ml.retraining import retrain_latency_model
 from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
 from fleetplace.ml.training import LatencyTraining, StrategyTraining
+from fleetplace.runtime import run_together
 from fleetplace.sources.csv_files import read_plans
 from fleetplace.sources.tables import Fleet
 from tests.support import assert_rows, sql_rows, table
@@ -37,13 +39,30 @@ def models(tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def latency_rows(spark, sample_dir, models):
-    return jobs.train_latency_model(spark, sample_dir, str(models)).collect()
+def retrained_models(tmp_path_factory):
+    return tmp_path_factory.mktemp("retrained")
 
 
 @pytest.fixture(scope="module")
-def strategy_rows(spark, sample_dir, models):
-    return jobs.train_strategy_model(spark, sample_dir, str(models)).collect()
+def trained(spark, sample_dir, models, retrained_models):
+    """The results of the three training jobs at full size, which run side by side."""
+    folders = {
+        jobs.train_latency_model: models,
+        jobs.train_strategy_model: models,
+        jobs.retrain_latency_model: retrained_models,
+    }
+    results = run_together(spark, *(partial(job, spark, sample_dir, str(folder)) for job, folder in folders.items()))
+    return {job: result.collect() for job, result in zip(folders, results, strict=True)}
+
+
+@pytest.fixture
+def latency_rows(trained):
+    return trained[jobs.train_latency_model]
+
+
+@pytest.fixture
+def strategy_rows(trained):
+    return trained[jobs.train_strategy_model]
 
 
 def rmse(pairs):
@@ -101,7 +120,7 @@ def test_advice_comes_from_the_reloaded_classifier(spark, sample_dir, models, st
     }
 
 
-@pytest.mark.usefixtures("latency_rows", "strategy_rows")
+@pytest.mark.usefixtures("trained")
 def test_importances_are_ranked_shares(spark, sample_dir, models, tmp_path):
     ranking = jobs.feature_importance(spark, sample_dir, str(tmp_path), str(models)).collect()
     for model, features in (("latency", LATENCY_FEATURES), ("strategy", STRATEGY_FEATURES)):
@@ -114,7 +133,7 @@ def test_importances_are_ranked_shares(spark, sample_dir, models, tmp_path):
         assert [(line["feature"], float(line["importance"])) for line in lines] == [row[1:3] for row in rows]
 
 
-@pytest.mark.usefixtures("latency_rows")
+@pytest.mark.usefixtures("trained")
 def test_candidates_cover_all_regions_and_track_observations(spark, sample_dir, models):
     expected = """
         SELECT s.service_id, r.region,
@@ -130,7 +149,7 @@ def test_candidates_cover_all_regions_and_track_observations(spark, sample_dir,
     assert rmse(observed) <= 0.7 * np.std([truth for truth, _ in observed])
 
 
-@pytest.mark.usefixtures("latency_rows")
+@pytest.mark.usefixtures("trained")
 def test_model_plan_prefers_cheap_regions_among_the_fast(spark, fleet_dir, models, tmp_path):
     statement = """
         SELECT DISTINCT service_id, region, cost_per_request, latency_critical
@@ -155,8 +174,8 @@ def test_model_plan_prefers_cheap_regions_among_the_fast(spark, fleet_dir, model
     assert_rows(read_plans(spark, str(tmp_path)), chosen)
 
 
-def test_retraining_promotes_the_better_model(spark, sample_dir, tmp_path):
-    trials = jobs.retrain_latency_model(spark, sample_dir, str(tmp_path)).collect()
+def test_retraining_promotes_the_better_model(spark, sample_dir, trained, retrained_models):
+    trials = trained[jobs.retrain_latency_model]
 
     labels = [(time.date(), label) for _, _, time, label in usable_records(sample_dir) if time]
     tested = [label for day, label in labels if day > date(2025, 3, 30)]
@@ -170,9 +189,10 @@ def test_retraining_promotes_the_better_model(spark, sample_dir, tmp_path):
 
     (winner,) = [trial for trial in trials if trial.is_promoted]
     assert winner.rmse == min(trial.rmse for trial in trials)
-    saved = {path.parent.name: Model.load(spark, str(path.parent)) for path in tmp_path.glob("*/*/scores.json")}
+    folders = [scores.parent for scores in retrained_models.glob("*/*/scores.json")]
+    saved = {folder.name: Model.load(spark, str(folder)) for folder in folders}
     assert saved.keys() == {"current", "retrained"}
-    assert ModelStore(spark, str(tmp_path)).load(LATENCY).scaler == saved[winner.model].scaler
+    assert ModelStore(spark, str(retrained_models)).load(LATENCY).scaler == saved[winner.model].scaler
 
 
 def test_retraining_sees_nothing_after_its_cutoff(spark, messy_dir, store):

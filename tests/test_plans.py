@@ -31,6 +31,7 @@ class Network:
         links = sql_rows(data_dir, sql_for(pair_latency_features))
         self.links = {(a, b): ms for a, b, ms, _ in links if ms is not None}
         self.slowest = max(self.links.values())
+        self.nearest = cache(self._nearest)
         self.demand = defaultdict(dict)
         means = "SELECT service_id, region, avg(requests) AS w FROM traffic_patterns GROUP BY ALL HAVING w > 0"
         for service, region, requests in sql_rows(data_dir, means):
@@ -40,7 +41,7 @@ class Network:
     def link(self, region, host):
         return self.links.get((region, host), 2.0 if region == host else self.slowest)
 
-    def nearest(self, region, hosts):
+    def _nearest(self, region, hosts):
         return min(hosts, key=lambda host: (self.link(region, host), host))
 
     def latency(self, service, hosts):
@@ -58,7 +59,7 @@ def test_greedy_placement_matches_a_sequential_search(spark, fleet_dir):
     for service in network.demand:
         hosts, current = [], math.inf
         while len(hosts) < 4:
-            best, host = min((network.latency(service, [*hosts, h]), h) for h in network.prices if h not in hosts)
+            best, host = min((network.latency(service, (*hosts, h)), h) for h in network.prices if h not in hosts)
             if round(current - best, 6) <= 5:
                 break
             hosts, current = [*hosts, host], best
@@ -72,7 +73,7 @@ def test_capacity_assignment_matches_a_sequential_walk(spark, request, fleet, he
     data_dir = request.getfixturevalue(fleet)
     network = Network(data_dir)
     room = math.ceil(headroom * len(network.demand) / len(network.prices))
-    pairs = [(network.latency(service, [host]), service, host) for service in network.demand for host in network.prices]
+    pairs = [(network.latency(service, (h,)), service, h) for service in network.demand for h in network.prices]
     homes, taken = {}, Counter()
     for latency, service, host in sorted(pairs):
         if service not in homes and taken[host] < room:
@@ -93,7 +94,7 @@ def test_planners_are_compared_on_the_same_traffic(spark, messy_dir):
     running = f"FROM ({sql_for(stream_current_placement)}) SEMI JOIN services USING (service_id)"
     hosts = dict(sql_rows(messy_dir, f"SELECT service_id, list(region) {running} GROUP BY ALL"))
     requests = {service: sum(network.demand[service].values()) for service in hosts if service in network.demand}
-    waited_ms = sum(amount * network.latency(service, hosts[service]) for service, amount in requests.items())
+    waited_ms = sum(amount * network.latency(service, tuple(hosts[service])) for service, amount in requests.items())
 
     scores = {row.strategy: row for row in jobs.compare_planners(spark, messy_dir).collect()}
 
@@ -152,7 +153,7 @@ def test_with_ample_room_every_service_gets_its_cheapest_hosts_within_budget(spa
     network, placed = Network(fleet_dir), optimize(spark, fleet_dir, 1e9, 1e12)
     priced = [host for host, price in network.prices.items() if price is not None]
     for service, is_critical in sql_rows(fleet_dir, "SELECT service_id, latency_critical FROM services"):
-        hosts, budget = [row.region for row in placed[service]], placed[service][0].budget_ms
+        hosts, budget = tuple(row.region for row in placed[service]), placed[service][0].budget_ms
         assert len(set(hosts)) >= (2 if is_critical else 1)
         if service in network.demand:
             sets = [some for size in range(2 if is_critical else 1, 4) for some in combinations(priced, size)]
