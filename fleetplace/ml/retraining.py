@@ -13,7 +13,7 @@ from fleetplace.functions.numeric import is_finite, present
 from fleetplace.ml.datasets import LATENCY_LABEL, LatencyFeatures
 from fleetplace.ml.models import DEFAULT_SETTINGS, TreeSettings, fit_latency_model
 from fleetplace.ml.store import LATENCY, ModelStore
-from fleetplace.runtime import run_together, small_frame
+from fleetplace.runtime import broadcast_if_small, run_together, small_frame
 
 _TRIALS_SCHEMA = (
     "model string, cutoff_day date, train_rows bigint, test_rows bigint, "
@@ -47,7 +47,7 @@ def retrain_latency_model(
     one with the lower error is promoted; the older one wins a tie. Returns one row per model.
     """
     spark = placement.sparkSession
-    unbounded = services.where(F.abs("cpu_cores") == float("inf"))
+    unbounded = broadcast_if_small(services.where(F.abs("cpu_cores") == float("inf")).select("service_id"))
     records = placement.where(present("timestamp") & is_finite(LATENCY_LABEL)).join(unbounded, "service_id", "anti")
     last_day = records.agg(day_of(F.max("timestamp"))).first()[0]
     if last_day is None:

@@ -40,15 +40,15 @@ class TrafficIngest(LiveTable):
         )
 
     def read(self) -> DataFrame:
-        return self._read_folder("rows", self._SCHEMA)
+        return self._read_partitions("rows", self._SCHEMA)
 
     def quarantined(self) -> DataFrame:
         """The rows that lack a key or a count, or whose count is negative, as often as they came."""
-        return self._read_folder("quarantine", TRAFFIC_PATTERNS)
+        return self._read_partitions("quarantine", TRAFFIC_PATTERNS)
 
     def _append_unseen(self, valid: DataFrame) -> None:
-        days = [day for (day,) in valid.select("day").distinct().collect()]
-        stored = self.read().where(F.col("day").isin(days))
+        days = {f"day={day}" for (day,) in valid.select("day").distinct().collect()}
+        stored = self._read_partitions("rows", self._SCHEMA, days)
         # One aggregation drops both the repeats within the batch and the rows that are stored already.
         unseen = (
             stored.withColumn("is_stored", F.lit(True))
@@ -60,10 +60,13 @@ class TrafficIngest(LiveTable):
         )
         unseen.hint("rebalance", "day").write.parquet(f"{self.path}/rows", "append", "day")
 
-    def _read_folder(self, name: str, schema: StructType) -> DataFrame:
-        if not Folder(self.spark, self.path).contains(name):
+    def _read_partitions(self, table: str, schema: StructType, wanted: set[str] | None = None) -> DataFrame:
+        """All partitions of a table, or some by folder name. The files of the others are not even listed."""
+        folder = Folder(self.spark, f"{self.path}/{table}")
+        paths = [f"{folder.path}/{name}" for name in folder.names("*=*") if wanted is None or name in wanted]
+        if not paths:
             return small_frame(self.spark, [], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}").select(*schema.names)
+        return self.spark.read.schema(schema).option("basePath", folder.path).parquet(*paths).select(*schema.names)
 
 
 class RegionTraffic(LiveTable):
