@@ -83,7 +83,7 @@ class LatencyFeatures:
         salting = salting or Salting.for_records(deployments)
         added = [*_SERVICE_DETAILS, *_TRAFFIC_DETAILS, "avg_outbound_latency"]
         return (
-            salting.left_join(deployments, self.traffic_stats, DEPLOYMENT)
+            salting.join(deployments, self.traffic_stats, DEPLOYMENT)
             .transform(salting.left_join, self.services.select("service_id", *_SERVICE_DETAILS), ["service_id"])
             .join(broadcast_if_small(self.outbound), "region", "left")
             .select(*deployments.columns, *added)

@@ -1,4 +1,4 @@
-"""Joins of raw records, of which one service may hold a large share.
+"""Joins of raw records, of which one key, such as a service, may hold a large share.
 
 Most jobs aggregate before they join and need none of this. It is for those that keep every record. Adaptive
 execution does not help there: it cannot split a skewed partition when the other side is an aggregate that is
@@ -11,47 +11,57 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetplace.runtime import parallelism, small_frame
+from fleetplace.runtime import MAX_BROADCAST_ROWS, parallelism, small_frame
 
 # Fewer rows than this are not worth splitting, whatever their share.
 _MIN_ROWS_PER_SALT = 10_000
-# A hot service is cut finer than the tasks, so that its pieces even out when they are hashed among them.
+# A hot key is cut finer than the tasks, so that its pieces even out when they are hashed among them.
 _SALTS_PER_TASK = 4
 
 
 @dataclass(frozen=True)
 class Salting:
-    """The hot services of a table, each with the number of ``salts`` over which its records are spread."""
+    """The hot values of a table's ``key``, each with the number of salts over which its records are spread."""
 
-    hot_services: DataFrame | None = None
+    hot_keys: DataFrame | None = None
+    key: str = "service_id"
 
     @classmethod
-    def for_records(cls, records: DataFrame) -> "Salting":
-        """Find the services, null included, that have more records than one salt should take.
+    def for_records(cls, records: DataFrame, key: str = "service_id") -> "Salting":
+        """Find the keys, null included, that have more records than one salt should take.
 
         There are fewer of them than ``_SALTS_PER_TASK`` times the tasks, so they are safe to broadcast.
         """
         spark = records.sparkSession
         rows_per_salt = max(records.count() / (_SALTS_PER_TASK * parallelism(spark)), _MIN_ROWS_PER_SALT)
-        salts = records.groupBy("service_id").agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-        hot = salts.where(F.col("salts") > 1).collect()
-        return cls(F.broadcast(small_frame(spark, hot, "hot_id bigint, salts bigint")) if hot else None)
-
-    def left_join(self, records: DataFrame, details: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Left-join on keys that include ``service_id``. A hot service's details are copied for each salt."""
-        if self.hot_services is None:
-            return records.join(details, list(keys), "left")
+        salts = records.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
+        hot = salts.where(F.col("_salts") > 1).collect()
+        schema = f"_hot_key {records.schema[key].dataType.simpleString()}, _salts bigint"
+        return cls(F.broadcast(small_frame(spark, hot, schema)) if hot else None, key)
+
+    def join(self, records: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        """An inner, left, semi or anti join on keys that include ``key``. Hot details are copied for each salt."""
+        if self.hot_keys is None:
+            return records.join(details, list(keys), how)
+        hashable = (F.col(f"`{name}`") for name, data_type in records.dtypes if "map<" not in data_type)
         # The partition number parts exact copies of a row. Unlike a random salt, it is the same on a retry.
-        salt = F.pmod(F.xxhash64(*records.columns, F.spark_partition_id()), F.col("salts"))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
-        salted = self._with_salts(records).withColumn("salt", salt).drop("salts")
-        copied = self._with_salts(details).withColumn("salt", every_salt).drop("salts")
-        return salted.join(copied, [*keys, "salt"], "left").drop("salt")
+        salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.col("_salts"))
+        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+        salted = self._with_salts(records).withColumn("_salt", salt).drop("_salts")
+        copied = self._with_salts(details).withColumn("_salt", every_salt).drop("_salts")
+        return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
     def _with_salts(self, rows: DataFrame) -> DataFrame:
-        marked = rows.join(self.hot_services, F.col("service_id").eqNullSafe(F.col("hot_id")), "left")
-        return marked.drop("hot_id").fillna(1, "salts")
+        marked = rows.join(self.hot_keys, F.col(self.key).eqNullSafe(F.col("_hot_key")), "left")
+        return marked.drop("_hot_key").fillna(1, "_salts")
 
 
-# For rows that were aggregated, so that no service has many.
+# For rows that were aggregated, so that no key has many.
 NO_SALTING = Salting()
+
+
+def lookup(records: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join records with a stored table of narrow rows: by broadcast if it counts few, else by a salted shuffle."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return records.join(F.broadcast(table), key, how)
+    return Salting.for_records(records, key).join(records, table, [key], how)

@@ -35,7 +35,7 @@ def enrich_plan(
     salting = salting or Salting.for_records(plans)
     figures = [name for name in demand.columns if name not in DEPLOYMENT]
     return (
-        salting.left_join(plans, demand, DEPLOYMENT)
+        salting.join(plans, demand, DEPLOYMENT)
         .transform(salting.left_join, services.select("service_id", "latency_critical"), ["service_id"])
         .join(broadcast_if_small(outbound), "region", "left")
         .join(broadcast_if_small(regions.select("region", "cost_per_request")), "region", "left")

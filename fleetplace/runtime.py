@@ -67,6 +67,22 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
+class RollingTable:
+    """A materialized table that a loop replaces again and again. Only the latest version takes up space."""
+
+    def __init__(self):
+        self._folder: FreshFolder | None = None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Materialize ``rows``, which may read the current version, and then remove that version."""
+        superseded, self._folder = self._folder, _fresh_folder(rows.sparkSession)
+        self._folder.remove_at_exit()
+        stored = _write_and_reopen(rows, self._folder.path)
+        if superseded:
+            superseded.remove()
+        return stored
+
+
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
     """Materialize several independent DataFrames side by side."""
     return run_together(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))

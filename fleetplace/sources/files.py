@@ -28,6 +28,10 @@ class Folder:
         found = self._files.globStatus(self._child(pattern)) or []
         return sorted(status.getPath().getName() for status in found)
 
+    def size(self) -> int:
+        """The bytes of all files here and below."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def read_json(self, name: str) -> Any:
         """The value in a JSON file."""
         stream = self._files.open(self._child(name))

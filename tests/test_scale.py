@@ -29,8 +29,8 @@ def test_salting_spreads_a_flood_of_copies_and_changes_no_row(spark, hot_id):
     records = spark.range(0, 400_000, numPartitions=64).select(service_id)
     details = spark.range(900).groupBy(F.col("id").alias("service_id")).agg(F.sum(-F.col("id")).alias("detail"))
 
-    plain = NO_SALTING.left_join(records, details, ["service_id"])
-    salted = Salting.for_records(records).left_join(records, details, ["service_id"])
+    plain = NO_SALTING.join(records, details, ["service_id"])
+    salted = Salting.for_records(records).join(records, details, ["service_id"])
 
     assert_rows(*(joined.groupBy("service_id", "detail").count() for joined in (salted, plain)))
     assert largest_share(plain.where("detail IS DISTINCT FROM 1")) > 0.5
