@@ -3,10 +3,27 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetplace.llm import bpe, language_id, near_duplicates, quality_rules
+from fleetplace.llm import (
+    bpe,
+    chat,
+    language_id,
+    mixing,
+    near_duplicates,
+    neighbours,
+    pii,
+    quality_classifier,
+    quality_rules,
+    secret_scan,
+)
 from fleetplace.llm.expressions import is_held_out
+from fleetplace.llm.pii_candidates import BASE_GENERATORS
+from fleetplace.llm.pii_examples import made_up_examples
+from fleetplace.llm.spans import span_report
 from fleetplace.llm.tables import Corpus
 
+SOURCE_WEIGHTS = (5, 2, 1)
+MIX_BUDGET = 1.5
+
 
 def divergence_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by its length, its repetition and its distance from the nearest language's prose."""
@@ -21,10 +38,43 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, similarity: float = 0.85) -> DataFrame:
-    """Group the documents that are copies or near copies of each other, and mark the first of each group."""
-    docs = Corpus(spark, data_dir).documents
-    return near_duplicates.near_duplicate_groups(docs, near_duplicates.Linking(similarity))
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_every: int = 100) -> DataFrame:
+    """Index all embeddings, and find the nearest neighbours of those whose id is a multiple of ``query_every``."""
+    embeddings = Corpus(spark, data_dir).embeddings
+    queries = embeddings.where(F.col("vec_id") % query_every == 0)
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries, k)
+
+
+def quality_grades(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
+    """Learn to tell junk, toxic and sound documents from four fifths of the labels, and grade every document."""
+    corpus = Corpus(spark, data_dir)
+    ratings = quality_classifier.grade_labels(corpus.labels).where(~is_held_out())
+    model = quality_classifier.fit_quality_model(corpus.documents, ratings)
+    return quality_classifier.score_quality(corpus.documents, model).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "expected_grade",
+        "tail_probability",
+        (F.col("tail_probability") >= min_probability).alias("kept"),
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report where each document holds credentials, without repeating them."""
+    kinds = [rule.kind for rule in secret_scan.BASE_RULES]
+    base_spans = F.filter("secrets", lambda span: span["kind"].isin(kinds))
+    found = secret_scan.find_secrets(Corpus(spark, data_dir).documents)
+    return found.select("doc_id", *span_report(F.col("secrets"), base_spans, kinds))
+
+
+def source_mix(
+    spark: SparkSession, data_dir: str, weights: tuple[float, ...] = SOURCE_WEIGHTS, budget: float = MIX_BUDGET
+) -> DataFrame:
+    """Decide how often each document is taken so that the sources, in name order, get these repeating weights."""
+    sizes = mixing.measure(Corpus(spark, data_dir).documents)
+    plan = mixing.plan_mixes(sizes, mixing.cyclic_weights(sizes, weights), [budget])
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return mixing.assign_copies(sizes, plan).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
 def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
@@ -35,3 +85,22 @@ def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = No
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report where each document holds personal data, without repeating it."""
+    kinds = [generator.kind for generator in BASE_GENERATORS]
+    base_spans = F.filter("personal", lambda span: span["is_certain"])
+    found = pii.find_personal_data(Corpus(spark, data_dir).documents, pii.fit_pii_model(made_up_examples(spark)))
+    return found.select("doc_id", *span_report(F.col("personal"), base_spans, kinds))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str, similarity: float = 0.85) -> DataFrame:
+    """Group the documents that are copies or near copies of each other, and mark the first of each group."""
+    docs = Corpus(spark, data_dir).documents
+    return near_duplicates.near_duplicate_groups(docs, near_duplicates.Linking(similarity))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as one training text, with the spans of the assistant's words."""
+    return chat.format_conversations(Corpus(spark, data_dir).conversations)

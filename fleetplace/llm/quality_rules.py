@@ -48,7 +48,7 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.22
+    max_char_distance: float = 0.19
     min_chars_for_distance: int = 300
     max_word_distance: float = 0.28
     min_words_for_distance: int = 60
