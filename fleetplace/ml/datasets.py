@@ -84,7 +84,7 @@ class LatencyFeatures:
         added = [*_SERVICE_DETAILS, *_TRAFFIC_DETAILS, "avg_outbound_latency"]
         return (
             salting.join(deployments, self.traffic_stats, DEPLOYMENT)
-            .transform(salting.left_join, self.services.select("service_id", *_SERVICE_DETAILS), ["service_id"])
+            .transform(salting.join, self.services.select("service_id", *_SERVICE_DETAILS), ["service_id"])
             .join(broadcast_if_small(self.outbound), "region", "left")
             .select(*deployments.columns, *added)
             .transform(fill_missing, ["instances", *added])

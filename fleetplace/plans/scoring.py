@@ -36,7 +36,7 @@ def enrich_plan(
     figures = [name for name in demand.columns if name not in DEPLOYMENT]
     return (
         salting.join(plans, demand, DEPLOYMENT)
-        .transform(salting.left_join, services.select("service_id", "latency_critical"), ["service_id"])
+        .transform(salting.join, services.select("service_id", "latency_critical"), ["service_id"])
         .join(broadcast_if_small(outbound), "region", "left")
         .join(broadcast_if_small(regions.select("region", "cost_per_request")), "region", "left")
         .select(
