@@ -8,7 +8,7 @@ already partitioned by the join keys.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetplace.runtime import MAX_BROADCAST_ROWS, parallelism, small_frame
@@ -34,26 +34,29 @@ class Salting:
         """
         spark = records.sparkSession
         rows_per_salt = max(records.count() / (_SALTS_PER_TASK * parallelism(spark)), _MIN_ROWS_PER_SALT)
-        salts = records.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        hot = salts.where(F.col("_salts") > 1).collect()
-        schema = f"_hot_key {records.schema[key].dataType.simpleString()}, _salts bigint"
+        salts = records.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
+        hot = salts.where(F.col("salts") > 1).collect()
+        schema = f"hot_key {records.schema[key].dataType.simpleString()}, salts bigint"
         return cls(F.broadcast(small_frame(spark, hot, schema)) if hot else None, key)
 
     def join(self, records: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join on keys that include ``key``. Hot details are copied for each salt."""
         if self.hot_keys is None:
             return records.join(details, list(keys), how)
+        # Longer than any column's name, so that none can clash with the two added here.
+        salt = "_" * max(map(len, [*records.columns, *details.columns])) + "salt"
+        salts = f"{salt}s"
+
+        def with_salt(rows: DataFrame, value: Column) -> DataFrame:
+            marked = rows.join(self.hot_keys.toDF(salt, salts), F.col(self.key).eqNullSafe(F.col(salt)), "left")
+            return marked.withColumn(salt, value).drop(salts)
+
+        count = F.coalesce(salts, F.lit(1))
         hashable = (F.col(f"`{name}`") for name, data_type in records.dtypes if "map<" not in data_type)
         # The partition number parts exact copies of a row. Unlike a random salt, it is the same on a retry.
-        salt = F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), F.col("_salts"))
-        every_salt = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-        salted = self._with_salts(records).withColumn("_salt", salt).drop("_salts")
-        copied = self._with_salts(details).withColumn("_salt", every_salt).drop("_salts")
-        return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
-
-    def _with_salts(self, rows: DataFrame) -> DataFrame:
-        marked = rows.join(self.hot_keys, F.col(self.key).eqNullSafe(F.col("_hot_key")), "left")
-        return marked.drop("_hot_key").fillna(1, "_salts")
+        salted = with_salt(records, F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), count))
+        copied = with_salt(details, F.explode(F.sequence(F.lit(0), count - 1)))
+        return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
 # For rows that were aggregated, so that no key has many.
