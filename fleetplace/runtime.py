@@ -58,11 +58,11 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like ``materialize``, for a step that repeats without end: the table is removed when the block is left."""
+def materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like ``materialize``, but the table is removed as soon as the block is left."""
     folder = _fresh_folder(rows.sparkSession)
     try:
-        yield _write_and_reopen(rows, folder.path)
+        yield _write_and_reopen(rows, folder.path, partition_by)
     finally:
         folder.remove()
 
@@ -141,7 +141,7 @@ def _fresh_folder(spark: SparkSession) -> FreshFolder:
     return FreshFolder(spark, shared_folder(spark), "fleetplace")
 
 
-def _write_and_reopen(rows: DataFrame, folder: str) -> DataFrame:
+def _write_and_reopen(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     path = f"{folder}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -62,6 +62,13 @@ CSV_LINES = record(
     line_text=StringType(),
 )
 EXPERIMENT_REPORTS = record(report_id=LongType(), report_json=StringType())
+SERVICE_REQUIREMENTS = record(
+    service_id=LongType(),
+    latency_budget_ms=DoubleType(),
+    min_regions=LongType(),
+    instances=LongType(),
+)
+CAPACITY_POOLS = record(pool_id=LongType(), region=StringType(), cpu_cores=DoubleType(), memory_mb=LongType())
 
 # The tables that a CSV delivery can fill.
 BASE_TABLES = {
@@ -77,6 +84,8 @@ TABLES = {
     "latency_bands": LATENCY_BANDS,
     "csv_lines": CSV_LINES,
     "experiment_reports": EXPERIMENT_REPORTS,
+    "service_requirements": SERVICE_REQUIREMENTS,
+    "capacity_pools": CAPACITY_POOLS,
 }
 
 # The sections and fields of a saved experiment report.

@@ -1,5 +1,8 @@
 """Headed CSV files: typed reading, exports, and raw files as numbered lines."""
 
+import logging
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
@@ -12,6 +15,10 @@ from fleetplace.runtime import materialize
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _MAX_FOLDER_NAME = 64
+# The ending of a CSV file, plain or compressed in a way that Spark can read.
+_CSV_ENDING = r"\.(?i:csv)(?:\.(?:gz|bz2|deflate|lz4|snappy|zst))?"
+
+_log = logging.getLogger(__name__)
 
 
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
@@ -53,13 +60,18 @@ def read_plans(spark: SparkSession, folder: str) -> DataFrame:
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All CSV files under a folder as numbered lines, in the shape of the ``csv_lines`` table.
 
-    ``drop-7/services.csv`` and the parts of a folder ``services.csv`` both belong to table ``services``.
-    Large files are read in splits by many tasks; a line's number is its place within its split plus the
-    lines of the file's earlier splits.
+    ``drop-7/services.csv``, ``services.csv.gz`` and the parts of a folder ``services.csv`` all belong to table
+    ``services``. Any other file, unless it is part of a Parquet table, is named in a warning. Large files are read
+    in splits by many tasks; a line's number is its place within its split plus the lines of the file's earlier splits.
     """
-    texts = spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    if not texts.inputFiles():
+    everything = spark.read.text(folder, recursiveFileLookup=True)
+    files = everything.inputFiles()
+    others = sorted(name for name in files if not re.search(f"{_CSV_ENDING}$", name))
+    if len(others) == len(files):
         raise FileNotFoundError(f"There are no CSV files under {folder}.")
+    if unread := [name for name in others if not name.endswith(".parquet")]:
+        _log.warning("%d delivered files are not CSV and were not read: %s", len(unread), ", ".join(unread))
+    texts = everything.where(F.col("_metadata.file_name").rlike(f"{_CSV_ENDING}$"))
     lines = materialize(
         texts.select(
             F.col("_metadata.file_path").alias("file_name"),
@@ -77,7 +89,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(splits, ["file_name", "split"]).select(
         "file_name",
         (F.col("place") + F.col("shift")).alias("line_no"),
-        F.regexp_extract("file_name", r"([^/]+)\.csv(/[^/]+)?$", 1).alias("table_name"),
+        F.regexp_extract("file_name", rf"([^/]+){_CSV_ENDING}(/[^/]+)?$", 1).alias("table_name"),
         "line_text",
     )
 

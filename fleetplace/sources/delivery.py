@@ -5,50 +5,45 @@ stops a job.
 """
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from fleetplace.functions.csv_fields import parse_field, split_fields, unquote
+from fleetplace.functions.literals import constant
 from fleetplace.functions.numeric import is_true, nan_to_null, or_zero, present
-from fleetplace.runtime import evaluate_once, stack
+from fleetplace.runtime import evaluate_once, materialized, run_together, stack
 from fleetplace.schemas import BASE_TABLES, CSV_LINES
-from fleetplace.sources.tables import load_tables, write_table, write_tables
+from fleetplace.sources.lookups import LookupTables
+from fleetplace.sources.tables import write_table
 
 LINE = ["file_name", "line_no"]
 QUARANTINE = "quarantine"
 MISMATCHED_HEADERS = "mismatched_headers"
 
+_REJECTED_COLUMNS = [*CSV_LINES.names, "reason", "bad_column"]
+_HEADERS = "headers"
+
 _log = logging.getLogger(__name__)
 
 
 def accepted_rows(lines: DataFrame, table: str) -> DataFrame:
     """The typed rows of one table's good lines, each with its ``file_name`` and ``line_no``."""
-    values = [
-        nan_to_null(field.name).alias(field.name) if field.dataType == DoubleType() else field.name
-        for field in BASE_TABLES[table]
-    ]
-    return _judge(lines, table).where(F.col("reason").isNull()).select(*LINE, *values)
+    judged = _judge(lines.where(_is_data() & (F.col("table_name") == table)), [table])
+    return judged.where(F.col("reason").isNull()).select(*LINE, *_values(table))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The bad lines of all tables, with the ``reason`` and, for a bad value, the first ``bad_column``."""
-    unknown = (
-        _data_lines(lines)
-        .where(~F.col("table_name").isin(list(BASE_TABLES)))
-        .withColumns({"reason": F.lit("unknown_table"), "bad_column": F.lit(None).cast("string")})
-    )
-    judged = [unknown, *(_judge(lines, table) for table in BASE_TABLES)]
-    return stack(rows.select(*CSV_LINES.names, "reason", "bad_column") for rows in judged).where(present("reason"))
+    return _judge(lines.where(_is_data()), BASE_TABLES).where(present("reason")).select(*_REJECTED_COLUMNS)
 
 
 def mismatched_headers(lines: DataFrame) -> DataFrame:
     """The files whose first line does not name their table's columns in order."""
-    expected = F.coalesce(
-        *(F.when(F.col("table_name") == table, F.lit(schema.names)) for table, schema in BASE_TABLES.items())
-    )
+    expected = _column_names()
     matches = F.transform(split_fields(F.col("line_text")), unquote).eqNullSafe(expected)
     return lines.where((F.col("line_no") == 1) & expected.isNotNull() & ~matches).select(
         "file_name",
@@ -77,43 +72,86 @@ def quarantine(lines: DataFrame, folder: str) -> DataFrame:
     return write_table(rejected_lines(lines), folder, QUARANTINE)
 
 
-def load_delivery(lines: DataFrame, folder: str) -> DataFrame:
+def load_delivery(lines: DataFrame, folder: str, strict_headers: bool = False) -> DataFrame:
     """Store a delivery as the four base tables, in place of earlier ones, and describe what is stored.
 
-    Bad lines go to table ``quarantine`` and files with an unexpected header to ``mismatched_headers``.
-    Afterwards the base tables can be queried by name.
+    One pass judges every line and files it under its destination. Bad lines go to table ``quarantine``. Files with
+    an unexpected header are listed in ``mismatched_headers`` and loaded by position; with ``strict_headers`` they
+    stop the load before any table is touched. Afterwards the base tables can be queried by name.
     """
-    spark = lines.sparkSession
-    outputs = {table: accepted_rows(lines, table).drop(*LINE) for table in BASE_TABLES}
-    outputs |= {QUARANTINE: rejected_lines(lines), MISMATCHED_HEADERS: mismatched_headers(lines)}
-    stored = write_tables(spark, outputs, folder)
-    if num_files := stored[MISMATCHED_HEADERS].count():
-        _log.warning("%d files have an unexpected header; see %s in %s", num_files, MISMATCHED_HEADERS, folder)
-    return _describe_load(load_tables(spark, folder), stored[QUARANTINE])
-
-
-def _data_lines(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") != 1) & (F.col("line_text") != ""))
-
-
-def _judge(lines: DataFrame, table: str) -> DataFrame:
-    """One table's data lines with their typed values, and ``reason`` and ``bad_column`` where they are bad."""
-    schema = BASE_TABLES[table]
-    texts = {f"{name}_text": unquote(F.get("fields", index)) for index, name in enumerate(schema.names)}
-    values = {field.name: parse_field(F.col(f"{field.name}_text"), field.dataType) for field in schema}
-    misfit = F.coalesce(*(F.when((F.col(f"{name}_text") != "") & F.col(name).isNull(), name) for name in values))
-    is_complete = is_true(F.array_size("fields") == len(schema))
+    spark, is_header = lines.sparkSession, F.col("line_no") == 1
+    destination = F.when(is_header, _HEADERS).when(present("reason"), QUARANTINE).otherwise(F.col("table_name"))
+    sorted_out = _judge(lines.where(is_header | _is_data()), BASE_TABLES).withColumns(
+        {"destination": destination, "line_text": F.when(is_header | present("reason"), F.col("line_text"))}
+    )
+    with materialized(sorted_out, partition_by="destination") as judged:
+
+        def bound_for(name: str) -> DataFrame:
+            return judged.where(F.col("destination") == name)
+
+        def report_headers() -> None:
+            if num_files := write_table(mismatched_headers(bound_for(_HEADERS)), folder, MISMATCHED_HEADERS).count():
+                message = f"{num_files} files have an unexpected header; see {MISMATCHED_HEADERS} in {folder}"
+                if strict_headers:
+                    raise ValueError(message)
+                _log.warning(message)
+
+        tables = {table: bound_for(table).select(*_values(table)) for table in BASE_TABLES}
+        steps = [
+            partial(LookupTables(spark, folder).store, tables),
+            partial(write_table, bound_for(QUARANTINE).select(*_REJECTED_COLUMNS), folder, QUARANTINE),
+        ]
+        if strict_headers:
+            report_headers()
+        else:
+            steps.append(report_headers)
+        stored, rejected, *_ = run_together(spark, *steps)
+    return _describe_load(stored, rejected)
+
+
+def _is_data() -> Column:
+    return (F.col("line_no") != 1) & (F.col("line_text") != "")
+
+
+def _column_names() -> Column:
+    """The columns of a line's table, or null if that is unknown."""
+    names = {table: schema.names for table, schema in BASE_TABLES.items()}
+    return constant(names, "map<string, array<string>>")[F.col("table_name")]
+
+
+def _judge(lines: DataFrame, tables: Iterable[str]) -> DataFrame:
+    """The lines with ``reason`` and ``bad_column`` where they are bad, and typed values as ``<table>_<column>``."""
+    width = max(len(BASE_TABLES[table]) for table in tables)
+    texts = {f"text_{place}": unquote(F.get("fields", place)) for place in range(width)}
+    values, misfits = {}, []
+    for table in tables:
+        is_own = F.col("table_name") == table
+        for text, field in zip(map(F.col, texts), BASE_TABLES[table], strict=False):
+            values[name := f"{table}_{field.name}"] = F.when(is_own, parse_field(text, field.dataType))
+            misfits.append(F.when(F.col(name).isNull() & is_own & (text != ""), field.name))
+    is_complete = is_true(F.array_size("fields") == F.array_size(_column_names()))
+    reason = (
+        F.when(~F.col("table_name").isin(*BASE_TABLES), "unknown_table")
+        .when(~F.col("is_complete"), "field_count")
+        .when(present("bad_column"), "bad_value")
+    )
     return (
-        _data_lines(lines)
-        .where(F.col("table_name") == table)
-        .transform(evaluate_once, fields=split_fields(F.col("line_text")))
+        evaluate_once(lines, fields=split_fields(F.col("line_text")))
         .withColumns(texts)
         .withColumns(values)
-        .transform(evaluate_once, bad_column=F.when(is_complete, misfit), is_complete=is_complete)
-        .withColumn("reason", F.when(~F.col("is_complete"), "field_count").when(present("bad_column"), "bad_value"))
+        .transform(evaluate_once, bad_column=F.when(is_complete, F.coalesce(*misfits)), is_complete=is_complete)
+        .select(*CSV_LINES.names, reason.alias("reason"), "bad_column", *values)
     )
 
 
+def _values(table: str) -> list[Column]:
+    """A table's columns out of judged lines, with NaN as null."""
+    return [
+        (nan_to_null if field.dataType == DoubleType() else F.col)(f"{table}_{field.name}").alias(field.name)
+        for field in BASE_TABLES[table]
+    ]
+
+
 def _describe_load(tables: Mapping[str, DataFrame], rejected: DataFrame) -> DataFrame:
     stored = stack(rows.agg(F.lit(name).alias("table_name"), *_contents(rows)) for name, rows in tables.items())
     return stored.join(rejected.groupBy("table_name").count(), "table_name", "left").select(

@@ -3,8 +3,14 @@
 import json
 import uuid
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+
+def list_files(spark: SparkSession, *paths: str) -> DataFrame:
+    """The ``path``, ``length`` and ``modificationTime`` of every file with content under the paths. None is opened."""
+    return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True).drop("content")
 
 
 class Folder:
@@ -23,6 +29,11 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._child(name))
 
+    def holds(self, file_uri: str) -> bool:
+        """Whether a file, as ``DataFrame.inputFiles`` names it, is this path or lies below it."""
+        own, other = (self._files.makeQualified(self._root), self._new_path(unquote(file_uri)))
+        return f"{other.toString()}/".startswith(f"{own.toString()}/")
+
     def names(self, pattern: str = "*") -> list[str]:
         """The names that match a glob pattern, sorted."""
         found = self._files.globStatus(self._child(pattern)) or []

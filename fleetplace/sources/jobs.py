@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetplace import schemas
 from fleetplace.runtime import output_folder
 from fleetplace.sources import csv_files, delivery, merges, report_files, tables
+from fleetplace.sources.lookups import LookupTables
 from fleetplace.sources.tables import Fleet
 from fleetplace.sources.traffic_statistics import TrafficStatistics
 
@@ -20,9 +21,18 @@ EXAMPLE_STATEMENT = """
 """
 
 
-def load_csv_delivery(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_csv_delivery(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict_headers: bool = False
+) -> DataFrame:
     """Load a CSV delivery into the four base tables and report what was stored and rejected."""
-    return delivery.load_delivery(Fleet(spark, data_dir).delivery, output_folder(spark, output_dir))
+    return delivery.load_delivery(Fleet(spark, data_dir).delivery, output_folder(spark, output_dir), strict_headers)
+
+
+def store_lookup_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the four base tables so that lookups by service, link or date read little, and sum up each day."""
+    stored = LookupTables(spark, output_folder(spark, output_dir))
+    stored.store({name: tables.read_table(spark, data_dir, name) for name in schemas.BASE_TABLES})
+    return stored.daily_contents()
 
 
 def read_traffic_csv(spark: SparkSession, data_dir: str) -> DataFrame:

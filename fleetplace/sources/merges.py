@@ -4,41 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplace.functions.calendar import day_of
+from fleetplace.operators.skew import Salting
 from fleetplace.runtime import materialize
 from fleetplace.schemas import PLACEMENT_KEY, SERVICE_PLACEMENT, SERVICES
 from fleetplace.sources.delivery import accepted_rows, latest_per_key
-from fleetplace.sources.versioned import VersionedTable, replacing
+from fleetplace.sources.versioned import KeyedTable, PartitionedTable
 
 
-def stored_catalog(spark: SparkSession, folder: str) -> VersionedTable:
+def stored_catalog(spark: SparkSession, folder: str) -> KeyedTable:
     """The service catalog that is kept in a folder."""
-    return VersionedTable.by_service(spark, f"{folder}/catalog", SERVICES)
+    return KeyedTable(spark, f"{folder}/catalog", SERVICES, "service_id")
 
 
-def stored_history(spark: SparkSession, folder: str) -> VersionedTable:
+def stored_history(spark: SparkSession, folder: str) -> PartitionedTable:
     """The placement history that is kept in a folder, one partition per day."""
-    return VersionedTable(spark, f"{folder}/placement_history", SERVICE_PLACEMENT, day_of())
+    return PartitionedTable(spark, f"{folder}/placement_history", SERVICE_PLACEMENT, day_of())
 
 
-def upsert_catalog(catalog: VersionedTable, lines: DataFrame) -> DataFrame:
+def upsert_catalog(catalog: KeyedTable, lines: DataFrame) -> DataFrame:
     """Let each delivered service replace its stored row, nulls included. Nothing is deleted.
 
-    Returns the whole catalog as now stored, with ``status`` inserted, updated or unchanged.
+    Only the changed services are written. Returns the whole catalog as now stored, with ``status`` inserted,
+    updated or unchanged.
     """
     details = F.struct(*SERVICES.names)
+    delivered = materialize(latest_per_key(accepted_rows(lines, "services"), ["service_id"]))
+    stored = catalog.read(delivered.select("service_id")).select("service_id", details.alias("stored"))
     changes = materialize(
-        latest_per_key(accepted_rows(lines, "services"), ["service_id"])
-        .join(catalog.read().select("service_id", details.alias("stored")), "service_id", "left")
+        delivered.join(stored, "service_id", "left")
         .where(~details.eqNullSafe(F.col("stored")))
         .withColumn("status", F.when(F.col("stored").isNull(), "inserted").otherwise("updated"))
         .drop("stored")
     )
-    catalog.merge(changes.drop("status"), replacing(["service_id"]))
+    if not changes.isEmpty():
+        catalog.add(changes.drop("status"))
     statuses = changes.select("service_id", "status")
     return catalog.read().join(statuses, "service_id", "left").fillna("unchanged", "status")
 
 
-def merge_corrections(history: VersionedTable, lines: DataFrame) -> DataFrame:
+def merge_corrections(history: PartitionedTable, lines: DataFrame) -> DataFrame:
     """Let each delivered placement record replace all stored ones of its service, region and time.
 
     Only the days that the delivery mentions are rewritten. Returns the whole history as now stored, with
@@ -51,5 +55,10 @@ def merge_corrections(history: VersionedTable, lines: DataFrame) -> DataFrame:
         .join(known.withColumn("origin", F.lit("replaced")), PLACEMENT_KEY, "left")
         .fillna("inserted", "origin")
     )
-    history.merge(corrections, replacing(PLACEMENT_KEY))
-    return history.read().join(origins, PLACEMENT_KEY, "left").fillna("stored", "origin")
+    salting = Salting.for_records(history.read())
+
+    def replace_records(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        return salting.join(stored, changes.select(*PLACEMENT_KEY), PLACEMENT_KEY, "anti").unionByName(changes)
+
+    history.merge(corrections, replace_records)
+    return salting.join(history.read(), origins, PLACEMENT_KEY).fillna("stored", "origin")

@@ -33,10 +33,14 @@ def is_json_object(text: Column | str) -> Column:
     """True if the text is exactly one complete JSON object.
 
     ``from_json`` stops at the first closing brace and ignores what follows. As the first element of an
-    array, the text has to be read to its end before the second element is reached.
+    array, the text has to be read to its end before the second element is reached. That element holds the
+    text's own hash, so the text cannot pose as it.
     """
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",null]")), "array<struct<>>", _JSON)
-    return is_true(F.transform(elements, F.isnull) == F.array(F.lit(False), F.lit(True)))
+    seal = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    elements = F.from_json(wrapped, "array<struct<seal: string>>", _JSON)
+    is_as_expected = F.transform(elements, lambda own, at: F.when(at == 0, own.isNotNull()).otherwise(own.seal == seal))
+    return is_true(is_as_expected == F.array(F.lit(True), F.lit(True)))
 
 
 def parse_archive(archive: DataFrame) -> DataFrame:
@@ -45,7 +49,9 @@ def parse_archive(archive: DataFrame) -> DataFrame:
     return (
         evaluate_once(archive, is_readable=is_json_object("report_json"))
         .transform(evaluate_once, report=report)
-        .select("report_id", "is_readable", "report.*")
+        .select("report_id", "is_readable", "report_json", "report.*")
+        .withColumns({section: _without_bare_nan(section) for section in _COLUMN_PREFIXES})
+        .drop("report_json")
     )
 
 
@@ -58,3 +64,10 @@ def flatten_reports(reports: DataFrame) -> DataFrame:
             name = _COLUMN_PREFIXES.get(section.name, "") + field.name
             columns.append((nan_to_null(value) if field.dataType == DoubleType() else value).alias(name))
     return reports.select(*columns)
+
+
+def _without_bare_nan(section: str) -> Column:
+    """Spark reads a bare NaN in a text field as ``"NaN"``, quotes included. Unlike that text, it is also a number."""
+    name = F.col(section)["strategy"]
+    number = F.from_json("report_json", f"{section} struct<strategy: double>", _JSON)[section]["strategy"]
+    return F.col(section).withField("strategy", F.when((name == '"NaN"') & F.isnan(number), None).otherwise(name))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetplace import schemas
 from fleetplace.runtime import run_together, stack
 from fleetplace.sources.csv_files import read_lines
-from fleetplace.sources.files import Folder
+from fleetplace.sources.files import Folder, list_files
 
 
 def table_path(folder: str, name: str) -> str:
@@ -20,8 +20,10 @@ def table_path(folder: str, name: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open a stored table, with its fixed schema if it has one."""
-    reader = spark.read.schema(schemas.TABLES[name]) if name in schemas.TABLES else spark.read
-    return reader.parquet(table_path(folder, name))
+    if name not in schemas.TABLES:
+        return spark.read.parquet(table_path(folder, name))
+    # A table that is stored by day would otherwise bring that column along.
+    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name)).drop("day")
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -74,10 +76,23 @@ class Fleet:
     regions = _table("cloud_regions")
     bands = _table("latency_bands")
     reports = _table("experiment_reports")
+    requirements = _table("service_requirements")
+    pools = _table("capacity_pools")
 
     @property
     def delivery(self) -> DataFrame:
         """The next delivery: the ``csv_lines`` table, or else the lines of the raw CSV files in the folder."""
-        if Folder(self.spark, self.folder).contains("csv_lines.parquet"):
-            return read_table(self.spark, self.folder, "csv_lines")
-        return read_lines(self.spark, self.folder)
+        return read_lines(self.spark, self.folder) if self._is_raw else read_table(self.spark, self.folder, "csv_lines")
+
+    def fingerprint(self, *names: str) -> str:
+        """A short text that changes with the name, size or time of any file of these tables.
+
+        ``csv_lines`` stands for the delivery, in whichever form it came.
+        """
+        paths = (self.folder if name == "csv_lines" and self._is_raw else table_path(self.folder, name) for name in names)
+        files = list_files(self.spark, *paths).distinct()
+        return files.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0)))).first()[0]
+
+    @property
+    def _is_raw(self) -> bool:
+        return not Folder(self.spark, self.folder).contains("csv_lines.parquet")

@@ -1,13 +1,13 @@
 """Stored traffic statistics that a delivery can update without the history being read again."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetplace.functions.numeric import present
-from fleetplace.runtime import materialize, small_frame
+from fleetplace.runtime import small_frame
 from fleetplace.schemas import DEPLOYMENT
 from fleetplace.sources.delivery import accepted_rows
-from fleetplace.sources.versioned import VersionedTable
+from fleetplace.sources.versioned import LayeredTable
 
 # ``squares`` is the sum of squared distances from the mean. Unlike a plain sum of squares, it merges
 # without losing the spread of large, steady counts to cancellation.
@@ -22,7 +22,7 @@ class TrafficStatistics:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
-        self._moments = VersionedTable.by_service(spark, f"{folder}/traffic_moments", _MOMENTS)
+        self._moments = LayeredTable(spark, f"{folder}/traffic_moments", _MOMENTS, _pool)
         self._ledger_path = f"{folder}/applied_files"
 
     @property
@@ -43,8 +43,9 @@ class TrafficStatistics:
             raise ValueError("Store the history before applying a delivery.")
         unseen = lines.where(F.col("table_name") == "traffic_patterns").select("file_name").distinct()
         new_files = self._announce(unseen.join(self.applied_files(), "file_name", "anti"))
-        delivered = _moments(accepted_rows(lines.join(new_files, "file_name", "semi"), "traffic_patterns"))
-        self._moments.merge(materialize(delivered).withColumn("new_samples", F.col("samples")), _pool)
+        if not new_files.isEmpty():
+            delivered = _moments(accepted_rows(lines.join(new_files, "file_name", "semi"), "traffic_patterns"))
+            self._moments.add(delivered.withColumn("new_samples", F.col("samples")))
 
     def applied_files(self) -> DataFrame:
         """The ``file_name`` of every delivered file that the statistics include."""
@@ -83,16 +84,15 @@ def _moments(traffic: DataFrame) -> DataFrame:
     )
 
 
-def _pool(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The moments of two sets of rows taken together, by the pairwise update of Chan, Golub and LeVeque."""
-    mean = F.col("total") / F.col("samples")
-    between = F.pow(F.max(mean) - F.min(mean), 2) * F.min("samples") * F.max("samples") / F.sum("samples")
+def _pool(parts: DataFrame) -> DataFrame:
+    """The moments of a few sets of rows taken together: the squares within the sets, plus those between them."""
+    own = Window.partitionBy(*DEPLOYMENT)
+    offset = F.col("total") / F.col("samples") - F.sum("total").over(own) / F.sum("samples").over(own)
     return (
-        stored.unionByName(delivered)
+        parts.withColumn("squares", F.col("squares") + F.col("samples") * offset**2)
         .groupBy(*DEPLOYMENT)
         .agg(
-            *(F.sum(name).alias(name) for name in ("samples", "new_samples", "total")),
-            (F.sum("squares") + between).alias("squares"),
+            *(F.sum(name).alias(name) for name in ("samples", "new_samples", "total", "squares")),
             F.max("max_requests").alias("max_requests"),
         )
     )

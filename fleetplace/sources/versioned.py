@@ -1,9 +1,12 @@
-"""A Parquet table that can be merged into safely.
+"""Parquet tables that can be merged into safely.
 
 Spark cannot overwrite Parquet files that it is reading, and a stop in mid-overwrite loses them. So a change
-writes the partitions that it touches to a new folder, and then publishes a small JSON file that says where
-every partition now lies. Until that file appears, readers see the table as it was. Of two changes that start
-from the same version, the one that finishes second fails.
+writes its rows to a new folder, and then publishes a small JSON file that says which folders make up the table.
+Until that file appears, readers see the table as it was. Of two changes that start from the same version, the
+one that finishes second fails.
+
+Changes to a table of days fall into a few partitions, which ``PartitionedTable`` rewrites. Changes to a table of
+services fall everywhere, so ``LayeredTable`` appends them and merges on reading.
 """
 
 from collections.abc import Callable, Iterable
@@ -17,14 +20,16 @@ from fleetplace.runtime import small_frame
 from fleetplace.sources.files import Folder, FreshFolder
 
 _PARTITION = "part"
-_BUCKETS_FILE = "buckets.json"
+# So many layers of like size are merged into one.
+_LAYERS_PER_MERGE = 4
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
+Summarize = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: the folder of each partition, and the last stream batch that it includes."""
+    """One state of a table: the folder of each partition or layer, and the last stream batch that it includes."""
 
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
@@ -35,41 +40,18 @@ class Version:
         return batch_id is not None and batch_id <= self.last_batch
 
 
-def replacing(keys: list[str]) -> Combine:
-    """The plain upsert: changed rows take the place of all stored rows with their key."""
-    return lambda stored, changes: stored.join(changes, keys, "anti").unionByName(changes)
-
-
 class VersionedTable:
-    """A stored table whose changes appear whole or not at all.
+    """A stored table whose changes appear whole or not at all."""
 
-    ``partition`` is a date or integer expression over the table's columns. A merge reads and rewrites only
-    the partitions that its changes fall in.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
         self._spark = spark
         self._path = path
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._partition = F.coalesce(partition.cast("string"), F.lit("null"))
         self._log = Folder(spark, f"{path}/versions")
         published = self._log.names("*.json")
         self._known = Version(**self._log.read_json(published[-1])) if published else Version()
         self._written: list[FreshFolder] = []
 
-    @classmethod
-    def by_service(
-        cls, spark: SparkSession, path: str, schema: StructType | str, buckets: int | None = None
-    ) -> "VersionedTable":
-        """A table partitioned by a hash of ``service_id``, by default into one bucket per core of the cluster.
-
-        The number is fixed when the table is first opened. A large bucket is still written by many tasks.
-        """
-        folder = Folder(spark, path)
-        if not folder.contains(_BUCKETS_FILE):
-            folder.publish_json(_BUCKETS_FILE, buckets or spark.sparkContext.defaultParallelism)
-        return cls(spark, path, schema, F.pmod(F.xxhash64("service_id"), folder.read_json(_BUCKETS_FILE)))
-
     @property
     def version(self) -> Version:
         """The latest published state. Number 0 is the empty table."""
@@ -82,24 +64,58 @@ class VersionedTable:
         """Whether any version was published."""
         return self.version.number > 0
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that only earlier versions use, for a retention job. A run removes only what it wrote itself."""
+        current = self.version
+        earlier = (self._log.read_json(_log_name(number)) for number in range(1, current.number))
+        published = {name for version in earlier for name in version["folders"].values()}
+        unused = published.intersection(Folder(self._spark, self._path).names()).difference(current.folders.values())
+        return [f"{self._path}/{name}" for name in sorted(unused)]
+
+    def _open(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return small_frame(self._spark, [], self._schema)
+        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{name}" for name in folders))
+
+    def _next_folder(self, previous: Version) -> FreshFolder:
+        self._written.append(FreshFolder(self._spark, self._path, f"v{previous.number + 1}"))
+        return self._written[-1]
+
+    def _publish(self, previous: Version, folders: dict[str, str], batch_id: int | None) -> None:
+        """Publish the next version. Remove what this very object wrote and the last two no longer need."""
+        current = Version(previous.number + 1, folders, previous.last_batch if batch_id is None else batch_id)
+        self._log.publish_json(_log_name(current.number), asdict(current))
+        in_use = {*previous.folders.values(), *folders.values()}
+        for folder in self._written:
+            if folder.name not in in_use:
+                folder.remove()
+        self._written = [folder for folder in self._written if folder.name in in_use]
+
+
+class PartitionedTable(VersionedTable):
+    """A table whose merges read and rewrite only the partitions that their changes fall in.
+
+    ``partition`` is a date or integer expression over the table's columns.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition: Column):
+        super().__init__(spark, path, schema)
+        self._partition = F.coalesce(partition.cast("string"), F.lit("null"))
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions."""
         folders = self.version.folders
         wanted = folders.keys() if partitions is None else folders.keys() & partitions
-        if not wanted:
-            return small_frame(self._spark, [], self._schema)
-        paths = [f"{self._path}/{folders[name]}/{_PARTITION}={name}" for name in sorted(wanted)]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        return self._open([f"{folders[name]}/{_PARTITION}={name}" for name in sorted(wanted)])
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` fall in."""
         return {name for (name,) in rows.select(self._partition).distinct().collect()}
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole table, unless the stream batch ``batch_id`` is in it already."""
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
         previous = self.version
-        if not previous.includes(batch_id):
-            self._publish(previous, rows, set(previous.folders), batch_id)
+        self._rewrite(previous, rows, set(previous.folders), None)
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine(their stored rows, changes)``.
@@ -108,18 +124,14 @@ class VersionedTable:
         """
         previous = self.version
         if not previous.includes(batch_id) and (touched := self.partitions_of(changes)):
-            self._publish(previous, combine(self.read(touched), changes), touched, batch_id)
+            self._rewrite(previous, combine(self.read(touched), changes), touched, batch_id)
 
-    def accumulate(
-        self, rows: DataFrame, summarize: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> None:
+    def accumulate(self, rows: DataFrame, summarize: Summarize, batch_id: int | None = None) -> None:
         """Merge raw rows into a table of summaries. ``summarize`` must take its own results as rows too."""
-        self.merge(rows, lambda stored, arrived: summarize(stored.unionByName(arrived)), batch_id)
+        self.merge(rows, lambda stored, arrived: summarize(stored.select(*rows.columns).union(arrived)), batch_id)
 
-    def _publish(self, previous: Version, rows: DataFrame, replaced: set[str], batch_id: int | None) -> None:
-        number = previous.number + 1
-        folder = FreshFolder(self._spark, self._path, f"v{number}")
-        self._written.append(folder)
+    def _rewrite(self, previous: Version, rows: DataFrame, replaced: set[str], batch_id: int | None) -> None:
+        folder = self._next_folder(previous)
         partitioned = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
         partitioned.hint("rebalance", _PARTITION).write.parquet(folder.path, "append", _PARTITION)
 
@@ -127,16 +139,68 @@ class VersionedTable:
         written = {name.partition("=")[2]: folder.name for name in folder.names(f"{_PARTITION}=*")}
         if strays := kept.keys() & written.keys():
             raise ValueError(f"A merge put rows into partitions that it had not read: {sorted(strays)}")
-        current = Version(number, kept | written, previous.last_batch if batch_id is None else batch_id)
-        self._log.publish_json(_log_name(number), asdict(current))
-        self._remove_superseded({*previous.folders.values(), *current.folders.values()})
+        self._publish(previous, kept | written, batch_id)
 
-    def _remove_superseded(self, in_use: set[str]) -> None:
-        """Remove what this very object wrote and the last two versions no longer need."""
-        for folder in self._written:
-            if folder.name not in in_use:
-                folder.remove()
-        self._written = [folder for folder in self._written if folder.name in in_use]
+
+class LayeredTable(VersionedTable):
+    """A table of summaries to which a change adds only the summary of its own rows, as a new layer.
+
+    ``summarize`` must take its own results as rows too, in any grouping. Layers of like size are merged now and
+    then, so their number, and the times that a row is rewritten, grow with the logarithm of the table.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, summarize: Summarize):
+        super().__init__(spark, path, schema)
+        self._summarize = summarize
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those with these values of some key columns, picked ahead of any shuffle."""
+        layers = list(self.version.folders.values())
+        rows = self._open(layers) if keys is None else self._open(layers).join(keys, keys.columns, "semi")
+        return self._summarize(rows).select(*self._schema.names) if len(layers) > 1 else rows
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make the summary of ``rows`` the whole table."""
+        self._write_layer(self.version, rows, [], None)
+
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Take ``rows`` into the summaries, unless the stream batch ``batch_id`` is in them already."""
+        previous = self.version
+        if previous.includes(batch_id):
+            return
+        layers = list(previous.folders.values())
+        sizes = [Folder(self._spark, f"{self._path}/{name}").size() for name in layers]
+        due = (at for at, size in enumerate(sizes) if sum(sizes[at:]) >= _LAYERS_PER_MERGE * size)
+        if merged := layers[next(due, len(layers)) :]:
+            rows = rows.unionByName(self._open(merged))
+        self._write_layer(previous, rows, layers[: len(layers) - len(merged)], batch_id)
+
+    def _write_layer(self, previous: Version, rows: DataFrame, below: list[str], batch_id: int | None) -> None:
+        folder = self._next_folder(previous)
+        self._summarize(rows).select(*self._schema.names).write.parquet(folder.path, "append")
+        self._publish(previous, {str(depth): name for depth, name in enumerate([*below, folder.name])}, batch_id)
+
+
+class KeyedTable(LayeredTable):
+    """A layered table with one row per ``key``, in which an added row takes the place of the stored one."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
+        def newest(rows: DataFrame) -> DataFrame:
+            return rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), "added_in").alias("row")).select("row.*")
+
+        super().__init__(spark, path, f"{schema.toDDL()}, added_in bigint", newest)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        return super().read(keys).drop("added_in")
+
+    def replace(self, rows: DataFrame) -> None:
+        super().replace(self._stamped(rows))
+
+    def add(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        super().add(self._stamped(rows), batch_id)
+
+    def _stamped(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("added_in", F.lit(self.version.number + 1).cast("long"))
 
 
 def _log_name(number: int) -> str:

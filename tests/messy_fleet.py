@@ -60,6 +60,7 @@ def tables(seed=7):
         service_id, region = pick(_SEEN_IDS) or 25, pick(_SEEN_REGIONS) or " aldor-east-1"
         return service_id, region, pick(["incumbent", "incumbent", "wide", "Wide", 'draft "b", größer'])
 
+    counts = [1, 2, 2, 3, 5, 0, -1, None]
     lone_counts = [(22, "aldor-east-1", 9, -1, at("2025-03-09 02:00"))] * 2 + [(23, "Éskel-1", None, None, None)]
     return {
         "services": [service(service_id) for service_id in _LISTED_IDS],
@@ -71,6 +72,14 @@ def tables(seed=7):
         "latency_bands": BANDS,
         "csv_lines": _delivery(),
         "experiment_reports": list(enumerate(_report_texts())),
+        "service_requirements": [
+            (service_id, pick([64.0, 100.0, 1.0, 0.0, -1.0, NAN, INF, None]), *(pick(counts) for _ in range(2)))
+            for service_id in [*_LISTED_IDS[3:], 777]
+        ],
+        "capacity_pools": [
+            (pool_id, pick(_SEEN_REGIONS[:-1]), pick([8.0, 64.0, -1.0, NAN, INF, None]), pick([2**15, 2**16, -1, None]))
+            for pool_id in range(24)
+        ],
     }
 
 

@@ -113,6 +113,11 @@ def assert_rows(actual, expected, ordered=False, tolerance=1e-9):
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
 
 
+def stored_rows(folder):
+    """The number of rows in each Parquet file under a folder."""
+    return {path: pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet")}
+
+
 def physical_plan(rows):
     """The text of a DataFrame's physical plan."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

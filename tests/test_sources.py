@@ -1,8 +1,11 @@
 """Files go in and out unchanged, and merges survive repeats and stops."""
 
+import gzip
 import json
 import logging
+from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
@@ -12,10 +15,21 @@ from fleetplace import schemas
 from fleetplace.definitions import sql_for
 from fleetplace.runtime import small_frame
 from fleetplace.sources import csv_files, delivery, jobs, merges, report_files
+from fleetplace.sources.lookups import LookupTables
 from fleetplace.sources.tables import Fleet, read_table
 from fleetplace.sources.traffic_statistics import TrafficStatistics
-from fleetplace.sources.versioned import VersionedTable, replacing
-from tests.support import Stop, assert_rows, csv_file, sql_rows, stopping_before_publish, table, with_settings
+from fleetplace.sources.versioned import KeyedTable, LayeredTable, PartitionedTable
+from tests.support import (
+    Stop,
+    assert_rows,
+    csv_file,
+    physical_plan,
+    sql_rows,
+    stopping_before_publish,
+    stored_rows,
+    table,
+    with_settings,
+)
 
 few_examples = settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
 ids = st.integers(-(2**63), 2**63 - 1)
@@ -77,6 +91,42 @@ def test_a_folder_without_a_delivery_is_not_loaded_as_an_empty_one(spark, tmp_pa
         jobs.load_csv_delivery(spark, str(tmp_path))
 
 
+def test_compressed_files_load_and_others_are_reported(spark, tmp_path, caplog):
+    lines = [text for *_, text in csv_file("", "traffic_patterns", "1,a,0,5,2025-04-07", "broken")]
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/traffic_patterns.csv.gz").write_bytes(gzip.compress("\n".join(lines).encode()))
+    (tmp_path / "in/services.xlsx").write_text("not a CSV file")
+
+    with caplog.at_level(logging.WARNING):
+        loaded = jobs.load_csv_delivery(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    assert_rows(loaded.where("row_count + rejected_lines > 0").select(loaded.columns[:3]), [("traffic_patterns", 1, 1)])
+    assert "1 delivered files are not CSV" in caplog.text
+    assert "services.xlsx" in caplog.text
+
+
+def test_a_strict_load_stops_at_swapped_headers(spark, tmp_path):
+    lines = [("f", 1, "regional_latency", "region2,region1,latency_ms,timestamp"), ("f", 2, "regional_latency", "a,b,1,")]
+    with pytest.raises(ValueError, match="unexpected header"):
+        delivery.load_delivery(table(spark, "csv_lines", lines), str(tmp_path), strict_headers=True)
+    assert [path.name for path in tmp_path.iterdir()] == ["mismatched_headers.parquet"]
+
+
+def test_a_report_cannot_close_its_wrapper_and_a_bare_nan_is_no_name(spark):
+    # The first three texts are deliberately corrupted.
+    texts = {
+        "{},null] junk": (False, None),
+        '{},{"seal":"0"}] junk': (False, None),
+        "{},{}": (False, None),
+        '{"seal": [1], "control_metrics": {"strategy": NaN}}': (True, None),
+        '{"control_metrics": {"strategy": "NaN"}}': (True, "NaN"),
+        json.dumps({"control_metrics": {"strategy": '"NaN"'}}): (True, '"NaN"'),
+    }
+    reports = report_files.parse_archive(table(spark, "experiment_reports", enumerate(texts)))
+    found = report_files.flatten_reports(reports).orderBy("report_id").select("is_readable", "control_strategy")
+    assert_rows(found, texts.values(), ordered=True)
+
+
 def test_an_exported_table_is_a_valid_delivery(spark, messy_dir, tmp_path):
     jobs.export_table_csv(spark, messy_dir, str(tmp_path), "traffic_patterns")
     assert_rows(jobs.read_traffic_csv(spark, str(tmp_path)).drop(*delivery.LINE), Fleet(spark, messy_dir).traffic)
@@ -152,14 +202,67 @@ def test_statistics_keep_the_spread_of_large_steady_counts(spark, tmp_path):
     assert_rows(statistics.read(), [(1, "a", 3, 1, 1e12 + 1, 1.0, 10**12 + 2)])
 
 
-class TestVersionedTable:
+def test_layers_stay_few_and_small_changes_leave_the_large_one_alone(spark, tmp_path):
+    def totals():
+        return LayeredTable(spark, str(tmp_path), "id bigint, n bigint", lambda rows: rows.groupBy("id").agg(summed))
+
+    summed = F.sum("n").alias("n")
+    totals().replace(spark.range(50_000).withColumn("n", F.lit(1)))
+    base = totals().version.folders["0"]
+    for batch_id in [*range(9), 8]:
+        totals().add(spark.range(20).withColumn("n", F.lit(1)), batch_id)
+        assert len(totals().version.folders) <= 5
+
+    assert totals().version.folders["0"] == base
+    assert sum(stored_rows(tmp_path).values()) == 50_000 + 9 * 20
+    assert_rows(totals().read(spark.range(19, 21)), [(19, 10), (20, 1)])
+
+
+def test_the_last_row_of_a_key_wins_across_merged_layers(spark, tmp_path):
+    versions = [small_frame(spark, [(None, turn), (turn % 2, turn)], "id int, turn int") for turn in range(6)]
+    stored = KeyedTable(spark, str(tmp_path), versions[0].schema, "id")
+    for rows in versions:
+        stored.add(rows)
+    assert_rows(stored.read(), [(None, 5), (0, 4), (1, 5)])
+
+
+def test_lookups_find_their_rows_and_skip_the_rest(spark, messy_dir, tmp_path):
+    for _ in range(2):
+        jobs.store_lookup_tables(spark, messy_dir, str(tmp_path))
+    stored, week = LookupTables(spark, str(tmp_path)), (date(2025, 3, 3), date(2025, 3, 9))
+    lookups = {
+        "services WHERE service_id = 0": stored.of_service("services", 0),
+        "service_placement WHERE service_id = 1": stored.of_service("service_placement", 1),
+        "traffic_patterns WHERE service_id = 1 AND timestamp::DATE BETWEEN '2025-03-03' AND '2025-03-09'": (
+            stored.of_service("traffic_patterns", 1, *week)
+        ),
+        "regional_latency WHERE region1 = 'aldor-east-1' AND region2 = 'ALDOR-EAST-1'": (
+            stored.of_link("aldor-east-1", "ALDOR-EAST-1")
+        ),
+        "traffic_patterns": spark.table("traffic_patterns"),
+    }
+    for statement, found in lookups.items():
+        assert_rows(found, sql_rows(messy_dir, f"FROM {statement}"))
+
+    plan = physical_plan(stored.of_service("traffic_patterns", 1, *week))
+    assert "EqualTo(service_id,1)" in plan
+    assert "PartitionFilters: [isnotnull(day" in plan
+    for path in stored_rows(tmp_path / "traffic_patterns.parquet"):
+        keys = pq.ParquetFile(path).read()["service_id"].drop_null().to_pylist()
+        assert keys == sorted(keys)
+    with pytest.raises(ValueError, match="while it is being read"):
+        jobs.store_lookup_tables(spark, str(tmp_path), str(tmp_path))
+
+
+class TestPartitionedTable:
     SCHEMA = "day int, amount int"
 
     def open(self, spark, folder):
-        return VersionedTable(spark, str(folder), self.SCHEMA, F.col("day"))
+        return PartitionedTable(spark, str(folder), self.SCHEMA, F.col("day"))
 
     def upsert(self, spark, stored, *rows, batch_id=None):
-        stored.merge(small_frame(spark, rows, self.SCHEMA), replacing(["day"]), batch_id)
+        changes = small_frame(spark, rows, self.SCHEMA)
+        stored.merge(changes, lambda old, new: old.join(new, "day", "anti").unionByName(new), batch_id)
 
     def test_a_merge_rewrites_only_its_own_partitions(self, spark, tmp_path):
         stored = self.open(spark, tmp_path)
@@ -175,12 +278,6 @@ class TestVersionedTable:
         stored.merge(small_frame(spark, [(1, 0)], self.SCHEMA), lambda old, new: old.limit(0))
         assert_rows(stored.read(), [(2, 20)])
 
-    def test_the_first_number_of_buckets_stays(self, spark, tmp_path):
-        rows = spark.range(100).toDF("service_id")
-        VersionedTable.by_service(spark, str(tmp_path), rows.schema, buckets=3).replace(rows)
-        reopened = VersionedTable.by_service(spark, str(tmp_path), rows.schema, buckets=50)
-        assert reopened.partitions_of(rows) == {"0", "1", "2"}
-
     def test_a_batch_applies_once(self, spark, tmp_path):
         self.upsert(spark, self.open(spark, tmp_path), (1, 10), batch_id=0)
         self.upsert(spark, self.open(spark, tmp_path), (1, 99), batch_id=0)
@@ -201,6 +298,7 @@ class TestVersionedTable:
         for amount in range(1, 4):
             self.upsert(spark, stored, (1, amount))
         assert sorted(path.name[:2] for path in tmp_path.glob("v*-*")) == ["v1", "v3", "v4"]
+        assert [path.rpartition("/")[2][:2] for path in stored.superseded_folders()] == ["v1", "v3"]
 
     def test_rows_cannot_land_in_a_partition_that_was_not_read(self, spark, tmp_path):
         stored = self.open(spark, tmp_path)
