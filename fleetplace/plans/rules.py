@@ -64,6 +64,19 @@ def baseline_plan(
     )
 
 
+def with_random_fallback(
+    plan: DataFrame, services: DataFrame, regions: DataFrame, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Every service with its sorted ``regions`` in a plan, or, marked ``is_fallback``, with random ones if it has none."""
+    drawn = random_subset(name_array(region_names(regions)), OTHER_REGIONS, seed, "fallback regions", "service_id")
+    planned = plan.groupBy("service_id").agg(F.collect_set("region").alias("regions"))
+    return services.join(planned, "service_id", "left").select(
+        "service_id",
+        F.col("regions").isNull().alias("is_fallback"),
+        F.sort_array(F.coalesce("regions", drawn)).alias("regions"),
+    )
+
+
 def plan_lines(plan: DataFrame) -> DataFrame:
     """Unfold a plan with an array of ``regions`` per service into one row per service and region."""
     return plan.withColumn("region", F.explode("regions")).select(*PLACEMENT_PLANS.names)
@@ -85,12 +98,12 @@ def recommend_plan(
     ``fallback_regions`` (fallback), or no row if none are given.
     """
     fastest = lowest_latency_regions(outbound, k_critical).agg(
-        _ranked_list("avg_outbound_latency", "avg_outbound_latency")
+        ranked_list("avg_outbound_latency", "avg_outbound_latency")
     )
     busiest = (
         top_regions_per_service(demand, k_other)
         .groupBy("service_id")
-        .agg(_ranked_list("region_rank", "avg_requests").alias("busiest"))
+        .agg(ranked_list("region_rank", "avg_requests").alias("busiest"))
     )
     names = name_array([] if fallback_regions is None else region_names(fallback_regions))
     drawn = F.transform(
@@ -121,6 +134,6 @@ def _pick(order: Column, region: Column, score: Column) -> Column:
     return F.struct(order.cast("double").alias("order"), region.alias("region"), score.cast("double").alias("score"))
 
 
-def _ranked_list(order: str, score: str) -> Column:
+def ranked_list(order: str, score: str) -> Column:
     """Aggregate: the few chosen regions as an array, best first."""
     return F.sort_array(F.collect_list(_pick(F.col(order), F.col("region"), F.col(score))))

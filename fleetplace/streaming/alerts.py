@@ -1,8 +1,6 @@
 """Alerts on the stream of latency probes."""
 
-from functools import cached_property
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -10,58 +8,58 @@ from fleetplace.functions.calendar import week_start
 from fleetplace.functions.numeric import present
 from fleetplace.operators.network import is_good_probe, two_way_bands
 from fleetplace.schemas import LINK
-from fleetplace.sources.versioned import VersionedTable, replacing
+from fleetplace.sources.versioned import PartitionedTable
 from fleetplace.streaming.live import LiveTable
 
 
 class LatencyAlerts(LiveTable):
     """The sliding windows in which a link's mean latency is above its limit.
 
-    A late probe can raise an alert for a past window, or withdraw one.
+    A link's limit is the top of its band, or the default if it has none. A late probe can raise an alert for a past
+    window, or withdraw one, so the table keeps the sums of all windows and flags those that stand as alerts.
     """
 
     name = "latency_alerts"
     _SCHEMA = (
-        "region1 string, region2 string, window_start timestamp_ntz, "
-        "samples bigint, avg_latency_ms double, limit_ms double"
+        "region1 string, region2 string, window_start timestamp_ntz, samples bigint, "
+        "total_ms double, avg_latency_ms double, limit_ms double, is_alert boolean"
     )
 
-    @cached_property
-    def _alerts(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/alerts", self._SCHEMA, week_start("window_start"))
-
-    def start(
+    def __init__(
         self,
-        latency: DataFrame,
+        spark: SparkSession,
+        folder: str,
         bands: DataFrame,
-        window: str = "6 hours",
-        slide: str = "3 hours",
+        interval: str | None = None,
         default_limit_ms: float = 100.0,
-    ) -> StreamingQuery:
-        """Follow a stream of probes. A link's limit is the top of its band, or the default if it has none."""
-        windows = (
-            latency.where(is_good_probe() & present("timestamp"))
-            .groupBy(*LINK, F.window("timestamp", window, slide))
-            .agg(F.count("*").alias("samples"), F.avg("latency_ms").alias("avg_latency_ms"))
-            .join(two_way_bands(bands), LINK, "left")
-            .select(
-                *LINK,
-                F.col("window.start").alias("window_start"),
-                "samples",
-                "avg_latency_ms",
-                F.coalesce("max_ms", F.lit(default_limit_ms)).alias("limit_ms"),
-            )
+    ):
+        super().__init__(spark, folder, interval)
+        self._bands = two_way_bands(bands)
+        self._default_limit_ms = default_limit_ms
+        self._windows = PartitionedTable(spark, f"{self.path}/alerts", self._SCHEMA, week_start("window_start"))
+
+    def start(self, latency: DataFrame, window: str = "6 hours", slide: str = "3 hours") -> StreamingQuery:
+        """Follow a stream of probes."""
+        probes = latency.where(is_good_probe() & present("timestamp")).select(
+            *LINK,
+            F.window("timestamp", window, slide)["start"].alias("window_start"),
+            F.lit(1).alias("samples"),
+            F.col("latency_ms").alias("total_ms"),
         )
-        return self._start_updates(windows)
+        return self._start(probes)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # An update carries its window's full figures, so applying it twice does no harm.
-        self._alerts.merge(batch, _standing_alerts)
+        self._windows.accumulate(batch, self._judge_windows, batch_id)
 
     def read(self) -> DataFrame:
-        return self._alerts.read()
+        return self._windows.read().where("is_alert").drop("total_ms", "is_alert")
 
-
-def _standing_alerts(stored: DataFrame, updated: DataFrame) -> DataFrame:
-    windows = replacing([*LINK, "window_start"])(stored, updated)
-    return windows.where(F.col("avg_latency_ms") > F.col("limit_ms"))
+    def _judge_windows(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*LINK, "window_start")
+            .agg(F.sum("samples").alias("samples"), F.sum("total_ms").alias("total_ms"))
+            .join(self._bands, LINK, "left")
+            .withColumn("avg_latency_ms", F.col("total_ms") / F.col("samples"))
+            .withColumn("limit_ms", F.coalesce("max_ms", F.lit(self._default_limit_ms)))
+            .withColumn("is_alert", F.col("avg_latency_ms") > F.col("limit_ms"))
+        )

@@ -3,39 +3,49 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetplace.schemas import BASE_TABLES
 from fleetplace.sources.files import Folder
 from fleetplace.sources.tables import read_table, table_path
 
 DEFAULT_BATCHES = 3
-_COMPLETE = "_complete.json"
+_CUT_FILES = "_cut_files.json"
+_FILE = "_metadata.file_path"
 
 
 def watch(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of all Parquet files that are in a folder or arrive there, under a table's fixed schema."""
-    reader = spark.readStream.schema(BASE_TABLES[table])
+    """The rows of all Parquet files that are under a path or arrive there, with a table's fixed schema."""
+    reader = spark.readStream.schema(BASE_TABLES[table]).option("recursiveFileLookup", True)
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
 def replay(
     spark: SparkSession, data_dir: str, table: str, landing_dir: str, batches: int = DEFAULT_BATCHES
 ) -> DataFrame:
-    """A stored table as a stream of at least that many batches, if it has the rows, as for a backfill.
+    """A stored table as a stream of about that many batches, as for a backfill, followed by files added later.
 
-    A batch is made of whole files. A table of enough files is streamed where it lies, and files added to it
-    later are picked up. One of fewer is first cut into pieces under ``landing_dir``, once, in its stored order.
+    The table is always watched where it lies. A batch is made of whole files, so a file that holds more than a
+    batch's share of the backfill is cut into pieces under ``landing_dir``, which stand in for that one file.
     """
-    rows, path = read_table(spark, data_dir, table), table_path(data_dir, table)
-    num_files = len(rows.inputFiles())
-    landing = Folder(spark, table_path(landing_dir, table))
-    if num_files < batches and not landing.contains(_COMPLETE):
-        piece = max(math.ceil(rows.count() / batches), 1)
-        rows.write.option("maxRecordsPerFile", piece).parquet(landing.path, mode="overwrite")
-        landing.write_json(_COMPLETE, {"source": path})
-    if landing.contains(_COMPLETE):
-        path, num_files = landing.path, len(landing.names("*.parquet"))
-    return watch(spark, path, table, _files_per_batch(num_files, batches))
+    rows, landing = read_table(spark, data_dir, table), Folder(spark, table_path(landing_dir, table))
+    if not landing.contains(_CUT_FILES):
+        landing.publish_json(_CUT_FILES, _cut_large_files(rows, landing.path, batches))
+    # As a pattern, the name matches a table that is one file as well as one that is a folder.
+    stream = watch(spark, table_path(data_dir, f"{{{table}}}"), table, _files_per_batch(len(rows.inputFiles()), batches))
+    if cut_files := landing.read_json(_CUT_FILES):
+        pieces = watch(spark, landing.path, table, _files_per_batch(len(landing.names("*.parquet")), batches))
+        stream = stream.where(~F.col(_FILE).isin(cut_files)).unionByName(pieces)
+    return stream
+
+
+def _cut_large_files(rows: DataFrame, path: str, batches: int) -> list[str]:
+    """Write the rows of oversized files in pieces, and name those files. There are fewer of them than batches."""
+    piece = max(math.ceil(rows.count() / batches), 1)
+    large = [name for name, _ in rows.select(_FILE).groupBy("file_path").count().where(F.col("count") > piece).collect()]
+    if large:
+        rows.where(F.col(_FILE).isin(large)).write.option("maxRecordsPerFile", piece).parquet(path, mode="overwrite")
+    return large
 
 
 def _files_per_batch(num_files: int, batches: int) -> int:

@@ -25,8 +25,8 @@ def stream_traffic_ingest(spark: SparkSession, data_dir: str, output_dir: str |
 
 def stream_region_traffic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each region's hourly traffic and cost up to date as counts arrive."""
-    live = RegionTraffic(spark, output_folder(spark, output_dir))
-    return _caught_up(live, live.start(_feed(live, data_dir, "traffic_patterns"), Fleet(spark, data_dir).regions))
+    live = RegionTraffic(spark, output_folder(spark, output_dir), Fleet(spark, data_dir).regions)
+    return _caught_up(live, live.start(_feed(live, data_dir, "traffic_patterns")))
 
 
 def stream_instance_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -38,8 +38,8 @@ def stream_instance_load(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def stream_latency_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Alert when a link's latency runs above its expected band over a sliding window."""
-    live = LatencyAlerts(spark, output_folder(spark, output_dir))
-    return _caught_up(live, live.start(_feed(live, data_dir, "regional_latency"), Fleet(spark, data_dir).bands))
+    live = LatencyAlerts(spark, output_folder(spark, output_dir), Fleet(spark, data_dir).bands)
+    return _caught_up(live, live.start(_feed(live, data_dir, "regional_latency")))
 
 
 def stream_current_placement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

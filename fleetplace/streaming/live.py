@@ -1,19 +1,13 @@
 """What all streaming jobs share: a checkpoint, a stored table, and batches that apply exactly once.
 
-Measurements may come days late and must still count, so no job sets a watermark. Figures that grow with the
-fleet are therefore kept in the stored table, where a batch touches only its own partitions. Only figures per
-region and hour, which stay small at any volume, are kept in Spark's state store.
+Measurements may come days late and must still count, so no job can set a watermark, and state in Spark's store
+would never end. All running figures are therefore kept in the stored table, where a batch writes only its own part.
 """
 
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-from fleetplace.runtime import materialized
-
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-_STATE_PARTITIONS = 8
+from pyspark.sql.streaming import StreamingQuery
 
 
 class LiveTable(ABC):
@@ -40,24 +34,5 @@ class LiveTable(ABC):
 
     def _start(self, rows: DataFrame) -> StreamingQuery:
         """Pass every arriving row to ``apply_batch``."""
-        return self._writer(rows).outputMode("append").foreachBatch(self.apply_batch).start()
-
-    def _start_updates(self, aggregate: DataFrame) -> StreamingQuery:
-        """Pass the changed groups of a small streaming aggregate to ``apply_batch``, with their full totals."""
-        # A query keeps the shuffle partitions it starts with, and commits a state file for each in every batch.
-        settings = aggregate.sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, min(int(usual), _STATE_PARTITIONS))
-        try:
-            return self._writer(aggregate).outputMode("update").foreachBatch(self._apply_updates).start()
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
-
-    def _apply_updates(self, batch: DataFrame, batch_id: int) -> None:
-        # Each read of the batch itself would load and commit the state again.
-        with materialized(batch) as updates:
-            self.apply_batch(updates, batch_id)
-
-    def _writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
-        return writer.trigger(**self._trigger)
+        writer = rows.writeStream.option("checkpointLocation", f"{self.path}/checkpoint")
+        return writer.trigger(**self._trigger).foreachBatch(self.apply_batch).start()

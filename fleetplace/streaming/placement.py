@@ -10,7 +10,7 @@ from fleetplace.functions.calendar import SECONDS_PER_HOUR, at_hour, day_of, epo
 from fleetplace.functions.numeric import is_true, present
 from fleetplace.operators.placements import on_latest_day
 from fleetplace.schemas import DEPLOYMENT
-from fleetplace.sources.versioned import VersionedTable
+from fleetplace.sources.versioned import LayeredTable
 from fleetplace.streaming.live import LiveTable
 
 
@@ -24,8 +24,8 @@ class CurrentPlacement(LiveTable):
     _SCHEMA = "service_id bigint, region string, timestamp timestamp_ntz, instances bigint, day date"
 
     @cached_property
-    def _deployments(self) -> VersionedTable:
-        return VersionedTable.by_service(self.spark, f"{self.path}/deployments", self._SCHEMA)
+    def _deployments(self) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.path}/deployments", self._SCHEMA, _latest_reports)
 
     def start(self, placement: DataFrame) -> StreamingQuery:
         """Follow a stream of placement records."""
@@ -33,7 +33,7 @@ class CurrentPlacement(LiveTable):
         return self._start(keyed.select(*DEPLOYMENT, "timestamp", "instances", day_of().alias("day")))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._deployments.accumulate(batch, _latest_reports, batch_id)
+        self._deployments.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         return self._deployments.read().select(*DEPLOYMENT, "day", "instances")
@@ -54,7 +54,7 @@ class ErrorIncidents(LiveTable):
     def __init__(self, spark: SparkSession, folder: str, interval: str | None = None, max_gap_hours: int = 36):
         super().__init__(spark, folder, interval)
         self._max_gap_hours = max_gap_hours
-        self._incidents = VersionedTable.by_service(spark, f"{self.path}/incidents", self._SCHEMA)
+        self._incidents = LayeredTable(spark, f"{self.path}/incidents", self._SCHEMA, self._join_close_spans)
 
     def start(self, placement: DataFrame, tolerated_rate: float = 0.05) -> StreamingQuery:
         """Follow a stream of placement records. A rate above 1 is a faulty reading, not a bad day."""
@@ -73,7 +73,7 @@ class ErrorIncidents(LiveTable):
             F.collect_set("region").alias("regions"),
             F.max("error_rate").alias("max_error_rate"),
         )
-        self._incidents.merge(spans.drop("slot"), self._join_close_spans, batch_id)
+        self._incidents.add(spans.drop("slot"), batch_id)
 
     def read(self) -> DataFrame:
         return self._incidents.read().select(
@@ -85,12 +85,12 @@ class ErrorIncidents(LiveTable):
             "max_error_rate",
         )
 
-    def _join_close_spans(self, stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    def _join_close_spans(self, spans: DataFrame) -> DataFrame:
         timeline = Window.partitionBy("service_id").orderBy("started_at")
         reached = F.max("ended_at").over(timeline.rowsBetween(Window.unboundedPreceding, -1))
+        follows_on = is_true(F.col("started_at") <= at_hour(reached, F.lit(self._max_gap_hours)))
         return (
-            stored.unionByName(arrived)
-            .withColumn("is_first", ~is_true(F.col("started_at") <= at_hour(reached, F.lit(self._max_gap_hours))))
+            spans.withColumn("is_first", ~follows_on)
             .withColumn("incident", F.count_if("is_first").over(timeline))
             .groupBy("service_id", "incident")
             .agg(

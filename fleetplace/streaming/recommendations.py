@@ -1,33 +1,36 @@
 """The recommended plan, kept current as counts and probes arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from fleetplace.functions.numeric import present
-from fleetplace.plans.rules import recommend_plan
+from fleetplace.plans.rules import lowest_latency_regions, ranked_list, top_regions_per_service
+from fleetplace.runtime import broadcast_if_small
 from fleetplace.schemas import DEPLOYMENT
-from fleetplace.sources.versioned import VersionedTable
+from fleetplace.sources.versioned import KeyedTable, LayeredTable
 from fleetplace.streaming.live import LiveTable
 
 
 class Recommendations(LiveTable):
     """The regions that ``rules.recommend_plan`` gives each listed service, over everything received.
 
-    One table holds running sums: of requests per service and region, and of latency per region, under no
-    service. Any probe can move all critical services at once, so each batch draws up the plan afresh from
-    those sums, which do not grow with the length of the streams.
+    One table holds running sums: of requests per service and region, and of latency per region, under no service.
+    The stored plan likewise has each service's busiest regions, and under no service the fastest ones, which all
+    critical services share. So a batch redraws only the services in it, and a probe that moves every critical
+    service changes one row.
     """
 
     name = "recommendations"
+    _SUMS = "service_id bigint, region string, amount double, samples bigint"
+    _PLAN = "service_id bigint, picks array<struct<order: double, region: string, score: double>>"
 
     def __init__(self, spark: SparkSession, folder: str, services: DataFrame, interval: str | None = None):
         super().__init__(spark, folder, interval)
         self._services = services
-        sums = "service_id bigint, region string, amount double, samples bigint"
-        plan = "service_id bigint, slot int, region string, score double"
-        self._sums = VersionedTable.by_service(spark, f"{self.path}/sums", sums)
-        self._plan = VersionedTable.by_service(spark, f"{self.path}/plan", plan)
+        self._sums = LayeredTable(spark, f"{self.path}/sums", self._SUMS, _add_up)
+        self._plan = KeyedTable(spark, f"{self.path}/plan", StructType.fromDDL(self._PLAN), "service_id")
 
     def start(self, traffic: DataFrame, latency: DataFrame) -> StreamingQuery:
         """Follow a stream of traffic rows and one of probes."""
@@ -40,15 +43,33 @@ class Recommendations(LiveTable):
         return self._start(counts.unionByName(probes, allowMissingColumns=True).withColumn("samples", F.lit(1)))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._sums.accumulate(batch, _add_up, batch_id)
-        sums, mean = self._sums.read(), F.col("amount") / F.col("samples")
-        demand = sums.where(present("service_id")).select(*DEPLOYMENT, mean.alias("avg_requests"))
-        outbound = sums.where(~present("service_id")).select("region", mean.alias("avg_outbound_latency"))
-        self._plan.replace(recommend_plan(self._services, demand, outbound), batch_id)
+        self._sums.add(batch, batch_id)
+        touched = broadcast_if_small(batch.select("service_id").distinct())
+        demand = self._sums.read(touched).select(*DEPLOYMENT, _mean("avg_requests"))
+        outbound = self._sums.read().where(~present("service_id")).select("region", _mean("avg_outbound_latency"))
+        busiest = top_regions_per_service(demand).groupBy("service_id").agg(_picks("region_rank", "avg_requests"))
+        fastest = lowest_latency_regions(outbound).agg(_picks("avg_outbound_latency", "avg_outbound_latency"))
+        self._plan.add(busiest.unionByName(fastest, allowMissingColumns=True), batch_id)
 
     def read(self) -> DataFrame:
-        return self._plan.read()
+        plan = self._plan.read()
+        fastest = plan.where(~present("service_id")).select("picks").scalar()
+        picks = F.when(F.col("latency_critical"), fastest).otherwise(F.col("picks"))
+        return (
+            self._services.join(plan, "service_id", "left")
+            .withColumn("picks", picks)
+            .select("service_id", F.posexplode("picks").alias("position", "pick"))
+            .select("service_id", (F.col("position") + 1).alias("slot"), "pick.region", "pick.score")
+        )
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*DEPLOYMENT).agg(F.sum("amount").alias("amount"), F.sum("samples").alias("samples"))
+
+
+def _mean(name: str) -> Column:
+    return (F.col("amount") / F.col("samples")).alias(name)
+
+
+def _picks(order: str, score: str) -> Column:
+    return ranked_list(order, score).alias("picks")

@@ -1,18 +1,19 @@
 """Live tables fed by the stream of hourly request counts."""
 
 from functools import cached_property
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
 
-from fleetplace.functions.calendar import day_of, hour_start, week_start
+from fleetplace.functions.calendar import SECONDS_PER_HOUR, day_of, epoch_seconds, hour_start, week_start
 from fleetplace.functions.numeric import present
-from fleetplace.runtime import run_together, small_frame
+from fleetplace.runtime import MAX_BROADCAST_ROWS, run_together, small_frame
 from fleetplace.schemas import DEPLOYMENT, TRAFFIC_PATTERNS
 from fleetplace.sources.files import Folder
-from fleetplace.sources.versioned import VersionedTable, replacing
+from fleetplace.sources.versioned import LayeredTable, PartitionedTable
 from fleetplace.streaming.live import LiveTable
 
 
@@ -20,7 +21,7 @@ class TrafficIngest(LiveTable):
     """Every distinct valid count exactly once, in a plain Parquet table partitioned by ``day``.
 
     A redelivery may come any time later, so remembering rows in stream state would copy the whole table
-    there. A batch is checked against the stored days that it mentions instead. That also makes it safe to
+    there. A batch is checked against the stored hours that it mentions instead. That also makes it safe to
     apply twice: whatever part of it was stored before a stop is recognised like any other redelivery.
     """
 
@@ -47,8 +48,7 @@ class TrafficIngest(LiveTable):
         return self._read_partitions("quarantine", TRAFFIC_PATTERNS)
 
     def _append_unseen(self, valid: DataFrame) -> None:
-        days = {f"day={day}" for (day,) in valid.select("day").distinct().collect()}
-        stored = self._read_partitions("rows", self._SCHEMA, days)
+        stored = self._stored_like(valid)
         # One aggregation drops both the repeats within the batch and the rows that are stored already.
         unseen = (
             stored.withColumn("is_stored", F.lit(True))
@@ -60,6 +60,21 @@ class TrafficIngest(LiveTable):
         )
         unseen.hint("rebalance", "day").write.parquet(f"{self.path}/rows", "append", "day")
 
+    def _stored_like(self, valid: DataFrame) -> DataFrame:
+        """The stored rows that the batch may repeat, picked without a shuffle.
+
+        They are all rows of the batch's busy hours. Its other hours, as many as are safe to broadcast, hold the
+        late rows; of those hours only the stored rows with the same keys are taken.
+        """
+        hour, keys = F.floor(epoch_seconds() / SECONDS_PER_HOUR), [*DEPLOYMENT, "timestamp"]
+        hours = valid.groupBy("day", hour.alias("hour")).count().collect()
+        hours.sort(key=lambda row: row["count"])
+        reached = accumulate(row["count"] for row in hours)
+        is_busy = hour.isin([row.hour for row, rows in zip(hours, reached, strict=True) if rows > MAX_BROADCAST_ROWS])
+        stored = self._read_partitions("rows", self._SCHEMA, {f"day={row.day}" for row in hours})
+        late = F.broadcast(valid.where(~is_busy).select(*keys))
+        return stored.where(is_busy).unionByName(stored.where(~is_busy).join(late, keys, "semi"))
+
     def _read_partitions(self, table: str, schema: StructType, wanted: set[str] | None = None) -> DataFrame:
         """All partitions of a table, or some by folder name. The files of the others are not even listed."""
         folder = Folder(self.spark, f"{self.path}/{table}")
@@ -78,33 +93,40 @@ class RegionTraffic(LiveTable):
         "total_requests bigint, max_requests bigint, cost double"
     )
 
-    @cached_property
-    def _hours(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/hours", self._SCHEMA, week_start("hour_start"))
-
-    def start(self, traffic: DataFrame, regions: DataFrame) -> StreamingQuery:
-        """Follow a stream of traffic rows, at the prices of a static table of regions."""
-        hours = (
-            traffic.where(present("region", "requests", "timestamp"))
-            .groupBy("region", hour_start().alias("hour_start"))
-            .agg(
-                F.count("*").alias("samples"),
-                F.sum("requests").alias("total_requests"),
-                F.max("requests").alias("max_requests"),
-            )
-            .join(regions.select("region", "cost_per_request"), "region", "left")
-            .withColumn("cost", F.col("total_requests") * F.col("cost_per_request"))
-            .drop("cost_per_request")
+    def __init__(self, spark: SparkSession, folder: str, regions: DataFrame, interval: str | None = None):
+        super().__init__(spark, folder, interval)
+        self._prices = regions.select("region", "cost_per_request")
+        self._hours = PartitionedTable(spark, f"{self.path}/hours", self._SCHEMA, week_start("hour_start"))
+
+    def start(self, traffic: DataFrame) -> StreamingQuery:
+        """Follow a stream of traffic rows."""
+        counts = traffic.where(present("region", "requests", "timestamp")).select(
+            "region",
+            hour_start().alias("hour_start"),
+            F.lit(1).alias("samples"),
+            F.col("requests").alias("total_requests"),
+            F.col("requests").alias("max_requests"),
         )
-        return self._start_updates(hours)
+        return self._start(counts)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # An update carries its hour's full totals, so applying it twice does no harm.
-        self._hours.merge(batch, replacing(["region", "hour_start"]))
+        self._hours.accumulate(batch, self._priced_hours, batch_id)
 
     def read(self) -> DataFrame:
         return self._hours.read()
 
+    def _priced_hours(self, rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("region", "hour_start")
+            .agg(
+                F.sum("samples").alias("samples"),
+                F.sum("total_requests").alias("total_requests"),
+                F.max("max_requests").alias("max_requests"),
+            )
+            .join(self._prices, "region", "left")
+            .withColumn("cost", F.col("total_requests") * F.col("cost_per_request"))
+        )
+
 
 class InstanceLoad(LiveTable):
     """The requests per running instance of every deployment and day.
@@ -117,8 +139,8 @@ class InstanceLoad(LiveTable):
     _SCHEMA = "service_id bigint, region string, day date, total_requests bigint, instances bigint"
 
     @cached_property
-    def _days(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.path}/days", self._SCHEMA, F.col("day"))
+    def _days(self) -> LayeredTable:
+        return LayeredTable(self.spark, f"{self.path}/days", self._SCHEMA, _daily_load)
 
     def start(self, traffic: DataFrame, placement: DataFrame) -> StreamingQuery:
         """Follow a stream of traffic rows and one of placement records."""
@@ -128,7 +150,7 @@ class InstanceLoad(LiveTable):
         return self._start(keyed.select(*DEPLOYMENT, day_of().alias("day"), "total_requests", "instances"))
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.accumulate(batch, _daily_load, batch_id)
+        self._days.add(batch, batch_id)
 
     def read(self) -> DataFrame:
         matched = self._days.read().where(present("total_requests", "instances"))

@@ -6,11 +6,12 @@ from pyspark.errors import StreamingQueryException
 from fleetplace.definitions import sql_for
 from fleetplace.streaming import jobs
 from fleetplace.streaming.alerts import LatencyAlerts
-from fleetplace.streaming.feeds import watch
+from fleetplace.streaming.feeds import replay, watch
 from fleetplace.streaming.placement import CurrentPlacement, ErrorIncidents
 from fleetplace.streaming.recommendations import Recommendations
 from fleetplace.streaming.traffic import InstanceLoad, RegionTraffic, TrafficIngest
-from tests.support import Stop, assert_rows, at, sql_rows, table, write_rows
+from tests import messy_fleet
+from tests.support import Stop, assert_rows, at, rows_of, sql_rows, stored_rows, table, write_rows
 
 LIVE_TABLES = {
     jobs.stream_traffic_ingest: TrafficIngest,
@@ -57,23 +58,59 @@ def test_a_batch_that_was_stored_but_not_confirmed_counts_once(spark, messy_dir,
     assert seen == [0, 1, 1, 2]
 
 
-def test_a_table_of_many_files_is_streamed_in_place_and_followed(spark, tmp_path):
-    def add_file(day):
-        record = (1, f"region-{day}", at(f"2025-03-0{day}"), day, 1.0, 0.0)
-        write_rows(tmp_path / "service_placement.parquet" / f"{day}.parquet", "service_placement", [record])
+@pytest.mark.parametrize("files_at_first", [1, 2, 4])
+def test_a_replay_follows_the_table_whatever_it_began_with(spark, tmp_path, files_at_first):
+    batches = []
 
-    def current():
-        return jobs.stream_current_placement(spark, str(tmp_path), str(tmp_path / "out")).select("region")
+    def add_files(numbers):
+        for number in numbers:
+            rows = [(number, "a", hour, 1, None) for hour in range(6)]
+            write_rows(tmp_path / "in put/traffic_patterns.parquet" / f"{number}.parquet", "traffic_patterns", rows)
 
-    for day in (4, 1, 2, 3):
-        add_file(day)
-    assert_rows(current(), [("region-4",)])
-    add_file(5)
-    assert_rows(current(), [("region-5",)])
-    assert not list(tmp_path.glob("out/*/landing"))
+    def catch_up():
+        batches.clear()
+        stream = replay(spark, str(tmp_path / "in put"), "traffic_patterns", str(tmp_path / "landing"))
+        writer = stream.writeStream.foreachBatch(lambda rows, _: batches.append(rows_of(rows.select("service_id"))))
+        writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+        assert sum(map(bool, batches)) >= 2
+        return sorted(service_id for batch in batches for (service_id,) in batch)
 
+    for numbers in (range(files_at_first), range(10, 15)):
+        add_files(numbers)
+        assert catch_up() == sorted([*numbers] * 6)
+    assert bool(stored_rows(tmp_path / "landing")) == (files_at_first < 3)
 
-def test_ingest_drops_late_redeliveries_and_quarantines_invalid_rows(spark, tmp_path):
+
+@pytest.mark.parametrize("job", LIVE_TABLES)
+def test_files_that_arrive_between_runs_are_taken_in(spark, messy_dir, tmp_path, job):
+    tables = messy_fleet.tables()
+    facts = {name: tables.pop(name) for name in ("traffic_patterns", "regional_latency", "service_placement")}
+    for name, rows in tables.items():
+        write_rows(tmp_path / f"{name}.parquet", name, rows)
+    for half in (0, 1):
+        for name, rows in facts.items():
+            write_rows(tmp_path / f"{name}.parquet/{half}.parquet", name, rows[half::2])
+        result = job(spark, str(tmp_path), str(tmp_path / "out"))
+
+    assert_rows(result, sql_rows(messy_dir, sql_for(job)))
+    assert not list(tmp_path.glob("out/*/checkpoint/state"))
+
+
+@pytest.mark.parametrize("kind", [CurrentPlacement, ErrorIncidents])
+def test_a_small_batch_writes_few_rows_into_a_large_table(spark, tmp_path, kind):
+    feed, live = Feed(spark, tmp_path, "service_placement"), kind(spark, str(tmp_path / "out"))
+    for services in (20_000, 20):
+        before = stored_rows(tmp_path / "out")
+        feed.send(*((service_id, "a", at("2025-03-04"), 1, 1.0, 0.5) for service_id in range(services)))
+        live.start(feed.stream).awaitTermination()
+
+    assert sum(rows for path, rows in stored_rows(tmp_path / "out").items() if path not in before) == 20
+    assert live.read().count() == 20_000
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 100])
+def test_ingest_drops_late_redeliveries_and_quarantines_invalid_rows(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("fleetplace.streaming.traffic.MAX_BROADCAST_ROWS", broadcast_rows)
     feed, live = Feed(spark, tmp_path, "traffic_patterns"), TrafficIngest(spark, str(tmp_path))
     noon = at("2025-03-03 12:00")
     count, other_report, reset = (1, "a", None, 5, noon), (1, "a", None, 6, noon), (1, "a", 12, -5, noon)
@@ -86,16 +123,16 @@ def test_ingest_drops_late_redeliveries_and_quarantines_invalid_rows(spark, tmp_
 
 
 def test_a_late_probe_withdraws_an_alert(spark, tmp_path):
-    feed, live = Feed(spark, tmp_path, "regional_latency"), LatencyAlerts(spark, str(tmp_path))
     bands = table(spark, "latency_bands", [("b", "a", 10.0, 50.0)])
+    feed, live = Feed(spark, tmp_path, "regional_latency"), LatencyAlerts(spark, str(tmp_path), bands)
 
     feed.send(("a", "b", 80.0, at("2025-03-09 03:00")), ("a", "b", 1.0, at("2025-06-01")))
-    live.start(feed.stream, bands).awaitTermination()
+    live.start(feed.stream).awaitTermination()
     alerts = [("a", "b", at(f"2025-03-09 {start}"), 1, 80.0, 50.0) for start in ("00:00", "03:00")]
     assert_rows(live.read(), alerts)
 
     feed.send(("a", "b", 20.0, at("2025-03-09 02:59")))
-    live.start(feed.stream, bands).awaitTermination()
+    live.start(feed.stream).awaitTermination()
     assert_rows(live.read(), alerts[1:])
 
 
