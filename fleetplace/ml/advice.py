@@ -19,6 +19,7 @@ from fleetplace.runtime import broadcast_if_small, spread
 from fleetplace.schemas import DEPLOYMENT
 
 MODEL_STRATEGY = "model"
+DEFAULT_SLACK_MS = 5.0
 
 
 def score_candidate_placements(
@@ -41,7 +42,7 @@ def model_driven_plan(
     placement: DataFrame,
     latency: DataFrame,
     regions: DataFrame,
-    slack_ms: float = 5.0,
+    slack_ms: float = DEFAULT_SLACK_MS,
 ) -> DataFrame:
     """Choose among the priced, probed regions in which a service has traffic, marking them ``is_chosen``.
 

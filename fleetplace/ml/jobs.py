@@ -5,20 +5,21 @@ they first train and save a model of their own.
 """
 
 from collections.abc import Callable
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetplace.functions.calendar import local_time
+from fleetplace.functions.calendar import DAYS_PER_WEEK, local_time
 from fleetplace.functions.hashing import DEFAULT_SEED
 from fleetplace.functions.numeric import is_true
 from fleetplace.ml import advice, clustering, datasets, evaluation, retraining, scaling, splits
 from fleetplace.ml.datasets import LATENCY_FEATURES, LATENCY_LABEL, LatencyFeatures
-from fleetplace.ml.models import Model
+from fleetplace.ml.fleet_models import FleetModels
+from fleetplace.ml.models import export_importances
 from fleetplace.ml.splits import DEFAULT_TEST_SHARE
-from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
-from fleetplace.ml.training import LatencyTraining, StrategyTraining
+from fleetplace.ml.store import LATENCY, STRATEGY
 from fleetplace.runtime import materialize, output_folder, run_together, stack
 from fleetplace.schemas import PLACEMENT_KEY
 from fleetplace.sources.csv_files import export_plans
@@ -72,11 +73,17 @@ def stratified_split(
 
 
 def standardize_features(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: date = date(2025, 3, 31)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: date | None = None
 ) -> DataFrame:
-    """Turn the latency features into z-scores fitted on the earlier records, and save the scaler."""
-    is_train = is_true(F.col("timestamp") < local_time(train_before))
-    records = materialize(latency_feature_matrix(spark, data_dir).drop(LATENCY_LABEL).withColumn("is_train", is_train))
+    """Turn the latency features into z-scores fitted on the earlier records, and save the scaler.
+
+    By default, the records of the last week are the later ones.
+    """
+    records = materialize(latency_feature_matrix(spark, data_dir).drop(LATENCY_LABEL))
+    if train_before is None:
+        last_day = records.agg(F.max("timestamp").cast("date")).first()[0] or date.today()
+        train_before = last_day - timedelta(days=DAYS_PER_WEEK - 1)
+    records = records.withColumn("is_train", is_true(F.col("timestamp") < local_time(train_before)))
     scaled, scaler = scaling.standardize(records, LATENCY_FEATURES, fit_on=F.col("is_train"))
     scaler.save(spark, output_folder(spark, output_dir))
     return scaled
@@ -84,50 +91,46 @@ def standardize_features(
 
 def train_latency_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and save the model that predicts a placement's latency."""
-    fleet = Fleet(spark, data_dir)
-    training = LatencyTraining(fleet.placement, _latency_features(fleet).stored())
-    return training.run(_store(spark, output_dir))
+    return FleetModels(Fleet(spark, data_dir), output_dir).train(LATENCY)
 
 
 def train_strategy_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Train, evaluate and save the classifier of single- against multi-region services."""
-    fleet = Fleet(spark, data_dir)
-    return StrategyTraining(fleet.services, fleet.placement).run(_store(spark, output_dir))
+    return FleetModels(Fleet(spark, data_dir), output_dir).train(STRATEGY)
 
 
 def retrain_latency_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Retrain the latency model on newer data, and promote it only if it predicts the last week better."""
     fleet = Fleet(spark, data_dir)
     tables = fleet.placement, fleet.services, fleet.traffic, fleet.latency
-    return retraining.retrain_latency_model(*tables, _store(spark, output_dir))
+    return retraining.retrain_latency_model(*tables, FleetModels(fleet, output_dir).store)
+
+
+def evaluate_saved_models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Load both saved models and score them on the rows that were held out from their training."""
+    return _for_both_models(spark, FleetModels(Fleet(spark, data_dir), models_dir).evaluate)
 
 
 def feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Rank the features that drive each of the two models, and export the rankings as CSV."""
-    fleet = Fleet(spark, data_dir)
-    if models_dir is None:
-        latency, strategy = run_together(
-            spark,
-            LatencyTraining(fleet.placement, _latency_features(fleet)).fit,
-            StrategyTraining(fleet.services, fleet.placement).fit,
-        )
-    else:
-        latency, strategy = map(ModelStore(spark, models_dir).load, (LATENCY, STRATEGY))
-    models = {LATENCY: latency, STRATEGY: strategy}
-    folder = output_folder(spark, output_dir)
-    for name, model in models.items():
-        model.export_importances(spark, f"{folder}/{name}")
-    return stack(model.importances(spark).select(F.lit(name).alias("model"), "*") for name, model in models.items())
+    models, folder = FleetModels(Fleet(spark, data_dir), models_dir), output_folder(spark, output_dir)
+
+    def exported(purpose: str) -> DataFrame:
+        importances = models.ready(purpose).importances(purpose)
+        export_importances(importances, f"{folder}/{purpose}")
+        return importances
+
+    rank = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("importance"), "feature"))
+    return _for_both_models(spark, exported).withColumn("importance_rank", rank)
 
 
 def score_candidate_placements(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Predict with the saved model what latency every service would have in every region."""
     fleet = Fleet(spark, data_dir)
-    features = _latency_features(fleet).stored()
-    model = _saved_model(spark, models_dir, LATENCY, LatencyTraining(fleet.placement, features).fit)
-    return advice.score_candidate_placements(model, features, fleet.placement, fleet.regions)
+    models = FleetModels(fleet, models_dir)
+    return advice.score_candidate_placements(models.load(LATENCY), models.features, fleet.placement, fleet.regions)
 
 
 def model_driven_plan(
@@ -135,15 +138,10 @@ def model_driven_plan(
     data_dir: str,
     output_dir: str | None = None,
     models_dir: str | None = None,
-    slack_ms: float = 5.0,
+    slack_ms: float = advice.DEFAULT_SLACK_MS,
 ) -> DataFrame:
     """Let the latency model choose regions, preferring cheap ones where it can, and export that plan."""
-    fleet = Fleet(spark, data_dir)
-    features = _latency_features(fleet).stored()
-    model = _saved_model(spark, models_dir, LATENCY, LatencyTraining(fleet.placement, features).fit)
-    candidates = materialize(
-        advice.model_driven_plan(model, features, fleet.placement, fleet.latency, fleet.regions, slack_ms)
-    )
+    candidates = FleetModels(Fleet(spark, data_dir), models_dir).plan_candidates(slack_ms)
     export_plans(advice.chosen_lines(candidates), output_folder(spark, output_dir))
     return candidates
 
@@ -151,7 +149,7 @@ def model_driven_plan(
 def advise_service_strategy(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Advise with the saved classifier which services to spread out, consolidate or leave alone."""
     fleet = Fleet(spark, data_dir)
-    model = _saved_model(spark, models_dir, STRATEGY, StrategyTraining(fleet.services, fleet.placement).fit)
+    model = FleetModels(fleet, models_dir).load(STRATEGY)
     return advice.advise_service_strategy(model, fleet.services, fleet.placement)
 
 
@@ -177,12 +175,10 @@ def _latency_features(fleet: Fleet) -> LatencyFeatures:
     return LatencyFeatures.of(fleet.services, fleet.traffic, fleet.latency)
 
 
-def _store(spark: SparkSession, folder: str | None) -> ModelStore:
-    return ModelStore(spark, output_folder(spark, folder))
+def _for_both_models(spark: SparkSession, rows_of: Callable[[str], DataFrame]) -> DataFrame:
+    """The rows for each ``model``, worked out side by side."""
 
+    def named(purpose: str) -> DataFrame:
+        return rows_of(purpose).select(F.lit(purpose).alias("model"), "*")
 
-def _saved_model(spark: SparkSession, models_dir: str | None, purpose: str, fit: Callable[[], Model]) -> Model:
-    store = _store(spark, models_dir)
-    if models_dir is None:
-        store.release(purpose, fit())
-    return store.load(purpose)
+    return stack(run_together(spark, partial(named, LATENCY), partial(named, STRATEGY)))

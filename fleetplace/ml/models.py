@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplace.functions.hashing import DEFAULT_SEED
+from fleetplace.functions.literals import constant
 from fleetplace.functions.numeric import or_zero, weighted_mean
 from fleetplace.ml.datasets import (
     LATENCY_FEATURES,
@@ -27,10 +28,11 @@ from fleetplace.sources.csv_files import write_csv
 from fleetplace.sources.files import Folder
 
 IMPORTANCE_EXPORT = "importance"
+IMPORTANCES = "feature string, importance double"
 
 _TREE_MODELS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestClassificationModel)}
-# Starting a task and merging its statistics costs about as much as passing over this many rows.
-_TASK_OVERHEAD_ROWS = 5_000
+# A fit makes hundreds of passes, and a task of fewer rows spends most of each on being started and merged.
+_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -64,24 +66,30 @@ class Model:
             "prediction", (F.col("probability") > 0.5).cast("int")
         )
 
-    def importances(self, spark: SparkSession, k: int | None = None) -> DataFrame:
-        """Each feature's share of what the splits gain, ranked from 1; all features, or the top ``k``."""
-        shares = zip(self.scaler.features, self.trees.featureImportances.toArray().tolist(), strict=True)
-        ranked = sorted(shares, key=lambda share: (-share[1], share[0]))[:k]
-        rows = [(*share, rank) for rank, share in enumerate(ranked, start=1)]
-        return small_frame(spark, rows, "feature string, importance double, importance_rank int")
-
-    def export_importances(self, spark: SparkSession, folder: str) -> None:
-        """Write the importances as one headed CSV file, highest first."""
-        write_csv(self.importances(spark).drop("importance_rank").coalesce(1), folder, IMPORTANCE_EXPORT)
-
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the trees, the scaler and, as CSV, the importances, in place of an earlier model."""
-        self.trees.write().overwrite().save(f"{folder}/trees")
+        """Store the trees, the scaler and, as CSV, the importances in a folder that holds no model yet."""
+        self.trees.save(f"{folder}/trees")
         self.scaler.save(spark, folder)
-        self.export_importances(spark, folder)
+        gains = self.split_gains(spark, folder)
+        shares = [(feature, gain / (sum(gains.values()) or 1.0)) for feature, gain in gains.items()]
+        export_importances(small_frame(spark, shares, IMPORTANCES), folder)
         Folder(spark, folder).write_json("model.json", {"kind": type(self.trees).__name__})
 
+    def split_gains(self, spark: SparkSession, folder: str) -> dict[str, float]:
+        """What the splits on each feature improve; for boosted trees, the training rows' total squared error.
+
+        MLlib adds up the raw gains of boosted trees. But every tree after the first is fitted to twice the residual
+        and applied with a small weight w, which achieves only w - w ** 2 of its raw gain. The nodes' counts are
+        not offered in Python, so they are read from the trees as saved in ``folder``.
+        """
+        if not isinstance(self.trees, GBTRegressionModel):
+            return dict(zip(self.scaler.features, self.trees.featureImportances.toArray().tolist(), strict=True))
+        effects = constant([1.0, *(weight - weight**2 for weight in self.trees.treeWeights[1:])], "array<double>")
+        splits = spark.read.parquet(f"{folder}/trees/data").select("treeID", "nodeData.*").where("leftChild >= 0")
+        achieved = F.col("gain") * F.col("impurityStats")[0] * effects[F.col("treeID")]
+        gains = dict(splits.groupBy("split.featureIndex").agg(F.sum(achieved)).collect())
+        return {feature: gains.get(index, 0.0) for index, feature in enumerate(self.scaler.features)}
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Model":
         """The model that was saved in a folder."""
@@ -89,6 +97,12 @@ class Model:
         return cls(Scaler.load(spark, folder), kind.load(f"{folder}/trees"))
 
 
+def export_importances(importances: DataFrame, folder: str) -> None:
+    """Write a model's importances as one headed CSV file, highest first."""
+    ordered = importances.coalesce(1).sortWithinPartitions(F.desc("importance"), "feature")
+    write_csv(ordered, folder, IMPORTANCE_EXPORT)
+
+
 def fit_latency_model(
     records: DataFrame, features: LatencyFeatures, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> Model:
@@ -126,10 +140,10 @@ def fit_strategy_model(services: DataFrame, settings: TreeSettings = DEFAULT_SET
 def in_fixed_layout(examples: DataFrame, keys: list[str]) -> DataFrame:
     """Partition and order rows by their unique keys alone.
 
-    MLlib draws its samples partition by partition, so this is what makes a rerun agree on any cluster. A fit
-    makes hundreds of passes; the number of tasks balances each one's rows against the overhead of them all.
+    MLlib draws its samples partition by partition, so this is what makes a rerun agree on any cluster. The
+    tasks grow in step with the rows, so a pass takes no longer on a cluster that grows with them.
     """
-    tasks = math.ceil(math.sqrt(examples.count() / _TASK_OVERHEAD_ROWS))
+    tasks = math.ceil(examples.count() / _ROWS_PER_TASK)
     if not tasks:
         raise ValueError("There are no usable training rows.")
     return examples.repartition(tasks, *keys).sortWithinPartitions(*keys)

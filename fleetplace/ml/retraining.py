@@ -1,6 +1,6 @@
 """Retrain the latency model on newer data, and switch to it only if it predicts the latest week better."""
 
-import uuid
+import logging
 from dataclasses import asdict, astuple, dataclass
 from datetime import date, timedelta
 from functools import partial
@@ -19,6 +19,10 @@ _TRIALS_SCHEMA = (
     "model string, cutoff_day date, train_rows bigint, test_rows bigint, "
     "baseline_rmse double, rmse double, is_promoted boolean"
 )
+# Errors that differ by less than this share are equal but for the order of their sums.
+_NOISE = 1e-9
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -44,7 +48,8 @@ def retrain_latency_model(
     """Let a model that is two weeks old compete with one that is a week old, on the latest week.
 
     Neither sees a label, a count or a probe from after its cutoff. Both are saved with their scores, and the
-    one with the lower error is promoted; the older one wins a tie. Returns one row per model.
+    one with the lower error is promoted; the older one wins a tie. If the store has a model in use that does
+    better still, that one stays and neither is promoted. Returns one row per new model.
     """
     spark = placement.sparkSession
     unbounded = broadcast_if_small(services.where(F.abs("cpu_cores") == float("inf")).select("service_id"))
@@ -54,27 +59,31 @@ def retrain_latency_model(
         raise ValueError("There are no usable placement records.")
     week = timedelta(days=DAYS_PER_WEEK)
     test = records.where(~_is_known_on(last_day - week))
-    # Every run saves under new names, so the model in use is never touched.
-    run = f"{LATENCY}-{last_day}-{uuid.uuid4().hex[:8]}"
 
-    def compete(name: str, cutoff: date) -> Trial:
+    def compete(name: str, cutoff: date) -> tuple[Trial, str, DataFrame]:
         is_known = _is_known_on(cutoff)
         training = records.where(is_known)
         features = LatencyFeatures.of(services, traffic.where(is_known), latency.where(is_known)).stored()
         model = fit_latency_model(training.withColumn("copies", F.lit(1)), features, settings)
         train_rows, mean_label = training.agg(F.count("*"), F.avg(LATENCY_LABEL)).first()
-        scored = model.predict(features.attach(test))
-        results = scored.agg(F.count("*"), _rmse(F.lit(mean_label)), _rmse(F.col("prediction"))).first()
+        tested = features.attach(test)
+        results = model.predict(tested).agg(F.count("*"), _rmse(F.lit(mean_label)), _rmse(F.col("prediction"))).first()
         trial = Trial(name, cutoff, train_rows, *results)
-        store.save(f"{run}/{name}", model, asdict(trial) | {"cutoff_day": cutoff.isoformat()})
-        return trial
+        scores = asdict(trial) | {"cutoff_day": cutoff.isoformat()}
+        return trial, store.save(f"{LATENCY}-{name}", model, scores), tested
 
-    trials = run_together(
+    entries = run_together(
         spark, partial(compete, "current", last_day - 2 * week), partial(compete, "retrained", last_day - week)
     )
-    winner = min(trials, key=lambda trial: trial.rmse)
-    store.promote(LATENCY, f"{run}/{winner.model}")
-    return small_frame(spark, [(*astuple(trial), trial is winner) for trial in trials], _TRIALS_SCHEMA)
+    winner, saved_as, tested = min(entries, key=lambda entry: entry[0].rmse)
+    if store.has(LATENCY):
+        in_use = store.load(LATENCY).predict(tested).agg(_rmse(F.col("prediction"))).first()[0]
+        if in_use < winner.rmse * (1 - _NOISE):
+            _log.info("The model in use stays: its error is %.3f, against %.3f.", in_use, winner.rmse)
+            winner = None
+    if winner:
+        store.promote(LATENCY, saved_as)
+    return small_frame(spark, [(*astuple(trial), trial is winner) for trial, _, _ in entries], _TRIALS_SCHEMA)
 
 
 def _is_known_on(day: date) -> Column:

@@ -1,3 +1,4 @@
+-- For train_before 2025-03-31.
 WITH matrix AS (
 -- include ml/latency_feature_matrix
 ),

@@ -1,12 +1,13 @@
 """A folder of saved models, which knows the one to use for each purpose."""
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from fleetplace.ml.models import IMPORTANCE_EXPORT, Model
+from fleetplace.ml.models import IMPORTANCE_EXPORT, IMPORTANCES, Model
 from fleetplace.sources.csv_files import read_csv
 from fleetplace.sources.files import Folder
 
@@ -19,42 +20,55 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ModelStore:
-    """Each model lies under its name with its scaler, importances and scores."""
+    """Each model lies under a name of its own with its scaler, importances and scores, and is never written again.
+
+    Numbered pointers, each of which appears whole or not at all, tell which one is in use. So a stop at any moment
+    leaves the earlier model in use and intact. ``tables`` is a fingerprint of the tables that a model learned from.
+    """
 
     spark: SparkSession
     folder: str
 
-    def save(self, name: str, model: Model, scores: dict | None = None) -> None:
-        """Store a model in place of an earlier one of that name."""
+    def save(self, prefix: str, model: Model, scores: dict | None = None) -> str:
+        """Store a model under a new name that starts with ``prefix``, and return that name."""
+        name = f"{prefix}-{uuid.uuid4().hex[:12]}"
         model.save(self.spark, f"{self.folder}/{name}")
         if scores is not None:
-            self._files.write_json(f"{name}/scores.json", scores)
+            Folder(self.spark, self.folder).write_json(f"{name}/scores.json", scores)
             _log.info("Saved model %s in %s with scores %s", name, self.folder, scores)
+        return name
+
+    def promote(self, purpose: str, name: str, tables: str | None = None) -> None:
+        """Mark a saved model as the one to load for a purpose, or for a purpose on certain tables."""
+        pointers = self._pointers(purpose, tables)
+        pointers.publish_json(f"{len(pointers.names('*.json')) + 1:08d}.json", name)
 
-    def promote(self, purpose: str, name: str) -> None:
-        """Mark a saved model as the one to load for a purpose. The others are kept."""
-        self._files.write_json(f"promoted_{purpose}.json", {"name": name})
+    def release(self, purpose: str, model: Model, scores: dict | None = None, tables: str | None = None) -> None:
+        """Save a model, and then promote it."""
+        name = self.save(purpose, model, scores)
+        if tables:
+            self.promote(purpose, name, tables)
+        self.promote(purpose, name)
 
-    def release(self, purpose: str, model: Model, scores: dict | None = None) -> None:
-        """Save a model under the name of its purpose, and promote it."""
-        self.save(purpose, model, scores)
-        self.promote(purpose, purpose)
+    def has(self, purpose: str, tables: str | None = None) -> bool:
+        """Whether there is a model to load."""
+        return bool(self._pointers(purpose, tables).names("*.json"))
 
-    def load(self, purpose: str) -> Model:
+    def load(self, purpose: str, tables: str | None = None) -> Model:
         """The model that was last promoted for a purpose."""
-        return Model.load(self.spark, self._promoted_folder(purpose))
+        return Model.load(self.spark, self.promoted_folder(purpose, tables))
 
     def importances(self, purpose: str) -> DataFrame:
         """The ``feature`` and ``importance`` rows that were saved with the promoted model."""
-        path = f"{self._promoted_folder(purpose)}/{IMPORTANCE_EXPORT}.csv"
-        return read_csv(self.spark, path, StructType.fromDDL("feature string, importance double"))
+        path = f"{self.promoted_folder(purpose)}/{IMPORTANCE_EXPORT}.csv"
+        return read_csv(self.spark, path, StructType.fromDDL(IMPORTANCES))
 
-    @property
-    def _files(self) -> Folder:
-        return Folder(self.spark, self.folder)
-
-    def _promoted_folder(self, purpose: str) -> str:
-        marker = f"promoted_{purpose}.json"
-        if not self._files.contains(marker):
+    def promoted_folder(self, purpose: str, tables: str | None = None) -> str:
+        """Where the model that ``load`` gives is saved."""
+        pointers = self._pointers(purpose, tables)
+        if not (published := pointers.names("*.json")):
             raise FileNotFoundError(f"No {purpose} model has been saved in {self.folder}.")
-        return f"{self.folder}/{self._files.read_json(marker)['name']}"
+        return f"{self.folder}/{pointers.read_json(published[-1])}"
+
+    def _pointers(self, purpose: str, tables: str | None) -> Folder:
+        return Folder(self.spark, f"{self.folder}/promoted/{purpose}" + (f"-on-{tables}" if tables else ""))

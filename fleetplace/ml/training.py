@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplace.functions.numeric import is_finite
@@ -22,7 +22,7 @@ from fleetplace.ml.models import DEFAULT_SETTINGS, Model, TreeSettings, fit_late
 from fleetplace.ml.splits import counted_split, stratified_split, unfold_copies
 from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
 from fleetplace.operators.reports import class_distribution
-from fleetplace.runtime import materialize
+from fleetplace.runtime import materialize, small_frame
 from fleetplace.schemas import PLACEMENT_KEY
 
 
@@ -38,17 +38,28 @@ class LatencyTraining:
         """Fit the scaler and the trees on the training records alone."""
         return fit_latency_model(self._records.where(~F.col("is_test")), self.features, self.settings)
 
-    def run(self, store: ModelStore) -> DataFrame:
+    def run(self, store: ModelStore, tables: str | None = None) -> DataFrame:
         """Fit the model and release it with its test scores. Returns every usable record with its prediction."""
         model = self.fit()
-        scored = model.predict(self.features.attach(self._records).where(all_finite(LATENCY_FEATURES)))
-        predictions = unfold_copies(
-            materialize(scored.select(*PLACEMENT_KEY, LATENCY_LABEL, "is_test", "prediction", "copies"))
-        )
+        predictions = self._predictions(model)
         scores = regression_metrics(predictions.where("is_test"), LATENCY_LABEL).first()
-        store.release(LATENCY, model, scores.asDict())
+        store.release(LATENCY, model, scores.asDict(), tables)
         return predictions
 
+    def evaluate(self, model: Model) -> DataFrame:
+        """A model's ``value`` of each ``metric`` on the test records, beside the error of the training mean."""
+        predictions = self._predictions(model)
+        train_rows, mean = predictions.where(~F.col("is_test")).agg(F.count("*"), F.avg(LATENCY_LABEL)).first()
+        tested = predictions.where("is_test").withColumn("mean", F.lit(mean).cast("double"))
+        scores = regression_metrics(tested, LATENCY_LABEL).first().asDict()
+        baseline_rmse = regression_metrics(tested, LATENCY_LABEL, "mean").first().rmse
+        figures = {"train_rows": train_rows, "test_rows": scores.pop("num_rows"), **scores, "baseline_rmse": baseline_rmse}
+        return _metric_rows(predictions.sparkSession, {"all": figures})
+
+    def _predictions(self, model: Model) -> DataFrame:
+        scored = model.predict(self.features.attach(self._records).where(all_finite(LATENCY_FEATURES)))
+        return unfold_copies(materialize(scored.select(*PLACEMENT_KEY, LATENCY_LABEL, "is_test", "prediction", "copies")))
+
     @cached_property
     def _records(self) -> DataFrame:
         labelled = self.placement.where(is_finite(LATENCY_LABEL)).select(*PLACEMENT_KEY, "instances", LATENCY_LABEL)
@@ -67,13 +78,23 @@ class StrategyTraining:
         """Fit the scaler and the forest on the training services alone."""
         return fit_strategy_model(self._examples.where(~F.col("is_test")), self.settings)
 
-    def run(self, store: ModelStore) -> DataFrame:
+    def run(self, store: ModelStore, tables: str | None = None) -> DataFrame:
         """Fit the model and release it with its test scores. Returns every labelled service with its prediction."""
         model = self.fit()
         predictions = model.predict(self._examples).select("service_id", "label", "label_kind", "is_test", "prediction")
-        store.release(STRATEGY, model, self._scores(predictions))
+        store.release(STRATEGY, model, self._scores(predictions), tables)
         return predictions
 
+    def evaluate(self, model: Model) -> DataFrame:
+        """A model's ``value`` of each ``metric`` on the test services, by ``scope``: overall, per class and averaged."""
+        tested = model.predict(self._examples.where("is_test"))
+        report = classification_report(tested, names=("class_0", "class_1")).collect()
+        train_rows = self._examples.where(~F.col("is_test")).count()
+        scopes = {"all": {"train_rows": train_rows, "test_rows": report[-1].support, "accuracy": report[-1].accuracy}}
+        for line in report:
+            scopes[line.class_name] = {metric: line[metric] for metric in ("precision", "recall", "f1", "support")}
+        return _metric_rows(tested.sparkSession, scopes)
+
     @cached_property
     def _examples(self) -> DataFrame:
         labelled = strategy_training_set(self.services, self.placement)
@@ -90,3 +111,8 @@ class StrategyTraining:
             "class_distribution": {names[label]: size for label, size in sizes},
             "test_report": [line.asDict() for line in report],
         }
+
+
+def _metric_rows(spark: SparkSession, scopes: dict[str, dict[str, float | None]]) -> DataFrame:
+    rows = [(scope, metric, value) for scope, figures in scopes.items() for metric, value in figures.items()]
+    return small_frame(spark, rows, "scope string, metric string, value double")

@@ -5,6 +5,8 @@ from pathlib import Path
 
 import pytest
 
+from fleetplace.ml.fleet_models import FleetModels
+from fleetplace.ml.models import TreeSettings
 from fleetplace.session import build_session
 from tests import messy_fleet
 from tests.support import with_settings, write_fleet
@@ -41,6 +43,12 @@ def large_tables(spark, many_partitions):
         yield
 
 
+@pytest.fixture
+def few_trees(monkeypatch):
+    """Let jobs train small models, for tests of the mechanics around them."""
+    monkeypatch.setattr(FleetModels, "settings", TreeSettings(trees=3))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """A fleet of 300 services with five weeks of history."""

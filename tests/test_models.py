@@ -6,6 +6,8 @@ import math
 from collections import defaultdict
 from datetime import date
 from functools import partial
+from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -17,12 +19,14 @@ from fleetplace.ml import jobs
 from fleetplace.ml.datasets import LATENCY_FEATURES, STRATEGY_FEATURES, LatencyFeatures
 from fleetplace.ml.models import Model, TreeSettings
 from fleetplace.ml.retraining import retrain_latency_model
+from fleetplace.ml.scaling import Scaler
 from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
 from fleetplace.ml.training import LatencyTraining, StrategyTraining
 from fleetplace.runtime import run_together
 from fleetplace.sources.csv_files import read_plans
+from fleetplace.sources.files import Folder
 from fleetplace.sources.tables import Fleet
-from tests.support import assert_rows, sql_rows, table
+from tests.support import Stop, assert_rows, sql_rows, table
 
 # For tests of the mechanics around a model, where its accuracy does not matter.
 FEW_TREES = TreeSettings(trees=3)
@@ -78,7 +82,11 @@ def usable_records(data_dir):
     return sql_rows(data_dir, f"SELECT service_id, region, timestamp, avg_latency_ms FROM ({matrix})")
 
 
-def test_latency_model_beats_the_mean_on_held_out_rows(sample_dir, models, latency_rows):
+def saved_scores(spark, models, purpose):
+    return json.loads(Path(ModelStore(spark, str(models)).promoted_folder(purpose), "scores.json").read_text())
+
+
+def test_latency_model_beats_the_mean_on_held_out_rows(spark, sample_dir, models, latency_rows):
     assert_rows([row[:4] for row in latency_rows], usable_records(sample_dir))
     tested = [row for row in latency_rows if row.is_test]
     assert len(tested) / len(latency_rows) == pytest.approx(0.2, abs=2.5 / math.sqrt(len(latency_rows)))
@@ -86,7 +94,7 @@ def test_latency_model_beats_the_mean_on_held_out_rows(sample_dir, models, laten
     mean = np.mean([row.avg_latency_ms for row in latency_rows if not row.is_test])
     error = rmse((row.avg_latency_ms, row.prediction) for row in tested)
     assert error <= 0.7 * rmse((row.avg_latency_ms, mean) for row in tested)
-    scores = json.loads((models / "latency" / "scores.json").read_text())
+    scores = saved_scores(spark, models, LATENCY)
     assert (scores["num_rows"], scores["rmse"]) == pytest.approx((len(tested), error))
 
 
@@ -95,11 +103,11 @@ def test_reloaded_latency_model_predicts_the_same(spark, sample_dir, models, lat
     assert_rows(again.drop(*LATENCY_FEATURES), [(*row[:4], row.prediction) for row in latency_rows])
 
 
-def test_strategy_model_recalls_both_classes(models, strategy_rows):
+def test_strategy_model_recalls_both_classes(spark, models, strategy_rows):
     assert balanced_accuracy([row for row in strategy_rows if not row.is_test]) >= 0.75
     assert balanced_accuracy([row for row in strategy_rows if row.is_test]) >= 0.7
 
-    scores = json.loads((models / "strategy" / "scores.json").read_text())
+    scores = saved_scores(spark, models, STRATEGY)
     assert sum(scores["class_distribution"].values()) == len(strategy_rows)
     supports = {line["class_name"]: line["support"] for line in scores["test_report"]}
     assert all(supports[name] == round(size / 5) for name, size in scores["class_distribution"].items())
@@ -133,6 +141,79 @@ def test_importances_are_ranked_shares(spark, sample_dir, models, tmp_path):
         assert [(line["feature"], float(line["importance"])) for line in lines] == [row[1:3] for row in rows]
 
 
+def test_latency_gains_add_up_to_the_drop_in_training_error(spark, models, latency_rows):
+    labels, predictions = np.array([(row.avg_latency_ms, row.prediction) for row in latency_rows if not row.is_test]).T
+    drop = ((labels - labels.mean()) ** 2).sum() - ((labels - predictions) ** 2).sum()
+    store = ModelStore(spark, str(models))
+    gains = store.load(LATENCY).split_gains(spark, store.promoted_folder(LATENCY))
+    assert sum(gains.values()) == pytest.approx(drop)
+    assert_rows(store.importances(LATENCY), [(feature, gain / drop) for feature, gain in gains.items()], tolerance=1e-6)
+
+
+def test_on_a_large_fleet_the_true_causes_rank_first(spark, sample_dir):
+    ranking = jobs.feature_importance(spark, str(Path(sample_dir).with_name("sf0.1"))).collect()
+    ranks = {(row.model, row.feature): row.importance_rank for row in ranking}
+    assert ranks["latency", "dependencies"] <= 5
+    assert {ranks["strategy", "latency_critical"], ranks["strategy", "traffic_volume_rps"]} == {1, 2}
+
+
+def test_saved_models_are_scored_on_their_held_out_rows(spark, sample_dir, models, latency_rows, strategy_rows):
+    files = set(models.rglob("*"))
+    scores = {row[:3]: row.value for row in jobs.evaluate_saved_models(spark, sample_dir, str(models)).collect()}
+
+    tested, judged = ([row for row in rows if row.is_test] for rows in (latency_rows, strategy_rows))
+    mean = np.mean([row.avg_latency_ms for row in latency_rows if not row.is_test])
+    expected = {
+        ("latency", "all", "train_rows"): len(latency_rows) - len(tested),
+        ("latency", "all", "test_rows"): len(tested),
+        ("latency", "all", "rmse"): rmse((row.avg_latency_ms, row.prediction) for row in tested),
+        ("latency", "all", "baseline_rmse"): rmse((row.avg_latency_ms, mean) for row in tested),
+        ("strategy", "all", "test_rows"): len(judged),
+        ("strategy", "all", "accuracy"): np.mean([row.label == row.prediction for row in judged]),
+        ("strategy", "class_1", "support"): sum(row.label for row in judged),
+        ("strategy", "macro_avg", "recall"): balanced_accuracy(judged),
+    }
+    assert len(scores) == 26
+    assert {key: scores[key] for key in expected} == pytest.approx(expected)
+    assert set(models.rglob("*")) == files
+
+
+@pytest.mark.usefixtures("few_trees")
+def test_scoring_other_tables_trains_for_them_and_keeps_the_model_in_use(spark, sample_dir, messy_dir, store):
+    jobs.train_strategy_model(spark, sample_dir, store.folder)
+    in_use = store.promoted_folder(STRATEGY)
+    assert_rows(jobs.evaluate_saved_models(spark, messy_dir, store.folder), jobs.evaluate_saved_models(spark, messy_dir))
+    assert store.promoted_folder(STRATEGY) == in_use
+
+
+@pytest.mark.usefixtures("few_trees")
+def test_jobs_without_a_folder_of_models_train_their_own(spark, messy_dir, store):
+    for train in (jobs.train_latency_model, jobs.train_strategy_model):
+        train(spark, messy_dir, store.folder)
+    for job in (jobs.score_candidate_placements, jobs.model_driven_plan, jobs.advise_service_strategy):
+        assert_rows(job(spark, messy_dir), job(spark, messy_dir, models_dir=store.folder))
+
+
+@pytest.mark.usefixtures("trained")
+def test_a_release_that_is_stopped_at_any_write_leaves_the_old_model(spark, models, store):
+    old, new = map(ModelStore(spark, str(models)).load, (LATENCY, STRATEGY))
+    store.release(LATENCY, old)
+    for owner, step in ((Scaler, "save"), (Model, "split_gains"), (Folder, "publish_json")):
+        with patch.object(owner, step, side_effect=Stop), pytest.raises(Stop):
+            store.release(LATENCY, new)
+    loaded = store.load(LATENCY)
+    assert (loaded.scaler, loaded.trees.toDebugString) == (old.scaler, old.trees.toDebugString)
+
+
+@pytest.mark.usefixtures("trained")
+def test_retraining_keeps_a_better_model_in_use(spark, sample_dir, models, store):
+    store.release(LATENCY, ModelStore(spark, str(models)).load(LATENCY))
+    in_use, fleet = store.promoted_folder(LATENCY), Fleet(spark, sample_dir)
+    trials = retrain_latency_model(fleet.placement, fleet.services, fleet.traffic, fleet.latency, store, FEW_TREES)
+    assert trials.where("is_promoted").isEmpty()
+    assert store.promoted_folder(LATENCY) == in_use
+
+
 @pytest.mark.usefixtures("trained")
 def test_candidates_cover_all_regions_and_track_observations(spark, sample_dir, models):
     expected = """
@@ -189,8 +270,8 @@ def test_retraining_promotes_the_better_model(spark, sample_dir, trained, retrai
 
     (winner,) = [trial for trial in trials if trial.is_promoted]
     assert winner.rmse == min(trial.rmse for trial in trials)
-    folders = [scores.parent for scores in retrained_models.glob("*/*/scores.json")]
-    saved = {folder.name: Model.load(spark, str(folder)) for folder in folders}
+    folders = [scores.parent for scores in retrained_models.glob("*/scores.json")]
+    saved = {folder.name.split("-")[1]: Model.load(spark, str(folder)) for folder in folders}
     assert saved.keys() == {"current", "retrained"}
     assert ModelStore(spark, str(retrained_models)).load(LATENCY).scaler == saved[winner.model].scaler
 
