@@ -1,34 +1,30 @@
 """Which way of planning suits a fleet: the planners against each other and against today's placement."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetplace.operators.features import mean_demand, outbound_latency
-from fleetplace.operators.placements import current_deployments
-from fleetplace.plans import near_users, rules
 from fleetplace.plans.routing import Routes, rerouted_plan_metrics
-from fleetplace.runtime import materialize, materialize_all, stack
+from fleetplace.runtime import materialize, stack
 from fleetplace.schemas import DEPLOYMENT
 
+TODAY = "today"
+
 
-def compare_planners(
-    services: DataFrame, traffic: DataFrame, latency: DataFrame, placement: DataFrame, regions: DataFrame
+def compare_plans(
+    plans: Mapping[str, DataFrame], running: DataFrame, services: DataFrame, routes: Routes, regions: DataFrame
 ) -> DataFrame:
-    """One row per ``strategy`` with its rerouted metrics and its number of ``deployments``.
+    """One row per named plan, and one for what is ``running``, with its rerouted metrics and its ``deployments``.
 
-    All are judged on the same traffic: that of the listed services that run somewhere today and have demand.
+    All are judged on the same traffic: that of the listed services that run somewhere today and have demand. A
+    service for which a plan has no region stays where it is.
     """
-    demand, running = materialize_all(mean_demand(traffic), current_deployments(placement))
-    routes = Routes(demand, latency)
-    plans = {
-        "today": running,
-        "random": rules.plan_lines(rules.baseline_plan(services, regions)),
-        "recommended": rules.recommend_plan(services, demand, outbound_latency(latency)),
-        "cost_aware": near_users.cost_aware_plan(services, routes, regions),
-        "greedy": near_users.greedy_placement(routes, regions),
-    }
-    judged = services.join(running, "service_id", "semi").join(routes.demand, "service_id", "semi")
-    lines = stack(plan.select(*DEPLOYMENT, F.lit(name).alias("strategy")) for name, plan in plans.items())
-    lines = materialize(lines.join(judged, "service_id", "semi"))
+    judged = running.join(services, "service_id", "semi").join(routes.demand, "service_id", "semi")
+    judged = materialize(judged.select(*DEPLOYMENT))
+    planned = stack(plan.select(*DEPLOYMENT, F.lit(name).alias("strategy")) for name, plan in plans.items())
+    planned = materialize(planned.dropna().join(judged, "service_id", "semi"))
+    staying = judged.withColumn("strategy", F.explode(F.lit([TODAY, *plans])))
+    lines = materialize(planned.unionByName(staying.join(planned, ["strategy", "service_id"], "anti")))
     sizes = lines.groupBy("strategy").agg(F.count("*").alias("deployments"))
     return rerouted_plan_metrics(lines, routes, regions).join(sizes, "strategy").orderBy("avg_latency_ms")

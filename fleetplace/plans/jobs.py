@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetplace.functions.hashing import DEFAULT_SEED
 from fleetplace.operators.features import mean_demand, outbound_latency, traffic_features
-from fleetplace.plans import capacity, comparison, near_users, optimizer, rollout, routing, rules, scoring
-from fleetplace.runtime import output_folder
+from fleetplace.operators.placements import current_deployments
+from fleetplace.operators.regions import priced_regions
+from fleetplace.plans import capacity, compliance, near_users, needs, optimizer, rollout, routing, rules, scoring
+from fleetplace.runtime import materialize, output_folder
 from fleetplace.schemas import DEPLOYMENT
 from fleetplace.sources.csv_files import export_plans
-from fleetplace.sources.tables import Fleet, read_table
+from fleetplace.sources.tables import Fleet
 
 
 def outbound_latency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,25 +118,32 @@ def capacity_assignment(spark: SparkSession, data_dir: str, headroom: float = 1.
 def optimize_fleet_placement(
     spark: SparkSession,
     data_dir: str,
-    critical_budget_ms: float = optimizer.DEFAULT_REQUIREMENTS.critical_budget_ms,
-    other_budget_ms: float = optimizer.DEFAULT_REQUIREMENTS.other_budget_ms,
-    limits_table: str | None = None,
+    critical_budget_ms: float = needs.DEFAULT_POLICY.critical_budget_ms,
+    other_budget_ms: float = needs.DEFAULT_POLICY.other_budget_ms,
+    headroom: float = 1.25,
 ) -> DataFrame:
-    """Search for the cheapest placement that meets latency budgets, redundancy and regional limits.
+    """Search for the cheapest placement within budgets by criticality, and limits that follow from today's use."""
+    fleet = Fleet(spark, data_dir)
+    running = materialize(current_deployments(fleet.placement))
+    wanted = needs.needs_from_usage(fleet.services, running, needs.Policy(critical_budget_ms, other_budget_ms))
+    limits = needs.limits_from_usage(wanted, running, priced_regions(fleet.regions), headroom)
+    return optimizer.optimize_placement(wanted, limits, _routes(fleet), fleet.regions)
+
 
-    ``limits_table`` names a table of ``region``, ``cpu_cores`` and ``memory_mb`` in the folder. Without one,
-    the limits follow from today's usage.
-    """
+def optimize_for_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search for the cheapest placement that meets each service's declared requirements within the capacity pools."""
     fleet = Fleet(spark, data_dir)
-    limits = read_table(spark, data_dir, limits_table) if limits_table else None
-    wants = optimizer.Requirements(critical_budget_ms, other_budget_ms)
-    return optimizer.optimize_placement(fleet.services, _routes(fleet), fleet.placement, fleet.regions, limits, wants)
+    return optimizer.optimize_placement(*_declared(fleet), _routes(fleet), fleet.regions)
 
 
-def compare_planners(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the random, recommended, cost-aware and greedy plans against today's placement."""
+def plan_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List where each proposed plan breaks a latency budget, a need for redundancy or a region's limits."""
     fleet = Fleet(spark, data_dir)
-    return comparison.compare_planners(fleet.services, fleet.traffic, fleet.latency, fleet.placement, fleet.regions)
+    return compliance.plan_breaches(fleet.plans, *_declared(fleet), _routes(fleet))
+
+
+def _declared(fleet: Fleet) -> tuple[DataFrame, DataFrame]:
+    return needs.declared_needs(fleet.services, fleet.requirements), needs.declared_limits(fleet.pools)
 
 
 def _planning_inputs(fleet: Fleet) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:

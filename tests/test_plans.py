@@ -9,18 +9,22 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fleetplace.cli import all_jobs
 from fleetplace.definitions import sql_for
 from fleetplace.operators.features import mean_demand
 from fleetplace.operators.jobs import pair_latency_features
 from fleetplace.operators.placements import current_deployments
 from fleetplace.operators.regions import collect_regions
 from fleetplace.plans import jobs, optimizer
+from fleetplace.plans.compliance import plan_breaches
+from fleetplace.plans.needs import RESOURCES, declared_limits, declared_needs, needs_from_usage
 from fleetplace.plans.routing import Routes
 from fleetplace.plans.rules import baseline_plan
 from fleetplace.sources.csv_files import read_plans
 from fleetplace.sources.tables import Fleet
 from fleetplace.streaming.jobs import stream_current_placement
-from tests.support import assert_rows, rows_of, sql_rows
+from fleetplace.workflows.jobs import compare_planners
+from tests.support import assert_rows, at, rows_of, sql_rows, write_fleet
 
 
 class Network:
@@ -86,9 +90,10 @@ def test_capacity_assignment_matches_a_sequential_walk(spark, request, fleet, he
     "job", ["greedy_placement", "capacity_assignment", "optimize_fleet_placement", "baseline_plan", "recommend_plan"]
 )
 def test_an_empty_fleet_has_an_empty_plan(spark, empty_dir, job):
-    assert getattr(jobs, job)(spark, empty_dir).isEmpty()
+    assert all_jobs()[job](spark, empty_dir).isEmpty()
 
 
+@pytest.mark.usefixtures("few_trees")
 def test_planners_are_compared_on_the_same_traffic(spark, messy_dir):
     network = Network(messy_dir)
     running = f"FROM ({sql_for(stream_current_placement)}) SEMI JOIN services USING (service_id)"
@@ -96,9 +101,10 @@ def test_planners_are_compared_on_the_same_traffic(spark, messy_dir):
     requests = {service: sum(network.demand[service].values()) for service in hosts if service in network.demand}
     waited_ms = sum(amount * network.latency(service, tuple(hosts[service])) for service, amount in requests.items())
 
-    scores = {row.strategy: row for row in jobs.compare_planners(spark, messy_dir).collect()}
+    scores = {row.strategy: row for row in compare_planners(spark, messy_dir).collect()}
 
-    assert [row.total_requests for row in scores.values()] == pytest.approx([sum(requests.values())] * 5)
+    assert [row.total_requests for row in scores.values()] == pytest.approx([sum(requests.values())] * 8)
+    assert {"model", "capacity", "optimized"} < scores.keys()
     assert scores["today"].avg_latency_ms == pytest.approx(waited_ms / sum(requests.values()))
     assert scores["today"].deployments == sum(len(hosts[service]) for service in requests)
     assert scores["greedy"].avg_latency_ms < scores["random"].avg_latency_ms
@@ -143,13 +149,13 @@ def optimize(spark, data_dir, cpu_cores, memory_mb):
     fleet = Fleet(spark, data_dir)
     limits = fleet.regions.select("region", F.lit(cpu_cores).alias("cpu_cores"), F.lit(memory_mb).alias("memory_mb"))
     routes = Routes(mean_demand(fleet.traffic), fleet.latency)
-    by_service = defaultdict(list)
-    for row in optimizer.optimize_placement(fleet.services, routes, fleet.placement, fleet.regions, limits).collect():
+    needs, by_service = needs_from_usage(fleet.services, current_deployments(fleet.placement)), defaultdict(list)
+    for row in optimizer.optimize_placement(needs, limits, routes, fleet.regions).collect():
         by_service[row.service_id].append(row)
     return by_service
 
 
-def test_with_ample_room_every_service_gets_its_cheapest_hosts_within_budget(spark, fleet_dir):
+def test_with_ample_room_no_three_hosts_would_suit_a_service_better(spark, fleet_dir):
     network, placed = Network(fleet_dir), optimize(spark, fleet_dir, 1e9, 1e12)
     priced = [host for host, price in network.prices.items() if price is not None]
     for service, is_critical in sql_rows(fleet_dir, "SELECT service_id, latency_critical FROM services"):
@@ -159,13 +165,12 @@ def test_with_ample_room_every_service_gets_its_cheapest_hosts_within_budget(spa
             sets = [some for size in range(2 if is_critical else 1, 4) for some in combinations(priced, size)]
             best = min((max(network.latency(service, some), budget), network.cost(service, some)) for some in sets)
             found = max(placed[service][0].user_latency_ms, budget), sum(row.cost for row in placed[service])
-            assert found == pytest.approx(best)
+            assert found < best or found == pytest.approx(best)
             assert found == pytest.approx((max(network.latency(service, hosts), budget), network.cost(service, hosts)))
 
 
-@cache
 def cost_floor(spark, data_dir, cores_per_region):
-    """A cost that no placement within the CPU limits and latency budgets can undercut.
+    """A cost that no placement on up to three hosts within the CPU limits and latency budgets can undercut.
 
     At any prices per core, the services' cheapest choices less the worth of all cores are such a cost (weak
     Lagrangian duality). A subgradient search makes it tight.
@@ -173,7 +178,7 @@ def cost_floor(spark, data_dir, cores_per_region):
     fleet, network = Fleet(spark, data_dir), Network(data_dir)
     priced = [host for host, price in network.prices.items() if price is not None]
     sets = [some for size in (1, 2, 3) for some in combinations(priced, size)]
-    needs = optimizer.service_needs(fleet.services, current_deployments(fleet.placement)).collect()
+    needs = needs_from_usage(fleet.services, current_deployments(fleet.placement)).collect()
     needs = [need for need in needs if need.service_id in network.demand]
     costs, cores = np.full((len(needs), len(sets)), np.inf), np.zeros((len(needs), len(sets), len(priced)))
     for row, need in enumerate(needs):
@@ -183,7 +188,7 @@ def cost_floor(spark, data_dir, cores_per_region):
             costs[row, column] = network.cost(need.service_id, sets[column])
             for host in sets[column]:
                 served = sum(w for region, w in demand.items() if network.nearest(region, sets[column]) == host)
-                instances = max(math.ceil(need.instances * served / sum(demand.values()) - 1e-9), 1)
+                instances = max(math.ceil(need.shared_instances * served / sum(demand.values()) - 1e-9), 1)
                 cores[row, column, priced.index(host)] = instances * need.cpu_cores
 
     prices, floor = np.zeros(len(priced)), 0.0
@@ -195,11 +200,9 @@ def cost_floor(spark, data_dir, cores_per_region):
     return floor
 
 
-@pytest.mark.parametrize(("choices_per_shard", "allowed_excess"), [(400_000, 1.05), (40_000, 1.15)])
-def test_tight_limits_hold_at_a_modest_price(spark, sample_dir, monkeypatch, choices_per_shard, allowed_excess):
+def test_tight_limits_hold_at_a_modest_price(spark, sample_dir):
     unlimited = [row for rows in optimize(spark, sample_dir, 1e9, 1e12).values() for row in rows]
-    limits = {name: 1.5 * sum(row[name] for row in unlimited) / 15 for name in optimizer.RESOURCES}
-    monkeypatch.setattr(optimizer, "_CHOICES_PER_SHARD", choices_per_shard)
+    limits = {name: 1.5 * sum(row[name] for row in unlimited) / 15 for name in RESOURCES}
 
     placed = optimize(spark, sample_dir, **limits)
 
@@ -211,12 +214,12 @@ def test_tight_limits_hold_at_a_modest_price(spark, sample_dir, monkeypatch, cho
         for row in rows:
             used[row.region] += row[name]
         assert 0.9 * limit < max(used.values()) <= limit * (1 + 1e-9)
-    assert sum(row.cost for row in rows) < allowed_excess * cost_floor(spark, sample_dir, limits["cpu_cores"])
+    assert sum(row.cost for row in rows) < 1.05 * cost_floor(spark, sample_dir, limits["cpu_cores"])
 
 
 def test_the_job_keeps_the_limits_and_budgets_that_it_reports(spark, messy_dir):
     placed = jobs.optimize_fleet_placement(spark, messy_dir, critical_budget_ms=70.0).where("status <> 'no_room'")
-    regions = placed.groupBy("region", "region_cpu_cores_limit", "region_memory_mb_limit").sum(*optimizer.RESOURCES)
+    regions = placed.groupBy("region", "region_cpu_cores_limit", "region_memory_mb_limit").sum(*RESOURCES)
     assert all(cores <= most_cores and mb <= most_mb for _, most_cores, most_mb, cores, mb in regions.collect())
     services = placed.groupBy("service_id", "min_hosts", "user_latency_ms", "budget_ms", "status").count().collect()
     assert {row.budget_ms for row in services} == {70.0, 100.0}
@@ -224,6 +227,34 @@ def test_the_job_keeps_the_limits_and_budgets_that_it_reports(spark, messy_dir):
     assert all(((row.user_latency_ms or 0) <= row.budget_ms) == (row.status == "placed") for row in services)
 
 
+@pytest.mark.parametrize(("num_regions", "busy"), [(4, 4), (150, 9)])
+def test_a_service_gets_as_many_hosts_as_it_needs(spark, tmp_path, num_regions, busy):
+    names = [f"region-{number:03d}" for number in range(num_regions)]
+    misspelled = [(f"typo-{number}", names[0], 500.0, None) for number in range(2_500)]
+    fleet = write_fleet(
+        tmp_path,
+        services=[(1, "everywhere", 1024, 1.0, True, 10, 0)],
+        cloud_regions=[(name, None, 0.01 + number / 1000, 1.0) for number, name in enumerate(names)],
+        regional_latency=misspelled,
+        traffic_patterns=[(1, name, 0, 100, None) for name in names[-busy:]],
+        service_placement=[(1, name, at("2025-03-03"), 4, 1.0, 0.0) for name in names[-busy:]],
+    )
+    placed = jobs.optimize_fleet_placement(spark, fleet, critical_budget_ms=10.0)
+    expected = [(name, 4, 2.0, "placed") for name in names[-busy:]]
+    assert_rows(placed.select("region", "instances", "user_latency_ms", "status"), expected)
+
+
+def test_a_plan_for_the_declared_requirements_breaks_only_what_it_reports(spark, sample_dir):
+    fleet, placed = Fleet(spark, sample_dir), jobs.optimize_for_requirements(spark, sample_dir)
+    plan = placed.select("service_id", "region", F.lit("optimized").alias("strategy"))
+    declared = declared_needs(fleet.services, fleet.requirements), declared_limits(fleet.pools)
+    breaches = plan_breaches(plan, *declared, Routes(mean_demand(fleet.traffic), fleet.latency))
+
+    slow = placed.where("status = 'over_budget'").select(F.lit("latency"), "service_id").distinct()
+    assert_rows(breaches.where("rule <> 'redundancy' OR actual < 15").select("rule", "service_id"), slow)
+    assert slow.count() < 15
+
+
 def test_a_service_that_fits_nowhere_is_reported(spark, messy_dir):
     placed = optimize(spark, messy_dir, 0.25, 1e12)
     assert len(placed) == Fleet(spark, messy_dir).services.count()
