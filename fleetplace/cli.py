@@ -6,6 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
+from types import UnionType
+from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
 
@@ -15,9 +17,9 @@ from fleetplace.sources.tables import write_table
 _PACKAGES = ("workflows", "sources", "operators", "plans", "experiments", "ml", "streaming")
 
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of the ``jobs`` modules, by name."""
-    modules = (import_module(f"fleetplace.{package}.jobs") for package in _PACKAGES)
+def all_jobs(packages: Sequence[str] = _PACKAGES) -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the packages' ``jobs`` modules, by name."""
+    modules = (import_module(f"fleetplace.{package}.jobs") for package in packages)
     return {
         name: job
         for module in modules
@@ -26,11 +28,11 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(packages: Sequence[str] = _PACKAGES) -> argparse.ArgumentParser:
     """One command per job, with an option for each of the job's optional parameters."""
-    parser = argparse.ArgumentParser(prog="fleetplace", description="Service placement analytics on Spark.")
+    parser = argparse.ArgumentParser(prog="fleetplace", description="Run a job on Spark over a folder of tables.")
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in all_jobs().items():
+    for name, job in all_jobs(packages).items():
         summary = inspect.getdoc(job).partition("\n")[0]
         command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.set_defaults(job=job)
@@ -39,16 +41,18 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="rows to show (default: %(default)s)")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.default is not parameter.empty:
-                _add_option(command, parameter.name, parameter.default)
+                _add_option(command, parameter)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = _PACKAGES) -> None:
     """Run the job that the arguments name, and show or store its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(packages).parse_args(arguments))
     job, save_to, rows = options.pop("job"), options.pop("save_to"), options.pop("show")
     logging.basicConfig()
     logging.getLogger("fleetplace").setLevel(logging.INFO)
+    if "preview" in options and not save_to:
+        options["preview"] = options["preview"] or rows
     result = job(build_session(), **options)
     if save_to:
         write_table(result, save_to, job.__name__)
@@ -56,12 +60,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(rows, truncate=60)
 
 
-def _add_option(command: argparse.ArgumentParser, name: str, default: object) -> None:
-    converters = {int: int, float: float, date: date.fromisoformat}
-    command.add_argument(
-        f"--{name.replace('_', '-')}",
-        default=default,
-        type=converters.get(type(default), str),
-        nargs="+" if isinstance(default, tuple) else None,
-        help=None if default is None else "default: %(default)s",
-    )
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    """An option of the annotated type: a switch, a value, or several values."""
+    kind = parameter.annotation
+    kind = get_args(kind)[0] if isinstance(kind, UnionType) else kind
+    if kind is bool:
+        reading = {"action": argparse.BooleanOptionalAction}
+    elif get_origin(kind):
+        reading = {"type": get_args(kind)[0], "nargs": "+"}
+    else:
+        reading = {"type": date.fromisoformat if kind is date else kind}
+    hint = None if parameter.default is None else "default: %(default)s"
+    command.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, help=hint, **reading)

@@ -2,19 +2,23 @@
 
 The statement for a job is ``sql/<job>.sql`` in the job's package. A line ``-- include <package>/<name>`` stands
 for the common table expressions in that package's ``sql/<name>.sql``. Nothing runs on these statements; they
-are there to be read, and to check the jobs against.
+are there to be read, and to check the jobs against. One that holds for certain options only says so at its top.
 """
 
+import inspect
 import re
 from collections.abc import Callable
+from functools import partial
 from importlib.resources import files
+from pathlib import Path
 
 _INCLUDE = re.compile(r"^-- include (\w+)/(\w+)$", re.MULTILINE)
 
 
 def sql_for(job: Callable) -> str | None:
     """The statement for a job, or None if its result is random, learned or estimated."""
-    statement = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    job = job.func if isinstance(job, partial) else job
+    statement = Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"
     return expand(statement.read_text(encoding="utf-8")) if statement.is_file() else None
 
 

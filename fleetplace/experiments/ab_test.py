@@ -2,15 +2,18 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetplace.experiments.plan_tests import plan_latency_ttest, service_latencies
 from fleetplace.experiments.report import experiment_report
 from fleetplace.functions.hashing import DEFAULT_SEED
+from fleetplace.functions.numeric import present, total, weighted_mean
 from fleetplace.operators.features import mean_demand, outbound_latency
-from fleetplace.plans.rules import CONTROL, baseline_plan, plan_lines, recommend_plan
-from fleetplace.plans.scoring import plan_metrics
-from fleetplace.runtime import materialize_all
+from fleetplace.operators.skew import NO_SALTING
+from fleetplace.plans.rules import CONTROL, TREATMENT, baseline_plan, plan_lines, recommend_plan, with_random_fallback
+from fleetplace.plans.scoring import enrich_plan, plan_metrics
+from fleetplace.runtime import materialize, materialize_all
 from fleetplace.schemas import PLACEMENT_PLANS
 from fleetplace.sources.csv_files import export_plans
 from fleetplace.sources.report_files import write_report
@@ -40,11 +43,41 @@ class Experiment:
         """The six metrics of each arm."""
         return plan_metrics(plans, self.services, self.demand, self.outbound, self.regions)
 
-    def report(self, plans: DataFrame) -> DataFrame:
+    def report(self, plans: DataFrame, treatment: str = TREATMENT) -> DataFrame:
         """Score both arms and test the difference of their services' latencies."""
         tests = plan_latency_ttest(service_latencies(plans, self.demand, self.outbound), CONTROL)
-        return experiment_report(self.metrics(plans), tests)
+        return experiment_report(self.metrics(plans), tests, treatment=treatment)
 
     def run(self, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
         """Save both plans as CSV, score them as saved, save the report as JSON, and return it as saved."""
-        return write_report(self.report(export_plans(self.plans(seed), folder)), folder)
+        return write_report(self.report(materialize(export_plans(self.plans(seed), folder))), folder)
+
+    def run_against(self, plan: DataFrame, name: str, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
+        """Like ``run``, with any plan as the treatment. Services that it leaves out get random regions.
+
+        Returns one row per service with its regions, latency and cost in both arms, and the fleet's verdict.
+        """
+        control = baseline_plan(self.services, self.regions, seed=seed)
+        treatment = with_random_fallback(plan, self.services, self.regions, seed).withColumn("strategy", F.lit(name))
+        saved = materialize(export_plans(plan_lines(control).unionByName(plan_lines(treatment)), folder))
+        report = write_report(self.report(saved, name), folder).select("improvements.*", "statistical_significance.*")
+
+        def served(arm: str) -> Column:
+            return F.when((F.col("strategy") == arm) & present("avg_latency") & (requests > 0), requests)
+
+        requests, arms = F.col("avg_requests"), (CONTROL, name)
+        regions = (F.sort_array(F.collect_list(F.when(F.col("strategy") == arm, F.col("region")))) for arm in arms)
+        lines = enrich_plan(saved, self.services, self.demand, self.outbound, self.regions, NO_SALTING)
+        return (
+            treatment.select("service_id", "is_fallback")
+            .join(lines, "service_id", "left")
+            .groupBy("service_id", "is_fallback")
+            .agg(
+                *(own.alias(f"{arm}_regions") for arm, own in zip(arms, regions, strict=True)),
+                *(weighted_mean("avg_latency", served(arm)).alias(f"{arm}_latency_ms") for arm in arms),
+                *(total("cost", where=F.col("strategy") == arm).alias(f"{arm}_cost") for arm in arms),
+            )
+            .withColumn("verdict", report.select(F.struct("*")).scalar())
+            .select("*", "verdict.*")
+            .drop("verdict")
+        )

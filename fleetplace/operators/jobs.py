@@ -18,27 +18,6 @@ from fleetplace.operators import (
 )
 from fleetplace.sources.tables import Fleet
 
-# The columns of the standard latency matrix. Naming them keeps its schema stable and saves a pass.
-MATRIX_DESTINATIONS = (
-    "aldor-east-1",
-    "aldor-east-2",
-    "aldor-north-1",
-    "aldor-west-1",
-    "brenn-central-1",
-    "brenn-north-1",
-    "brenn-south-1",
-    "brenn-west-1",
-    "cayru-east-1",
-    "cayru-north-1",
-    "cayru-south-1",
-    "cayru-west-1",
-    "dovai-east-1",
-    "dovai-south-1",
-    "dovai-west-9",
-    "eskel-central-1",
-    "eskel-south-1",
-)
-
 
 def data_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing, repeated, impossible and unmatched records of the four base tables."""
@@ -98,10 +77,11 @@ def high_latency_pairs(spark: SparkSession, data_dir: str, threshold_ms: float =
     return reports.high_latency_pairs(Fleet(spark, data_dir).latency, threshold_ms)
 
 
-def latency_pivot(
-    spark: SparkSession, data_dir: str, destinations: Sequence[str] | None = MATRIX_DESTINATIONS
-) -> DataFrame:
-    """Lay out mean latency as a matrix of source and destination regions."""
+def latency_pivot(spark: SparkSession, data_dir: str, destinations: Sequence[str] | None = None) -> DataFrame:
+    """Lay out mean latency as a matrix of source and destination regions.
+
+    By default every probed destination gets a column. Naming them keeps the schema stable and saves a pass.
+    """
     return reports.latency_pivot(Fleet(spark, data_dir).latency, destinations)
 
 
@@ -163,18 +143,20 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.calendar_features(Fleet(spark, data_dir).traffic)
 
 
-def project_demand(spark: SparkSession, data_dir: str, start: date = date(2025, 4, 11), days: int = 2) -> DataFrame:
-    """Project the hourly demand of every service in every region, by default for a Friday and Saturday."""
+def project_demand(
+    spark: SparkSession, data_dir: str, start: date | None = None, days: int = demand.DEFAULT_HORIZON_DAYS
+) -> DataFrame:
+    """Project the hourly demand of every service in every region, by default from today."""
     fleet = Fleet(spark, data_dir)
-    return demand.project_demand(fleet.services, fleet.regions, start, days)
+    return demand.project_demand(fleet.services, fleet.regions, start or date.today(), days)
 
 
 def projected_region_cost(
-    spark: SparkSession, data_dir: str, start: date = date(2025, 4, 7), days: int = demand.DEFAULT_HORIZON_DAYS
+    spark: SparkSession, data_dir: str, start: date | None = None, days: int = demand.DEFAULT_HORIZON_DAYS
 ) -> DataFrame:
-    """Project each region's daily demand, peak hour and cost from the whole catalog."""
+    """Project each region's daily demand, peak hour and cost from the whole catalog, by default from today."""
     fleet = Fleet(spark, data_dir)
-    return demand.projected_region_cost(fleet.services, fleet.regions, start, days)
+    return demand.projected_region_cost(fleet.services, fleet.regions, start or date.today(), days)
 
 
 def demand_projection_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -238,6 +220,11 @@ def daily_placement_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     return placements.daily_placement_churn(Fleet(spark, data_dir).placement)
 
 
+def placement_move_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what happened to latency when services moved from one region to another."""
+    return placements.move_effects(Fleet(spark, data_dir).placement)
+
+
 def traffic_locality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much traffic arose where its service was hosted at the time."""
     fleet = Fleet(spark, data_dir)

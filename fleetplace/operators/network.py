@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetplace.functions.calendar import day_of
 from fleetplace.functions.numeric import is_finite, or_zero, present
-from fleetplace.runtime import broadcast_if_small, materialize
+from fleetplace.runtime import RollingTable, broadcast_if_small
 from fleetplace.schemas import LINK
 
 # The latency assumed within one region.
@@ -105,9 +105,10 @@ def relay_latency(latency: DataFrame) -> DataFrame:
         .agg(F.avg("latency_ms").alias("best_latency_ms"))
         .withColumns({"hops": F.lit(1), "direct_latency_ms": F.col("best_latency_ms")})
     )
-    routes, allowed_hops = materialize(links), 1
+    stored = RollingTable()
+    routes, allowed_hops = stored.replace(links), 1
     while not routes.where(F.col("hops") >= allowed_hops).isEmpty():
-        routes, allowed_hops = materialize(_chain_routes(routes)), 2 * allowed_hops
+        routes, allowed_hops = stored.replace(_chain_routes(routes)), 2 * allowed_hops
     return routes
 
 

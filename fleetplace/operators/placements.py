@@ -7,9 +7,9 @@ service is then bounded by regions × days, however often the service was report
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetplace.functions.calendar import day_of
+from fleetplace.functions.calendar import DAYS_PER_WEEK, day_of
 from fleetplace.functions.literals import name_array
-from fleetplace.functions.numeric import finite_or_null, is_finite, or_zero, present, total
+from fleetplace.functions.numeric import finite_or_null, is_finite, or_zero, present, rounded_latency, total
 from fleetplace.operators.traffic import daily_requests, hourly_requests
 from fleetplace.runtime import materialize
 from fleetplace.schemas import DEPLOYMENT
@@ -101,6 +101,51 @@ def daily_placement_churn(placement: DataFrame) -> DataFrame:
     )
 
 
+def move_effects(placement: DataFrame, days: int = DAYS_PER_WEEK) -> DataFrame:
+    """Per ``from_region`` and ``to_region``, how the latency of services changed when they moved.
+
+    A move is a day on which, against the service's previous day on record, exactly one host left and one arrived.
+    It compares the mean latency of the ``days`` before in the old region with as many from that day on in the new
+    one. Moves without a reading on either side are left out.
+    """
+    reading, day_number = finite_or_null("avg_latency_ms"), F.unix_date("day")
+    daily = (
+        placement.where(present(*DEPLOYMENT, "timestamp"))
+        .groupBy(*DEPLOYMENT, day_of().alias("day"))
+        .agg(F.sum(reading).alias("total_ms"), F.count(reading).alias("readings"))
+    )
+    previous = F.lag("hosts").over(Window.partitionBy("service_id").orderBy(day_number))
+    left, arrived = F.array_except("previous.region", "hosts.region"), F.array_except("hosts.region", "previous.region")
+
+    def days_from(first: int) -> Column:
+        span = Window.partitionBy("service_id").orderBy(day_number).rangeBetween(first, first + days - 1)
+        return F.collect_list("hosts").over(span)
+
+    def mean_in(period: str, region: Column) -> Column:
+        own = F.filter(F.flatten(period), lambda host: host["region"] == region)
+        sums = (F.aggregate(own[name], F.lit(0.0), lambda a, b: a + or_zero(b)) for name in ("total_ms", "readings"))
+        return F.try_divide(*sums)
+
+    moves = (
+        daily.repartition("service_id")
+        .groupBy("service_id", "day")
+        .agg(F.collect_list(F.struct("region", "total_ms", "readings")).alias("hosts"))
+        .withColumns({"previous": previous, "earlier": days_from(-days), "later": days_from(0)})
+        .where((F.array_size(left) == 1) & (F.array_size(arrived) == 1))
+        .withColumns({"from_region": F.get(left, 0), "to_region": F.get(arrived, 0)})
+        .withColumns({"before": mean_in("earlier", F.col("from_region")), "after": mean_in("later", F.col("to_region"))})
+        .where(present("before", "after"))
+    )
+    change = F.col("after") - F.col("before")
+    return moves.groupBy("from_region", "to_region").agg(
+        F.count("*").alias("num_moves"),
+        F.count_if(rounded_latency(change) < 0).alias("num_faster"),
+        F.avg("before").alias("mean_before_ms"),
+        F.avg("after").alias("mean_after_ms"),
+        F.avg(change).alias("mean_change_ms"),
+    )
+
+
 def traffic_locality(traffic: DataFrame, placement: DataFrame) -> DataFrame:
     """Per day and region, the requests whose service was hosted there, only elsewhere, or nowhere yet.
 

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetplace.functions.numeric import nan_to_null, or_zero, present
-from fleetplace.operators.regions import region_names
 from fleetplace.schemas import LINK
 
 
@@ -119,10 +118,8 @@ def latency_pivot(latency: DataFrame, destinations: Sequence[str] | None = None)
     """
     probes = latency.where(present(*LINK) & nan_to_null("latency_ms").isNotNull())
     means = probes.groupBy(*LINK).agg(F.avg("latency_ms").alias("mean"))
-    if destinations is None:
-        destinations = region_names(probes.select(F.col("region2").alias("region")).distinct())
-    matrix = means.groupBy("region1").pivot("region2", list(destinations)).agg(F.first("mean"))
-    return matrix.toDF("region1", *(name.replace("-", "_") for name in destinations)).orderBy("region1")
+    matrix = means.groupBy("region1").pivot("region2", destinations and list(destinations)).agg(F.first("mean"))
+    return matrix.toDF(*(name.replace("-", "_") for name in matrix.columns)).orderBy("region1")
 
 
 def fleet_summary(services: DataFrame, traffic: DataFrame, latency: DataFrame) -> DataFrame:

@@ -1,3 +1,4 @@
+-- For the 17 destinations below.
 SELECT region1,
        avg(latency_ms) FILTER (region2 = 'aldor-east-1') AS aldor_east_1,
        avg(latency_ms) FILTER (region2 = 'aldor-east-2') AS aldor_east_2,

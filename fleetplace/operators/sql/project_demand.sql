@@ -1,3 +1,4 @@
+-- For start 2025-04-11 and 2 days.
 WITH
 -- include operators/calendar_cte
 , hours AS (

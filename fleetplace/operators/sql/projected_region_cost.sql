@@ -1,3 +1,4 @@
+-- For start 2025-04-07.
 WITH
 -- include operators/calendar_cte
 , hourly AS (

@@ -1,18 +1,34 @@
 """Jobs of several steps over the tables in ``data_dir``, which store their results in ``output_dir``."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetplace.runtime import output_folder
+from fleetplace.experiments.ab_test import Experiment
+from fleetplace.ml.advice import MODEL_STRATEGY, chosen_lines
+from fleetplace.ml.fleet_models import FleetModels
+from fleetplace.operators.features import mean_demand
+from fleetplace.operators.placements import current_deployments
+from fleetplace.plans import jobs as planners
+from fleetplace.plans.comparison import compare_plans
+from fleetplace.plans.routing import Routes
+from fleetplace.plans.rules import baseline_plan, plan_lines
+from fleetplace.runtime import output_folder, run_together
 from fleetplace.sources.tables import Fleet, load_tables, write_tables
 from fleetplace.workflows.dashboard import dashboard_tables
 from fleetplace.workflows.exploration import exploration_reports
 from fleetplace.workflows.stages import StagedRun
 
 
-def explore_fleet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the seven exploration reports, and return the closing fleet summary."""
+def explore_fleet(spark: SparkSession, data_dir: str, output_dir: str | None = None, preview: int = 0) -> DataFrame:
+    """Store the seven exploration reports, print ``preview`` rows of each, and return the closing fleet summary."""
     reports = exploration_reports(load_tables(spark, data_dir))
-    return write_tables(spark, reports, output_folder(spark, output_dir))["fleet_summary"]
+    summary = write_tables(spark, reports, output_folder(spark, output_dir))["fleet_summary"]
+    for name, report in reports.items():
+        if preview and name != "fleet_summary":
+            print(name)
+            report.show(preview, truncate=60)
+    return summary
 
 
 def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,3 +41,31 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, output_dir: str | None
 def run_all_stages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a CSV delivery, train both models and compare plans, resuming after the last finished stage."""
     return StagedRun(spark, data_dir, output_folder(spark, output_dir)).run()
+
+
+def model_plan_ab_test(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
+    """Test the plan that the saved latency model chooses against a random one, and save both and the report."""
+    fleet = Fleet(spark, data_dir)
+    plan = chosen_lines(FleetModels(fleet, models_dir).plan_candidates())
+    experiment = Experiment.over(fleet.services, fleet.traffic, fleet.latency, fleet.regions)
+    return experiment.run_against(plan, MODEL_STRATEGY, output_folder(spark, output_dir))
+
+
+def compare_planners(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Score the plans of all planners, from the random one to the optimizer, against today's placement."""
+    fleet = Fleet(spark, data_dir)
+    ways = {
+        "random": lambda: plan_lines(baseline_plan(fleet.services, fleet.regions)),
+        "recommended": partial(planners.recommend_plan, spark, data_dir),
+        "cost_aware": partial(planners.cost_aware_plan, spark, data_dir),
+        "greedy": partial(planners.greedy_placement, spark, data_dir),
+        "capacity": partial(planners.capacity_assignment, spark, data_dir),
+        "optimized": partial(planners.optimize_fleet_placement, spark, data_dir),
+    }
+    if models_dir or not fleet.placement.isEmpty():
+        ways[MODEL_STRATEGY] = lambda: chosen_lines(FleetModels(fleet, models_dir).plan_candidates())
+    plans = dict(zip(ways, run_together(spark, *ways.values()), strict=True))
+    routes = Routes(mean_demand(fleet.traffic), fleet.latency)
+    return compare_plans(plans, current_deployments(fleet.placement), fleet.services, routes, fleet.regions)

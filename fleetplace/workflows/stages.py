@@ -37,7 +37,7 @@ _log = logging.getLogger(__name__)
 class StagedRun:
     """One run over the delivery and the ``cloud_regions`` table in ``input_dir``.
 
-    A delivery is known by its folder, so the next one needs another input or another output folder.
+    A delivery is known by the names, sizes and times of its files, so a new one in the same folder runs afresh.
     """
 
     spark: SparkSession
@@ -47,9 +47,10 @@ class StagedRun:
 
     def run(self) -> DataFrame:
         """Run the stages that have not finished, and count the rows of the outputs as stored."""
-        built_on = self.input_dir
-        for stage, work in (("load", self.load), ("train", self.train), ("compare", self.compare)):
-            built_on = self._finish(stage, work, built_on)
+        delivery = Fleet(self.spark, self.input_dir).fingerprint("csv_lines", "cloud_regions")
+        loaded = self._finish("load", self.load, f"delivery {delivery}")
+        trained = self._finish("train", self.train, f"{loaded} with {self.settings}")
+        self._finish("compare", self.compare, trained)
         return self.output_counts()
 
     def folder(self, stage: str) -> str:

@@ -1,6 +1,7 @@
 """Every job that has a SQL statement returns what it returns, without a cross join or a Python UDF."""
 
 import re
+from datetime import date
 from functools import partial
 
 import pytest
@@ -13,6 +14,13 @@ from tests.support import assert_rows, physical_plan, run_sql
 
 # The end-to-end run trains models, which needs real rows; the workflow tests compare it with its statement.
 JOBS = {name: job for name, job in all_jobs().items() if sql_for(job) and name != "run_all_stages"}
+# The options that some statements are written for.
+OPTIONS = {
+    "latency_pivot": {"destinations": re.findall("region2 = '(.*?)'", sql_for(JOBS["latency_pivot"]))},
+    "project_demand": {"start": date(2025, 4, 11), "days": 2},
+    "projected_region_cost": {"start": date(2025, 4, 7)},
+    "standardize_features": {"train_before": date(2025, 3, 31)},
+}
 SORTED_REPORTS = {
     "class_distribution",
     "critical_services",
@@ -40,7 +48,7 @@ def check(spark, name, data_dir):
     try:
         expected = run_sql(data_dir, sql_for(JOBS[name]))
 
-        result = JOBS[name](spark, data_dir)
+        result = JOBS[name](spark, data_dir, **OPTIONS.get(name, {}))
 
         expected_schema = from_arrow_schema(expected.schema, prefer_timestamp_ntz=True)
         assert result.schema.simpleString() == expected_schema.simpleString()

@@ -1,6 +1,6 @@
 """Workflows store all that they promise, and the end-to-end run resumes."""
 
-from itertools import groupby
+from itertools import groupby, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,15 +8,29 @@ import pytest
 from fleetplace import cli
 from fleetplace.definitions import sql_for
 from fleetplace.experiments.jobs import comparison_table
+from fleetplace.ml.jobs import model_driven_plan
 from fleetplace.ml.models import TreeSettings
 from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
 from fleetplace.operators.jobs import region_latency_stats
+from fleetplace.plans.jobs import baseline_plan
 from fleetplace.sources.csv_files import read_plans
 from fleetplace.sources.report_files import flatten_reports, read_report, report_path
 from fleetplace.sources.tables import read_table
 from fleetplace.workflows import jobs
 from fleetplace.workflows.stages import StagedRun
-from tests.support import Stop, assert_rows, rows_of, sql_rows, stopping_before_publish, write_rows
+from tests.support import (
+    Stop,
+    assert_rows,
+    rows_of,
+    sql_rows,
+    stopping_before_publish,
+    stored_rows,
+    write_fleet,
+    write_rows,
+)
+
+DEMAND = "service_id, region, avg(requests)"
+OUTBOUND = "region1, avg(latency_ms) FILTER (NOT isnan(latency_ms))"
 
 
 def test_exploration_stores_every_report_in_its_order(spark, sample_dir, tmp_path):
@@ -57,7 +71,8 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, sample_dir, raw_delivery
     with stopping_before_publish(allowed=1), pytest.raises(Stop):
         resumed.run()
     # The unfinished stage's output is deliberately corrupted, and the finished stage must not run again.
-    (tmp_path / "resumed/train/latency/importance.csv/part-stale.csv").write_text("feature,importance\nstale,1\n")
+    (unfinished,) = tmp_path.glob("resumed/train/latency-*/importance.csv")
+    (unfinished / "part-stale.csv").write_text("feature,importance\nstale,1\n")
     monkeypatch.setattr(StagedRun, "load", lambda run: pytest.fail("The load stage ran twice."))
     assert_rows(resumed.run(), expected)
 
@@ -70,19 +85,63 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, sample_dir, raw_delivery
         assert_rows(found, wanted)
 
 
-def test_stages_run_again_once_another_delivery_has_touched_their_output(spark, tmp_path, monkeypatch):
+@pytest.fixture
+def stages_run(monkeypatch):
+    """The stages that were run, each with the name of its input folder, in place of their work."""
     ran = []
     for stage in ("load", "train", "compare"):
-        monkeypatch.setattr(StagedRun, stage, lambda run, stage=stage: ran.append(f"{stage} {run.input_dir}"))
+        monkeypatch.setattr(StagedRun, stage, lambda run, stage=stage: ran.append(f"{stage} {run.input_dir[-1]}"))
     monkeypatch.setattr(StagedRun, "output_counts", lambda run: None)
+    return ran
 
-    StagedRun(spark, "a", str(tmp_path)).run()
-    StagedRun(spark, "a", str(tmp_path)).run()
+
+def test_stages_run_again_once_another_delivery_has_touched_their_output(spark, tmp_path, stages_run):
+    first, second = (StagedRun(spark, write_fleet(tmp_path / name), str(tmp_path / "out")) for name in "ab")
+    first.run()
+    first.run()
     with stopping_before_publish(), pytest.raises(Stop):
-        StagedRun(spark, "b", str(tmp_path)).run()
-    StagedRun(spark, "a", str(tmp_path)).run()
+        second.run()
+    first.run()
+
+    assert stages_run == ["load a", "train a", "compare a", "load b", "load a", "train a", "compare a"]
+
+
+def test_stages_run_again_for_new_files_or_other_settings(spark, tmp_path, stages_run):
+    write_rows(tmp_path / "a/cloud_regions.parquet", "cloud_regions", [])
+    for name, trees in (("services.csv", 3), ("traffic_patterns.csv", 3), (None, 3), (None, 4)):
+        if name:
+            (tmp_path / "a" / name).write_text("header\n")
+        StagedRun(spark, str(tmp_path / "a"), str(tmp_path / "out"), TreeSettings(trees=trees)).run()
+
+    assert stages_run == ["load a", "train a", "compare a"] * 2 + ["train a", "compare a"]
 
-    assert ran == ["load a", "train a", "compare a", "load b", "load a", "train a", "compare a"]
+
+@pytest.mark.usefixtures("few_trees")
+def test_the_models_plan_is_tested_against_the_control(spark, messy_dir, tmp_path):
+    rows = jobs.model_plan_ab_test(spark, messy_dir, str(tmp_path)).collect()
+
+    chosen = model_driven_plan(spark, messy_dir).where("is_chosen").select("service_id", "region")
+    assert_rows([(row[0], region) for row in rows if not row.is_fallback for region in row.model_regions], chosen)
+    assert {len(row.model_regions) for row in rows if row.is_fallback} == {3}
+    assert_rows([(row[0], row.control_regions) for row in rows], baseline_plan(spark, messy_dir)["service_id", "regions"])
+    arms = ("control", "model")
+    lines = [(row[0], region, arm) for row in rows for arm in arms for region in row[f"{arm}_regions"]]
+    assert_rows(read_plans(spark, str(tmp_path)), lines)
+
+    demand = {key[:2]: key[2] for key in sql_rows(messy_dir, f"SELECT {DEMAND} FROM traffic_patterns GROUP BY ALL")}
+    latency = dict(sql_rows(messy_dir, f"SELECT {OUTBOUND} FROM regional_latency GROUP BY ALL"))
+    prices = dict(sql_rows(messy_dir, "SELECT region, coalesce(cost_per_request, 0) FROM cloud_regions"))
+    for row, arm in product(rows, arms):
+        own = {region: demand.get((row[0], region)) or 0 for region in row[f"{arm}_regions"]}
+        served = {region: requests for region, requests in own.items() if requests > 0 and latency.get(region)}
+        mean = sum(w * latency[region] for region, w in served.items()) / sum(served.values()) if served else None
+        cost = sum(requests * prices[region] for region, requests in own.items())
+        assert (row[f"{arm}_latency_ms"], row[f"{arm}_cost"]) == pytest.approx((mean, cost))
+
+    report = read_report(spark, report_path(str(tmp_path))).first()
+    assert {row[-6:] for row in rows} == {(*report.improvements, *report.statistical_significance)}
+    costs = [sum(row[f"{arm}_cost"] for row in rows) for arm in arms]
+    assert rows[0].cost_reduction_pct == pytest.approx(100 * (1 - costs[1] / costs[0]))
 
 
 def test_command_line_passes_typed_options(spark, messy_dir, tmp_path):
@@ -97,6 +156,18 @@ def test_command_line_shows_a_result(messy_dir, capsys):
     assert "aldor_east_1|nowhere|" in capsys.readouterr().out
 
 
+@pytest.mark.usefixtures("spark")
+def test_command_line_defaults_suit_any_fleet(tmp_path, capsys):
+    probes, regions = [("mars-1", "moon-2", 7.0, None)], [("mars-1", None, 0.5, 1.0)]
+    fleet = write_fleet(tmp_path, regional_latency=probes, cloud_regions=regions, services=[(1, "a", 1, 1.0, True, 5, 0)])
+    cli.main(["latency_pivot", fleet])
+    assert "|region1|moon_2|" in capsys.readouterr().out
+    cli.main(["explore_fleet", fleet])
+    assert "pair_latency_summary" in capsys.readouterr().out
+    cli.main(["project_demand", fleet, "--save-to", str(tmp_path / "out")])
+    assert sum(stored_rows(tmp_path / "out").values()) == 90 * 24
+
+
 def test_command_line_lists_every_job():
     usage = cli.build_parser().format_help()
     assert all(name in usage for name in cli.all_jobs())
