@@ -1,8 +1,9 @@
 """A quality classifier: ordinal regression from hashed text to graded ratings.
 
-A text's features are which words it has, the share of each word shape such as ``Aa,`` or ``A!!``, and how much of
-it is repetition. Presence lets one insult count in a text of any length, and shares describe its form. The model
-is fitted on a bounded sample of rated documents. It is a few hundred numbers, and scoring needs no shuffle.
+A text's features are which words it has, the shares of its word beginnings and of word shapes such as ``Aa,`` or
+``A!!``, and how much of it is repetition. Presence lets one insult count in a text of any length, and shares describe
+its form. The model is fitted on a bounded sample of rated documents. It is a few hundred numbers, and scoring needs no
+shuffle.
 """
 
 from collections.abc import Callable, Iterator
@@ -22,8 +23,11 @@ from fleetplace.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 JUNK, TOXIC, SOUND = 0, 1, 2
 FEATURES = 2**20
 
-# Feature 0 is the share of word pairs that are repeats. The hashed shapes follow, and then the hashed words.
-_FIRST_SHAPE, _FIRST_WORD = 1, 2**14
+# Features 0 and 1 are the shares of repeated word pairs and of doubled words. Hashed ranges follow.
+_FIRST_SHAPE, _FIRST_BEGINNING, _FIRST_WORD = 2, 2**14, 2**17
+_BEGINNING_CHARS = 3
+# Under the penalty, a share of one percent then counts as much as the presence of a word.
+_SHARE_SCALE = 10
 _SHAPES = ((r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+", "a"), (r"[\p{Lu}\p{Lt}]+", "A"), (r"\p{N}+", "9"))
 _WORD_EDGES = """!"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~«»‘’“”¿¡…"""
 _SCORES = "expected_grade double, tail_probability double"
@@ -91,14 +95,20 @@ def text_features(texts: pa.Array) -> SparseRows:
     def cells(strings: pa.Array, first: int, stop: int) -> np.ndarray:
         return owners * FEATURES + first + (string_hashes(strings) % np.uint64(stop - first)).astype(np.int64)[numbers]
 
+    def root_shares(of_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        distinct, occurrences = np.unique(of_words, return_counts=True)
+        return distinct, _SHARE_SCALE * np.sqrt(occurrences / counts[distinct // FEATURES])
+
     kinds = len(words.dictionary) + 1
     pairs = ((owners[1:] * kinds + numbers[:-1]) * kinds + numbers[1:])[owners[1:] == owners[:-1]]
     repeats = np.maximum(counts - 1, 0) - np.bincount(sorted_distinct(pairs) // kinds**2, minlength=len(texts))
+    doubled = np.bincount(owners[1:][(owners[1:] == owners[:-1]) & (numbers[1:] == numbers[:-1])], minlength=len(texts))
     present_words = sorted_distinct(cells(stems, _FIRST_WORD, FEATURES))
-    shape_cells, shape_counts = np.unique(cells(shapes, _FIRST_SHAPE, _FIRST_WORD), return_counts=True)
     parts = [
-        (np.arange(len(texts)) * FEATURES, repeats / np.maximum(counts, 1)),
-        (shape_cells, np.sqrt(shape_counts / counts[shape_cells // FEATURES])),
+        (np.arange(len(texts)) * FEATURES, _SHARE_SCALE * repeats / np.maximum(counts, 1)),
+        (np.arange(len(texts)) * FEATURES + 1, _SHARE_SCALE * doubled / np.maximum(counts, 1)),
+        root_shares(cells(shapes, _FIRST_SHAPE, _FIRST_BEGINNING)),
+        root_shares(cells(pc.utf8_slice_codeunits(stems, 0, _BEGINNING_CHARS), _FIRST_BEGINNING, _FIRST_WORD)),
         (present_words, np.ones(len(present_words))),
     ]
     all_cells, values = (np.concatenate(part) for part in zip(*parts, strict=True))
