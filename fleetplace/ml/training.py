@@ -52,13 +52,14 @@ class LatencyTraining:
         train_rows, mean = predictions.where(~F.col("is_test")).agg(F.count("*"), F.avg(LATENCY_LABEL)).first()
         tested = predictions.where("is_test").withColumn("mean", F.lit(mean).cast("double"))
         scores = regression_metrics(tested, LATENCY_LABEL).first().asDict()
-        baseline_rmse = regression_metrics(tested, LATENCY_LABEL, "mean").first().rmse
-        figures = {"train_rows": train_rows, "test_rows": scores.pop("num_rows"), **scores, "baseline_rmse": baseline_rmse}
+        scores["baseline_rmse"] = regression_metrics(tested, LATENCY_LABEL, "mean").first().rmse
+        figures = {"train_rows": train_rows, "test_rows": scores.pop("num_rows"), **scores}
         return _metric_rows(predictions.sparkSession, {"all": figures})
 
     def _predictions(self, model: Model) -> DataFrame:
         scored = model.predict(self.features.attach(self._records).where(all_finite(LATENCY_FEATURES)))
-        return unfold_copies(materialize(scored.select(*PLACEMENT_KEY, LATENCY_LABEL, "is_test", "prediction", "copies")))
+        counted = scored.select(*PLACEMENT_KEY, LATENCY_LABEL, "is_test", "prediction", "copies")
+        return unfold_copies(materialize(counted))
 
     @cached_property
     def _records(self) -> DataFrame:
@@ -86,7 +87,7 @@ class StrategyTraining:
         return predictions
 
     def evaluate(self, model: Model) -> DataFrame:
-        """A model's ``value`` of each ``metric`` on the test services, by ``scope``: overall, per class and averaged."""
+        """A model's ``value`` of each ``metric`` on the test services, overall and by class, as ``scope`` says."""
         tested = model.predict(self._examples.where("is_test"))
         report = classification_report(tested, names=("class_0", "class_1")).collect()
         train_rows = self._examples.where(~F.col("is_test")).count()

@@ -121,8 +121,8 @@ def move_effects(placement: DataFrame, days: int = DAYS_PER_WEEK) -> DataFrame:
         span = Window.partitionBy("service_id").orderBy(day_number).rangeBetween(first, first + days - 1)
         return F.collect_list("hosts").over(span)
 
-    def mean_in(period: str, region: Column) -> Column:
-        own = F.filter(F.flatten(period), lambda host: host["region"] == region)
+    def mean_in(period: str, region: str) -> Column:
+        own = F.filter(F.flatten(period), lambda host: host["region"] == F.col(region))
         sums = (F.aggregate(own[name], F.lit(0.0), lambda a, b: a + or_zero(b)) for name in ("total_ms", "readings"))
         return F.try_divide(*sums)
 
@@ -133,7 +133,7 @@ def move_effects(placement: DataFrame, days: int = DAYS_PER_WEEK) -> DataFrame:
         .withColumns({"previous": previous, "earlier": days_from(-days), "later": days_from(0)})
         .where((F.array_size(left) == 1) & (F.array_size(arrived) == 1))
         .withColumns({"from_region": F.get(left, 0), "to_region": F.get(arrived, 0)})
-        .withColumns({"before": mean_in("earlier", F.col("from_region")), "after": mean_in("later", F.col("to_region"))})
+        .withColumns({"before": mean_in("earlier", "from_region"), "after": mean_in("later", "to_region")})
         .where(present("before", "after"))
     )
     change = F.col("after") - F.col("before")

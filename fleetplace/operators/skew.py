@@ -17,6 +17,8 @@ from fleetplace.runtime import MAX_BROADCAST_ROWS, parallelism, small_frame
 _MIN_ROWS_PER_SALT = 10_000
 # A hot key is cut finer than the tasks, so that its pieces even out when they are hashed among them.
 _SALTS_PER_TASK = 4
+# So many bare ids take the room of one row in a broadcast.
+_IDS_PER_ROW = 20
 
 
 @dataclass(frozen=True)
@@ -28,16 +30,20 @@ class Salting:
 
     @classmethod
     def for_records(cls, records: DataFrame, key: str = "service_id") -> "Salting":
-        """Find the keys, null included, that have more records than one salt should take.
+        """Find the keys, null included, that have more records than one salt should take."""
+        return cls.for_counts(records.groupBy(key).count(), records.count())
 
-        There are fewer of them than ``_SALTS_PER_TASK`` times the tasks, so they are safe to broadcast.
+    @classmethod
+    def for_counts(cls, counts: DataFrame, records: int) -> "Salting":
+        """The same from a table of a key and its ``count``, out of so many records in all.
+
+        There are fewer hot keys than ``_SALTS_PER_TASK`` times the tasks, so they are safe to broadcast.
         """
-        spark = records.sparkSession
-        rows_per_salt = max(records.count() / (_SALTS_PER_TASK * parallelism(spark)), _MIN_ROWS_PER_SALT)
-        salts = records.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("salts"))
-        hot = salts.where(F.col("salts") > 1).collect()
-        schema = f"hot_key {records.schema[key].dataType.simpleString()}, salts bigint"
-        return cls(F.broadcast(small_frame(spark, hot, schema)) if hot else None, key)
+        spark = counts.sparkSession
+        rows_per_salt = max(records / (_SALTS_PER_TASK * parallelism(spark)), _MIN_ROWS_PER_SALT)
+        salts = counts.withColumn("count", F.ceil(F.col("count") / rows_per_salt)).where(F.col("count") > 1)
+        hot = salts.collect()
+        return cls(F.broadcast(small_frame(spark, hot, salts.schema)) if hot else None, counts.columns[0])
 
     def join(self, records: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
         """An inner, left, semi or anti join on keys that include ``key``. Hot details are copied for each salt."""
@@ -65,6 +71,7 @@ NO_SALTING = Salting()
 
 def lookup(records: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join records with a stored table of narrow rows: by broadcast if it counts few, else by a salted shuffle."""
-    if table.count() <= MAX_BROADCAST_ROWS:
+    is_bare_ids = table.dtypes == [(key, "bigint")]
+    if table.count() <= MAX_BROADCAST_ROWS * (_IDS_PER_ROW if is_bare_ids else 1):
         return records.join(F.broadcast(table), key, how)
     return Salting.for_records(records, key).join(records, table, [key], how)

@@ -30,10 +30,12 @@ def plan_breaches(plans: DataFrame, needs: DataFrame, limits: DataFrame, routes:
         .agg(rounded_latency(weighted_mean("nearest.latency_ms", "avg_requests")).alias("latency_ms"))
         .join(needs, "service_id")
     )
-    sums = (F.round(F.sum(F.col("own_instances") * F.col(name)), _USE_DECIMALS).alias(f"used_{name}") for name in RESOURCES)
+    used = {name: F.sum(F.col("own_instances") * F.col(name)) for name in RESOURCES}
+    sums = (F.round(amount, _USE_DECIMALS).alias(f"used_{name}") for name, amount in used.items())
     usage = lines.join(needs, "service_id").groupBy("strategy", "region").agg(*sums).join(limits, "region", "left")
 
-    short = _findings(covered.join(hosts, ["strategy", "service_id"], "left"), "redundancy", or_zero("count"), "min_hosts")
+    hosted = covered.join(hosts, ["strategy", "service_id"], "left")
+    short = _findings(hosted, "redundancy", or_zero("count"), "min_hosts")
     ceilings = [
         _findings(latencies, "latency", "latency_ms", "budget_ms"),
         _findings(usage, "cpu", "used_cpu_cores", or_zero("cpu_cores")),

@@ -67,7 +67,7 @@ def baseline_plan(
 def with_random_fallback(
     plan: DataFrame, services: DataFrame, regions: DataFrame, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Every service with its sorted ``regions`` in a plan, or, marked ``is_fallback``, with random ones if it has none."""
+    """Every service with its sorted ``regions`` in a plan. One that has none ``is_fallback`` and gets random ones."""
     drawn = random_subset(name_array(region_names(regions)), OTHER_REGIONS, seed, "fallback regions", "service_id")
     planned = plan.groupBy("service_id").agg(F.collect_set("region").alias("regions"))
     return services.join(planned, "service_id", "left").select(

@@ -9,7 +9,8 @@ WITH hosts AS (SELECT DISTINCT region AS host FROM placement_plans),
 lines AS (SELECT DISTINCT strategy, service_id, region AS host FROM placement_plans),
 latencies AS (
     SELECT strategy, service_id, round(sum(w * p) / sum(w), 6) AS latency_ms
-    FROM (SELECT strategy, service_id, region, w, min(p) AS p FROM lines JOIN routes USING (service_id, host) GROUP BY ALL)
+    FROM (SELECT strategy, service_id, region, w, min(p) AS p
+          FROM lines JOIN routes USING (service_id, host) GROUP BY ALL)
     GROUP BY ALL
 ),
 regions AS (

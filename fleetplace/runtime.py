@@ -5,7 +5,8 @@ import tempfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import partial, reduce
+from contextvars import ContextVar
+from functools import partial, reduce, wraps
 from typing import Any
 
 import pyarrow as pa
@@ -21,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 100_000
 
 _log = logging.getLogger(__name__)
+# The folders made so far by the innermost running function that releases its scratch tables.
+_to_release: ContextVar[list[FreshFolder] | None] = ContextVar("to_release", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -67,6 +70,25 @@ def materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[D
         folder.remove()
 
 
+def releases_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator of many steps: materialize its result, and remove every table that it made on the way."""
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        made: list[FreshFolder] = []
+        outer = _to_release.set(made)
+        try:
+            result = operator(*arguments, **options)
+        finally:
+            _to_release.reset(outer)
+        stored = materialize(result)
+        for folder in made:
+            folder.remove()
+        return stored
+
+    return run
+
+
 class RollingTable:
     """A materialized table that a loop replaces again and again. Only the latest version takes up space."""
 
@@ -138,7 +160,10 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
 
 
 def _fresh_folder(spark: SparkSession) -> FreshFolder:
-    return FreshFolder(spark, shared_folder(spark), "fleetplace")
+    folder = FreshFolder(spark, shared_folder(spark), "fleetplace")
+    if (made := _to_release.get()) is not None:
+        made.append(folder)
+    return folder
 
 
 def _write_and_reopen(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:

@@ -42,7 +42,8 @@ class LookupTables:
 
     def of_link(self, region1: str, region2: str, first: date | None = None, last: date | None = None) -> DataFrame:
         """The probes from one region to another, if dates are given only those from ``first`` to ``last``."""
-        return self._find("regional_latency", (F.col("region1") == region1) & (F.col("region2") == region2), first, last)
+        is_link = (F.col("region1") == region1) & (F.col("region2") == region2)
+        return self._find("regional_latency", is_link, first, last)
 
     def daily_contents(self) -> DataFrame:
         """Per ``table_name`` and ``day``: its rows, those without a key, its keys, and the rows of the largest key."""

@@ -89,7 +89,8 @@ class Fleet:
 
         ``csv_lines`` stands for the delivery, in whichever form it came.
         """
-        paths = (self.folder if name == "csv_lines" and self._is_raw else table_path(self.folder, name) for name in names)
+        raw = {"csv_lines": self.folder} if self._is_raw else {}
+        paths = (raw.get(name, table_path(self.folder, name)) for name in names)
         files = list_files(self.spark, *paths).distinct()
         return files.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0)))).first()[0]
 

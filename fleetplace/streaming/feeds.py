@@ -32,7 +32,8 @@ def replay(
     if not landing.contains(_CUT_FILES):
         landing.publish_json(_CUT_FILES, _cut_large_files(rows, landing.path, batches))
     # As a pattern, the name matches a table that is one file as well as one that is a folder.
-    stream = watch(spark, table_path(data_dir, f"{{{table}}}"), table, _files_per_batch(len(rows.inputFiles()), batches))
+    pattern = table_path(data_dir, f"{{{table}}}")
+    stream = watch(spark, pattern, table, _files_per_batch(len(rows.inputFiles()), batches))
     if cut_files := landing.read_json(_CUT_FILES):
         pieces = watch(spark, landing.path, table, _files_per_batch(len(landing.names("*.parquet")), batches))
         stream = stream.where(~F.col(_FILE).isin(cut_files)).unionByName(pieces)
@@ -42,7 +43,8 @@ def replay(
 def _cut_large_files(rows: DataFrame, path: str, batches: int) -> list[str]:
     """Write the rows of oversized files in pieces, and name those files. There are fewer of them than batches."""
     piece = max(math.ceil(rows.count() / batches), 1)
-    large = [name for name, _ in rows.select(_FILE).groupBy("file_path").count().where(F.col("count") > piece).collect()]
+    sizes = rows.select(_FILE).groupBy("file_path").count()
+    large = [name for name, _ in sizes.where(F.col("count") > piece).collect()]
     if large:
         rows.where(F.col(_FILE).isin(large)).write.option("maxRecordsPerFile", piece).parquet(path, mode="overwrite")
     return large

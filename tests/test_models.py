@@ -182,7 +182,8 @@ def test_saved_models_are_scored_on_their_held_out_rows(spark, sample_dir, model
 def test_scoring_other_tables_trains_for_them_and_keeps_the_model_in_use(spark, sample_dir, messy_dir, store):
     jobs.train_strategy_model(spark, sample_dir, store.folder)
     in_use = store.promoted_folder(STRATEGY)
-    assert_rows(jobs.evaluate_saved_models(spark, messy_dir, store.folder), jobs.evaluate_saved_models(spark, messy_dir))
+    scores = jobs.evaluate_saved_models(spark, messy_dir, store.folder)
+    assert_rows(scores, jobs.evaluate_saved_models(spark, messy_dir))
     assert store.promoted_folder(STRATEGY) == in_use
 
 

@@ -106,7 +106,8 @@ def test_compressed_files_load_and_others_are_reported(spark, tmp_path, caplog):
 
 
 def test_a_strict_load_stops_at_swapped_headers(spark, tmp_path):
-    lines = [("f", 1, "regional_latency", "region2,region1,latency_ms,timestamp"), ("f", 2, "regional_latency", "a,b,1,")]
+    texts = enumerate(["region2,region1,latency_ms,timestamp", "a,b,1,"], start=1)
+    lines = [("f", number, "regional_latency", text) for number, text in texts]
     with pytest.raises(ValueError, match="unexpected header"):
         delivery.load_delivery(table(spark, "csv_lines", lines), str(tmp_path), strict_headers=True)
     assert [path.name for path in tmp_path.iterdir()] == ["mismatched_headers.parquet"]

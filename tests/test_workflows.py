@@ -123,7 +123,8 @@ def test_the_models_plan_is_tested_against_the_control(spark, messy_dir, tmp_pat
     chosen = model_driven_plan(spark, messy_dir).where("is_chosen").select("service_id", "region")
     assert_rows([(row[0], region) for row in rows if not row.is_fallback for region in row.model_regions], chosen)
     assert {len(row.model_regions) for row in rows if row.is_fallback} == {3}
-    assert_rows([(row[0], row.control_regions) for row in rows], baseline_plan(spark, messy_dir)["service_id", "regions"])
+    drawn = baseline_plan(spark, messy_dir).select("service_id", "regions")
+    assert_rows([(row[0], row.control_regions) for row in rows], drawn)
     arms = ("control", "model")
     lines = [(row[0], region, arm) for row in rows for arm in arms for region in row[f"{arm}_regions"]]
     assert_rows(read_plans(spark, str(tmp_path)), lines)
@@ -159,7 +160,8 @@ def test_command_line_shows_a_result(messy_dir, capsys):
 @pytest.mark.usefixtures("spark")
 def test_command_line_defaults_suit_any_fleet(tmp_path, capsys):
     probes, regions = [("mars-1", "moon-2", 7.0, None)], [("mars-1", None, 0.5, 1.0)]
-    fleet = write_fleet(tmp_path, regional_latency=probes, cloud_regions=regions, services=[(1, "a", 1, 1.0, True, 5, 0)])
+    services = [(1, "rover", 1, 1.0, True, 5, 0)]
+    fleet = write_fleet(tmp_path, regional_latency=probes, cloud_regions=regions, services=services)
     cli.main(["latency_pivot", fleet])
     assert "|region1|moon_2|" in capsys.readouterr().out
     cli.main(["explore_fleet", fleet])
