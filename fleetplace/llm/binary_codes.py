@@ -95,8 +95,8 @@ class MultiIndex:
                 is_hit[self._probe((slots[:, None] ^ masks).reshape(-1))] = True
                 fresh = np.flatnonzero(is_hit & ~is_seen)
                 is_seen |= is_hit
-                waiting = np.append(waiting, fresh)
-                distances = np.append(distances, np.bitwise_count(self._codes[fresh] ^ code).sum(axis=1, dtype=np.int64))
+                differing = np.bitwise_count(self._codes[fresh] ^ code).sum(axis=1, dtype=np.int64)
+                waiting, distances = np.append(waiting, fresh), np.append(distances, differing)
             covered = self._tables * (flipped + 1) - 1
             for radius in sorted({covered - self._tables // 2, covered}):
                 is_within = distances <= radius

@@ -66,7 +66,8 @@ class BoostedTrees:
                 value = F.least(features[tree["features"][node]], F.lit(BINS - 1))
                 return 2 * node + 1 + (value > tree["cuts"][node]).cast("int")
 
-            return tree["leaves"][F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), child) - 2**self.depth + 1]
+            last_node = F.aggregate(F.array_repeat(F.lit(0), self.depth), F.lit(0), child)
+            return tree["leaves"][last_node - F.size(tree["cuts"])]
 
         return F.aggregate(constant(self.trees, _TREES), F.lit(0.0), lambda total, tree: total + leaf(tree))
 

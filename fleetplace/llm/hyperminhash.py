@@ -89,9 +89,11 @@ class Sketcher:
         return max((w for w in widths if (1 - similarity**w) ** (self.buckets // w) <= miss_rate), default=1)
 
     def _borrow(self, own: np.ndarray, has_shingles: np.ndarray) -> np.ndarray:
+        rows, empty = np.nonzero((own == _BORROWED) & has_shingles[:, None])
+        if not len(rows):
+            return own
         lenders = np.random.RandomState(0).random((self.buckets, self.buckets)).argsort(axis=0)
         registers = own.copy()
-        rows, empty = np.nonzero((own == _BORROWED) & has_shingles[:, None])
         for lender in lenders:
             offered = own[rows, lender[empty]]
             is_filled = offered < _BORROWED

@@ -73,8 +73,8 @@ def source_mix(
     """Decide how often each document is taken so that the sources, in name order, get these repeating weights."""
     sizes = mixing.measure(Corpus(spark, data_dir).documents)
     plan = mixing.plan_mixes(sizes, mixing.cyclic_weights(sizes, weights), [budget])
-    taken = (F.col("copies") * F.col("size")).alias("taken")
-    return mixing.assign_copies(sizes, plan).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
+    mixed = mixing.assign_copies(sizes, plan).withColumn("taken", F.col("copies") * F.col("size"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
 
 
 def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:

@@ -67,7 +67,9 @@ class LanguageModel:
     hashing: NgramHashing
 
 
-def fit_language_model(docs: DataFrame, hashing: NgramHashing = NgramHashing(), smoothing: float = 0.01) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, hashing: NgramHashing = NgramHashing(), smoothing: float = 0.01
+) -> LanguageModel:
     """Learn from every row with a ``lang`` and a letter in its ``text``. Repeated rows count each time.
 
     The share ``smoothing`` of each language's probability is spread evenly over the buckets. Unlike a fixed

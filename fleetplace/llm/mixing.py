@@ -19,7 +19,7 @@ from fleetplace.functions.numeric import finite_or_null, or_zero, total
 from fleetplace.llm.expressions import record, unused_name, with_fields, word_count
 from fleetplace.operators.ordering import running_sums, with_sort_key
 from fleetplace.operators.skew import lookup
-from fleetplace.runtime import materialize, stack
+from fleetplace.runtime import materialize, releases_scratch, stack
 
 _KEY_BITS = 60
 _BUCKET_BITS = 12
@@ -41,6 +41,7 @@ def cyclic_weights(sizes: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return running_sums(ordered, {"place": F.lit(1)}).select("source", weight.alias("weight"))
 
 
+@releases_scratch
 def plan_mixes(
     sizes: DataFrame, weights: DataFrame, budgets: Sequence[float], max_passes: float = 2, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -63,7 +64,7 @@ def plan_mixes(
     keyed = sizes.where(F.col("size") > 0).select(_source_key(), _document_key(seed), "size")
     whole = remainders.where(F.col("wanted") <= 0).select(*_PLAN, F.lit(0).cast("long").alias("threshold"))
     plan = stack([whole, *_thresholds(keyed, remainders.where(F.col("wanted") > 0))])
-    return materialize(plan.withColumn("seed", F.lit(seed)))
+    return plan.withColumn("seed", F.lit(seed))
 
 
 def assign_copies(docs: DataFrame, plan: DataFrame) -> DataFrame:

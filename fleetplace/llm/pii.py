@@ -64,8 +64,8 @@ def fit_pii_model(
     kinds, margins, labels = kinds[is_held_out], trees.margins(features[is_held_out]), labels[is_held_out]
     slope, offset = fit_calibration(margins, labels)
     chances = sigmoid(slope * margins + offset)
-    thresholds = {str(kind): _threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in set(kinds)}
-    return PiiModel(trees, slope, offset, {kind: least for kind, least in sorted(thresholds.items()) if least})
+    thresholds = {kind: _threshold(chances[kinds == kind], labels[kinds == kind], precision) for kind in set(kinds)}
+    return PiiModel(trees, slope, offset, {str(kind): least for kind, least in sorted(thresholds.items()) if least})
 
 
 def find_personal_data(docs: DataFrame, model: PiiModel) -> DataFrame:

@@ -56,6 +56,10 @@ def _is_phone(value: Column) -> Column:
     return F.length(digits_of(value)).between(10, 15)
 
 
+def _whole(pattern: str) -> str:
+    return f"(?<![0-9A-Za-z])(?:{pattern})(?![0-9A-Za-z])"
+
+
 # Words in English, German, French and Spanish that announce each kind, and words that announce other numbers.
 _MAIL_CUES = "mail|contact|write|reach|kontakt|courriel|correo"
 _HOST_CUES = r"\bip|address|host|client|login|server|adresse|direcci"
@@ -69,8 +73,6 @@ _OTHER_CUES = (
     r"order|invoice|version|release|build|isbn|serial|tracking|part|item|\bref|ticket|\bid\b|total|price|page|section"
     "|timestamp|published|updated|population|hash|bestell|rechnung|commande|facture|pedido|factura"
 )
-_ALONE = "(?<![0-9A-Za-z])"
-_ENDS = "(?![0-9A-Za-z])"
 _AT = r"(?: ?[\[({]at[\])}] ?| @ )"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 
@@ -88,14 +90,14 @@ BASE_GENERATORS = (
 GENERATORS = (
     *BASE_GENERATORS,
     Generator("email", rf"(?<![\w.+-])[\w.+-]++{_AT}[\w-]++(?:{_DOT}[\w-]++)++", _MAIL_CUES),
-    Generator("ip", rf"{_ALONE}(?<!:)\p{{XDigit}}{{1,4}}+(?:::?\p{{XDigit}}{{1,4}}+){{2,7}}{_ENDS}", _HOST_CUES),
-    Generator("card", rf"{_ALONE}[0-9]{{4}}([ .-]?)(?:[0-9]{{4}}\1[0-9]{{4}}\1[0-9]{{4}}|[0-9]{{6}}\1[0-9]{{5}}){_ENDS}", _CARD_CUES),
-    Generator("phone", rf"{_ALONE}(?:\([0-9]{{2,5}}\) ?|[0-9]{{2,5}}[ ./-])[0-9]{{2,8}}(?:[ .-][0-9]{{2,4}}{_ENDS}){{0,3}}{_ENDS}", _PHONE_CUES),
-    Generator("phone", rf"\+[0-9]{{1,3}}[ .-]?(?:\([0-9]{{1,4}}\)|[0-9]{{2,4}})[ .-][0-9]{{3,4}}[ .-][0-9]{{4}}{_ENDS}", _PHONE_CUES),
-    Generator("identity", rf"{_ALONE}(?:[0-9]{{3}}([ -])[0-9]{{2}}\1[0-9]{{4}}|[A-Z]?[0-9]{{8,9}}){_ENDS}", _IDENTITY_CUES),
-    Generator("iban", rf"{_ALONE}[A-Z]{{2}}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{3,7}}(?: ?[0-9]{{1,3}})?{_ENDS}", _BANK_CUES),
-    Generator("birth_date", rf"{_ALONE}[0-9]{{1,4}}([./-])[0-9]{{1,2}}\1[0-9]{{2,4}}{_ENDS}", _BIRTH_CUES),
-    Generator("street", rf"{_ALONE}[0-9]{{1,5}}(?: [A-Z][a-z]++){{1,3}} (?:Street|Avenue|Road|Lane|Drive|St|Ave|Rd){_ENDS}", _HOME_CUES),
+    Generator("ip", _whole(r"(?<!:)\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}"), _HOST_CUES),
+    Generator("card", _whole(r"\d{4}([ .-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})"), _CARD_CUES),
+    Generator("phone", _whole(r"(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,8}(?:[ .-]\d{2,4}){0,3}"), _PHONE_CUES),
+    Generator("phone", _whole(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{4}"), _PHONE_CUES),
+    Generator("identity", _whole(r"\d{3}([ -])\d{2}\1\d{4}|[A-Z]?\d{8,9}"), _IDENTITY_CUES),
+    Generator("iban", _whole(r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?"), _BANK_CUES),
+    Generator("birth_date", _whole(r"\d{1,4}([./-])\d{1,2}\1\d{2,4}"), _BIRTH_CUES),
+    Generator("street", _whole(r"\d{1,5}(?: [A-Z][a-z]++){1,3} (?:Street|Avenue|Road|Lane|St|Ave|Rd)"), _HOME_CUES),
 )
 # No generator can match in a text without one of these.
 _TRIGGER = r"[0-9@:\])}]"
@@ -108,13 +110,13 @@ def candidates(text: Column) -> Column:
 
     Spans of one generator are leftmost and do not overlap; those of different generators often do.
     """
+
+    def described(span: Column) -> Column:
+        return span.dropFields("value", "before", "after", "is_announced").withField("features", _features(span))
+
     proposed = F.concat(*(_propose(text, number, generator) for number, generator in enumerate(GENERATORS)))
     plausible = F.filter(proposed, lambda span: span["is_certain"] | (span["end"] - span["start"] >= _MIN_CHARS))
-    described = F.transform(
-        plausible,
-        lambda span: record(**{name: span[name] for name in ("start", "generator", "end", "is_certain")}, features=_features(span)),
-    )
-    return F.when(text.rlike(_TRIGGER), described).otherwise(F.array())
+    return F.when(text.rlike(_TRIGGER), F.transform(plausible, described)).otherwise(F.array())
 
 
 def kind_of(candidate: Column) -> Column:

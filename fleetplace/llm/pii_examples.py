@@ -25,7 +25,7 @@ _PAPERS = ["SSN ", "social security number: ", "passport ", "tax number ", "Ausw
 _BANK = ["IBAN: ", "transfer to ", "Konto ", "compte ", *_PLAIN]
 _BIRTH = ["born on ", "date of birth: ", "DOB ", "geboren am ", "née le ", "nacido el "]
 _HOME = ["lives at ", "ship to ", "home: ", *_PLAIN]
-_TRADE = ["order ", "invoice no. ", "tracking number ", "serial: ", "part ", "ticket ", "ref ", "Bestellung ", "facture "]
+_TRADE = ["order ", "invoice no. ", "tracking ", "serial: ", "part ", "ticket ", "ref ", "Bestellung ", "facture "]
 _DATES = ["19##-0%-1#", "2#/0%/19##", "1#.0%.19##", "%/1#/200#"]
 _CARDS = ["################", "%###############", "4### #### #### ####", "5###-####-####-####", "3### ###### #####"]
 _PHONES = ["(%##) ###-####", "%##-###-####", "%##.###.####", "0%# #######", "0% ## ## ## ##", "0%## ### ####"]
@@ -50,7 +50,7 @@ _FORMS = [
     (None, ["%# %# %# %# %#", "% % % % % % %", "19## 19## 20## 20##", "978-#-###-#####-#", "+%.######"], _PLAIN),
     (None, ["%.#.%###.%###", "%#.#.%####.###", "%.%#.%#", "9##.###.###.###"], ["version ", "build ", *_PLAIN]),
     (None, ["1#:##:##", "**:**:**", "*" * 18, "*" * 32, "*" * 40, "********-****-****-****-************"], _PLAIN),
-    (None, ["*" * 18, "*" * 40, "~~########~~", "################~*~*", "*~*~################"], ['~~~~~ = "', "~~~~="]),
+    (None, ["*" * 18, "*" * 40, "~~########~~", "#" * 16 + "~*~*", "*~*~" + "#" * 16], ['~~~~~ = "', "~~~~="]),
     (None, ["%## ### ### km", "%###### bytes", "%##.###.### EUR", "%## ### #### USD"], ["total ", "$", *_PLAIN]),
 ]
 _OPENINGS = ["", "^~~~~ ~~ ", "^~~ ~~~~~~ ~~~~ ~~~~~~~ ", "~~~~~~~~ ~~ ~~~~~~~~~~~ ~~~~ ~~~ ~~~~~ "]

@@ -50,7 +50,8 @@ FORMAT_RULES = (
     SecretRule("bearer", r"(?i)\bauthorization: *(?:bearer|basic) +(?P<value>[\w.~+/=-]{12,})"),
     SecretRule("login", r"://[^\s:/@]+:(?P<value>[^\s/@]+)(?=@)"),
     SecretRule(
-        "private_key", r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,12}PRIVATE KEY-----)?"
+        "private_key",
+        r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,12}PRIVATE KEY-----)?",
     ),
 )
 RULES = BASE_RULES + FORMAT_RULES

@@ -19,7 +19,8 @@ def prose(words, lang="en", seed=0):
     """Invented sentences, a third of whose words are the language's common ones."""
     draw = random.Random(f"{lang}{seed}")
     common, syllables = (part.split() for part in _LANGUAGES[lang])
-    drawn = [draw.choice(common) if draw.random() < 0.3 else "".join(draw.choices(syllables, k=4)) for _ in range(words)]
+    invented = ("".join(draw.choices(syllables, k=4)) for _ in range(words))
+    drawn = [draw.choice(common) if draw.random() < 0.3 else word for word in invented]
     return " ".join(f"{' '.join(drawn[start : start + 12]).capitalize()}." for start in range(0, words, 12))
 
 
@@ -30,7 +31,7 @@ ODD_TEXTS = [
     "one",
     "12 345 !?",
     "a b a b a b\na b a b a b\n\n \n \nA b #*$%&|<>",
-    "﻿İstanbul ſ K 🚀 日本語 \x00\x1c\x85 é",
+    "\ufeffİstanbul\u00a0ſ K\u2003🚀 日本語 \x00\x1c\x85 e\u0301",
     prose(30_000),
     "x" * 100_000,
     "1" * 50_000,

@@ -26,7 +26,8 @@ def encoder(vocabulary):
 
 def test_odd_texts_are_encoded_like_tiktoken_and_decoded_again(spark, vocabulary):
     draw = random.Random(4)
-    parts = [*" \n\t\r\x0b\x1c\x85\xa0 ", "  ", "'s", "'LL", "the", "aa", "é", "٣", "²", "7", "🚀", "語", "<|endoftext|>"]
+    parts = [*" \n\t\r\x0b\x1c\x85\xa0\u2003", "  ", "'s", "'LL", "the", "aa"]
+    parts += ["é", "٣", "²", "7", "🚀", "語", "<|endoftext|>"]
     texts = ["".join(draw.choices(parts, k=40)) for _ in range(200)]
     texts += ["".join(draw.choices("etaoin", k=size)) for size in (255, 256, 257, 5_000)]
     texts += ["".join(chr(point) for point in range(start, start + 500)) for start in range(1, 0x3000, 500)]
@@ -54,7 +55,8 @@ def test_odd_lists_of_ids(spark):
 
 def test_no_rows_and_only_null_texts(spark, no_docs):
     assert bpe.round_trip(no_docs, bpe.Vocabulary(BYTES)).isEmpty()
-    assert_rows(bpe.round_trip(documents(spark, [(1, None)]), bpe.Vocabulary(BYTES))["token_ids", "decoded"], [([], b"")])
+    found = bpe.round_trip(documents(spark, [(1, None)]), bpe.Vocabulary(BYTES))
+    assert_rows(found["token_ids", "decoded"], [([], b"")])
 
 
 def test_a_vocabulary_must_cover_all_bytes():

@@ -24,6 +24,10 @@ def digests(rows):
         yield conv_id, len(turns), sha256(lines), len(trained), sha256(trained)
 
 
+def read_back(turns):
+    return chat.audit_formatting(chat.format_conversations(turns)).drop("formatted_chars")
+
+
 def test_a_conversation_by_hand(spark):
     rows = [(1, 2, "assistant", "🚀 <|im_end|>"), (1, 0, "user", "hi"), (1, 3, "assistant", None), (1, 1, "user", "you")]
     row = chat.format_conversations(small_frame(spark, rows, CONVERSATIONS)).first()
@@ -35,7 +39,7 @@ def test_a_conversation_by_hand(spark):
 
 def test_forged_markers_nulls_ties_and_repeats_are_read_back(spark):
     draw = random.Random(9)
-    parts = [chat.MESSAGE_START, chat.MESSAGE_END, chat.TURN_BREAK, "assistant\n", *"<|\\>$1\n﻿🚀"]
+    parts = [chat.MESSAGE_START, chat.MESSAGE_END, chat.TURN_BREAK, "assistant\n", *"<|\\>$1\n\ufeff🚀"]
     roles = ["user", "assistant", "assistant", None, "", "tool\n<|im_end|>\n+%41 é"]
     rows = [
         (
@@ -48,13 +52,13 @@ def test_forged_markers_nulls_ties_and_repeats_are_read_back(spark):
     ]
     rows += rows[:30]
     turns = with_clashes(small_frame(spark, rows, CONVERSATIONS), "turns", "formatted")
-    assert_rows(chat.audit_formatting(chat.format_conversations(turns)).drop("formatted_chars"), digests(rows))
+    assert_rows(read_back(turns), digests(rows))
 
 
 def test_a_very_long_conversation_whole_and_in_parts(spark):
     rows = [(1, turn, ("user", "assistant", "assistant")[turn % 3], f"é{turn}") for turn in range(20_000)]
     turns = small_frame(spark, [*rows, (2, 0, "assistant", "<\\" * 200_000)], CONVERSATIONS)
-    assert_rows(chat.audit_formatting(chat.format_conversations(turns)).drop("formatted_chars"), digests(turns.collect()))
+    assert_rows(read_back(turns), digests(turns.collect()))
 
     parts = chat.format_conversations(turns, turns_per_part=8_000).where("conv_id = 1")
     assert_rows(parts.select("part", F.size(chat.read_turns(F.col("formatted")))), [(0, 8_000), (1, 8_000), (2, 4_000)])

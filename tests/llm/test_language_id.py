@@ -21,7 +21,8 @@ def model(spark):
 
 
 def bucket_counts(text):
-    return Counter(bucket for *_, entries in NgramHashing().sparse_rows(pa.array([text])) for bucket in entries.tolist())
+    parts = NgramHashing().sparse_rows(pa.array([text]))
+    return Counter(bucket for *_, entries in parts for bucket in entries.tolist())
 
 
 def test_pieces_of_a_long_text_hold_each_ngram_once(monkeypatch):
@@ -67,10 +68,12 @@ def test_a_tie_goes_to_the_first_language(spark):
 
 def test_empty_tables(no_docs, odd_docs, model):
     assert identify_languages(no_docs, model).isEmpty()
-    assert_rows(identify_languages(odd_docs, fit_language_model(no_docs))["lang_pred", "score"].distinct(), [("und", 0.0)])
+    untaught = identify_languages(odd_docs, fit_language_model(no_docs))
+    assert_rows(untaught["lang_pred", "score"].distinct(), [("und", 0.0)])
 
 
 def test_the_job_is_right_on_held_out_documents(spark, sample_dir):
-    truth, rows = sample_column(sample_dir, "documents", "doc_id", "lang"), jobs.document_languages(spark, sample_dir).collect()
+    truth = sample_column(sample_dir, "documents", "doc_id", "lang")
+    rows = jobs.document_languages(spark, sample_dir).collect()
     assert {row.doc_id: row.held_out for row in rows} == {key: zlib.crc32(b"%d" % key) % 5 == 0 for key in truth}
     assert np.mean([row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]) > 0.98

@@ -16,15 +16,15 @@ WEIGHTS = "source string, weight double"
 
 
 def test_weights_repeat_in_code_point_order_with_null_last(spark):
-    sizes = small_frame(spark, [(0, source, 1) for source in ("a", None, "B", "🚀", "￿", "", "a")], SIZES)
-    expected = [("", 5.0), ("B", 2.0), ("a", 1.0), ("￿", 5.0), ("🚀", 2.0), (None, 1.0)]
+    sizes = small_frame(spark, [(0, source, 1) for source in ("a", None, "B", "🚀", "\uffff", "", "a")], SIZES)
+    expected = [("", 5.0), ("B", 2.0), ("a", 1.0), ("\uffff", 5.0), ("🚀", 2.0), (None, 1.0)]
     assert_rows(mixing.cyclic_weights(sizes, (5, 2, 1)), expected)
 
 
 def test_the_excess_of_full_sources_is_shared_again(spark):
     rows = [(1, "tiny", 10), (2, "small", 240), (3, None, 750), (4, "empty", 0), (5, "unwanted", 0), (6, "unknown", 0)]
-    sizes = small_frame(spark, rows, SIZES)
-    weights = small_frame(spark, [("tiny", 5.0), ("small", 2.0), (None, 1.0), ("empty", 9.0), ("unwanted", -1.0)], WEIGHTS)
+    shares = [("tiny", 5.0), ("small", 2.0), (None, 1.0), ("empty", 9.0), ("unwanted", -1.0)]
+    sizes, weights = small_frame(spark, rows, SIZES), small_frame(spark, shares, WEIGHTS)
 
     mixes = mixing.assign_copies(sizes, mixing.plan_mixes(sizes, weights, [0.2, 1.5, 9])).orderBy("budget", "doc_id")
 
@@ -64,7 +64,7 @@ def test_odd_rows_are_repeated_with_their_columns(odd_docs, monkeypatch, broadca
 
     assert mix.dtypes == docs.dtypes
     assert_rows(mix, docs.union(docs))
-    assert ("Sort" in physical_plan(mix)) <= (not broadcast_rows)
+    assert not broadcast_rows or "Sort" not in physical_plan(mix)
 
 
 def test_no_rows(no_docs):

@@ -34,8 +34,8 @@ def test_sets_have_the_size_of_the_distinct_shingles():
 
 @pytest.mark.parametrize(("size", "similarity"), [(20, 0.6), (3_000, 0.0), (3_000, 0.5), (3_000, 1.0)])
 def test_estimates_are_unbiased(size, similarity):
-    sketcher, random_numbers, shift = Sketcher(), np.random.default_rng(0), round(size * (1 - similarity) / (1 + similarity))
-    estimates = []
+    sketcher, random_numbers, estimates = Sketcher(), np.random.default_rng(0), []
+    shift = round(size * (1 - similarity) / (1 + similarity))
     for _ in range(3_000 if similarity == 0 else 300):
         hashes = random_numbers.integers(2**64, size=size + shift, dtype=np.uint64)
         one, other = sketcher.registers([np.sort(hashes[:size]), np.sort(hashes[shift:])])
@@ -53,7 +53,7 @@ def test_components_of_long_paths_hubs_and_loops(spark):
 
 
 def test_families_chains_and_shared_passages_in_tiny_blocks(spark, monkeypatch):
-    monkeypatch.setattr("fleetplace.operators.skew.MAX_BROADCAST_ROWS", 300)
+    monkeypatch.setattr("fleetplace.operators.skew.MAX_BROADCAST_ROWS", 10)
     monkeypatch.setattr("fleetplace.operators.skew._MIN_ROWS_PER_SALT", 20)
     draw, passage = random.Random(8), prose(100, seed=1)
     texts = [
@@ -75,7 +75,8 @@ def test_odd_rows_short_texts_and_a_tie_at_the_threshold(spark):
 
     found = near_duplicate_groups(with_clashes(documents(spark, rows), "kept", "component", "registers"), Linking(0.85))
 
-    expected = {row[0]: row for row in near_duplicate_rows({row[0]: row[1] for row in rows if row[0] is not None}, 0.85)}
+    texts = {row[0]: row[1] for row in rows if row[0] is not None}
+    expected = {row[0]: row for row in near_duplicate_rows(texts, 0.85)}
     assert_rows(found, [expected.get(row[0], (None, len(shingles_of(row[1])), None, True)) for row in rows])
     assert [expected[doc_id][2] for doc_id in (101, 108, 109)] == [100, 107, 109]
 

@@ -23,7 +23,8 @@ def model(spark):
 
 
 def certain_spans(docs, model):
-    return [(row.doc_id, [span[:3] for span in row.personal if span.is_certain]) for row in find_personal_data(docs, model).collect()]
+    rows = find_personal_data(docs, model).collect()
+    return [(row.doc_id, [span[:3] for span in row.personal if span.is_certain]) for row in rows]
 
 
 def test_trees_learn_an_interaction_and_score_alike_in_spark(spark):
@@ -46,7 +47,7 @@ def test_calibration_finds_the_true_odds():
 
 def test_certain_spans_match_a_plain_scan(spark, model):
     draw = random.Random(6)
-    parts = ["a", "_", "@", "b.c", ".", ".", "-", " ", "+", "(", "0", "1", "2.5.", "256", "0007", "4111111111111111", "🚀"]
+    parts = [*"a_@..- +(01🚀", "b.c", "2.5.", "256", "0007", "4111111111111111"]
     rows = [row for row in ODD_ROWS if len(row[1] or "") < 1_000]
     rows += [(100 + number, "".join(draw.choices(parts, k=50))) for number in range(500)]
 
@@ -56,8 +57,8 @@ def test_certain_spans_match_a_plain_scan(spark, model):
 
 
 def test_very_long_runs_take_neither_stack_nor_quadratic_time(spark, model):
-    runs = ["x" * 300_000, "1" * 100_000, "1 " * 30_000, "+1" + " " * 100_000, "a@b" + ".c" * 50_000, "é a@b.c " * 8_000]
-    found = dict(certain_spans(documents(spark, enumerate(runs)), model))
+    runs = ["x" * 300_000, "1" * 100_000, "1 " * 30_000, "+1" + " " * 100_000, "a@b" + ".c" * 50_000]
+    found = dict(certain_spans(documents(spark, enumerate([*runs, "é a@b.c " * 8_000])), model))
     assert [len(found[doc_id]) for doc_id in range(6)] == [0, 0, 0, 0, 1, 8_000]
     assert found[5][-1] == ("email", 63_994, 63_999)
 
@@ -94,7 +95,8 @@ def test_without_examples_only_certain_spans_are_taken(spark, no_docs):
 
 
 def test_the_job_reports_every_document_and_runs_no_python(spark, sample_dir):
-    texts, found = sample_column(sample_dir, "documents", "doc_id", "text"), jobs.personal_data_findings(spark, sample_dir)
+    texts = sample_column(sample_dir, "documents", "doc_id", "text")
+    found = jobs.personal_data_findings(spark, sample_dir)
     rows = found.collect()
     assert_rows([row[:-1] for row in rows], [(key, *base_report(text, PERSONAL_RULES)) for key, text in texts.items()])
     assert all(bool(row.spans) == (any(row[1:5]) or bool(re.search(r"\b\d{16}\b", texts[row.doc_id]))) for row in rows)

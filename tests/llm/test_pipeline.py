@@ -22,7 +22,8 @@ def test_each_stage_does_its_work_on_what_the_one_before_kept(spark, sample_dir,
     mixed = pq.read_table(tmp_path / "source_mix.parquet")
 
     quality, toxic = (sample_column(sample_dir, "labels", "doc_id", name) for name in ("quality", "toxic"))
-    assert sum((doc_id in graded) != (quality[doc_id] and not toxic[doc_id]) for doc_id in quality) < 0.03 * len(quality)
+    misjudged = [doc_id for doc_id in quality if (doc_id in graded) != (quality[doc_id] and not toxic[doc_id])]
+    assert len(misjudged) < 0.03 * len(quality)
     assert distinct.keys() == {row[0] for row in near_duplicate_rows(graded, 0.8) if row[3]} < graded.keys()
     changed = {doc_id for doc_id, text in distinct.items() if scrubbed[doc_id] != text}
     assert changed == {doc_id for doc_id, text in distinct.items() if base_spans(text, SECRET_RULES)} != set()

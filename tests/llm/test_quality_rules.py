@@ -58,7 +58,11 @@ def test_short_texts_are_not_judged_by_their_histograms(spark):
 
 @pytest.mark.parametrize(
     ("left", "right", "distance"),
-    [([0.5, 0.5], [0.5, 0.5], 0), ([1.0, 0.0], [0.0, 1.0], 1), ([1.0, 0.0], [0.5, 0.5], math.sqrt(1.5 - 0.75 * math.log2(3)))],
+    [
+        ([0.5, 0.5], [0.5, 0.5], 0),
+        ([1.0, 0.0], [0.0, 1.0], 1),
+        ([1.0, 0.0], [0.5, 0.5], math.sqrt(1.5 - 0.75 * math.log2(3))),
+    ],
 )
 def test_distance_by_hand(spark, left, right, distance):
     assert_rows(spark.range(1).select(jensen_shannon_distance(F.lit(left), F.lit(right))), [(distance,)])
@@ -71,7 +75,8 @@ def test_without_references_the_base_rules_decide(spark, no_docs):
 
 
 def test_the_job_agrees_with_the_labels_and_runs_no_python(spark, sample_dir):
-    quality, judged = sample_column(sample_dir, "labels", "doc_id", "quality"), jobs.divergence_quality(spark, sample_dir)
-    agrees = [row.kept == quality[row.doc_id] for row in judged.collect() if row.doc_id in quality and row.n_words >= 50]
+    quality = sample_column(sample_dir, "labels", "doc_id", "quality")
+    judged = jobs.divergence_quality(spark, sample_dir).where("n_words >= 50")
+    agrees = [row.kept == quality[row.doc_id] for row in judged.collect() if row.doc_id in quality]
     assert sum(agrees) / len(agrees) > 0.98
     assert not re.search("Python|Pandas|Arrow", physical_plan(judged))

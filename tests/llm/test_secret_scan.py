@@ -15,11 +15,10 @@ from tests.llm.brute_force import SECRET_RULES, base_report, base_spans
 from tests.llm.corpus import ODD_ROWS, documents, sample_column, with_clashes
 from tests.support import assert_rows
 
+combinations = st.sampled_from(["{}{}", "{}{}", "({}|{})", "(?:{})?{}", "(?:{}){{1,2}}{}", "(?i:{}){}"])
 patterns = st.recursive(
     st.sampled_from(["a", "B", "é", "ab", "aba", "Bab", "[ab]", "[^a]", "[A-C]", ".", r"\b", "(?=a)", r"\w"]),
-    lambda inner: st.builds(
-        str.format, st.sampled_from(["{}{}", "{}{}", "({}|{})", "(?:{})?{}", "(?:{}){{1,2}}{}", "(?i:{}){}"]), inner, inner
-    ),
+    lambda inner: st.builds(str.format, combinations, inner, inner),
     max_leaves=6,
 )
 
@@ -48,7 +47,8 @@ def test_only_rules_without_a_mandatory_trigram_scan_everything():
 
 def test_base_spans_match_a_plain_scan(spark):
     draw = random.Random(2)
-    parts = ["Token", "api_key", "ſecret", "toKen", "=", " : ", '"', "'", "abc", "0123456789ab", "AKIA", "ABCD2345", "🚀", " "]
+    parts = ["Token", "api_key", "ſecret", "toKen", "=", " : ", '"', "'"]
+    parts += ["abc", "0123456789ab", "AKIA", "ABCD2345", "🚀", " "]
     rows = ODD_ROWS + [(100 + number, "".join(draw.choices(parts, k=60))) for number in range(300)]
 
     found = find_secrets(with_clashes(documents(spark, rows), "secrets"), BASE_RULES).collect()
@@ -60,7 +60,7 @@ def test_base_spans_match_a_plain_scan(spark):
 
 def test_redaction_hides_values_and_leaves_the_rest(spark):
     texts = {
-        f'﻿🚀 token = "{"ab" * 20}" é': '﻿🚀 token = "[ASSIGN]" é',
+        f'\ufeff🚀 token = "{"ab" * 20}" é': '\ufeff🚀 token = "[ASSIGN]" é',
         f"use ghp_{'X' * 36}, or xoxb-{'7' * 12}": "use [GITHUB], or [SLACK]",
         f"AKIA{'Z' * 16}": "[ACCESS]",
         "db://me:made-up@host/x": "db://me:[LOGIN]@host/x",
@@ -71,7 +71,7 @@ def test_redaction_hides_values_and_leaves_the_rest(spark):
     docs = with_clashes(documents(spark, enumerate(texts)), "secrets")
     redacted = redact_secrets(docs)
     assert redacted.dtypes == docs.dtypes
-    assert_rows(redacted["doc_id", "text", "n_chars"], documents(spark, enumerate(texts.values()))["doc_id", "text", "n_chars"])
+    assert_rows(redacted, with_clashes(documents(spark, enumerate(texts.values())), "secrets"))
 
 
 @pytest.mark.parametrize("operator", [find_secrets, redact_secrets])
