@@ -9,7 +9,8 @@
    blocks again, and any two blocks that meet in an open bucket are compared. So no bucket is capped.
 
 A task estimates similarity from the registers, verifies only the promising pairs, and emits a spanning forest
-rather than pairs. Only the texts of step 3 are shuffled by key, and every step is stored in the shared folder.
+rather than pairs. The texts of step 3 are fetched by a broadcast of their ids or, if those are too many, by one
+shuffle of the corpus. Every step is stored in the shared folder.
 """
 
 from collections.abc import Iterator
@@ -22,13 +23,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetplace.functions.numeric import or_zero, present, varies
+from fleetplace.functions.numeric import or_zero, present, total, varies
 from fleetplace.llm.batches import as_lists, offsets_of, text_blocks
 from fleetplace.llm.components import connected_components
 from fleetplace.llm.expressions import with_fields
 from fleetplace.llm.hyperminhash import REGISTER, Sketcher
-from fleetplace.operators.skew import lookup
-from fleetplace.runtime import materialize, spread
+from fleetplace.operators.skew import Salting, lookup
+from fleetplace.runtime import materialize, releases_scratch, spread
 
 # A component with this many open documents gets blocks of its own, which need no comparing with each other.
 _OWN_BLOCKS_FROM = 32
@@ -59,6 +60,7 @@ class Linking:
         return shared * ratio.denominator >= union * ratio.numerator
 
 
+@releases_scratch
 def near_duplicate_groups(docs: DataFrame, linking: Linking = Linking()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -112,8 +114,8 @@ def sketch_documents(docs: DataFrame, sketcher: Sketcher = Sketcher()) -> DataFr
 
 
 def _components(texts: DataFrame, originals: DataFrame, linking: Linking) -> DataFrame:
-    members = _bucket_members(originals, linking)
-    homes = _homes(members)
+    members, by_bucket = _bucket_members(originals, linking)
+    homes = _homes(members, by_bucket)
     sketched = lookup(originals.select("doc_id", "n_shingles", "registers"), homes, "doc_id")
     candidates = materialize(
         lookup(texts, homes.select("doc_id"), "doc_id")
@@ -126,28 +128,33 @@ def _components(texts: DataFrame, originals: DataFrame, linking: Linking) -> Dat
     components = connected_components(_link(seats.withColumn("component", F.col("doc_id")), candidates, linking))
 
     placed = blocks.join(components, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    open_members = _in_open_buckets(members.select("bucket", "doc_id").join(placed, "doc_id"))
+    open_members = _in_open_buckets(members.select("bucket", "doc_id").join(placed, "doc_id"), by_bucket)
     if open_members.isEmpty():
         return components
     linkable = _linkable(candidates.join(open_members, "doc_id", "left_semi"), linking)
-    seats = _seats_for_the_rest(_in_open_buckets(open_members.join(linkable, "doc_id")), linking)
+    seats = _seats_for_the_rest(_in_open_buckets(open_members.join(linkable, "doc_id"), by_bucket), linking)
     return connected_components(components.union(_link(seats, candidates, linking)))
 
 
-def _bucket_members(originals: DataFrame, linking: Linking) -> DataFrame:
-    """The documents of each shared bucket. A document's ``centrality`` is the total size of its buckets."""
+def _bucket_members(originals: DataFrame, linking: Linking) -> tuple[DataFrame, Salting]:
+    """The documents of each shared bucket, and how to join on buckets, of which a few may be huge.
+
+    A document's ``centrality`` is the total size of its buckets.
+    """
     width = linking.sketcher.band_width(linking.similarity, linking.miss_rate)
     numbers = F.explode(F.sequence(F.lit(0), F.lit(linking.sketcher.buckets // width - 1))).alias("band")
     band = F.substring("registers", F.col("band") * width * REGISTER.itemsize + 1, width * REGISTER.itemsize)
     bands = originals.select("doc_id", "registers", numbers).select(F.xxhash64("band", band).alias("bucket"), "doc_id")
     shared = materialize(bands.groupBy("bucket").count().where(F.col("count") > 1))
     centrality = F.sum("count").over(Window.partitionBy("doc_id")).alias("centrality")
-    return materialize(lookup(bands, shared, "bucket").select("bucket", "doc_id", centrality))
+    by_bucket = Salting.for_counts(shared, shared.agg(total("count")).first()[0])
+    members = by_bucket.join(bands, shared, ["bucket"], "inner").select("bucket", "doc_id", centrality)
+    return materialize(members), by_bucket
 
 
-def _homes(members: DataFrame) -> DataFrame:
-    centres = materialize(members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("centre")))
-    by_document = lookup(members, centres, "bucket").groupBy("doc_id", "centrality")
+def _homes(members: DataFrame, by_bucket: Salting) -> DataFrame:
+    centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "doc_id")).alias("centre"))
+    by_document = by_bucket.join(members, centres, ["bucket"]).groupBy("doc_id", "centrality")
     return materialize(by_document.agg(F.max("centre")["doc_id"].alias("home")))
 
 
@@ -161,10 +168,10 @@ def _cut_into_blocks(rows: DataFrame, group: Column, linking: Linking) -> DataFr
     return cut.select(*rows.columns, block.alias("block"))
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
+def _in_open_buckets(members: DataFrame, by_bucket: Salting) -> DataFrame:
     members = materialize(members)
     spans = members.groupBy("bucket").agg((varies("component") & varies("block")).alias("is_open"))
-    return lookup(members, materialize(spans.where("is_open").select("bucket")), "bucket")
+    return materialize(by_bucket.join(members, spans.where("is_open"), ["bucket"], "semi"))
 
 
 def _linkable(candidates: DataFrame, linking: Linking) -> DataFrame:
@@ -197,9 +204,9 @@ def _seats_for_the_rest(members: DataFrame, linking: Linking) -> DataFrame:
     group = F.xxhash64(F.coalesce("within", "home"), present("within"))
     blocks = materialize(_cut_into_blocks(documents, group, linking).select("doc_id", "component", "within", "block"))
 
-    present_in = members.select("bucket", "doc_id").join(blocks, "doc_id").select("bucket", "block", "within").distinct()
+    visits = members.select("bucket", "doc_id").join(blocks, "doc_id").select("bucket", "block", "within").distinct()
     meetings = (
-        present_in.join(present_in.toDF("bucket", "other_block", "other_within"), "bucket")
+        visits.join(visits.toDF("bucket", "other_block", "other_within"), "bucket")
         .where("block <= other_block AND (within = other_within) IS NOT TRUE")
         .select("block", "other_block")
         .distinct()
