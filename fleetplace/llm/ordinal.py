@@ -89,20 +89,21 @@ def _descend(
     def gaps_of(point: np.ndarray) -> np.ndarray:
         return np.append(point[count], np.exp(np.minimum(point[count + 1 :], 30)))
 
-    def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
-        gaps = gaps_of(point)
-        loss, by_score, by_threshold = _likelihood(standardized @ point[:count], np.cumsum(gaps), levels)
-        return loss, np.append(by_score @ standardized, np.cumsum(by_threshold[::-1])[::-1] * np.append(1, gaps[1:]))
+    # The products are too small for BLAS, whose threads would mostly wait for each other.
+    def likelihood_at(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        return _likelihood(np.einsum("ij,j", standardized, point[:count]), np.cumsum(gaps_of(point)), levels)
 
     point = ahead = np.concatenate([weights * scales, thresholds[:1] - means @ weights, np.log(np.diff(thresholds))])
     rate, streak = 1.0, 0
     for _ in range(_STEPS_PER_ROUND):
-        loss, gradient = loss_and_gradient(ahead)
+        loss, by_score, by_threshold = likelihood_at(ahead)
+        by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, gaps_of(ahead)[1:])
+        gradient = np.append(np.einsum("i,ij", by_score, standardized), by_gap)
         while True:
             moved = ahead - rate * gradient
             moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * shrinkage, 0)
             step = moved - ahead
-            if loss_and_gradient(moved)[0] <= loss + gradient @ step + step @ step / (2 * rate) + 1e-12:
+            if likelihood_at(moved)[0] <= loss + gradient @ step + step @ step / (2 * rate) + 1e-12:
                 break
             rate /= 2
         streak = 0 if step @ (moved - point) < 0 else streak + 1

@@ -54,7 +54,7 @@ _FORMS = [
     (None, ["%## ### ### km", "%###### bytes", "%##.###.### EUR", "%## ### #### USD"], ["total ", "$", *_PLAIN]),
 ]
 _OPENINGS = ["", "^~~~~ ~~ ", "^~~ ~~~~~~ ~~~~ ~~~~~~~ ", "~~~~~~~~ ~~ ~~~~~~~~~~~ ~~~~ ~~~ ~~~~~ "]
-_ENDINGS = ["", ".", ", ~~~ ~~~~.", " ~~~~ ~~~~~~", ".\n^~~~ ~~", "; ~~", '" ~~~~']
+_ENDINGS = ["", ".", ", ~~~ ~~~~.", " ~~~~ ~~~~~~", ".\n^~~~ ~~", "; ~~", '" ~~~~', " %###########"]
 
 
 def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = DEFAULT_SEED) -> DataFrame:
