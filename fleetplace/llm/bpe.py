@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding, as relational queries that DuckDB runs inside each Spark task.
 
-A text is split into words by the tokenizer's pattern. Each distinct word of a block becomes one row per byte. A
+A text is split into words by the tokenizer's pattern. Each word that is new to the task becomes one row per byte. A
 recursive query joins those rows with the merge table and contracts every word's leftmost pair of least rank, until
 no pair is left. Decoding joins the ids with the vocabulary and concatenates them in order. There is no shuffle, and
 the only broadcast is the vocabulary, whose size is checked when it is loaded.
@@ -9,11 +9,9 @@ the only broadcast is the vocabulary, whose size is checked when it is loaded.
 import base64
 import heapq
 import os
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
-from itertools import count
 
 import duckdb
 import numpy as np
@@ -33,9 +31,10 @@ MAX_VOCABULARY = 2**20
 
 # The recursion rewrites a word once per merge. Beyond this many bytes a heap makes the same merges much sooner.
 _LONGEST_RECURSIVE_WORD = 256
-# A word is merged once per block, so larger blocks save work. One query takes only part of a block.
-_BLOCK_BYTES = 2**24
-_ROWS_PER_QUERY = 2**18
+# These bound a task's memory: the text split at once, the rows of one query, and the encoded words that it keeps.
+_BLOCK_BYTES = 2**22
+_ROWS_PER_QUERY = 2**17
+_REMEMBERED_WORDS = 2**20
 
 # A row is a token with its place in the word and the token after it. A merge's rank is the id that it yields.
 CONTRACT_WORDS = """
@@ -49,19 +48,19 @@ WITH RECURSIVE state(word, place, token, follower, is_final) AS (
         CASE WHEN place = best.at - 1 THEN best.rank ELSE follower END,
         best.at IS NULL
     FROM state
-    JOIN (
+    LEFT JOIN (
         SELECT word, (min(rank * 256 + place) >> 8) AS rank, (min(rank * 256 + place) & 255) AS "at"
-        FROM state LEFT JOIN merges USING (token, follower)
+        FROM state JOIN merges USING (token, follower)
         WHERE NOT is_final
         GROUP BY word
     ) AS best USING (word)
-    WHERE place IS DISTINCT FROM best.at
+    WHERE NOT is_final AND place IS DISTINCT FROM best.at
 )
 SELECT word, token FROM state WHERE is_final ORDER BY word, place
 """
 
 JOIN_PIECES = """
-SELECT text, CASE WHEN count(hex) = count(*) THEN unhex(string_agg(hex, '' ORDER BY place)) END AS decoded
+SELECT text, if(count(hex) = count(*), unhex(array_to_string(list(hex ORDER BY place), '')), NULL) AS decoded
 FROM token_rows LEFT JOIN pieces USING (token)
 GROUP BY text
 """
@@ -105,7 +104,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def step(codec: _Codec, batches: Iterator[pa.Array]) -> Iterator[dict[str, pa.Array]]:
-        return ({"token_ids": codec.encode(texts)} for texts in text_blocks(batches, _BLOCK_BYTES))
+        return ({"token_ids": ids} for ids in codec.encode(batches))
 
     return _apply(docs, "text", vocabulary, step, "token_ids array<int>")
 
@@ -126,10 +125,7 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``decode(encode(docs))`` in one Python worker per task instead of two."""
 
     def step(codec: _Codec, batches: Iterator[pa.Array]) -> Iterator[dict[str, pa.Array]]:
-        for texts in text_blocks(batches, _BLOCK_BYTES):
-            ids = codec.encode(texts)
-            for rows in ranges(pc.list_value_length(ids).to_numpy(), _ROWS_PER_QUERY):
-                yield {"token_ids": ids[rows], "decoded": codec.decode(ids[rows])}
+        return ({"token_ids": ids, "decoded": codec.decode(ids)} for ids in codec.encode(batches))
 
     return _apply(docs, "text", vocabulary, step, "token_ids array<int>, decoded binary")
 
@@ -151,24 +147,28 @@ class _Codec:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str, merges: pa.Table):
         self._ranks = ranks
+        ids = pa.array(ranks.values(), pa.int32())
+        # A word that is a token stays whole, whether or not merges would reach it. So these are known from the start.
+        self._known_words, self._known_tokens = pa.array([*ranks], pa.binary()), as_lists(ids, np.ones(len(ids), int))
         self._split = regex.compile(pattern).findall
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         # The queries name the small side of each join last; the planner knows no sizes for Arrow or recursive input.
         self._database.execute("SET disabled_optimizers = 'join_order,build_side_probe_side'")
         self._database.from_arrow(merges).create("merges")
-        pieces = {"token": pa.array(ranks.values(), pa.int32()), "hex": [piece.hex() for piece in ranks]}
+        pieces = {"token": ids, "hex": [piece.hex() for piece in ranks]}
         self._database.from_arrow(pa.table(pieces)).create("pieces")
 
     def close(self) -> None:
         self._database.close()
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        numbers = defaultdict(count().__next__)
-        spelled = [np.fromiter(map(numbers.__getitem__, self._split(text.as_py())), np.int32) for text in texts]
-        tokens = self._encode_words([word.encode() for word in numbers])
-        encoded = [tokens.take(words).flatten() for words in spelled]
-        return as_lists(pa.concat_arrays(encoded), [len(ids) for ids in encoded])
+    def encode(self, batches: Iterator[pa.Array]) -> Iterator[pa.ListArray]:
+        for texts in text_blocks(batches, _BLOCK_BYTES):
+            distinct, words, counts = self._split_words(texts)
+            tokens, first_words = self._tokens_of(distinct), offsets_of(counts)
+            for rows in ranges(counts, _ROWS_PER_QUERY):
+                spelled = tokens.take(words[first_words[rows.start] : first_words[rows.stop]])
+                yield pa.ListArray.from_arrays(spelled.offsets.take(offsets_of(counts[rows])), spelled.values)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
@@ -180,19 +180,35 @@ class _Codec:
             decoded[rows.start + found["text"].to_numpy()] = found["decoded"].to_numpy()
         return pa.array(decoded, pa.binary())
 
-    def _encode_words(self, words: Sequence[bytes]) -> pa.ListArray:
-        """The tokens of each word. A word that is a token stays whole, whether or not merges would reach it."""
-        spellings = pa.array(words, pa.binary())
-        sizes = pc.binary_length(spellings).to_numpy()
-        whole = np.fromiter((self._ranks.get(word, -1) for word in words), np.int32, len(words))
+    def _split_words(self, texts: pa.Array) -> tuple[pa.BinaryArray, pa.Array, np.ndarray]:
+        """The distinct words, the number of every word among them, and how many words each text has."""
+        split = pa.chunked_array(
+            [
+                pa.array([self._split(text) for text in some.to_pylist()], pa.list_(pa.string()))
+                for some in text_blocks([texts], _ROWS_PER_QUERY)
+            ]
+        )
+        words = pc.list_flatten(split).dictionary_encode().combine_chunks()
+        return words.dictionary.cast(pa.binary()), words.indices, pc.list_value_length(split).to_numpy()
+
+    def _tokens_of(self, words: pa.BinaryArray) -> pa.ListArray:
+        """The tokens of distinct words. Those met first are remembered, since they include the frequent ones."""
+        places = pc.index_in(self._known_words, words)
+        is_new = np.ones(len(words), bool)
+        is_new[known := places.drop_null().to_numpy()] = False
+        sizes = pc.binary_length(words).to_numpy()
         is_long = sizes > _LONGEST_RECURSIVE_WORD
-        known, short, long = map(np.flatnonzero, (whole >= 0, (whole < 0) & ~is_long, (whole < 0) & is_long))
-        parts = [
-            as_lists(whole[known], np.ones(len(known), int)),
-            *(self._contract(spellings.take(short[rows])) for rows in ranges(sizes[short], _ROWS_PER_QUERY)),
-            pa.array([_contract_by_heap(words[word], self._ranks) for word in long], pa.list_(pa.int32())),
+        short, long = np.flatnonzero(is_new & ~is_long), np.flatnonzero(is_new & is_long)
+        by_heap = [_contract_by_heap(word, self._ranks) for word in words.take(long).to_pylist()]
+        contracted = [
+            *(self._contract(words.take(short[rows])) for rows in ranges(sizes[short], _ROWS_PER_QUERY)),
+            pa.array(by_heap, pa.list_(pa.int32())),
         ]
-        return pa.concat_arrays(parts).take(np.argsort(np.concatenate([known, short, long])))
+        tokens = pa.concat_arrays([self._known_tokens.filter(places.is_valid()), *contracted])
+        if len(self._known_words) < _REMEMBERED_WORDS:
+            self._known_words = pa.concat_arrays([self._known_words, words.take(short), words.take(long)])
+            self._known_tokens = pa.concat_arrays([self._known_tokens, *contracted])
+        return tokens.take(np.argsort(np.concatenate([known, short, long])))
 
     def _contract(self, words: pa.BinaryArray) -> pa.ListArray:
         sizes = pc.binary_length(words).to_numpy()
