@@ -25,8 +25,10 @@ def write_report(report: DataFrame, folder: str) -> DataFrame:
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
-    """One row of four sections per report file, whether it is indented or on one line."""
-    return spark.read.schema(REPORT).options(**_JSON, multiLine=True, mode="FAILFAST").json(path)
+    """One row of four sections per report file, whether it is indented or on one line. A damaged one is an error."""
+    texts = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")
+    complaint = F.assert_true("is_readable", F.format_string("%s is not one complete JSON object.", "report_id"))
+    return parse_archive(texts.toDF("report_id", "report_json")).where(complaint.isNull()).select(*REPORT.names)
 
 
 def is_json_object(text: Column | str) -> Column:

@@ -1,6 +1,7 @@
 """What keeps jobs working on a cluster: split hot keys, checked broadcasts, narrow scans and shared folders."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetplace import runtime
 from fleetplace.operators import jobs as operator_jobs
-from fleetplace.operators.skew import NO_SALTING, Salting
+from fleetplace.operators.skew import NO_SALTING, Salting, lookup
 from fleetplace.plans import jobs as plan_jobs
 from tests.support import assert_rows, physical_plan
 
@@ -49,6 +50,16 @@ def test_only_small_rows_are_broadcast(spark, size, strategy):
     assert joined.count() == size
 
 
+@pytest.mark.usefixtures("large_tables")
+@pytest.mark.parametrize(("most_rows", "is_shuffled"), [(10, False), (9, True)])
+def test_a_lookup_is_broadcast_only_within_its_bound(spark, monkeypatch, most_rows, is_shuffled):
+    monkeypatch.setattr("fleetplace.operators.skew.MAX_BROADCAST_ROWS", most_rows)
+    records = spark.range(30_000).select(F.least("id", F.lit(5)).alias("id"))
+    joined = lookup(records, spark.range(10).withColumn("twice", 2 * F.col("id")), "id")
+    assert ("SortMergeJoin" in physical_plan(joined)) == is_shuffled
+    assert_rows(joined.where("id >= 4").groupBy("twice").count(), [(8, 1), (10, 29_995)])
+
+
 @pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize(
     ("job", "most_shuffles"),
@@ -82,6 +93,23 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(runtime.shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
+def test_an_operator_leaves_only_its_result_in_the_shared_folder(spark):
+    shared = Path(runtime.shared_folder(spark).removeprefix("file:"))
+    start = runtime.materialize(spark.range(3))
+    before = set(shared.iterdir())
+
+    @runtime.releases_scratch
+    def double_thrice(rows):
+        stored = runtime.RollingTable()
+        for _ in range(3):
+            rows = stored.replace(rows.withColumn("id", 2 * F.col("id")))
+            assert len(set(shared.iterdir()) - before) == 1
+        return rows
+
+    assert_rows(double_thrice(start), [(0,), (8,), (16,)])
+    assert len(set(shared.iterdir()) ^ before) == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

@@ -154,6 +154,15 @@ def test_an_indented_report_file_round_trips(spark, tmp_path):
     assert report_files.write_report(report, str(tmp_path)).collect() == report.collect()
 
 
+def test_a_report_file_is_read_like_an_archived_text(spark, tmp_path):
+    (tmp_path / "nameless.json").write_text('{"control_metrics": {"strategy": NaN}}')
+    assert report_files.read_report(spark, str(tmp_path)).first().control_metrics.strategy is None
+    # This file is deliberately corrupted.
+    (tmp_path / "damaged.json").write_text("{} junk")
+    with pytest.raises(Exception, match="damaged.json is not one complete JSON object"):
+        report_files.read_report(spark, str(tmp_path)).collect()
+
+
 def test_a_field_of_the_wrong_type_costs_only_that_field(spark):
     text = json.dumps({"control_metrics": {"total_cost": "high", "avg_latency_ms": 2}, "improvements": [1]})
     reports = report_files.parse_archive(table(spark, "experiment_reports", [(1, text)]))
