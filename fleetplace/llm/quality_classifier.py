@@ -49,7 +49,7 @@ def fit_quality_model(
     counts once, with its lowest grade. A unit of weight costs as much as ``penalty`` nats of total log-likelihood.
     """
     graded = ratings.where(present("doc_id", "grade")).groupBy("doc_id").agg(F.min("grade").cast("long").alias("grade"))
-    drawn = graded.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(random_key(seed, "ratings", "doc_id"))
+    drawn = docs.select("doc_id").join(graded, "doc_id").distinct().orderBy(random_key(seed, "ratings", "doc_id"))
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn.limit(max_examples)), "doc_id")
 
     @F.arrow_udf("columns array<int>, values array<float>")
