@@ -8,7 +8,7 @@ All of it is Spark expressions. The texts are read twice and never shuffled.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -33,7 +33,7 @@ _RARER_CLASSES = {
 _CLASSES = len(_RARER_CLASSES) + 3
 _WINDOW_WORDS = 3
 _UNLABELLED = "und"
-_REFERENCES = "array<struct<lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>>>"
+_REFERENCE = "struct<lang: string, class_shares: array<double>, words: array<string>, word_shares: array<double>>"
 
 
 @dataclass(frozen=True)
@@ -153,7 +153,9 @@ def fit_references(
     ]
 
 
-def judge(profiles: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()) -> DataFrame:
+def judge(
+    profiles: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
+) -> DataFrame:
     """Add ``base_failed``, ``kept``, and the ``nearest_lang`` with its ``char_distance`` and ``word_distance``.
 
     The declared language plays no part, so a wrong label costs no document. The last three are null for a text
@@ -191,7 +193,7 @@ def judge(profiles: DataFrame, references: Sequence[LanguageReference], rules: Q
             **{name: to[name] for name in ("nearest_lang", "char_distance", "word_distance")},
         )
 
-    options = F.transform(constant([asdict(reference) for reference in references], _REFERENCES), distances)
+    options = F.transform(constant(list(map(asdict, references)), f"array<{_REFERENCE}>"), distances)
     return with_fields(profiles, let(F.when(F.col("n_words") > 0, nearest(options)), verdict))
 
 
@@ -231,28 +233,40 @@ def _class_shares() -> Column:
 
 def _word_shares(words: Column) -> Column:
     def share(word: Column) -> Column:
-        return or_zero(F.get("common_counts", F.array_position("common_words", word).cast("int") - 1)) / F.col("n_words")
+        place = F.array_position("common_words", word).cast("int") - 1
+        return or_zero(F.get("common_counts", place)) / F.col("n_words")
 
     return F.transform(words, share)
 
 
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting puts equal windows side by side."""
+    """How many words lie in a window that occurs twice or more.
 
-    def window_and_start(_: Column, start: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, start + step) for step in range(_WINDOW_WORDS)), start)
+    Sorting puts equal windows side by side. Their hashes are sorted first, which is cheap, and then the words
+    themselves of the few windows that share a hash.
+    """
+
+    def window_at(start: Column) -> list[Column]:
+        return [F.get(words, start + step) for step in range(_WINDOW_WORDS)]
 
-    def covered(entries: Column, windows: Column) -> Column:
-        def is_repeated(_: Column, at: Column) -> Column:
-            return (F.get(windows, at) == F.get(windows, at - 1)) | (F.get(windows, at) == F.get(windows, at + 1))
+    first_words = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
+    hashed = F.transform(first_words, lambda _, start: F.shiftleft(F.xxhash64(*window_at(start)), 32) + start)
+    colliding = _recurring(hashed, lambda entry: F.shiftright(entry, 32))
+    suspects = F.transform(colliding, lambda entry: F.pmod(entry, 2**32).cast("int"))
+    spelled = F.transform(suspects, lambda start: F.concat_ws(" ", *window_at(start), start))
+    repeated = _recurring(spelled, lambda entry: F.substring_index(entry, " ", _WINDOW_WORDS))
+    starts = F.transform(repeated, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+    places = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1)))
+    return F.size(F.array_distinct(places))
 
-        starts = F.transform(F.filter(entries, is_repeated), lambda entry: F.substring_index(entry, " ", -1).cast("int"))
-        places = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + _WINDOW_WORDS - 1)))
-        return F.size(F.array_distinct(places))
 
-    def of_entries(entries: Column) -> Column:
-        windows = F.transform(entries, lambda entry: F.substring_index(entry, " ", _WINDOW_WORDS))
-        return let(windows, lambda own: covered(entries, own))
+def _recurring(entries: Column, key_of: Callable[[Column], Column]) -> Column:
+    """The entries whose key another one has too. The key must be what they sort by first."""
 
-    first_words = F.slice(words, 1, F.greatest(F.size(words) - _WINDOW_WORDS + 1, F.lit(0)))
-    return let(F.sort_array(F.transform(first_words, window_and_start)), of_entries)
+    def with_equal_neighbour(ordered: Column, keys: Column) -> Column:
+        return F.filter(ordered, lambda _, at: F.get(keys, at).isin(F.get(keys, at - 1), F.get(keys, at + 1)))
+
+    return let(
+        F.sort_array(entries),
+        lambda ordered: let(F.transform(ordered, key_of), lambda keys: with_equal_neighbour(ordered, keys)),
+    )
