@@ -14,18 +14,20 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithmic in the longest path. Each is a combining aggregate and joins that allow for a hub, and is stored.
     """
     one, other = links.columns
-    stored_edges, stored_lowest = RollingTable(), RollingTable()
-
-    def with_lowest(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-        edges = stored_edges.replace(edges.where(F.col("doc_id") != F.col("component")).distinct())
-        return edges, stored_lowest.replace(edges.groupBy("doc_id").agg(F.min("component").alias("lowest")))
-
     edges = links.select(F.greatest(one, other).alias("doc_id"), F.least(one, other).alias("component"))
+    stored_edges, stored_lowest, is_small_star = RollingTable(), RollingTable(), False
     while True:
-        edges, lowest = with_lowest(edges)
+        edges = stored_edges.replace(edges.where(F.col("doc_id") != F.col("component")).distinct())
+        lowest = stored_lowest.replace(edges.groupBy("doc_id").agg(F.min("component").alias("lowest")))
         onward = lookup(edges, lowest.withColumnRenamed("doc_id", "component"), "component", "left")
-        if onward.agg(F.count("*"), F.count("lowest")).first() == (lowest.count(), 0):
+        num_edges, has_chains = onward.agg(F.count("*"), F.count("lowest") > 0).first()
+        has_forks = num_edges > lowest.count()
+        if not has_chains and not has_forks:
             return edges
-        edges, lowest = with_lowest(onward.select("doc_id", F.coalesce("lowest", "component").alias("component")))
-        both_ends = F.explode(F.array("doc_id", "component")).alias("doc_id")
-        edges = lookup(edges, lowest, "doc_id").select(both_ends, F.col("lowest").alias("component"))
+        # The small star unites an id's smaller neighbours, and the large star shortens chains. They take turns.
+        is_small_star = has_forks and not (has_chains and is_small_star)
+        if is_small_star:
+            both_ends = F.explode(F.array("doc_id", "component")).alias("doc_id")
+            edges = lookup(edges, lowest, "doc_id").select(both_ends, F.col("lowest").alias("component"))
+        else:
+            edges = onward.select("doc_id", F.coalesce("lowest", "component").alias("component"))

@@ -5,8 +5,9 @@
 3. Each other one is sent to a *home*: the most central document of its buckets. A home's documents are cut into
    blocks of bounded size, and a task links one block and its home. This joins up a family of any size in linear time.
 4. A bucket that still spans several components and blocks is *open*. Of its documents, those with too many
-   shingles of their own can have no link, which rules out texts that merely share a passage. The rest are cut into
-   blocks again, and any two blocks that meet in an open bucket are compared. So no bucket is capped.
+   shingles of their own can have no link, which rules out texts that merely share a passage, and copies with too
+   many edits. The rest are cut into blocks again, and any two blocks that meet in an open bucket are compared. So
+   no bucket is capped.
 
 A task estimates similarity from the registers, verifies only the promising pairs, and emits a spanning forest
 rather than pairs. The texts of step 3 are fetched by a broadcast of their ids or, if those are too many, by one
@@ -89,7 +90,8 @@ def near_duplicate_groups(docs: DataFrame, linking: Linking = Linking()) -> Data
 def drop_near_duplicates(docs: DataFrame, linking: Linking = Linking()) -> DataFrame:
     """The documents that ``near_duplicate_groups`` keeps, with all their columns. Of a repeated id one row stays."""
     verdicts = near_duplicate_groups(docs, linking).where(present("doc_id"))
-    special = materialize(verdicts.groupBy("doc_id", "kept").count().where(~F.col("kept") | (F.col("count") > 1)))
+    by_id = verdicts.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("count"))
+    special = materialize(by_id.where(~F.col("kept") | (F.col("count") > 1)))
     kept = lookup(docs, special.select("doc_id"), "doc_id", "left_anti")
     repeated = special.where("kept").select("doc_id")
     if not repeated.isEmpty():
@@ -123,7 +125,7 @@ def _components(texts: DataFrame, originals: DataFrame, linking: Linking) -> Dat
         .join(sketched, "doc_id")
         .withColumn("n_bytes", F.octet_length("text"))
     )
-    blocks = _cut_into_blocks(candidates.select("doc_id", "home", "n_bytes"), F.col("home"), linking)
+    blocks = _cut_into_blocks(candidates.select("doc_id", "home", "n_bytes", "n_shingles"), F.col("home"), linking)
     seats = blocks.select(F.col("block").alias("task"), F.explode(F.array("doc_id", "home")).alias("doc_id")).distinct()
     components = connected_components(_link(seats.withColumn("component", F.col("doc_id")), candidates, linking))
 
@@ -131,8 +133,14 @@ def _components(texts: DataFrame, originals: DataFrame, linking: Linking) -> Dat
     open_members = _in_open_buckets(members.select("bucket", "doc_id").join(placed, "doc_id"), by_bucket)
     if open_members.isEmpty():
         return components
-    linkable = _linkable(candidates.join(open_members, "doc_id", "left_semi"), linking)
-    seats = _seats_for_the_rest(_in_open_buckets(open_members.join(linkable, "doc_id"), by_bucket), linking)
+    unshared = _unshared_shingles(candidates.join(open_members, "doc_id", "left_semi"), linking.sketcher)
+    # At best, a partner has all the other shingles and is no larger than that takes, or than the bucket's smallest.
+    own = or_zero("unshared")
+    shareable = F.col("n_shingles") - own
+    linkable = open_members.join(unshared, "doc_id", "left").where(
+        linking.is_link(shareable, own + F.greatest(shareable, F.col("least_shingles")))
+    )
+    seats = _seats_for_the_rest(_in_open_buckets(linkable.drop("least_shingles"), by_bucket), linking)
     return connected_components(components.union(_link(seats, candidates, linking)))
 
 
@@ -169,30 +177,30 @@ def _cut_into_blocks(rows: DataFrame, group: Column, linking: Linking) -> DataFr
 
 
 def _in_open_buckets(members: DataFrame, by_bucket: Salting) -> DataFrame:
+    """The members of the buckets that span several components and blocks, with the bucket's ``least_shingles``."""
     members = materialize(members)
-    spans = members.groupBy("bucket").agg((varies("component") & varies("block")).alias("is_open"))
-    return materialize(by_bucket.join(members, spans.where("is_open"), ["bucket"], "semi"))
+    is_open, least = varies("component") & varies("block"), F.min("n_shingles").alias("least_shingles")
+    buckets = members.groupBy("bucket").agg(is_open.alias("is_open"), least).where("is_open").drop("is_open")
+    return materialize(by_bucket.join(members, buckets, ["bucket"], "inner"))
 
 
-def _linkable(candidates: DataFrame, linking: Linking) -> DataFrame:
-    """The ids of the documents that have enough shingles in common with all the others together for a link."""
+def _unshared_shingles(candidates: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """For each document that has any, the number of its shingles that no other of these documents has."""
 
     @F.arrow_udf("array<bigint>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for sets in map(linking.sketcher.shingle_sets, text_blocks(batches)):
+        for sets in map(sketcher.shingle_sets, text_blocks(batches)):
             yield as_lists(np.concatenate(sets).view(np.int64), [len(own) for own in sets])
 
-    unshared = (
+    return (
         spread(candidates.select("doc_id", "text"), "doc_id")
         .select("doc_id", F.explode_outer(shingles("text")).alias("shingle"))
         .groupBy("shingle")
         .agg(F.min("doc_id").alias("doc_id"), varies("doc_id").alias("is_shared"))
         .where(~F.col("is_shared"))
         .groupBy("doc_id")
-        .count()
+        .agg(F.count("*").alias("unshared"))
     )
-    counted = candidates.select("doc_id", "n_shingles").join(unshared, "doc_id", "left")
-    return counted.where(linking.is_link(F.col("n_shingles") - or_zero("count"), F.col("n_shingles"))).select("doc_id")
 
 
 def _seats_for_the_rest(members: DataFrame, linking: Linking) -> DataFrame:

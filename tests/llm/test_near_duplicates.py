@@ -23,7 +23,7 @@ def numbered_words(start, stop):
 def edited(text, edits, draw):
     words = text.split()
     for place in draw.sample(range(len(words)), edits):
-        words[place] = f"edit{draw.randrange(3)}"
+        words[place] = f"edit{draw.randrange(draw.choice([2, 10**6]))}"
     return " ".join(words)
 
 
