@@ -75,31 +75,35 @@ def fit_language_model(
     The share ``smoothing`` of each language's probability is spread evenly over the buckets. Unlike a fixed
     pseudo-count, this does not hand unseen n-grams to the language with the least training text.
     """
-    labelled = docs.where(present("lang") & F.col("text").rlike(_LETTER)).select("lang", "text")
-    most = MAX_MODEL_CELLS >> hashing.bits
-    documents = dict(sorted(labelled.groupBy("lang").count().take(most + 1)))
-    if len(documents) > most:
+    labelled, buckets = docs.where(present("lang")).select("lang", "text"), 1 << hashing.bits
+    most = MAX_MODEL_CELLS // buckets
+    names = sorted(row.lang for row in labelled.select("lang").distinct().take(most + 1))
+    if len(names) > most:
         raise ValueError(f"More than {most} languages do not fit a broadcast with {hashing.bits} bits; use fewer bits.")
-    languages, buckets = list(documents), 1 << hashing.bits
+    # After a language's buckets comes one more cell, which counts its documents.
+    width = buckets + 1
 
     def count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = {}
         for batch in batches:
             for lang in batch["lang"].unique().to_pylist():
-                own = counts.setdefault(lang, np.zeros(buckets, np.int64))
+                own = counts.setdefault(lang, np.zeros(width, np.int64))
                 for texts in text_blocks([batch["text"].filter(pc.equal(batch["lang"], lang))]):
+                    own[-1] += len(texts)
                     for _, _, entries in hashing.sparse_rows(texts):
-                        own += np.bincount(entries, minlength=buckets)
+                        own += np.bincount(entries, minlength=width)
         for lang, own in counts.items():
             filled = np.flatnonzero(own)
-            yield pa.record_batch({"cell": languages.index(lang) * buckets + filled, "count": own[filled]})
+            yield pa.record_batch({"cell": names.index(lang) * width + filled, "count": own[filled]})
 
-    cells = labelled.mapInArrow(count_ngrams, "cell bigint, count bigint").groupBy("cell").sum("count").toArrow()
-    counts = np.zeros((len(languages), buckets), np.float32)
+    partial_counts = labelled.where(F.col("text").rlike(_LETTER)).mapInArrow(count_ngrams, "cell bigint, count bigint")
+    cells, counts = partial_counts.groupBy("cell").sum("count").toArrow(), np.zeros((len(names), width), np.float32)
     counts.reshape(-1)[cells[0].to_numpy()] = cells[1].to_numpy()
-    probabilities = (1 - smoothing) * counts / counts.sum(axis=1, keepdims=True) + smoothing / buckets
-    priors = np.array([count / sum(documents.values()) for count in documents.values()])
-    return LanguageModel(languages, np.log(priors), np.log(probabilities), hashing)
+    learned = np.flatnonzero(counts[:, -1])
+    ngrams, documents = counts[learned, :-1], counts[learned, -1].astype(float)
+    probabilities = (1 - smoothing) * ngrams / ngrams.sum(axis=1, keepdims=True) + smoothing / buckets
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel([names[row] for row in learned], log_priors, np.log(probabilities), hashing)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
