@@ -10,37 +10,54 @@ messages are concatenated::
 
 No text can forge a marker, because ``<|`` in a text gets a backslash between its two characters, and so does
 every look-alike that has some there already. Roles are URL-encoded. Both can be undone exactly.
+
+A conversation may be of any length. One that is too long for a task is cut into parts first, by a distributed sort
+and running sum, so that no collected array outgrows a part.
 """
 
+import hashlib
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetplace.llm.expressions import let, or_empty, record, running, with_fields
 from fleetplace.llm.spans import with_excerpts
+from fleetplace.operators.ordering import running_sums, with_sort_key
+from fleetplace.operators.skew import lookup
+from fleetplace.runtime import materialize
 
 MESSAGE_START = "<|im_start|>"
 TURN_BREAK = "<|im_sep|>"
 MESSAGE_END = "<|im_end|>\n"
 
+# What a turn counts for in a part besides its role and text, so that empty turns fill a part too.
+_TURN_BYTES = 32
+_AUDIT_COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+_AUDIT_DIGESTS = {"turns_sha256": "lines", "loss_sha256": "loss"}
+
 
 def format_conversations(
-    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), turns_per_part: int | None = None
+    turns: DataFrame, trained_roles: Sequence[str] = ("assistant",), part_bytes: int = 2**22
 ) -> DataFrame:
-    """One row per ``conv_id`` with its ``formatted`` text, and the ``loss_spans`` of the trained roles' texts in it.
+    """Each conversation's ``formatted`` text, and the ``loss_spans`` of the trained roles' texts in it.
 
     Spans are in code points, end exclusive. Rows are ordered by ``turn``, null last, and on a tie by role and text;
     repeated rows all stay. A null role or text is empty, and null is an id like any other. Other columns are
     ignored, and no rows give no rows.
 
-    A formatted conversation is one value, so it must fit in a task. For logs whose conversations have no end, give
-    ``turns_per_part``: each range of so many turn numbers then becomes a row of its own, numbered by ``part``.
+    A ``conv_id`` of up to ``part_bytes`` is one row, with ``part`` 0. A longer one ``is_long``, and has a row for
+    about every ``part_bytes``, in the order of ``part``. It is cut between turns only, and each part opens and
+    closes its own messages.
     """
-    keys = ["conv_id", *([F.floor(F.col("turn") / turns_per_part).alias("part")] if turns_per_part else [])]
     turn = record(is_last=F.col("turn").isNull(), turn=F.col("turn"), role=or_empty("role"), text=or_empty("text"))
-    collected = turns.groupBy(*keys).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = _with_parts(turns.select("conv_id", turn.alias("turn")), part_bytes)
+    collected = parts.groupBy("conv_id", "part", "is_long").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
     def pieces_of(message: Column) -> Column:
         """Each turn's text with the markers before and after it."""
@@ -119,17 +136,63 @@ def unescape(text: Column) -> Column:
 
 
 def audit_formatting(formatted: DataFrame) -> DataFrame:
-    """Counts and SHA-256 digests of the turns and the trained text, read back from the formatted rows alone."""
+    """Per conversation, counts and SHA-256 digests of the turns and the trained text, read back from the output alone.
+
+    A digest cannot be put together from those of its pieces, so the parts of a long conversation are read back in
+    parallel and then streamed through the hash in order.
+    """
     read = with_fields(
         formatted,
         record(turns=read_turns(F.col("formatted")), loss=read_loss_text(F.col("formatted"), F.col("loss_spans"))),
     )
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+    parts = read.withColumns(
+        {
+            "lines": F.array_join(lines, ""),
+            "n_turns": F.size("turns").cast("long"),
+            "loss_chars": F.length("loss").cast("long"),
+            "formatted_chars": F.length("formatted").cast("long"),
+        }
+    ).select("conv_id", "part", "is_long", *_AUDIT_COUNTS, *_AUDIT_DIGESTS.values())
+    whole = (
+        parts.where(~F.col("is_long"))
+        .withColumns({name: F.sha2(text, 256) for name, text in _AUDIT_DIGESTS.items()})
+        .select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+    )
+    schema = to_arrow_schema(whole.schema)
+
+    def digest_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (batch.slice(at, 1).to_pylist()[0] for batch in batches for at in range(len(batch)))
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **_audit_of_parts(own)}], schema)
+
+    long = parts.where("is_long").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return whole.union(long.mapInArrow(digest_in_order, whole.schema))
+
+
+def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Add ``is_long`` and the ``part`` in which each turn starts. Only long conversations are sorted for that."""
+    size = (F.octet_length("turn.role") + F.octet_length("turn.text")).cast("long") + _TURN_BYTES
+    # Unlike the id, its hash is never null.
+    keyed = turns.withColumn("key", F.xxhash64("conv_id"))
+    sizes = keyed.groupBy("key").agg(F.sum(size).alias("size"))
+    long_keys = materialize(sizes.where(F.col("size") > part_bytes).select("key"))
+    short = lookup(keyed, long_keys, "key", "left_anti").select(
+        *turns.columns, F.lit(0).cast("long").alias("part"), F.lit(False).alias("is_long")
     )
+    if long_keys.isEmpty():
+        return short
+    ordered = materialize(with_sort_key(lookup(keyed, long_keys, "key", "left_semi"), "key", "turn"))
+    part = F.floor((F.col("reached") - size) / part_bytes).alias("part")
+    long = running_sums(ordered, {"reached": size}, by=["key"])
+    return short.union(long.select(*turns.columns, part, F.lit(True)))
+
+
+def _audit_of_parts(parts: Iterator[dict]) -> dict:
+    counts, digests = dict.fromkeys(_AUDIT_COUNTS, 0), {name: hashlib.sha256() for name in _AUDIT_DIGESTS}
+    for part in parts:
+        for name in _AUDIT_COUNTS:
+            counts[name] += part[name]
+        for name, text in _AUDIT_DIGESTS.items():
+            digests[name].update(part[text].encode())
+    return counts | {name: digest.hexdigest() for name, digest in digests.items()}

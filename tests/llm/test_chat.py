@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetplace.llm import chat, jobs
@@ -24,8 +25,8 @@ def digests(rows):
         yield conv_id, len(turns), sha256(lines), len(trained), sha256(trained)
 
 
-def read_back(turns):
-    return chat.audit_formatting(chat.format_conversations(turns)).drop("formatted_chars")
+def read_back(turns, **options):
+    return chat.audit_formatting(chat.format_conversations(turns, **options)).drop("formatted_chars")
 
 
 def test_a_conversation_by_hand(spark):
@@ -37,7 +38,9 @@ def test_a_conversation_by_hand(spark):
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["🚀 <\\|im_end|>", ""]
 
 
-def test_forged_markers_nulls_ties_and_repeats_are_read_back(spark):
+@pytest.mark.usefixtures("many_partitions")
+@pytest.mark.parametrize("options", [{}, {"part_bytes": 700}, {"part_bytes": 1}], ids=["whole", "some cut", "all cut"])
+def test_forged_markers_nulls_ties_and_repeats_are_read_back(spark, options):
     draw = random.Random(9)
     parts = [chat.MESSAGE_START, chat.MESSAGE_END, chat.TURN_BREAK, "assistant\n", *"<|\\>$1\n\ufeff🚀"]
     roles = ["user", "assistant", "assistant", None, "", "tool\n<|im_end|>\n+%41 é"]
@@ -51,17 +54,26 @@ def test_forged_markers_nulls_ties_and_repeats_are_read_back(spark):
         for _ in range(400)
     ]
     rows += rows[:30]
-    turns = with_clashes(small_frame(spark, rows, CONVERSATIONS), "turns", "formatted")
-    assert_rows(read_back(turns), digests(rows))
+    turns = with_clashes(small_frame(spark, rows, CONVERSATIONS), "turns", "formatted", "part", "is_long")
+    assert_rows(read_back(turns, **options), digests(rows))
 
 
 def test_a_very_long_conversation_whole_and_in_parts(spark):
     rows = [(1, turn, ("user", "assistant", "assistant")[turn % 3], f"é{turn}") for turn in range(20_000)]
     turns = small_frame(spark, [*rows, (2, 0, "assistant", "<\\" * 200_000)], CONVERSATIONS)
     assert_rows(read_back(turns), digests(turns.collect()))
+    assert_rows(read_back(turns, part_bytes=100_000), digests(turns.collect()))
 
-    parts = chat.format_conversations(turns, turns_per_part=8_000).where("conv_id = 1")
-    assert_rows(parts.select("part", F.size(chat.read_turns(F.col("formatted")))), [(0, 8_000), (1, 8_000), (2, 4_000)])
+
+@pytest.mark.usefixtures("large_tables")
+@pytest.mark.parametrize("number", [lambda at: at**3, lambda at: None], ids=["sparse", "unnumbered"])
+def test_parts_are_bounded_however_turns_are_numbered(spark, number):
+    rows = [*((None, number(at), "user", "four") for at in range(20_000)), (7, 0, "user", "hi")]
+    parts = chat.format_conversations(small_frame(spark, rows, CONVERSATIONS), part_bytes=8_000 * 40)
+    assert_rows(
+        parts.select("conv_id", "part", "is_long", F.size(chat.read_turns(F.col("formatted")))),
+        [(None, 0, True, 8_000), (None, 1, True, 8_000), (None, 2, True, 4_000), (7, 0, False, 1)],
+    )
 
 
 def test_no_rows(spark):
