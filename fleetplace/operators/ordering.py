@@ -5,7 +5,7 @@ order, and the key's high bits cut a group into *blocks*. One small window runs
 another within each block, so no task sees more than a block's rows or one row per block.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,12 +30,35 @@ def with_sort_key(rows: DataFrame, *order: Column | str) -> DataFrame:
 
 def running_sums(rows: DataFrame, amounts: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Add, under each name, the sum of its amount over this row and the earlier rows of its group."""
-    return _running(rows, amounts, by, F.sum, lambda before, within: or_zero(before) + within)
+    return running_aggregates(rows, amounts, by, F.sum, lambda before, within: or_zero(before) + within)
 
 
 def running_minima(rows: DataFrame, values: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
     """Add, under each name, the least of its value over this row and the earlier rows of its group."""
-    return _running(rows, values, by, F.min, F.least)
+    return running_aggregates(rows, values, by, F.min, F.least)
+
+
+def running_aggregates(
+    rows: DataFrame, values: Mapping[str, Column], by: Sequence[str], aggregate: Callable, combine: Callable
+) -> DataFrame:
+    """The same for any associative ``aggregate``.
+
+    ``combine`` joins its result over the earlier blocks, which is null for the first, with that within the block.
+    """
+    blocked = _with_block(rows, SORTED_BLOCK_BITS)
+    block = [*by, "_block"]
+    earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    within_block = Window.partitionBy(*block).orderBy(SORT_KEY).rowsBetween(Window.unboundedPreceding, 0)
+    carried = (
+        blocked.groupBy(*block)
+        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
+        .select(*block, *(aggregate(name).over(earlier_blocks).alias(f"_before_{name}") for name in values))
+    )
+    results = [
+        combine(F.col(f"_before_{name}"), aggregate(value).over(within_block)).alias(name)
+        for name, value in values.items()
+    ]
+    return blocked.join(carried, block).select(*rows.columns, *results)
 
 
 def nth_sort_key(rows: DataFrame, by: str, position: Column, block_bits: int = SORTED_BLOCK_BITS) -> DataFrame:
@@ -76,20 +99,3 @@ def exact_median(rows: DataFrame, column: str) -> DataFrame:
 
 def _with_block(rows: DataFrame, block_bits: int) -> DataFrame:
     return rows.withColumn("_block", F.shiftright(SORT_KEY, block_bits))
-
-
-def _running(rows: DataFrame, values: Mapping[str, Column], by: Sequence[str], aggregate, combine) -> DataFrame:
-    blocked = _with_block(rows, SORTED_BLOCK_BITS)
-    block = [*by, "_block"]
-    earlier_blocks = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    within_block = Window.partitionBy(*block).orderBy(SORT_KEY).rowsBetween(Window.unboundedPreceding, 0)
-    carried = (
-        blocked.groupBy(*block)
-        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .select(*block, *(aggregate(name).over(earlier_blocks).alias(f"_before_{name}") for name in values))
-    )
-    results = [
-        combine(F.col(f"_before_{name}"), aggregate(value).over(within_block)).alias(name)
-        for name, value in values.items()
-    ]
-    return blocked.join(carried, block).select(*rows.columns, *results)
