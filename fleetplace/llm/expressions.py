@@ -43,6 +43,11 @@ def record(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
+def wide_hash(*values: Column | str) -> Column:
+    """A 128-bit hash, as a struct of its ``high`` and ``low`` half. Billions of keys would collide in 64 bits."""
+    return record(high=F.xxhash64(*values), low=F.xxhash64(F.lit("low"), *values))
+
+
 def array_total(values: Column, data_type: str = "long") -> Column:
     """The sum of an array."""
     return F.aggregate(values, F.lit(0).cast(data_type), lambda total, value: total + value)
