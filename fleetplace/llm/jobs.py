@@ -7,19 +7,24 @@ from fleetplace.llm import (
     bpe,
     chat,
     language_id,
+    line_dedup,
     mixing,
     near_duplicates,
     neighbours,
     pii,
+    prefix_trie,
     quality_classifier,
     quality_rules,
     secret_scan,
+    vector_codes,
 )
-from fleetplace.llm.expressions import is_held_out
+from fleetplace.llm.expressions import is_held_out, or_empty
 from fleetplace.llm.pii_candidates import BASE_GENERATORS
 from fleetplace.llm.pii_examples import made_up_examples
 from fleetplace.llm.spans import span_report
 from fleetplace.llm.tables import Corpus
+from fleetplace.operators.skew import lookup
+from fleetplace.runtime import materialize
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_BUDGET = 1.5
@@ -104,3 +109,34 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str, similarity: float
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format every conversation as one training text, with the spans of the assistant's words."""
     return chat.format_conversations(Corpus(spark, data_dir).conversations)
+
+
+def conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every opening that conversations share once: list the nodes of their trie, each with its last turn."""
+    turns = Corpus(spark, data_dir).conversations
+    return prefix_trie.build_trie(turns).with_texts(turns)
+
+
+def embedding_codes(
+    spark: SparkSession, data_dir: str, parts: int = 16, entries: int = 64, rounds: int = 2
+) -> DataFrame:
+    """Compress every embedding to one byte a part; report its code, its error and that of all with its label."""
+    embeddings = Corpus(spark, data_dir).embeddings
+    codebooks = vector_codes.fit_codebooks(embeddings, parts, entries, rounds)
+    compressed = vector_codes.compress(embeddings, codebooks)
+    # In a struct, a null label joins like any other. A sum that 64 bits cannot hold is null.
+    codes = materialize(compressed.select("vec_id", "code", "error", F.struct("label").alias("label")))
+    label_error = F.when(F.count("error") == F.count("*"), F.try_sum("error")).alias("label_error")
+    return lookup(codes, materialize(codes.groupBy("label").agg(label_error)), "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(codebooks.sha256).alias("codebooks_sha256"),
+    )
+
+
+def line_digests(spark: SparkSession, data_dir: str, min_documents: int = line_dedup.MIN_DOCUMENTS) -> DataFrame:
+    """Drop the lines that many documents share; report each document's lines and a digest of what stays."""
+    cleaned = line_dedup.drop_shared_lines(Corpus(spark, data_dir).documents, min_documents)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(or_empty("text"), 256).alias("kept_sha256"))

@@ -1,6 +1,7 @@
 """Slow, plain versions of the operators, to hold their results against."""
 
 import hashlib
+import math
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
@@ -71,6 +72,74 @@ def nearest_rows(vectors, query_ids, k=10):
     return rows
 
 
+def without_shared_lines(rows, min_documents, min_chars=1):
+    """For rows of an id and a text: the id, the text that stays, its lines before, and how many were dropped."""
+
+    def key_of(line):
+        return line.strip(" \t\n\x0b\x0c\r").translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+
+    holders = defaultdict(set)
+    for doc_id, text in rows:
+        for line in (text or "").split("\n"):
+            holders[key_of(line)].add(text if doc_id is None else doc_id)
+    shared = {key for key, own in holders.items() if len(key) >= min_chars and len(own) >= min_documents}
+    for doc_id, text in rows:
+        lines = (text or "").split("\n")
+        kept = [line for line in lines if key_of(line) not in shared]
+        yield doc_id, text and "\n".join(kept), len(lines), len(lines) - len(kept)
+
+
+def nearest_entry(point, codebook):
+    """The least squared distance from an entry, and the first entry that has it."""
+    return min((sum((a - b) ** 2 for a, b in zip(point, own, strict=True)), at) for at, own in enumerate(codebook))
+
+
+def product_codes(vectors, parts=16, entries=64, rounds=2):
+    """For vectors in the order of their ids: the final codebooks, and each vector's code and error."""
+    width = math.ceil(max(map(len, vectors)) / parts)
+
+    def part_of(vector, part):
+        own = math.ceil(len(vector) / parts)
+        return ([math.floor(256 * value) for value in vector[part * own : (part + 1) * own]] + [0] * width)[:width]
+
+    codebooks, assigned = [], []
+    for part in range(parts):
+        points = [part_of(vector, part) for vector in vectors]
+        codebook = points[:entries]
+        for _ in range(rounds):
+            members = defaultdict(list)
+            for point in points:
+                members[nearest_entry(point, codebook)[1]].append(point)
+            for at, own in members.items():
+                codebook[at] = [sum(values) // len(own) for values in zip(*own, strict=True)]
+        codebooks.append(codebook)
+        assigned.append([nearest_entry(point, codebook) for point in points])
+    by_vector = zip(*assigned, strict=True)
+    return codebooks, [(bytes(at for _, at in own), sum(distance for distance, _ in own)) for own in by_vector]
+
+
+def trie_rows(conversations):
+    """For lists of (role, text) by id, each node: its id and depth, its parent's id, four counts, and its ends."""
+    nodes = [{"members": [], "children": {}, "depth": 0, "size": 0, "parent": None}]
+    for conv_id, turns in sorted(conversations.items()):
+        node = nodes[0]
+        node["members"].append(conv_id)
+        for depth, turn in enumerate(turns, start=1):
+            if turn not in node["children"]:
+                size = len(turn[1].encode())
+                nodes.append({"members": [], "children": {}, "depth": depth, "size": size, "parent": node})
+                node["children"][turn] = nodes[-1]
+            node = node["children"][turn]
+            node["members"].append(conv_id)
+    for node in reversed(nodes if conversations else []):
+        members, children = node["members"], node["children"].values()
+        node["leaves"] = sum(child["leaves"] for child in children) or 1
+        node["saved"] = sum(child["saved"] for child in children) + (len(members) - 1) * node["size"]
+        ends = ",".join(str(member) for member in members if len(conversations[member]) == node["depth"])
+        counts = len(members), len(children), node["leaves"], node["saved"]
+        yield members[0], node["depth"], node["parent"] and node["parent"]["members"][0], *counts, sha256(ends)
+
+
 def passes_luhn(value):
     digits = [int(digit) for digit in re.findall("[0-9]", value)][::-1]
     return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits)) % 10 == 0
