@@ -36,6 +36,12 @@ def owners_of(sizes: np.ndarray | list[int]) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
+def spans_of(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The indexes of several runs, each with its start and size, laid end to end."""
+    offsets = offsets_of(sizes)
+    return np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)
+
+
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray | list[int]) -> pa.ListArray:
     """Runs laid end to end as one list each."""
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)

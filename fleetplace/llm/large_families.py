@@ -1,0 +1,170 @@
+"""Exact links within families of similar documents that are too large for one task, such as a site's templated pages.
+
+Shingles that exactly the same documents hold are interchangeable, so they become one *feature*, weighted by their
+number. A page of a template is then a dozen features in place of its text, and all overlaps stay exact.
+
+A crowded group is split by a prefix filter that is applied again and again. With features ordered rarest first, two
+linked documents must share one before either has passed over more weight than a link allows. So a document joins one
+subgroup for each feature that could be the next it shares, and takes along only the features after that one. A group
+is split while that lowers what has to be shuffled, and what is left is compared in pairs of blocks of bounded size.
+"""
+
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from fleetplace.functions.numeric import total, varies
+from fleetplace.llm.batches import offsets_of, owners_of, spans_of
+from fleetplace.llm.expressions import record, running
+from fleetplace.operators.skew import lookup
+from fleetplace.runtime import materialize, releases_scratch, spread, stack
+
+# A split has to leave at most this share of the shuffle, which keeps the rounds logarithmic.
+_WORTHWHILE = 0.9
+
+
+def is_similar(shared, union, similarity: Fraction):
+    """Whether sets with these counts, arrays or columns, are similar enough. Integers keep a tie exact."""
+    return shared * similarity.denominator >= union * similarity.numerator
+
+
+@releases_scratch
+def link_families(members: DataFrame, shingles: DataFrame, similarity: Fraction, block_features: int) -> DataFrame:
+    """Pairs of components, enough to connect all that have similar documents in the same family.
+
+    ``members`` have a ``doc_id``, ``family``, ``component`` and ``n_shingles``, and ``shingles`` a row with the first
+    three for each ``shingle`` of theirs. A block holds about ``block_features`` features.
+    """
+    groups, settled, links = _profiles(members, shingles), [], []
+    smallest = F.min(F.struct("n_shingles", "component")).alias("smallest")
+    while True:
+        sizes = groups.groupBy("group").agg(*_block_counts(block_features), smallest).where(F.col("cost") > 0)
+        sized = materialize(lookup(groups, materialize(sizes), "group"))
+        crowded = sized.where(F.col("blocks") > 1)
+        split = materialize(
+            _subgroups(crowded, similarity)
+            .groupBy("parent", "parent_cost", "group")
+            .agg(*_block_counts(block_features))
+            .groupBy(F.col("parent").alias("group"), "parent_cost")
+            .agg(F.sum("cost").alias("cost"))
+            .where(F.col("cost") <= _WORTHWHILE * F.col("parent_cost"))
+            .select("group")
+        )
+        settled.append(lookup(sized, split, "group", "left_anti"))
+        if split.isEmpty():
+            return stack([*links, _link_blocks(stack(settled), similarity)])
+        parents = lookup(crowded, split, "group", "left_semi")
+        # Two documents that are linked without sharing a further feature are both linked with the smallest as well.
+        union = F.col("n_shingles") + F.col("smallest.n_shingles") - F.col("agreed")
+        is_linked = is_similar(F.col("agreed"), union, similarity)
+        links.append(parents.where(is_linked).select(F.col("component").alias("doc_id"), "smallest.component"))
+        groups = _subgroups(parents, similarity).drop("parent", "parent_cost")
+
+
+def _profiles(members: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Each document in its family's ``group``, with the ``features`` that it shares with another component.
+
+    ``agreed`` is the weight that the whole group is known to share, and ``is_main`` marks the largest component.
+    """
+    held = materialize(shingles.select("doc_id", "component", F.xxhash64("family", "shingle").alias("shingle")))
+    holders = F.count("*").alias("holders"), F.bit_xor(F.xxhash64("doc_id")).alias("holders_hash")
+    features = materialize(
+        held.groupBy("shingle")
+        .agg(*holders, varies("component").alias("is_shared"))
+        .where("is_shared")
+        .groupBy("holders", "holders_hash")
+        .agg(F.min("shingle").alias("shingle"), F.count("*").alias("weight"))
+    )
+    rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "weight")))
+    listed = F.transform(rarest_first, lambda feature: feature.dropFields("holders")).alias("features")
+    profiles = lookup(held, features, "shingle").groupBy("doc_id").agg(listed)
+    largest = F.max(F.struct("count", "component"))["component"].alias("main")
+    mains = materialize(members.groupBy("family", "component").count().groupBy("family").agg(largest))
+    return (
+        lookup(members, mains, "family")
+        .join(profiles, "doc_id")
+        .withColumns({"is_main": F.col("component") == F.col("main"), "agreed": F.lit(0).cast("long")})
+        .select(F.col("family").alias("group"), "doc_id", "component", "is_main", "n_shingles", "agreed", "features")
+        .transform(materialize)
+    )
+
+
+def _block_counts(block_features: int) -> list[Column]:
+    """Aggregates: a group's ``blocks``, the ``outer_blocks`` outside its main component, and its shuffle ``cost``."""
+    load = F.size("features") + 1
+    inner, outer = total(load, where=F.col("is_main")), total(load, where=~F.col("is_main"))
+    outer_blocks = F.ceil(outer / block_features)
+    blocks = F.when(inner + outer > block_features, outer_blocks + F.ceil(inner / block_features)).otherwise(1)
+    cost = inner.cast("double") * outer_blocks + outer.cast("double") * F.greatest(blocks - 1, F.lit(1))
+    return [
+        blocks.alias("blocks"),
+        outer_blocks.alias("outer_blocks"),
+        F.when(varies("component"), cost).otherwise(0).alias("cost"),
+    ]
+
+
+def _subgroups(rows: DataFrame, similarity: Fraction) -> DataFrame:
+    """Each row once for every feature that could be the next that it shares with a linked document of its group."""
+
+    def allows_link(remaining: Column) -> Column:
+        shared = F.col("agreed") + remaining
+        return is_similar(shared, F.col("n_shingles") + F.greatest("smallest.n_shingles", shared) - shared, similarity)
+
+    remaining = F.reverse(running(F.reverse("features.weight")))
+    feature = F.col("features")[F.col("at")]
+    return rows.select("*", F.posexplode(F.filter(remaining, allows_link)).alias("at", "remaining")).select(
+        F.col("group").alias("parent"),
+        F.col("cost").alias("parent_cost"),
+        F.xxhash64("group", feature["shingle"]).alias("group"),
+        "doc_id",
+        "component",
+        "is_main",
+        "n_shingles",
+        (F.col("agreed") + feature["weight"]).alias("agreed"),
+        F.slice("features", F.col("at") + 2, F.size("features")).alias("features"),
+    )
+
+
+def _link_blocks(rows: DataFrame, similarity: Fraction) -> DataFrame:
+    """A task for a group of one block, and else for any two of its blocks but those of the main component."""
+    blocks, outer_blocks, draw = F.col("blocks"), F.col("outer_blocks"), F.xxhash64("doc_id")
+    is_inner = F.col("is_main") & (blocks > 1)
+    block = F.when(is_inner, outer_blocks + F.pmod(draw, blocks - outer_blocks)).otherwise(F.pmod(draw, outer_blocks))
+    others = F.sequence(F.lit(0), F.when(is_inner, outer_blocks).otherwise(blocks) - 1)
+    task = record(group=F.col("group"), one=F.least("block", "other"), another=F.greatest("block", "other"))
+    seated = (
+        rows.select("*", block.alias("block"), F.explode(others).alias("other"))
+        .where((F.col("block") != F.col("other")) | (blocks == 1))
+        .select(task.alias("task"), "component", "n_shingles", "agreed", "features")
+    )
+
+    def link_task(task_rows: pa.Table) -> pa.Table:
+        before = task_rows["component"].to_numpy()
+        after = _merge_components(task_rows, similarity)
+        return pa.table({"doc_id": before[before != after], "component": after[before != after]})
+
+    return spread(seated, "task").groupBy("task").applyInArrow(link_task, "doc_id bigint, component bigint")
+
+
+def _merge_components(rows: pa.Table, similarity: Fraction) -> np.ndarray:
+    """Each row's component once linked rows share the lesser. Links into the largest are found from the other end."""
+    components, sizes, agreed = (rows[name].to_numpy().copy() for name in ("component", "n_shingles", "agreed"))
+    lists = rows["features"].combine_chunks()
+    counts, (features, weights) = lists.value_lengths().to_numpy(), map(np.asarray, lists.flatten().flatten())
+    _, numbers, holder_counts = np.unique(features, return_inverse=True, return_counts=True)
+    holders, first_holders = owners_of(counts)[np.argsort(numbers)], offsets_of(holder_counts)
+    _, first_rows, members = np.unique(components, return_index=True, return_counts=True)
+    in_largest, first_features = first_rows[members.argmax()], offsets_of(counts)
+    for row in range(len(rows)):
+        if components[row] != components[in_largest]:
+            own = slice(first_features[row], first_features[row + 1])
+            met = holder_counts[numbers[own]]
+            others = holders[spans_of(first_holders[numbers[own]], met)]
+            shared = agreed + np.bincount(others, np.repeat(weights[own], met), len(rows)).astype(np.int64)
+            linked = np.append(components[is_similar(shared, sizes[row] + sizes - shared, similarity)], components[row])
+            if linked.min() < linked.max():
+                components[np.isin(components, linked)] = linked.min()
+    return components

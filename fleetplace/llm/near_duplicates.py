@@ -3,11 +3,12 @@
 1. Every text is sketched. Texts with the same set of shingles become one *original*, however many they are.
 2. Bands of the originals' registers are hashed into buckets. Originals that share none are done.
 3. Each other one is sent to a *home*: the most central document of its buckets. A home's documents are cut into
-   blocks of bounded size, and a task links one block and its home. This joins up a family of any size in linear time.
+   blocks of bounded size, and a task links one block and its home. This joins up any number of copies in linear time.
 4. A bucket that still spans several components and blocks is *open*. Of its documents, those with too many
    shingles of their own can have no link, which rules out texts that merely share a passage, and copies with too
-   many edits. The rest are cut into blocks again, and any two blocks that meet in an open bucket are compared. So
-   no bucket is capped.
+   many edits.
+5. The open buckets tie the rest into *families*. One that fits a block is one more task. A larger one is linked
+   exactly by ``large_families``, without its texts. So no bucket is capped, and no text is shuffled once per partner.
 
 A task estimates similarity from the registers, verifies only the promising pairs, and emits a spanning forest
 rather than pairs. The texts of step 3 are fetched by a broadcast of their ids or, if those are too many, by one
@@ -29,11 +30,12 @@ from fleetplace.llm.batches import as_lists, offsets_of, text_blocks
 from fleetplace.llm.components import connected_components
 from fleetplace.llm.expressions import with_fields
 from fleetplace.llm.hyperminhash import REGISTER, Sketcher
+from fleetplace.llm.large_families import is_similar, link_families
 from fleetplace.operators.skew import Salting, lookup
 from fleetplace.runtime import materialize, releases_scratch, spread
 
-# A component with this many open documents gets blocks of its own, which need no comparing with each other.
-_OWN_BLOCKS_FROM = 32
+# So many features of a large family take the place of one document in a block.
+_FEATURES_PER_DOCUMENT = 128
 
 
 @dataclass(frozen=True)
@@ -55,10 +57,10 @@ class Linking:
         if not 0 < self.similarity <= 1:
             raise ValueError("The similarity must be above 0 and at most 1.")
 
-    def is_link(self, shared, union):
-        """Whether sets with these counts, arrays or columns, are similar enough. Integers keep a tie exact."""
-        ratio = Fraction(self.similarity).limit_denominator(10**6)
-        return shared * ratio.denominator >= union * ratio.numerator
+    @property
+    def ratio(self) -> Fraction:
+        """The similarity as a ratio of small integers."""
+        return Fraction(self.similarity).limit_denominator(10**6)
 
 
 @releases_scratch
@@ -67,7 +69,8 @@ def near_duplicate_groups(docs: DataFrame, linking: Linking = Linking()) -> Data
 
     The component is the least id that chains of links reach, and that document is kept. A text that is null or
     has no word is linked with nothing, and so is a row without an id; both are kept. An id must stand for one
-    text, and its repeated rows get the same result. Other columns are ignored, and no rows give no rows.
+    text, and its repeated rows get the same result. A text of any length is compared whole. Other columns are ignored,
+    and no rows give no rows.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     sketches = materialize(sketch_documents(texts, linking.sketcher).drop("text"))
@@ -125,7 +128,7 @@ def _components(texts: DataFrame, originals: DataFrame, linking: Linking) -> Dat
         .join(sketched, "doc_id")
         .withColumn("n_bytes", F.octet_length("text"))
     )
-    blocks = _cut_into_blocks(candidates.select("doc_id", "home", "n_bytes", "n_shingles"), F.col("home"), linking)
+    blocks = _cut_into_blocks(candidates.select("doc_id", "home", "n_bytes", "n_shingles"), linking)
     seats = blocks.select(F.col("block").alias("task"), F.explode(F.array("doc_id", "home")).alias("doc_id")).distinct()
     components = connected_components(_link(seats.withColumn("component", F.col("doc_id")), candidates, linking))
 
@@ -133,15 +136,17 @@ def _components(texts: DataFrame, originals: DataFrame, linking: Linking) -> Dat
     open_members = _in_open_buckets(members.select("bucket", "doc_id").join(placed, "doc_id"), by_bucket)
     if open_members.isEmpty():
         return components
-    unshared = _unshared_shingles(candidates.join(open_members, "doc_id", "left_semi"), linking.sketcher)
+    unshared = _unshared_shingles(_shingles(candidates.join(open_members, "doc_id", "left_semi"), linking.sketcher))
     # At best, a partner has all the other shingles and is no larger than that takes, or than the bucket's smallest.
     own = or_zero("unshared")
     shareable = F.col("n_shingles") - own
     linkable = open_members.join(unshared, "doc_id", "left").where(
-        linking.is_link(shareable, own + F.greatest(shareable, F.col("least_shingles")))
+        is_similar(shareable, own + F.greatest(shareable, F.col("least_shingles")), linking.ratio)
     )
-    seats = _seats_for_the_rest(_in_open_buckets(linkable.drop("least_shingles"), by_bucket), linking)
-    return connected_components(components.union(_link(seats, candidates, linking)))
+    rest = _in_open_buckets(linkable.drop("least_shingles", "least_component"), by_bucket)
+    if rest.isEmpty():
+        return components
+    return connected_components(components.union(_link_rest(rest, candidates, linking)))
 
 
 def _bucket_members(originals: DataFrame, linking: Linking) -> tuple[DataFrame, Salting]:
@@ -166,36 +171,43 @@ def _homes(members: DataFrame, by_bucket: Salting) -> DataFrame:
     return materialize(by_document.agg(F.max("centre")["doc_id"].alias("home")))
 
 
-def _cut_into_blocks(rows: DataFrame, group: Column, linking: Linking) -> DataFrame:
-    """Add a ``block``, which holds rows of one group only, and of a large group only a part."""
-    grouped = rows.withColumn("group", group)
+def _blocks_needed(linking: Linking) -> Column:
+    """Aggregate: the number of blocks that a group's documents fill."""
     share = F.greatest("n_bytes", F.lit(linking.block_bytes // linking.block_documents))
-    parts = grouped.groupBy("group").agg(F.ceil(F.sum(share) / linking.block_bytes).alias("parts"))
-    cut = lookup(grouped, materialize(parts.where(F.col("parts") > 1)), "group", "left")
-    block = F.xxhash64("group", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
-    return cut.select(*rows.columns, block.alias("block"))
+    return F.ceil(F.sum(share) / linking.block_bytes).alias("parts")
+
+
+def _cut_into_blocks(rows: DataFrame, linking: Linking) -> DataFrame:
+    """Add a ``block``, which holds rows of one home only, and of a large home only a part."""
+    large = materialize(rows.groupBy("home").agg(_blocks_needed(linking)).where(F.col("parts") > 1))
+    block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
+    return lookup(rows, large, "home", "left").select(*rows.columns, block.alias("block"))
 
 
 def _in_open_buckets(members: DataFrame, by_bucket: Salting) -> DataFrame:
-    """The members of the buckets that span several components and blocks, with the bucket's ``least_shingles``."""
+    """The members of the buckets that span several components and blocks, with their least size and component."""
     members = materialize(members)
-    is_open, least = varies("component") & varies("block"), F.min("n_shingles").alias("least_shingles")
-    buckets = members.groupBy("bucket").agg(is_open.alias("is_open"), least).where("is_open").drop("is_open")
-    return materialize(by_bucket.join(members, buckets, ["bucket"], "inner"))
+    least = F.min("n_shingles").alias("least_shingles"), F.min("component").alias("least_component")
+    buckets = members.groupBy("bucket").agg((varies("component") & varies("block")).alias("is_open"), *least)
+    return materialize(by_bucket.join(members, buckets.where("is_open").drop("is_open"), ["bucket"], "inner"))
 
 
-def _unshared_shingles(candidates: DataFrame, sketcher: Sketcher) -> DataFrame:
-    """For each document that has any, the number of its shingles that no other of these documents has."""
+def _shingles(candidates: DataFrame, sketcher: Sketcher, *kept: str) -> DataFrame:
+    """One row for each document and ``shingle`` of its text."""
 
     @F.arrow_udf("array<bigint>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for sets in map(sketcher.shingle_sets, text_blocks(batches)):
             yield as_lists(np.concatenate(sets).view(np.int64), [len(own) for own in sets])
 
+    texts = spread(candidates.select("doc_id", *kept, "text"), "doc_id")
+    return texts.select("doc_id", *kept, F.explode_outer(shingles("text")).alias("shingle"))
+
+
+def _unshared_shingles(shingles: DataFrame) -> DataFrame:
+    """For each document that has any, the number of its shingles that no other of these documents has."""
     return (
-        spread(candidates.select("doc_id", "text"), "doc_id")
-        .select("doc_id", F.explode_outer(shingles("text")).alias("shingle"))
-        .groupBy("shingle")
+        shingles.groupBy("shingle")
         .agg(F.min("doc_id").alias("doc_id"), varies("doc_id").alias("is_shared"))
         .where(~F.col("is_shared"))
         .groupBy("doc_id")
@@ -203,25 +215,23 @@ def _unshared_shingles(candidates: DataFrame, sketcher: Sketcher) -> DataFrame:
     )
 
 
-def _seats_for_the_rest(members: DataFrame, linking: Linking) -> DataFrame:
-    """A task for any two blocks that meet in a bucket, unless both lie within the same component."""
-    documents = materialize(members.select("doc_id", "home", "n_bytes", "component").distinct())
-    large = materialize(documents.groupBy("component").count().where(F.col("count") >= _OWN_BLOCKS_FROM))
-    within = F.when(present("count"), F.col("component"))
-    documents = lookup(documents, large, "component", "left").withColumn("within", within)
-    group = F.xxhash64(F.coalesce("within", "home"), present("within"))
-    blocks = materialize(_cut_into_blocks(documents, group, linking).select("doc_id", "component", "within", "block"))
-
-    visits = members.select("bucket", "doc_id").join(blocks, "doc_id").select("bucket", "block", "within").distinct()
-    meetings = (
-        visits.join(visits.toDF("bucket", "other_block", "other_within"), "bucket")
-        .where("block <= other_block AND (within = other_within) IS NOT TRUE")
-        .select("block", "other_block")
-        .distinct()
-    )
-    either = F.explode(F.array_distinct(F.array("block", "other_block"))).alias("block")
-    tasks = meetings.select(F.xxhash64("block", "other_block").alias("task"), either)
-    return tasks.join(blocks, "block").select("task", "doc_id", "component")
+def _link_rest(open_members: DataFrame, candidates: DataFrame, linking: Linking) -> DataFrame:
+    """The links within each family: the components that chains of open buckets tie together."""
+    families = connected_components(open_members.select("component", "least_component")).toDF("component", "family")
+    documents = open_members.select("doc_id", "component", "n_shingles", "n_bytes").distinct()
+    documents = lookup(documents, families, "component", "left").withColumn("family", F.coalesce("family", "component"))
+    documents = materialize(documents)
+    sizes = documents.groupBy("family").agg(_blocks_needed(linking))
+    large = materialize(sizes.where(F.col("parts") > 1).select("family"))
+    seats = lookup(documents, large, "family", "left_anti").select(F.col("family").alias("task"), "doc_id", "component")
+    links = _link(seats, candidates, linking)
+    if large.isEmpty():
+        return links
+    members = lookup(documents, large, "family", "left_semi")
+    texts = candidates.select("doc_id", "text").join(members, "doc_id")
+    shingles = _shingles(texts, linking.sketcher, "family", "component")
+    block_features = _FEATURES_PER_DOCUMENT * linking.block_documents
+    return links.union(link_families(members, shingles, linking.ratio, block_features))
 
 
 def _link(seats: DataFrame, candidates: DataFrame, linking: Linking) -> DataFrame:
@@ -242,7 +252,7 @@ def _merge_components(rows: pa.Table, linking: Linking, least_estimate: float) -
     """Each row's component once linked rows share the lesser. Rows that are connected already are not compared."""
     components, sizes = rows["component"].to_numpy().copy(), rows["n_shingles"].to_numpy()
     registers = np.frombuffer(b"".join(rows["registers"].to_numpy()), REGISTER).reshape(len(rows), -1)
-    sets = None
+    sets, ratio = None, linking.ratio
     for row in range(len(rows) - 1):
         others = row + 1 + np.flatnonzero(components[row + 1 :] != components[row])
         estimates = linking.sketcher.estimate(registers[row], sizes[row], registers[others], sizes[others])
@@ -250,7 +260,7 @@ def _merge_components(rows: pa.Table, linking: Linking, least_estimate: float) -
         if not len(others):
             continue
         sets = sets or _ShingleSets(linking.sketcher.shingle_sets(rows["text"].combine_chunks()))
-        linked = components[[row, *others[linking.is_link(*sets.overlaps(row, others))]]]
+        linked = components[[row, *others[is_similar(*sets.overlaps(row, others), ratio)]]]
         components[np.isin(components, linked)] = linked.min()
     return components
 

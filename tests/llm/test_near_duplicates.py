@@ -1,6 +1,8 @@
 """Groups of near duplicates equal those from comparing all pairs."""
 
 import random
+from fractions import Fraction
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pytest
 from fleetplace.llm import jobs
 from fleetplace.llm.components import connected_components
 from fleetplace.llm.hyperminhash import Sketcher
+from fleetplace.llm.large_families import link_families
 from fleetplace.llm.near_duplicates import Linking, drop_near_duplicates, near_duplicate_groups
 from fleetplace.runtime import small_frame
 from tests.llm.brute_force import least_reachable, near_duplicate_rows, shingles_of
@@ -69,6 +72,39 @@ def test_families_chains_and_shared_passages_in_tiny_blocks(spark, monkeypatch):
     assert_rows(found, near_duplicate_rows(texts, 0.85))
 
 
+@pytest.mark.parametrize(("values", "similarity"), [(6, 0.85), (40, 0.72), (2, 0.95)])
+def test_pages_of_one_template_are_linked_as_by_all_pairs(spark, values, similarity):
+    draw, words = random.Random(values), numbered_words(0, 300).split()
+
+    def page():
+        filled = [f"{word}={draw.randrange(values)}" if at % 23 == 10 else word for at, word in enumerate(words)]
+        return " ".join(filled[: draw.choice([300, 300, 300, 295])])
+
+    texts = {doc_id: page() for doc_id in range(700)}
+    expected = near_duplicate_rows(texts, similarity)
+    found = near_duplicate_groups(documents(spark, texts.items()), Linking(similarity, block_documents=4))
+    assert_rows(found, expected)
+    assert 1 < len({row[2] for row in expected}) < len(texts)
+
+
+@pytest.mark.usefixtures("large_tables")
+@pytest.mark.parametrize("block_features", [20, 10_000])
+def test_large_families_lose_no_link_however_they_are_split(spark, block_features):
+    draw = random.Random(5)
+    pieces = [range(100 * at, 100 * at + draw.choice([1, 2, 5])) for at in range(40)]
+    cores = [range(-size, 0) for size in (12, 30, 34, 70)]
+    sets = {at: {*draw.choice(cores)}.union(*draw.sample(pieces, draw.randrange(1, 5))) for at in range(300)}
+    known = {at: at if at > 40 else 0 for at in sets}
+    names = "doc_id bigint, family bigint, component bigint"
+    members = small_frame(spark, [(at, 7, known[at], len(sets[at])) for at in sets], f"{names}, n_shingles long")
+    held = small_frame(spark, [(at, 7, known[at], one) for at in sets for one in sets[at]], f"{names}, shingle long")
+
+    links = link_families(members, held, Fraction(4, 5), block_features).collect()
+
+    pairs = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
+    assert least_reachable(sets, [*known.items(), *links]) == least_reachable(sets, [*known.items(), *pairs])
+
+
 def test_odd_rows_short_texts_and_a_tie_at_the_threshold(spark):
     more = ["One  TWO", "one two\n", "two one", "É", "é", None, "", *(numbered_words(0, n) for n in (24, 21, 18))]
     rows = [*ODD_ROWS, *enumerate(more, start=100), (None, "one two")]
