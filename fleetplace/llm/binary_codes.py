@@ -4,25 +4,32 @@ Codes are learned by iterative quantization (Gong and Lazebnik), and searched by
 Punjani and Fleet).
 """
 
+import io
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from fleetplace.llm.batches import offsets_of
+from fleetplace.llm.batches import offsets_of, spans_of
 
 _MOST_AXES = 64
 _ROTATION_STEPS = 10
+# So many vectors of the sample are paired with their nearest, to see how much of that distance the axes show.
+_TRIAL_QUERIES = 256
 
 
 @dataclass(frozen=True)
 class BinaryCoder:
-    """A code is the signs of a centred vector's principal components under several learned rotations."""
+    """A code is the signs of a centred vector's principal components under several learned rotations.
+
+    ``visible`` is the share of their distance that hardly any two neighbours exceed along those axes.
+    """
 
     mean: np.ndarray
     axes: np.ndarray
     rotations: np.ndarray
+    visible: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, rotations: int, seed: int) -> "BinaryCoder":
@@ -37,7 +44,17 @@ class BinaryCoder:
                 left, _, right = np.linalg.svd(part.T @ np.sign(part @ rotation))
                 rotation = left @ right
             learned.append(rotation)
-        return cls(mean, axes.copy(), np.hstack(learned))
+        return cls(mean, axes.copy(), np.hstack(learned), _visible_share(np.unique(centred, axis=0), axes))
+
+    def to_bytes(self) -> bytes:
+        """The coder as a value for a table."""
+        np.savez(buffer := io.BytesIO(), **vars(self))
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> "BinaryCoder":
+        """The inverse of ``to_bytes``."""
+        return cls(**np.load(io.BytesIO(stored)))
 
     @property
     def bits(self) -> int:
@@ -49,25 +66,27 @@ class BinaryCoder:
         components = (vectors - self.mean) @ self.axes
         return np.packbits(components @ self.rotations > 0, axis=1), np.linalg.norm(components, axis=1)
 
-    def radii(self, miss_rate: float) -> np.ndarray:
-        """For each angle in whole degrees, the Hamming distance that is exceeded with at most that chance.
 
-        A bit differs between two vectors with a chance of their angle over 180 degrees.
-        """
-        flips, chance = np.arange(self.bits + 1), np.arange(181)[:, None] / 180
-        ways = np.array([float(math.comb(self.bits, count)) for count in flips])
-        within = np.cumsum(ways * chance**flips * (1 - chance) ** (self.bits - flips), axis=1)
-        return np.minimum((within < 1 - miss_rate).sum(axis=1), self.bits)
+def hamming_radii(bits: int, miss_rate: float) -> np.ndarray:
+    """For each angle in whole degrees, the Hamming distance that is exceeded with at most that chance.
+
+    A bit differs between two vectors with a chance of their angle over 180 degrees.
+    """
+    flips, chance = np.arange(bits + 1), np.arange(181)[:, None] / 180
+    ways = np.array([float(math.comb(bits, count)) for count in flips])
+    within = np.cumsum(ways * chance**flips * (1 - chance) ** (bits - flips), axis=1)
+    return np.minimum((within < 1 - miss_rate).sum(axis=1), bits)
 
 
 class MultiIndex:
     """Packed codes cut into substrings of about log2(rows) bits, each with a table from its value to the rows.
 
     If two codes differ in more than ``t`` bits in each of ``m`` substrings, they differ in ``m * (t + 1)`` or more.
-    So probing every table within ``t`` bits of a query finds all codes within a radius of ``m * (t + 1) - 1``.
+    So every further table that is probed one bit further from a query adds one to the radius within which all codes
+    have been found. A column of ``postings`` lists the rows in the order of one substring; stored ones save the sort.
     """
 
-    def __init__(self, codes: np.ndarray, bits: int):
+    def __init__(self, codes: np.ndarray, bits: int, postings: np.ndarray | None = None):
         self._codes, self._bits = codes, bits
         self._tables = math.ceil(bits / np.clip(round(math.log2(len(codes))), 4, 16))
         width = math.ceil(bits / self._tables)
@@ -78,36 +97,50 @@ class MultiIndex:
         values = np.arange(1 << width)
         self._masks = [values[np.bitwise_count(values) == flipped] for flipped in range(width + 1)]
 
-        slots = self._slots(codes).reshape(-1)
-        self._rows = (np.argsort(slots, kind="stable") // self._tables).astype(np.int32)
-        self._sizes = np.bincount(slots, minlength=self._tables << width)
+        slots = self._slots(codes)
+        self.postings = np.argsort(slots, axis=0, kind="stable").astype(np.int32) if postings is None else postings
+        self._rows = self.postings.T.reshape(-1)
+        self._sizes = np.bincount(slots.reshape(-1), minlength=self._tables << width)
         self._starts = offsets_of(self._sizes)
+        self.codes_examined = 0
 
-    def rings(self, code: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Growing radii, each with every row whose code is within it and was not within the one before."""
-        slots = self._slots(code[None])[0]
-        is_seen = np.zeros(len(self._codes), bool)
-        waiting, distances = np.zeros(0, np.intp), np.zeros(0, np.int64)
-        for flipped, masks in enumerate(self._masks):
-            # Once every row has turned up, more probing can only repeat them.
-            if not is_seen.all():
-                is_hit = np.zeros(len(self._codes), bool)
-                is_hit[self._probe((slots[:, None] ^ masks).reshape(-1))] = True
-                fresh = np.flatnonzero(is_hit & ~is_seen)
-                is_seen |= is_hit
-                differing = np.bitwise_count(self._codes[fresh] ^ code).sum(axis=1, dtype=np.int64)
-                waiting, distances = np.append(waiting, fresh), np.append(distances, differing)
-            covered = self._tables * (flipped + 1) - 1
-            for radius in sorted({covered - self._tables // 2, covered}):
-                is_within = distances <= radius
-                yield radius, waiting[is_within]
-                waiting, distances = waiting[~is_within], distances[~is_within]
+    def rings(self, codes: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each distance from 0 in turn, all pairs of a query and a row whose codes lie that far apart.
+
+        A query takes part up to its entry in ``radii``, which the caller may lower between rings.
+        """
+        slots, count = self._slots(codes), len(self._codes)
+        is_seen, unseen = np.zeros(len(codes) * count, bool), np.full(len(codes), count)
+        waiting = [[np.zeros(0, np.int64)] for _ in range(self._bits + 1)]
+        for radius in range(self._bits + 1):
+            if radius > radii.max():
+                return
+            flipped, table = divmod(radius, self._tables)
+            asking = np.flatnonzero((radii >= radius) & (unseen > 0))
+            probed = slots[asking, table, None] ^ self._masks[flipped]
+            sizes = self._sizes[probed]
+            hits = self._rows[spans_of(self._starts[probed].reshape(-1), sizes.reshape(-1))]
+            pairs = np.repeat(asking * count, sizes.sum(axis=1)) + hits
+            pairs = pairs[~is_seen[pairs]]
+            is_seen[pairs] = True
+            queries, rows = np.divmod(pairs, count)
+            unseen -= np.bincount(queries, minlength=len(codes))
+            self.codes_examined += len(pairs)
+            distances = np.bitwise_count(self._codes[rows] ^ codes[queries]).sum(axis=1, dtype=np.int32)
+            for distance in np.flatnonzero(np.bincount(distances)[: radii.max() + 1]):
+                waiting[distance].append(pairs[distances == distance])
+            ring = np.concatenate(waiting[radius])
+            yield np.divmod(ring[radii[ring // count] >= radius], count)
 
     def _slots(self, codes: np.ndarray) -> np.ndarray:
         return (np.unpackbits(codes, axis=1, count=self._bits) @ self._place_values).astype(int) + self._table_starts
 
-    def _probe(self, slots: np.ndarray) -> np.ndarray:
-        slots = slots[self._sizes[slots] > 0]
-        sizes = self._sizes[slots]
-        offsets = offsets_of(sizes)
-        return self._rows[np.arange(offsets[-1]) + np.repeat(self._starts[slots] - offsets[:-1], sizes)]
+
+def _visible_share(distinct: np.ndarray, axes: np.ndarray) -> float:
+    if len(distinct) < 2 or axes.shape[0] == axes.shape[1]:
+        return 1.0
+    trials = np.arange(0, len(distinct), math.ceil(len(distinct) / _TRIAL_QUERIES))
+    remoteness = (distinct**2).sum(axis=1) - 2 * distinct[trials] @ distinct.T
+    remoteness[np.arange(len(trials)), trials] = np.inf
+    gaps = distinct[trials] - distinct[remoteness.argmin(axis=1)]
+    return float(np.quantile(np.linalg.norm(gaps @ axes, axis=1) / np.linalg.norm(gaps, axis=1), 0.95))

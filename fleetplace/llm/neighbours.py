@@ -1,176 +1,207 @@
 """Approximate nearest neighbours by multi-index hashing, reranked on the original vectors.
 
-The index is a stored table of every vector with its binary code. It is never shuffled: queries go to it in
-broadcast blocks of bounded size. A task indexes the substrings of its codes, shard by shard, and widens each
-query's Hamming radius until a vector nearer than the k-th found so far would hardly lie outside it. So the radius
-adapts to the data, and recall does not depend on a tuned constant.
+The index is a stored table, cut into shards of bounded size. A shard holds vectors, their binary codes and the
+substring tables of those codes, which are built once. Queries stay a DataFrame and are cut into blocks, and a task
+takes one block against one shard. It widens each query's Hamming radius until a vector nearer than the k-th found so
+far would hardly lie outside it, so the radius adapts to the data, and recall does not depend on a tuned constant.
+
+Vectors of different lengths have no distance. Each length has its own codes and shards, and is searched on its own.
 """
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplace.functions.hashing import DEFAULT_SEED, random_fraction
 from fleetplace.functions.numeric import is_finite, is_true, present
-from fleetplace.llm.batches import run_starts
-from fleetplace.llm.binary_codes import BinaryCoder, MultiIndex
-from fleetplace.runtime import materialize, small_frame, stack
+from fleetplace.llm.batches import as_lists, run_starts
+from fleetplace.llm.binary_codes import BinaryCoder, MultiIndex, hamming_radii
+from fleetplace.operators.skew import lookup
+from fleetplace.runtime import materialize, releases_scratch, spread
 
-NEIGHBOURS = "query_id bigint, rank int, vec_id bigint, score double"
+PART_VALUES = 2**21
 
-_SHARD_ROWS = 2**15
+# A row counts for at least this many components in a shard or block, since it also has a code and table entries.
+_LEAST_ROW_VALUES = 32
+# The most pairs of a query and a row that are probed at once, and the most components that are reranked at once.
+_BATCH_PAIRS, _BATCH_VALUES = 2**19, 2**16
 
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """The ``coder``, and ``rows`` with ``vec_id``, ``embedding``, ``code`` and ``norm``. Without vectors, neither."""
+    """The ``coders``, with the number of ``shards`` of each vector ``length``, and the ``rows`` of all shards.
+
+    A row is a vector with its ``code`` and ``norm``. Its ``postings`` are the entries of the shard's substring tables
+    that stand at the row's ``place``.
+    """
 
-    coder: BinaryCoder | None = None
-    rows: DataFrame | None = None
+    coders: DataFrame
+    rows: DataFrame
 
 
 def build_index(
-    embeddings: DataFrame, rotations: int = 2, fit_rows: int = 4_096, seed: int = DEFAULT_SEED
+    embeddings: DataFrame,
+    rotations: int = 2,
+    fit_rows: int = 4_096,
+    shard_values: int = PART_VALUES,
+    seed: int = DEFAULT_SEED,
 ) -> VectorIndex:
-    """Learn the codes from a sample of at most ``fit_rows`` vectors, and index all of them.
+    """Learn the codes of each length from a sample of at most ``fit_rows`` vectors, and index all of them.
 
-    A row takes no part if it has no id, or its vector is null, zero, holds a null or non-finite component, or
-    differs in length from most others. Other columns are ignored.
+    A row takes no part if it has no id, or its vector is null, zero or holds a null or non-finite component. Repeated
+    rows count once, and other columns are ignored. A shard holds about ``shard_values`` components.
     """
-    vectors = _usable(embeddings)
-    lengths = vectors.groupBy(F.size("embedding").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    if commonest is None:
-        return VectorIndex()
-    vectors = vectors.where(F.size("embedding") == commonest.length)
-    draw = random_fraction(seed, "codes", "vec_id")
-    sample = vectors.where(draw * commonest["count"] <= 2 * fit_rows + 100).orderBy(draw, "embedding").limit(fit_rows)
-    coder = BinaryCoder.fit(_matrix(sample.toArrow()["embedding"].combine_chunks()), rotations, seed)
+    vectors, sizes = _in_parts(embeddings, shard_values)
 
-    def add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            codes, norms = coder.encode(_matrix(batch["embedding"]))
-            yield batch.append_column("code", pa.array(map(bytes, codes))).append_column("norm", pa.array(norms))
+    def fit(sample: pa.Table) -> pa.Table:
+        coder = BinaryCoder.fit(_matrix(sample.sort_by("draw")["embedding"][:fit_rows]), rotations, seed)
+        return pa.table({"length": sample["length"][:1], "shards": sample["parts"][:1], "coder": [coder.to_bytes()]})
 
-    schema = f"{vectors.schema.toDDL()}, code binary, norm double"
-    return VectorIndex(coder, materialize(vectors.mapInArrow(add_codes, schema)))
+    def with_tables(coder: BinaryCoder, codes: np.ndarray) -> dict:
+        postings = MultiIndex(codes, coder.bits).postings
+        listed = as_lists(postings.reshape(-1), [postings.shape[1]] * len(codes))
+        return {"place": np.arange(len(codes), dtype=np.int32), "postings": listed}
 
+    drawn = vectors.withColumn("draw", random_fraction(seed, "codes", "vec_id", "embedding"))
+    sample = drawn.where(F.col("draw") * F.col("count") <= 2 * fit_rows + 100)
+    coders = materialize(sample.groupBy("length").applyInArrow(fit, "length int, shards bigint, coder binary"))
+    rows = _encode(vectors, sizes.join(coders, "length"), with_tables, "place int, postings array<int>")
+    return VectorIndex(coders, materialize(rows.withColumnRenamed("part", "shard")))
 
+
+@releases_scratch
 def nearest_neighbours(
-    index: VectorIndex, queries: DataFrame, k: int = 10, miss_rate: float = 0.02, block_values: int = 2**21
+    index: VectorIndex, queries: DataFrame, k: int = 10, miss_rate: float = 0.02, block_values: int = PART_VALUES
 ) -> DataFrame:
     """The ``k`` nearest indexed vectors found for each of ``queries`` (``vec_id``, ``embedding``), but its own id.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and the Euclidean distance as ``score``; ties go to the smaller
-    id, and there are fewer than ``k`` only if the index has no more. A true neighbour is missed with a chance of
-    about ``miss_rate`` at most. Queries that ``build_index`` would leave out give no rows, and so does an empty
-    index. A repeated id counts once, with its least distance. A block holds ``block_values`` components at most.
+    id, and there are fewer than ``k`` only if the index has no more of the query's length. A true neighbour is missed
+    with a chance of about ``miss_rate`` at most. Queries that ``build_index`` would leave out give no rows, and so does
+    an empty index. A repeated id counts once, with its least distance. A block holds about ``block_values`` components.
     """
-    spark = queries.sparkSession
-    found = [small_frame(spark, [], NEIGHBOURS)]
-    if index.coder is None:
-        return found[0]
-    block_rows = max(1, block_values // len(index.coder.mean))
-    usable = _usable(queries).where(F.size("embedding") == len(index.coder.mean))
-    waiting = usable.repartition(usable.count() // block_rows + 1, "vec_id").toLocalIterator()
-    while block := list(islice(waiting, block_rows)):
-        shared = spark.sparkContext.broadcast(tuple(map(np.array, zip(*block, strict=True))))
-        found.append(materialize(_top(_search(index, shared, k, miss_rate), k)))
-        shared.destroy()
-    return _top(stack(found), k).orderBy("query_id", "rank")
-
-
-def _usable(embeddings: DataFrame) -> DataFrame:
+    vectors, sizes = _in_parts(queries, block_values)
+    grid = materialize(sizes.join(index.coders, "length"))
+
+    def with_geometry(coder: BinaryCoder, codes: np.ndarray) -> dict:
+        return {"bits": np.full(len(codes), coder.bits), "visible": np.full(len(codes), coder.visible)}
+
+    def search(block: pa.Table, rows: pa.Table) -> pa.Table:
+        found = [pa.table({"query_id": np.zeros(0, int), "vec_id": np.zeros(0, int), "score": np.zeros(0)})]
+        if len(block) and len(rows):
+            shard, step = _Shard(rows, block["bits"][0].as_py(), miss_rate), max(1, _BATCH_PAIRS // len(rows))
+            found += [shard.search(block[start : start + step], k) for start in range(0, len(block), step)]
+        return pa.concat_tables(found)
+
+    def in_every(rows: DataFrame, name: str, count: str) -> DataFrame:
+        counted = lookup(rows, grid.select("length", count), "length")
+        return spread(counted.withColumn(name, _each_of(count)), *cell).groupBy(*cell)
+
+    cell = ["length", "shard", "block"]
+    blocks = _encode(vectors, grid, with_geometry, "bits bigint, visible double").withColumnRenamed("part", "block")
+    meetings = in_every(blocks, "shard", "shards").cogroup(in_every(index.rows, "block", "parts"))
+    return _top(meetings.applyInArrow(search, "query_id bigint, vec_id bigint, score double"), k)
+
+
+def _in_parts(embeddings: DataFrame, part_values: int) -> tuple[DataFrame, DataFrame]:
+    """The usable vectors, each hashed to a ``part``, and for each ``length`` their ``count`` and ``parts``."""
+
     def is_sound(vector: Column) -> Column:
         return F.forall(vector, lambda value: is_true(is_finite(value))) & F.exists(vector, lambda value: value != 0)
 
-    vectors = embeddings.select(F.col("vec_id").cast("long"), "embedding")
-    return vectors.where(present("vec_id") & is_sound(F.col("embedding")))
+    vectors = embeddings.select(F.size("embedding").alias("length"), F.col("vec_id").cast("long"), "embedding")
+    vectors = vectors.where(present("vec_id") & is_sound(F.col("embedding")))
+    parts = F.ceil(F.col("count") * F.greatest("length", F.lit(_LEAST_ROW_VALUES)) / part_values)
+    sizes = materialize(vectors.groupBy("length").count().withColumn("parts", parts))
+    part = F.pmod(F.xxhash64("vec_id", "embedding"), F.col("parts"))
+    return lookup(vectors, sizes, "length").distinct().withColumn("part", part), sizes
 
 
-def _top(pairs: DataFrame, k: int) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
-    distinct = pairs.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
-    return distinct.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
+def _encode(vectors: DataFrame, coders: DataFrame, more: Callable[..., dict], more_fields: str) -> DataFrame:
+    """Part by part, add each vector's ``code`` and ``norm``, and the columns that ``more(coder, codes)`` gives."""
+    kept = vectors.select("length", "part", "vec_id", "embedding")
+
+    def encode(rows: pa.Table, own: pa.Table) -> pa.Table:
+        if not len(rows) or not len(own):
+            return pa.table({})
+        coder = BinaryCoder.from_bytes(own["coder"][0].as_py())
+        codes, norms = coder.encode(_matrix(rows["embedding"]))
+        added = {"code": pa.array(map(bytes, codes)), "norm": norms, **more(coder, codes)}
+        return pa.table({name: rows[name] for name in rows.column_names} | added)
 
+    copies = coders.select("length", _each_of("parts").alias("part"), "coder")
+    together = kept.groupBy("length", "part").cogroup(copies.groupBy("length", "part"))
+    return together.applyInArrow(encode, f"{kept.schema.toNullable().toDDL()}, code binary, norm double, {more_fields}")
 
-def _search(index: VectorIndex, shared_queries: Broadcast, k: int, miss_rate: float) -> DataFrame:
-    """Each task's best ``k`` for every query of a block."""
-    coder, radii = index.coder, index.coder.radii(miss_rate)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, vectors = shared_queries.value
-        queries = [_Query(*own, k) for own in zip(query_ids, vectors, *coder.encode(vectors), strict=True)]
-        for rows in _shards(batches):
-            shard = _Shard(rows, coder.bits)
-            for query in queries:
-                query.search(shard, radii)
-        yield pa.record_batch(
-            {
-                "query_id": np.repeat(query_ids, [len(query.ids) for query in queries]),
-                "vec_id": np.concatenate([query.ids for query in queries]),
-                "score": np.concatenate([query.distances for query in queries]),
-            }
-        )
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
 
-    return index.rows.mapInArrow(search, "query_id bigint, vec_id bigint, score double")
+
+def _top(pairs: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")).alias("rank")
+    distinct = pairs.repartition("query_id").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    return distinct.select("query_id", rank, "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    gathered = []
-    for batch in batches:
-        gathered.append(batch)
-        if sum(map(len, gathered)) >= _SHARD_ROWS:
-            yield pa.concat_batches(gathered)
-            gathered = []
-    if sum(map(len, gathered)):
-        yield pa.concat_batches(gathered)
+def _matrix(lists: pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().astype(dtype).reshape(len(lists), -1)
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+def _codes(rows: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["code"].to_numpy()), np.uint8).reshape(len(rows), -1)
 
 
 class _Shard:
-    def __init__(self, rows: pa.RecordBatch, bits: int):
-        self.ids, self.vectors, norms = rows["vec_id"].to_numpy(), _matrix(rows["embedding"]), rows["norm"].to_numpy()
-        self.least_norm, self.greatest_norm = norms.min(), norms.max()
-        codes = np.frombuffer(b"".join(rows["code"].to_pylist()), np.uint8)
-        self.codes = MultiIndex(codes.reshape(len(rows), -1), bits)
-
-
-class _Query:
-    """A query with the nearest vectors found so far, which keep the radius small in a task's later shards."""
-
-    def __init__(self, own_id: int, vector: np.ndarray, code: np.ndarray, norm: float, k: int):
-        self._own_id, self._vector, self._code, self._norm, self._k = own_id, vector, code, norm, k
-        self.ids, self.distances = np.zeros(0, np.int64), np.zeros(0)
-
-    def search(self, shard: _Shard, radii: np.ndarray) -> None:
-        for radius, rows in shard.codes.rings(self._code):
-            if len(rows):
-                rows = rows[shard.ids[rows] != self._own_id]
-                self._keep_nearest(shard.ids[rows], np.sqrt(((shard.vectors[rows] - self._vector) ** 2).sum(axis=1)))
-            if len(self.ids) == self._k and radius >= radii[self._widest_angle(shard)]:
-                return
-
-    def _keep_nearest(self, ids: np.ndarray, distances: np.ndarray) -> None:
-        ids, distances = np.append(self.ids, ids), np.append(self.distances, distances)
-        by_id = np.lexsort((distances, ids))
-        once = by_id[run_starts(ids[by_id])]
-        nearest = once[np.argsort(distances[once], kind="stable")[: self._k]]
-        self.ids, self.distances = ids[nearest], distances[nearest]
-
-    def _widest_angle(self, shard: _Shard) -> int:
-        """The most degrees, seen from the mean, between the query and a vector of the shard that would be nearer."""
-        reach = self.distances[-1]
-        other = min(max(math.sqrt(max(self._norm**2 - reach**2, 0)), shard.least_norm), shard.greatest_norm)
-        cosine = (self._norm**2 + other**2 - reach**2) / (2 * self._norm * other) if self._norm * other else -1
-        return math.ceil(math.degrees(math.acos(min(max(-1, cosine), 1))))
+    def __init__(self, rows: pa.Table, bits: int, miss_rate: float):
+        rows = rows.sort_by("place")
+        self._ids, self._norms = rows["vec_id"].to_numpy(), rows["norm"].to_numpy()
+        self._vectors, self._radii = _matrix(rows["embedding"]), hamming_radii(bits, miss_rate)
+        self._index = MultiIndex(_codes(rows), bits, _matrix(rows["postings"], np.int32))
+
+    def search(self, batch: pa.Table, k: int) -> pa.Table:
+        """The best ``k`` of this shard for each query, all of which are probed together."""
+        own_ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
+        norms, visible = batch["norm"].to_numpy(), batch["visible"].to_numpy()
+        radii = np.full(len(batch), self._radii[-1])
+        queries, ids, distances = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
+        for asking, rows in self._index.rings(_codes(batch), radii):
+            is_other = self._ids[rows] != own_ids[asking]
+            asking, rows = asking[is_other], rows[is_other]
+            ring = asking, self._ids[rows], self._distances(vectors, asking, rows)
+            queries, ids, distances = _nearest(*map(np.append, (queries, ids, distances), ring), k)
+            last = np.flatnonzero(_places(queries) == k - 1)
+            full = queries[last]
+            radii[full] = self._radii[self._widest_angles(norms[full], visible[full] * distances[last])]
+        return pa.table({"query_id": own_ids[queries], "vec_id": ids, "score": distances})
+
+    def _distances(self, vectors: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        distances, step = np.empty(len(rows)), max(1, _BATCH_VALUES // vectors.shape[1])
+        for some in (slice(start, start + step) for start in range(0, len(rows), step)):
+            distances[some] = np.sqrt(((self._vectors[rows[some]] - vectors[queries[some]]) ** 2).sum(axis=1))
+        return distances
+
+    def _widest_angles(self, norms: np.ndarray, reach: np.ndarray) -> np.ndarray:
+        """The most degrees, seen from the mean, between each query and a vector of the shard within its reach."""
+        other = np.clip(np.sqrt(np.maximum(norms**2 - reach**2, 0)), self._norms.min(), self._norms.max())
+        product = 2 * norms * other
+        cosines = np.divide(norms**2 + other**2 - reach**2, product, np.full(len(norms), -1.0), where=product > 0)
+        return np.ceil(np.degrees(np.arccos(np.clip(cosines, -1, 1)))).astype(int)
+
+
+def _nearest(queries: np.ndarray, ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Each query's ``k`` nearest distinct ids, by query and then nearest first."""
+    by_id = np.lexsort((distances, ids, queries))
+    once = by_id[run_starts(queries[by_id]) | run_starts(ids[by_id])]
+    ordered = once[np.lexsort((distances[once], queries[once]))]
+    best = ordered[_places(queries[ordered]) < k]
+    return queries[best], ids[best], distances[best]
+
+
+def _places(ordered: np.ndarray) -> np.ndarray:
+    """How many equal elements precede each of a sorted array."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
