@@ -9,6 +9,7 @@ the only broadcast is the vocabulary, whose size is checked when it is loaded.
 import base64
 import heapq
 import os
+import re
 from collections.abc import Callable, Iterator
 from contextlib import closing
 from dataclasses import dataclass
@@ -17,12 +18,12 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetplace.llm.batches import as_lists, offsets_of, owners_of, ranges, text_blocks
 from fleetplace.llm.expressions import with_fields
+from fleetplace.llm.split_patterns import LAST_BASIC_POINT, spell_out
 
 DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern that the public 50k byte-level vocabularies were made with.
@@ -131,7 +132,8 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _apply(rows: DataFrame, column: str, vocabulary: Vocabulary, step: Callable, schema: str) -> DataFrame:
-    shared = rows.sparkSession.sparkContext.broadcast((vocabulary.ranks, vocabulary.pattern, vocabulary.merge_table()))
+    patterns = spell_out(vocabulary.pattern, LAST_BASIC_POINT), spell_out(vocabulary.pattern)
+    shared = rows.sparkSession.sparkContext.broadcast((vocabulary.ranks, patterns, vocabulary.merge_table()))
 
     @F.arrow_udf(schema)
     def byte_pairs(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -145,12 +147,12 @@ def _apply(rows: DataFrame, column: str, vocabulary: Vocabulary, step: Callable,
 class _Codec:
     """One task's in-memory DuckDB, with the vocabulary's tables. It uses one core and writes no files."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str, merges: pa.Table):
+    def __init__(self, ranks: dict[bytes, int], patterns: tuple[str, str], merges: pa.Table):
         self._ranks = ranks
         ids = pa.array(ranks.values(), pa.int32())
         # A word that is a token stays whole, whether or not merges would reach it. So these are known from the start.
         self._known_words, self._known_tokens = pa.array([*ranks], pa.binary()), as_lists(ids, np.ones(len(ids), int))
-        self._split = regex.compile(pattern).findall
+        self._basic_pattern, self._full_pattern = map(re.compile, patterns)
         self._byte_tokens = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         self._database = duckdb.connect(config={"threads": 1, "temp_directory": ""})
         # The queries name the small side of each join last; the planner knows no sizes for Arrow or recursive input.
@@ -180,6 +182,10 @@ class _Codec:
             decoded[rows.start + found["text"].to_numpy()] = found["decoded"].to_numpy()
         return pa.array(decoded, pa.binary())
 
+    def _split(self, text: str) -> list[str]:
+        is_basic = len(text.encode("utf-16-le")) == 2 * len(text)
+        return (self._basic_pattern if is_basic else self._full_pattern).findall(text)
+
     def _split_words(self, texts: pa.Array) -> tuple[pa.BinaryArray, pa.Array, np.ndarray]:
         """The distinct words, the number of every word among them, and how many words each text has."""
         split = pa.chunked_array(

@@ -1,6 +1,7 @@
 """Token ids equal tiktoken's, and decode to the text."""
 
 import random
+import sys
 
 import pytest
 import tiktoken
@@ -39,6 +40,15 @@ def test_odd_texts_are_encoded_like_tiktoken_and_decoded_again(spark, vocabulary
     assert_rows(bpe.decode(encoded, vocabulary)["doc_id", "token_ids", "decoded"], expected)
 
 
+def test_every_code_point_is_a_letter_a_digit_or_neither_as_in_tiktoken(spark, vocabulary):
+    points = [point for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    starts = range(0, len(points), 1_024)
+    texts = ["".join(f"a{chr(point)}'s {chr(point)}1" for point in points[at : at + 1_024]) for at in starts]
+    found = bpe.encode(documents(spark, enumerate(texts)).repartition(8), vocabulary)["doc_id", "token_ids"].toArrow()
+    encode = encoder(vocabulary)
+    assert [key for key, ids in zip(*found.to_pydict().values()) if ids != encode(texts[key])] == []
+
+
 def test_ties_go_left_and_ranks_need_not_rise_with_length(spark):
     merges = {b"aab": 256, b"aa": 257, b"ba": 258, b"abab": 259, b"ab": 260, b"bbb": 261}
     vocabulary, draw = bpe.Vocabulary(BYTES | merges, r"\S+|\s"), random.Random(5)
