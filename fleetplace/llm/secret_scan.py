@@ -38,6 +38,19 @@ BASE_RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{16,}"),
     SecretRule("hex", r"[0-9a-f]{24,}"),
 )
+_KEY_BEGIN, _KEY_END = (f"-----{end} [A-Z0-9 ]{{0,16}}PRIVATE KEY(?: BLOCK)?-----" for end in ("BEGIN", "END"))
+# Between the lines of a key stand line ends, which may be escaped, and the quotes and comment signs of source code.
+_KEY_GAP = r"""(?:\\++[nrt]|["'] *+\+|[\s"',#>*\\])"""
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+"
+_KEY_LINE = r"[A-Za-z0-9+/=]{32,}+"
+# A shorter piece of base64 counts only as a line of its own, or a word of prose would.
+_KEY_REST = r"""[A-Za-z0-9+/=]++(?= *+(?:[\r\n"'\\…]|\.\.\.|\Z))"""
+# A key runs from BEGIN to its END. If either is cut off, it takes the adjacent lines that look like base64.
+_PRIVATE_KEY = (
+    rf"{_KEY_BEGIN}(?:(?:[^-]++|-(?!----(?:BEGIN|END) ))*+{_KEY_END}"
+    rf"|(?:{_KEY_GAP}*+{_KEY_HEADER})*+(?:{_KEY_GAP}*+{_KEY_LINE})++(?:{_KEY_GAP}++{_KEY_REST})?)"
+    rf"|(?<![A-Za-z0-9+/=])(?:{_KEY_LINE}{_KEY_GAP}*+){{1,256}}+(?:[A-Za-z0-9+/=]++{_KEY_GAP}*+)?+{_KEY_END}"
+)
 # The publicly documented formats of widespread credentials.
 FORMAT_RULES = (
     SecretRule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{22,})"),
@@ -49,10 +62,7 @@ FORMAT_RULES = (
     SecretRule("jwt", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
     SecretRule("bearer", r"(?i)\bauthorization: *(?:bearer|basic) +(?P<value>[\w.~+/=-]{12,})"),
     SecretRule("login", r"://[^\s:/@]+:(?P<value>[^\s/@]+)(?=@)"),
-    SecretRule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,12}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,12}PRIVATE KEY-----)?",
-    ),
+    SecretRule("private_key", _PRIVATE_KEY),
 )
 RULES = BASE_RULES + FORMAT_RULES
 # A shorter value is a placeholder or a word of prose. The match is dropped, and the search goes on behind it.

@@ -1,5 +1,6 @@
 """Made-up documents, and ways to turn them into tables."""
 
+import json
 import random
 
 import pyarrow.parquet as pq
@@ -59,3 +60,20 @@ def sample_column(sample_dir, table, key, column):
     """One column of a sample table by its key."""
     rows = pq.read_table(f"{sample_dir}/{table}.parquet")
     return dict(zip(rows[key].to_pylist(), rows[column].to_pylist(), strict=True))
+
+
+def private_key_cases():
+    """Texts with made-up private keys, or only talk of them, each with what should be left after redaction."""
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body, headers = ["Made+Up/" * 8, "NotAKey0" * 8, "Zz=="], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0F", ""]
+    whole, encrypted = "\n".join([begin, *body, end]), "\r\n".join([begin, *headers, *body, end])
+    talk = f"A key starts with {begin} and then goes on, as you know."
+    return {
+        json.dumps({"key": whole, "next": 1}): '{"key": "[PRIVATE_KEY]", "next": 1}',
+        json.dumps({"key": whole[:120], "next": 1}): '{"key": "[PRIVATE_KEY]", "next": 1}',
+        f"Here:\n{encrypted}\nThanks": "Here:\n[PRIVATE_KEY]\nThanks",
+        f"{encrypted.removesuffix(end)}and here it breaks off": "[PRIVATE_KEY]\r\nand here it breaks off",
+        f"The log began with\n{whole[40:]}.": "The log began with\n[PRIVATE_KEY].",
+        whole[:110].replace("\n", " "): "[PRIVATE_KEY]",
+        f"{talk}\n{whole}\n{talk}": f"{talk}\n[PRIVATE_KEY]\n{talk}",
+    }

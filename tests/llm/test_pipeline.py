@@ -11,7 +11,7 @@ from fleetplace.llm.tables import LABELS
 from fleetplace.runtime import small_frame
 from fleetplace.sources.tables import read_table, write_table
 from tests.llm.brute_force import SECRET_RULES, base_spans, near_duplicate_rows, words_of
-from tests.llm.corpus import ODD_ROWS, documents, sample_column, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, private_key_cases, prose, sample_column, with_clashes
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -49,6 +49,22 @@ def test_odd_and_empty_corpora_pass_through(spark, tmp_path, rows):
     assert all(row.round_trips for row in tokenized)
 
 
+def test_odd_rows_meet_a_fitted_classifier_and_no_private_key_is_tokenized(spark, tmp_path):
+    keys = {100 + at: (prose(400, seed=100 + at), *case) for at, case in enumerate(private_key_cases().items())}
+    rated = {at: prose(80, seed=at) if at % 2 else prose(80, seed=at).upper() for at in range(200, 260)}
+    rows = [*ODD_ROWS, *rated.items(), *((at, f"{lead}\n{text}") for at, (lead, text, _) in keys.items())]
+    labels = [*((at, at % 2, 0) for at in rated), *((at, 1, 0) for at in (*keys, -2, 50, 50)), (None, 0, 1)]
+    write_table(documents(spark, rows), str(tmp_path), "documents")
+    write_table(small_frame(spark, labels, LABELS), str(tmp_path), "labels")
+
+    tokenized = corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "out")).collect()
+
+    scrubbed = sample_column(tmp_path / "out", "secret_scan", "doc_id", "text")
+    assert scrubbed.keys() & rated.keys() == {at for at in rated if at % 2}
+    assert [scrubbed[at] for at in keys] == [f"{lead}\n{left}" for lead, _, left in keys.values()]
+    assert tokenized and all(row.round_trips for row in tokenized)
+
+
 @pytest.mark.usefixtures("spark")
 def test_corpus_jobs_run_from_the_command_line(sample_dir, capsys):
     cli.main(["source_mix", sample_dir, "--weights", "1", "0.5", "--budget", "0", "--show", "1"], ["llm"])

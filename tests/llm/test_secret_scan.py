@@ -12,7 +12,7 @@ from fleetplace.llm import jobs
 from fleetplace.llm.secret_scan import BASE_RULES, RULES, find_secrets, redact_secrets
 from fleetplace.llm.trigrams import EVERY_TEXT, TrigramIndex, trigram_query
 from tests.llm.brute_force import SECRET_RULES, base_report, base_spans
-from tests.llm.corpus import ODD_ROWS, documents, sample_column, with_clashes
+from tests.llm.corpus import ODD_ROWS, documents, private_key_cases, sample_column, with_clashes
 from tests.support import assert_rows
 
 combinations = st.sampled_from(["{}{}", "{}{}", "({}|{})", "(?:{})?{}", "(?:{}){{1,2}}{}", "(?i:{}){}"])
@@ -74,6 +74,13 @@ def test_redaction_hides_values_and_leaves_the_rest(spark):
     assert_rows(redacted, with_clashes(documents(spark, enumerate(texts.values())), "secrets"))
 
 
+def test_private_keys_go_whole_and_talk_of_them_stays(spark):
+    texts = private_key_cases()
+    endless = ["-----BEGIN PRIVATE KEY----- " * 20_000, "-----END PRIVATE KEY-----" + f"\n{'Z' * 64}" * 20_000]
+    texts |= {text: text for text in endless}
+    assert_rows(redact_secrets(documents(spark, enumerate(texts)))["doc_id", "text"], enumerate(texts.values()))
+
+
 @pytest.mark.parametrize("operator", [find_secrets, redact_secrets])
 def test_no_rows_and_only_null_texts(spark, no_docs, operator):
     assert operator(no_docs).isEmpty()
