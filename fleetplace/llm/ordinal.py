@@ -3,15 +3,20 @@
 All grades share one score ``x . w``, and ordered thresholds cut it: P(grade > g) = sigmoid(score - threshold[g]).
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from fleetplace.llm.batches import owners_of
+from fleetplace.llm.batches import offsets_of, owners_of, ranges
 
-_ROUNDS = 12
-_FEATURES_PER_ROUND = 24
-_STEPS_PER_ROUND = 150
+# So many columns may join at the first step, and later as many again as are in use.
+_FIRST_COLUMNS = 32
+_ROWS_PER_PRODUCT = 1_024
+# A step whose direction is not settled after so many sweeps is taken as it is; the next one goes on from there.
+_MOST_SWEEPS = 20
+_LEAST_STEP = 2**-40
 _LEAST_CHANCE = 1e-300
 
 
@@ -31,11 +36,19 @@ class SparseRows:
         """The transposed matrix times a vector."""
         return np.bincount(self.columns, np.repeat(factors, self.sizes) * self.values, width)
 
-    def dense(self, wanted: np.ndarray) -> np.ndarray:
-        """A few columns, given in rising order, as a dense matrix."""
+    def select(self, wanted: np.ndarray) -> "SparseRows":
+        """Some columns, given in rising order, and numbered anew."""
         entries = np.isin(self.columns, wanted)
-        cells = owners_of(self.sizes)[entries] * len(wanted) + np.searchsorted(wanted, self.columns[entries])
-        return np.bincount(cells, self.values[entries], len(self.sizes) * len(wanted)).reshape(-1, len(wanted))
+        sizes = np.bincount(owners_of(self.sizes)[entries], minlength=len(self.sizes))
+        return SparseRows(sizes, np.searchsorted(wanted, self.columns[entries]), self.values[entries])
+
+    def dense_blocks(self, width: int) -> Iterator[tuple[slice, np.ndarray]]:
+        """A few rows after another, each time with their place and as a dense matrix."""
+        offsets = offsets_of(self.sizes)
+        for rows in ranges(np.ones(len(self.sizes), int), _ROWS_PER_PRODUCT):
+            entries, count = slice(offsets[rows.start], offsets[rows.stop]), rows.stop - rows.start
+            cells = owners_of(self.sizes[rows]) * width + self.columns[entries]
+            yield rows, np.bincount(cells, self.values[entries], count * width).reshape(count, width)
 
 
 @dataclass(frozen=True)
@@ -53,63 +66,99 @@ class OrdinalModel:
         return -np.diff(_sigmoid(scores[:, None] - _with_ends(self.thresholds)), axis=1)
 
 
-def fit_ordinal(rows: SparseRows, ratings: np.ndarray, width: int, penalty: float) -> OrdinalModel:
+def fit_ordinal(
+    rows: SparseRows, ratings: np.ndarray, width: int, penalty: float, tolerance: float = 1e-3
+) -> OrdinalModel:
     """Minimize the mean negative log-likelihood of the ratings plus ``penalty`` times the sum of absolute weights.
 
-    Few weights end up non-zero. So each round takes in the columns whose gradient most exceeds the penalty, and
-    solves the small dense problem on the columns in use.
+    Most weights end up zero. So each proximal Newton step takes the columns in use and those whose gradient most
+    exceeds the penalty. The steps go on, with any number of columns, until no derivative is further than ``tolerance``
+    times the penalty from what the optimum requires, or until floating point allows no further progress.
     """
     grades, levels, counts = np.unique(ratings, return_inverse=True, return_counts=True)
     below = np.cumsum(counts)[:-1] / len(ratings)
     thresholds, weights = np.log(below / (1 - below)), np.zeros(width)
     spread = np.sqrt(np.bincount(rows.columns, rows.values**2, width))
-    for _ in range(_ROUNDS):
-        _, slopes, _ = _likelihood(rows.dot(weights), thresholds, levels)
-        excess = np.abs(rows.transposed_dot(slopes, width)) - penalty
-        wanted = np.flatnonzero((excess > 0) & (weights == 0))
-        if not len(wanted):
+    while True:
+        _, by_score, by_threshold = _likelihood(rows.dot(weights), thresholds, levels)
+        excess = _excess(weights, rows.transposed_dot(by_score, width), penalty)
+        if max(excess.max(), np.abs(by_threshold).max(initial=0)) <= tolerance * penalty:
+            break
+        wanted, used = np.flatnonzero((excess > 0) & (weights == 0)), np.flatnonzero(weights)
+        joining = wanted[np.argsort(-excess[wanted] / spread[wanted], kind="stable")[: max(_FIRST_COLUMNS, len(used))]]
+        used = np.union1d(used, joining)
+        improved = _newton_step(rows.select(used), levels, weights[used], thresholds, penalty)
+        if improved is None:
             break
-        joining = wanted[np.argsort(-excess[wanted] / spread[wanted], kind="stable")[:_FEATURES_PER_ROUND]]
-        used = np.union1d(np.flatnonzero(weights), joining)
-        weights[used], thresholds = _descend(rows.dense(used), levels, weights[used], thresholds, penalty)
+        weights[used], thresholds = np.split(improved, [len(used)])
     return OrdinalModel(grades, thresholds, np.flatnonzero(weights), weights[weights != 0])
 
 
-def _descend(
-    features: np.ndarray, levels: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Accelerated proximal gradient descent on standardized features.
-
-    The thresholds are the first one and the logarithms of their gaps, so no step can put them out of order.
+def _excess(point: np.ndarray, gradient: np.ndarray, penalties: np.ndarray | float) -> np.ndarray:
+    """How far each derivative is from being balanced by its penalty."""
+    return np.where(point == 0, np.abs(gradient) - penalties, np.abs(gradient + penalties * np.sign(point)))
+
+
+def _newton_step(
+    rows: SparseRows, levels: np.ndarray, weights: np.ndarray, thresholds: np.ndarray, penalty: float
+) -> np.ndarray | None:
+    """Better weights and thresholds, end to end, or None. A step that would disorder the thresholds is shortened."""
+    count, point = len(weights), np.append(weights, thresholds)
+    penalties = np.where(np.arange(len(point)) < count, penalty, 0)
+    scores = rows.dot(weights)
+    loss, by_score, by_threshold = _likelihood(scores, thresholds, levels)
+    gradient = np.append(rows.transposed_dot(by_score, count), by_threshold)
+    target = _minimize_quadratic(_curvature(rows, count, scores, thresholds, levels), gradient, point, penalties)
+    promised, step = gradient @ (point - target) + penalties @ (np.abs(point) - np.abs(target)), 1.0
+    while step > _LEAST_STEP:
+        moved = (1 - step) * point + step * target
+        if (np.diff(moved[count:]) > 0).all():
+            gained = loss - _likelihood(rows.dot(moved[:count]), moved[count:], levels)[0]
+            if gained + penalties @ (np.abs(point) - np.abs(moved)) > max(step * promised / 4, np.spacing(loss)):
+                return moved
+        step /= 2
+    return None
+
+
+def _curvature(
+    rows: SparseRows, count: int, scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray
+) -> np.ndarray:
+    """The second derivatives of the mean negative log-likelihood by the weights and thresholds."""
+    bounds, of_bound = _with_ends(thresholds), np.eye(len(thresholds) + 2)[:, 1:-1]
+    curvature = np.zeros((count + len(thresholds),) * 2)
+    for some, features in rows.dense_blocks(count):
+        for bound in (levels[some], levels[some] + 1):
+            margins, inputs = scores[some] - bounds[bound], np.hstack([features, -of_bound[bound]])
+            curvature += inputs.T @ (inputs * (_sigmoid(margins) * _sigmoid(-margins))[:, None])
+    gaps, of_gap = np.diff(bounds), np.diff(of_bound, axis=0)
+    by_gap = np.bincount(levels) * np.exp(-gaps) / np.expm1(-gaps) ** 2
+    curvature[count:, count:] += of_gap.T @ (of_gap * by_gap[:, None])
+    return curvature / len(scores)
+
+
+def _minimize_quadratic(
+    curvature: np.ndarray, gradient: np.ndarray, start: np.ndarray, penalties: np.ndarray
+) -> np.ndarray:
+    """Nearly minimize the penalized quadratic model around ``start``.
+
+    A sweep of coordinate descent settles the signs. With those, the model is smooth, and one solve moves all
+    coordinates at once, as far as the first that reaches zero.
     """
-    means, scales = features.mean(axis=0), np.maximum(features.std(axis=0), 1e-6)
-    standardized, count = (features - means) / scales, len(weights)
-    shrinkage = np.append(penalty / scales, np.zeros(len(thresholds)))
-
-    def gaps_of(point: np.ndarray) -> np.ndarray:
-        return np.append(point[count], np.exp(np.minimum(point[count + 1 :], 30)))
-
-    # The products are too small for BLAS, whose threads would mostly wait for each other.
-    def likelihood_at(point: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        return _likelihood(np.einsum("ij,j", standardized, point[:count]), np.cumsum(gaps_of(point)), levels)
-
-    point = ahead = np.concatenate([weights * scales, thresholds[:1] - means @ weights, np.log(np.diff(thresholds))])
-    rate, streak = 1.0, 0
-    for _ in range(_STEPS_PER_ROUND):
-        loss, by_score, by_threshold = likelihood_at(ahead)
-        by_gap = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, gaps_of(ahead)[1:])
-        gradient = np.append(np.einsum("i,ij", by_score, standardized), by_gap)
-        while True:
-            moved = ahead - rate * gradient
-            moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * shrinkage, 0)
-            step = moved - ahead
-            if likelihood_at(moved)[0] <= loss + gradient @ step + step @ step / (2 * rate) + 1e-12:
-                break
-            rate /= 2
-        streak = 0 if step @ (moved - point) < 0 else streak + 1
-        point, ahead, rate = moved, moved + streak / (streak + 3) * (moved - point), rate * 1.1
-    weights = point[:count] / scales
-    return weights, np.cumsum(gaps_of(point)) + means @ weights
+    curvature = curvature + np.diag(1e-9 * curvature.diagonal() + 1e-14)
+    point, goal = start.copy(), _excess(start, gradient, penalties).max() / 100
+    for _ in range(_MOST_SWEEPS):
+        slopes = gradient + curvature @ (point - start)
+        if (excess := _excess(point, slopes, penalties)).max() <= goal:
+            break
+        for at in np.flatnonzero(excess > 0):
+            free = point[at] - slopes[at] / curvature[at, at]
+            moved = math.copysign(max(abs(free) - penalties[at] / curvature[at, at], 0), free)
+            slopes += (moved - point[at]) * curvature[at]
+            point[at] = moved
+        used = np.flatnonzero(point)
+        step = -np.linalg.solve(curvature[np.ix_(used, used)], (slopes + penalties * np.sign(point))[used])
+        point[used] += step / np.max(-step / point[used], initial=1, where=penalties[used] > 0)
+    return point
 
 
 def _likelihood(scores: np.ndarray, thresholds: np.ndarray, levels: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:

@@ -20,7 +20,8 @@ from fleetplace.llm.batches import as_lists, owners_of, sorted_distinct, split_w
 from fleetplace.llm.expressions import with_fields
 from fleetplace.llm.ordinal import OrdinalModel, SparseRows, fit_ordinal
 
-JUNK, TOXIC, SOUND = 0, 1, 2
+# Toxic is lowest, so that each insult can push a text further down. From a middle grade, many would push it out again.
+TOXIC, JUNK, SOUND = 0, 1, 2
 FEATURES = 2**20
 
 # Features 0 and 1 are the shares of repeated word pairs and of doubled words. Hashed ranges follow.
@@ -34,10 +35,10 @@ _SCORES = "expected_grade double, tail_probability double"
 
 
 def grade_labels(labels: DataFrame) -> DataFrame:
-    """Turn 0/1 labels into a ``grade``: ``JUNK`` without quality, else ``TOXIC`` or ``SOUND``; null if unknown."""
-    has_quality = F.col("quality") == 1
-    grade = F.when(~has_quality, JUNK).when(has_quality & (F.col("toxic") == 1), TOXIC)
-    return labels.select("doc_id", grade.when(has_quality & (F.col("toxic") == 0), SOUND).alias("grade"))
+    """Turn 0/1 labels into a ``grade``: ``TOXIC``, else ``JUNK`` without quality, else ``SOUND``; null if unknown."""
+    quality, toxic = F.col("quality"), F.col("toxic")
+    grade = F.when(toxic == 1, TOXIC).when(quality != 1, JUNK).when((quality == 1) & (toxic == 0), SOUND)
+    return labels.select("doc_id", grade.alias("grade"))
 
 
 def fit_quality_model(
