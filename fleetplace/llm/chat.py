@@ -22,13 +22,13 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetplace.llm.expressions import let, or_empty, record, running, with_fields
 from fleetplace.llm.spans import with_excerpts
-from fleetplace.operators.ordering import running_sums, with_sort_key
+from fleetplace.operators.ordering import SORT_KEY, running_sums, with_sort_key
 from fleetplace.operators.skew import lookup
 from fleetplace.runtime import materialize
 
@@ -52,22 +52,23 @@ def format_conversations(
     ignored, and no rows give no rows.
 
     A ``conv_id`` of up to ``part_bytes`` is one row, with ``part`` 0. A longer one ``is_long``, and has a row for
-    about every ``part_bytes``, in the order of ``part``. It is cut between turns only, and each part opens and
-    closes its own messages.
+    about every ``part_bytes``, in the order of ``part``. It is cut between turns only, and the parts, joined, are the
+    uncut text. A part that starts inside a message names that message's ``open_role``.
     """
     turn = record(is_last=F.col("turn").isNull(), turn=F.col("turn"), role=or_empty("role"), text=or_empty("text"))
     parts = _with_parts(turns.select("conv_id", turn.alias("turn")), part_bytes)
-    collected = parts.groupBy("conv_id", "part", "is_long").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    collected = parts.groupBy(*parts.drop("turn").columns).agg(F.sort_array(F.collect_list("turn")).alias("turns"))
 
-    def pieces_of(message: Column) -> Column:
+    def pieces_of(message: Column, is_first: Column, is_last: Column) -> Column:
         """Each turn's text with the markers before and after it."""
         opening = F.concat(F.lit(MESSAGE_START), F.url_encode(message["role"]), F.lit("\n"))
+        opens, closes = ~is_first | F.col("open_role").isNull(), ~is_last | ~F.col("stays_open")
         return F.transform(
             message["texts"],
             lambda text, at: record(
-                lead=F.when(at == 0, opening).otherwise(TURN_BREAK),
+                lead=F.when((at == 0) & opens, opening).otherwise(TURN_BREAK),
                 body=escape(text),
-                tail=F.when(at == F.size(message["texts"]) - 1, MESSAGE_END).otherwise(""),
+                tail=F.when((at == F.size(message["texts"]) - 1) & closes, MESSAGE_END).otherwise(""),
                 is_trained=message["role"].isin(*trained_roles),
             ),
         )
@@ -83,8 +84,11 @@ def format_conversations(
 
         return let(F.transform(pieces, lambda piece: F.concat(piece["lead"], piece["body"], piece["tail"])), of_texts)
 
-    pieces = F.flatten(F.transform(merge_adjacent(F.col("turns")), pieces_of))
-    return with_fields(collected, let(pieces, concatenated)).drop("turns")
+    def all_pieces(messages: Column) -> Column:
+        return F.flatten(F.transform(messages, lambda own, at: pieces_of(own, at == 0, at == F.size(messages) - 1)))
+
+    pieces = let(merge_adjacent(F.col("turns")), all_pieces)
+    return with_fields(collected, let(pieces, concatenated)).drop("turns", "stays_open")
 
 
 def merge_adjacent(turns: Column) -> Column:
@@ -102,8 +106,11 @@ def merge_adjacent(turns: Column) -> Column:
     return F.filter(F.transform(starts, message_ending_at), lambda message: message.isNotNull())
 
 
-def read_turns(formatted: Column) -> Column:
-    """The turns (``role``, ``text``) of a formatted conversation, exactly as they were before merging and escaping."""
+def read_turns(formatted: Column, open_role: Column | None = None) -> Column:
+    """The turns (``role``, ``text``) of a formatted conversation or part, as they were before merging and escaping."""
+    if open_role is not None:
+        opening = F.concat(F.lit(MESSAGE_START), F.url_encode(open_role), F.lit("\n"))
+        formatted = F.coalesce(F.concat(opening, F.substr(formatted, F.lit(len(TURN_BREAK) + 1))), formatted)
 
     def turns_of(message: Column) -> Column:
         def parts(header_and_body: Column) -> Column:
@@ -141,10 +148,8 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
     A digest cannot be put together from those of its pieces, so the parts of a long conversation are read back in
     parallel and then streamed through the hash in order.
     """
-    read = with_fields(
-        formatted,
-        record(turns=read_turns(F.col("formatted")), loss=read_loss_text(F.col("formatted"), F.col("loss_spans"))),
-    )
+    output, open_role, loss_spans = map(F.col, ("formatted", "open_role", "loss_spans"))
+    read = with_fields(formatted, record(turns=read_turns(output, open_role), loss=read_loss_text(output, loss_spans)))
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     parts = read.withColumns(
         {
@@ -171,21 +176,32 @@ def audit_formatting(formatted: DataFrame) -> DataFrame:
 
 
 def _with_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """Add ``is_long`` and the ``part`` in which each turn starts. Only long conversations are sorted for that."""
+    """Add ``is_long``, the ``part`` in which each turn starts, its ``open_role``, and whether it ``stays_open``.
+
+    Only long conversations are sorted for that.
+    """
     size = (F.octet_length("turn.role") + F.octet_length("turn.text")).cast("long") + _TURN_BYTES
     # Unlike the id, its hash is never null.
     keyed = turns.withColumn("key", F.xxhash64("conv_id"))
     sizes = keyed.groupBy("key").agg(F.sum(size).alias("size"))
     long_keys = materialize(sizes.where(F.col("size") > part_bytes).select("key"))
-    short = lookup(keyed, long_keys, "key", "left_anti").select(
-        *turns.columns, F.lit(0).cast("long").alias("part"), F.lit(False).alias("is_long")
-    )
+    uncut = {"part": F.lit(0).cast("long"), "is_long": F.lit(False)}
+    closed = {"open_role": F.lit(None).cast("string"), "stays_open": F.lit(False)}
+    short = lookup(keyed, long_keys, "key", "left_anti").select(*turns.columns).withColumns(uncut | closed)
     if long_keys.isEmpty():
         return short
     ordered = materialize(with_sort_key(lookup(keyed, long_keys, "key", "left_semi"), "key", "turn"))
-    part = F.floor((F.col("reached") - size) / part_bytes).alias("part")
-    long = running_sums(ordered, {"reached": size}, by=["key"])
-    return short.union(long.select(*turns.columns, part, F.lit(True)))
+    cut = {"part": F.floor((F.col("reached") - size) / part_bytes), "is_long": F.lit(True)}
+    long = running_sums(ordered, {"reached": size}, by=["key"]).withColumns(cut)
+
+    in_order, first, last = Window.partitionBy("key").orderBy("part"), F.col("first_role"), F.col("last_role")
+    edges = (
+        long.groupBy("key", "part")
+        .agg(F.min_by("turn.role", SORT_KEY).alias("first_role"), F.max_by("turn.role", SORT_KEY).alias("last_role"))
+        .withColumn("open_role", F.when(F.lag(last).over(in_order) == first, first))
+        .withColumn("stays_open", F.lead(first).over(in_order).eqNullSafe(last))
+    )
+    return short.union(long.join(materialize(edges), ["key", "part"]).select(*short.columns))
 
 
 def _audit_of_parts(parts: Iterator[dict]) -> dict:
