@@ -47,7 +47,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_ev
     """Index all embeddings, and find the nearest neighbours of those whose id is a multiple of ``query_every``."""
     embeddings = Corpus(spark, data_dir).embeddings
     queries = embeddings.where(F.col("vec_id") % query_every == 0)
-    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries, k)
+    return neighbours.nearest_neighbours(neighbours.build_index(embeddings), queries, k).orderBy("query_id", "rank")
 
 
 def quality_grades(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
@@ -92,11 +92,15 @@ def token_digests(spark: SparkSession, data_dir: str, rank_file: str | None = No
     )
 
 
-def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report where each document holds personal data, without repeating it."""
+def personal_data_findings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Report where each document holds personal data, without repeating it.
+
+    It uses the model saved in ``model_dir``, or else one that it fits to the built-in examples.
+    """
+    model = pii.PiiModel.load(spark, model_dir) if model_dir else pii.fit_pii_model(made_up_examples(spark))
     kinds = [generator.kind for generator in BASE_GENERATORS]
     base_spans = F.filter("personal", lambda span: span["is_certain"])
-    found = pii.find_personal_data(Corpus(spark, data_dir).documents, pii.fit_pii_model(made_up_examples(spark)))
+    found = pii.find_personal_data(Corpus(spark, data_dir).documents, model)
     return found.select("doc_id", *span_report(F.col("personal"), base_spans, kinds))
 
 

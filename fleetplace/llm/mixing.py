@@ -29,7 +29,8 @@ _PLAN = ("source_key", "budget", "source_size", "target", "passes")
 def measure(docs: DataFrame) -> DataFrame:
     """Store each row's ``doc_id``, ``source`` and ``size``: its number of words, which is 0 for a null text.
 
-    To mix by tokens instead, pass a table with their counts as ``size`` to the other functions.
+    A text of any length is counted whole. To mix by tokens instead, pass a table with their counts as ``size`` to the
+    other functions.
     """
     return materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
 

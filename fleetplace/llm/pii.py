@@ -1,17 +1,17 @@
 """Find and redact personal data: generators propose spans, and boosted trees decide which to take.
 
 Well-formed e-mail addresses, IPv4 addresses, card numbers and international phone numbers are always taken. For
-all other candidates the trees weigh format and context. Their margins are calibrated on examples held out from
+all other candidates the trees weigh format and context. Their margins are calibrated on wordings held out from
 boosting, and each kind gets the threshold at which it reaches a target precision there.
 
 Only fitting, on a bounded number of examples, happens outside Spark. Documents are handled by Spark expressions
 alone, in one pass without a shuffle.
 """
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplace.functions.hashing import DEFAULT_SEED, random_fraction, random_key
@@ -21,6 +21,9 @@ from fleetplace.llm.boosting import BoostedTrees, fit_calibration, sigmoid
 from fleetplace.llm.expressions import let, or_empty, record, running, with_fields, with_text
 from fleetplace.llm.pii_candidates import candidates, kind_of
 from fleetplace.llm.spans import redact
+from fleetplace.sources.files import Folder
+
+MODEL_FILE = "personal_data_model.json"
 
 _CALIBRATION_SHARE = 0.3
 
@@ -34,6 +37,16 @@ class PiiModel:
     offset: float
     thresholds: dict[str, float]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Keep the model in a folder that holds none yet."""
+        Folder(spark, folder).publish_json(MODEL_FILE, asdict(self))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PiiModel":
+        """The model that was saved in a folder."""
+        saved = Folder(spark, folder).read_json(MODEL_FILE)
+        return cls(**saved | {"trees": BoostedTrees(**saved["trees"])})
+
 
 def fit_pii_model(
     annotated: DataFrame, precision: float = 0.97, max_examples: int = 100_000, seed: int = DEFAULT_SEED
@@ -42,8 +55,10 @@ def fit_pii_model(
 
     A candidate is right if a span has its kind, start and end. A kind that reaches ``precision`` at no probability
     of one half or more gets no threshold, so that only its certain matches are taken; without examples, none does.
+    Texts with the same ``wording``, if there is such a column, are all boosted on or all calibrated on.
     """
-    proposed = annotated.select("text", "personal", F.explode_outer(candidates(or_empty("text"))).alias("own"))
+    wording = F.coalesce(*(name for name in ("wording", "text") if name in annotated.columns)).alias("wording")
+    proposed = annotated.select("text", wording, "personal", F.explode_outer(candidates(or_empty("text"))).alias("own"))
     own = F.col("own")
 
     def is_same(span: Column) -> Column:
@@ -54,7 +69,7 @@ def fit_pii_model(
         kind_of(own),
         own["features"],
         is_true(F.exists("personal", is_same)),
-        random_fraction(seed, "calibration", "text") < _CALIBRATION_SHARE,
+        random_fraction(seed, "calibration", "wording") < _CALIBRATION_SHARE,
     )
     sample = examples.orderBy("draw").take(max_examples)
     if not sample:

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from fleetplace.functions.literals import name_array
 from fleetplace.llm.expressions import array_total, let, matches, record, running
 
-_CONTEXT_BEFORE = 32
-_CONTEXT_AFTER = 12
+_CONTEXT_BEFORE = 48
+_CONTEXT_AFTER = 16
+# The distance in words of a cue that is not there.
+_NO_CUE = 9
 
 
 @dataclass(frozen=True)
@@ -60,19 +62,24 @@ def _whole(pattern: str) -> str:
     return f"(?<![0-9A-Za-z])(?:{pattern})(?![0-9A-Za-z])"
 
 
-# Words in English, German, French and Spanish that announce each kind, and words that announce other numbers.
-_MAIL_CUES = "mail|contact|write|reach|kontakt|courriel|correo"
-_HOST_CUES = r"\bip|address|host|client|login|server|adresse|direcci"
-_CARD_CUES = "card|visa|amex|credit|debit|pay|karte|carte|tarjeta"
-_PHONE_CUES = r"phone|\bt[eé]l|call|mobil|cell|fax|dial|ruf|appel|llam|móvil"
-_IDENTITY_CUES = "ssn|social|tax|passport|licen[cs]e no|ausweis|passeport|pasaporte"
+# Whole words in English, German, French and Spanish that announce each kind, and words that announce other numbers.
+_MAIL_CUES = "e?mail|contact|write|reach|kontakt|courriel|correo"
+_HOST_CUES = "ip(?:v[46])?|address|host|client|login|server|adresse|dirección"
+_CARD_CUES = r"(?:master)?cards?|visa|amex|credit|debit|pay|paid|payment|\w*karte|carte|tarjeta"
+_PHONE_CUES = (
+    r"(?:cell)?phone|t[eé]l|t[eé]l[eé](?:ph|f)on\w*|call|ring|mobile?|cell|fax|dial|(?:hot|help|land)?line|reach"
+    "|contact|rufnummer|handy|appelez|llame|móvil"
+)
+_IDENTITY_CUES = r"ssn|social security|tax(?:payer)?|passport|licen[cs]e no|\w*ausweis\w*|passeport|pasaporte"
 _BANK_CUES = "iban|account|bank|transfer|konto|compte|cuenta"
-_BIRTH_CUES = r"born|birth|\bdob|geboren|geburt|\bnée? |naissance|naci"
-_HOME_CUES = "live|resid|home|address|ship|wohn|habite|vive"
+_BIRTH_CUES = r"born|birth(?:day|date)?|dob|geboren|geburts\w+|née?|naissance|naci(?:d[oa]|ó|miento)"
+_HOME_CUES = r"live[sd]?|resid\w+|home|address|ship|wohn\w+|habite|vive"
 _OTHER_CUES = (
-    r"order|invoice|version|release|build|isbn|serial|tracking|part|item|\bref|ticket|\bid\b|total|price|page|section"
-    "|timestamp|published|updated|population|hash|bestell|rechnung|commande|facture|pedido|factura"
+    r"(?:order|invoice|version|release|build|isbn|serial|part|item|ticket|page|section|error|code|offset|case)s?"
+    r"|tracking|ref|total|price|timestamp|published|updated|due|population|hash|bestell\w+|rechnung\w*|commande|facture"
+    "|pedido|factura"
 )
+_UNITS = "km|kg|ms|bytes|USD|EUR|times|samples|rows|units|users|people|seconds"
 _AT = r"(?: ?[\[({]at[\])}] ?| @ )"
 _DOT = r"(?: ?[\[({]dot[\])}] ?| dot |\.)"
 
@@ -94,6 +101,7 @@ GENERATORS = (
     Generator("card", _whole(r"\d{4}([ .-]?)(?:\d{4}\1\d{4}\1\d{4}|\d{6}\1\d{5})"), _CARD_CUES),
     Generator("phone", _whole(r"(?:\(\d{2,5}\) ?|\d{2,5}[ ./-])\d{2,8}(?:[ .-]\d{2,4}){0,3}"), _PHONE_CUES),
     Generator("phone", _whole(r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{2,4})[ .-]\d{3,4}[ .-]\d{4}"), _PHONE_CUES),
+    Generator("phone", _whole(r"\d{10,11}"), _PHONE_CUES),
     Generator("identity", _whole(r"\d{3}([ -])\d{2}\1\d{4}|[A-Z]?\d{8,9}"), _IDENTITY_CUES),
     Generator("iban", _whole(r"[A-Z]{2}\d{2}(?: ?[A-Z\d]{4}){3,7}(?: ?\d{1,3})?"), _BANK_CUES),
     Generator("birth_date", _whole(r"\d{1,4}([./-])\d{1,2}\1\d{2,4}"), _BIRTH_CUES),
@@ -112,7 +120,7 @@ def candidates(text: Column) -> Column:
     """
 
     def described(span: Column) -> Column:
-        return span.dropFields("value", "before", "after", "is_announced").withField("features", _features(span))
+        return span.dropFields("value", "before", "after", "cue_distance").withField("features", _features(span))
 
     proposed = F.concat(*(_propose(text, number, generator) for number, generator in enumerate(GENERATORS)))
     plausible = F.filter(proposed, lambda span: span["is_certain"] | (span["end"] - span["start"] >= _MIN_CHARS))
@@ -137,7 +145,7 @@ def _propose(text: Column, number: int, generator: Generator) -> Column:
                 value=values[at],
                 before=F.right(gaps[at], F.lit(_CONTEXT_BEFORE)),
                 after=F.left(gaps[at + 1], F.lit(_CONTEXT_AFTER)),
-                is_announced=F.lower(F.right(gaps[at], F.lit(_CONTEXT_BEFORE))).rlike(generator.cues),
+                cue_distance=_cue_distance(F.right(gaps[at], F.lit(_CONTEXT_BEFORE)), generator.cues),
             )
 
         return F.transform(running(F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))), span)
@@ -149,6 +157,16 @@ def _propose(text: Column, number: int, generator: Generator) -> Column:
     return let(matches(text, generator.pattern), if_any)
 
 
+def _cue_distance(before: Column, cues: str) -> Column:
+    """The number of words after the last cue of the same sentence. A word that the context cuts into is no cue."""
+    sentence = F.regexp_replace(F.lower(before), rf"(?sU)^.*\w{{4}}[.!?]\s|^(?=.{{{_CONTEXT_BEFORE}}})\w+", "")
+
+    def words_in_last(pieces: Column) -> Column:
+        return F.when(F.size(pieces) > 1, F.regexp_count(F.element_at(pieces, -1), F.lit(r"(?U)\w+")))
+
+    return F.least(let(F.split(sentence, rf"(?U)\b(?:{cues})\b"), words_in_last), F.lit(_NO_CUE))
+
+
 def _features(span: Column) -> Column:
     value, before, after = span["value"], span["before"], span["after"]
     form = [
@@ -162,13 +180,15 @@ def _features(span: Column) -> Column:
         value.contains("::"),
         _is_card(value),
     ]
+    other_distance = _cue_distance(before, _OTHER_CUES)
     context = [
-        span["is_announced"],
-        F.lower(before).rlike(_OTHER_CUES),
+        span["cue_distance"],
+        other_distance,
+        span["cue_distance"] < other_distance,
         before.rlike(r"[\p{L}\p{N}_/=#]\z"),
         after.rlike(r"^[\p{L}\p{N}_/]"),
         before.rlike(r"[0-9)][ .:,-]?\z|\+\z"),
         after.rlike(r"^[ .:,-]?[0-9]"),
-        before.rlike(r"[$€£] ?\z") | after.rlike(r"^ ?(?:€|(?:km|kg|ms|bytes|USD|EUR)\b)"),
+        before.rlike(r"[$€£] ?\z") | after.rlike(rf"^ ?(?:€|(?:{_UNITS})\b)"),
     ]
     return F.array(*(feature.cast("int") for feature in form + context))

@@ -20,12 +20,21 @@ _PLAIN = ["", "~~~ ", "~~~~~~ ", "~~~~, ", "~~~~.\n"]
 _MAIL = ["mail: ", "contact ", "write to ", "correo ", *_PLAIN]
 _HOST = ["client ", "login from ", "IP: ", "Adresse ", *_PLAIN]
 _CARD = ["card number ", "paid with Visa ", "Kreditkarte: ", "tarjeta ", "carte ", *_PLAIN]
-_CALL = ["call ", "phone: ", "Tel. ", "my mobile is ", "fax ", "appelez le ", "llame al "]
-_PAPERS = ["SSN ", "social security number: ", "passport ", "tax number ", "Ausweis "]
+_CALL = ["call ", "phone: ", "Tel. ", "my mobile is ", "fax ", "appelez le ", "llame al ", "Telefon: ", "hotline "]
+_CALL += ["call ~~ ~~ ", "phone ~~~~~~ ~~ ", "reach ~~~ ~~~~~ ~~ ", "cell ~~~ ~~~~ ~~~~~ ~~ ", "ring ~~~~ ~~~~~ ~~ "]
+_CALL += ["for orders call ", "about the invoice, phone ~~ ~~ ", "ticket line: ", "dial "]
+_PAPERS = ["SSN ", "social security number: ", "passport ", "tax number ", "Ausweis ", "tax ID: "]
+_PAPERS += ["passport ~~~~~~ ~~ ", "SSN ~~ ~~~~ ~~ ", "pasaporte ~~ ", "invoice to taxpayer "]
 _BANK = ["IBAN: ", "transfer to ", "Konto ", "compte ", *_PLAIN]
-_BIRTH = ["born on ", "date of birth: ", "DOB ", "geboren am ", "née le ", "nacido el "]
+_BIRTH = ["born on ", "date of birth: ", "DOB ", "geboren am ", "née le ", "nacido el ", "birthday ~~ "]
+_BIRTH += ["born ~~ ^~~~~ ~~ ", "birth ~~~~ ~~ ", "Geburtsdatum: ", "updated birthdate "]
 _HOME = ["lives at ", "ship to ", "home: ", *_PLAIN]
 _TRADE = ["order ", "invoice no. ", "tracking ", "serial: ", "part ", "ticket ", "ref ", "Bestellung ", "facture "]
+_TRADE += ["call about order ", "phone ~~~~~ serial ", "tax invoice ", "card ~~~ error code ", "order ~~~~~~ ~~ "]
+# Cues that stand inside other words, in an earlier sentence, or too far back.
+_FALSE_CUES = ["basically ", "recalled ", "airborne ", "taxonomy ", "hotel ", "excellent ", "online ", "automobile "]
+_FALSE_CUES += ["~~ phone. ^~~ ", "~~ born. ^~~~ ~~ ", "~~ passport! ^~ ", "call ~~ ~~~ ~~ ~~~~ ~~ ~~~ ~~ "]
+_BARE_PHONES = ["%#########", "0%#########", "0%########"]
 _DATES = ["19##-0%-1#", "2#/0%/19##", "1#.0%.19##", "%/1#/200#"]
 _CARDS = ["################", "%###############", "4### #### #### ####", "5###-####-####-####", "3### ###### #####"]
 _PHONES = ["(%##) ###-####", "%##-###-####", "%##.###.####", "0%# #######", "0% ## ## ## ##", "0%## ### ####"]
@@ -38,13 +47,17 @@ _FORMS = [
     ("phone", _PHONES, _CALL + _PLAIN),
     ("phone", ["+% (###) ###-####", "+%# ## #### ####", "+%-###-###-####"], _CALL + _PLAIN),
     ("phone", ["%##-####", "%## ### ###", "%## ### ####", "+%# ######"], _CALL),
+    ("phone", _BARE_PHONES, _CALL),
     ("identity", ["%##-##-####"], _PAPERS + _PLAIN),
     ("identity", ["%########", "^########", "%## ## ####"], _PAPERS),
     ("iban", ["DE## #### #### #### #### ##", "GB##^^^^##############", "FR## #### #### #### #### #### ###"], _BANK),
     ("birth_date", _DATES, _BIRTH),
     ("street", ["%## ^~~~~ Street", "%# ^~~~~~ ^~~~ Road", "%### ^~~~~~ Ave"], _HOME),
     (None, _DATES + ["20##-0%-2#"], ["published ", "updated on ", "as of ", *_PLAIN]),
-    (None, _CARDS + _PHONES + ["%##-##-####", "%########", "^########"], _TRADE),
+    (None, _CARDS + ["%########", "^########"], _TRADE),
+    (None, _PHONES + _BARE_PHONES + ["%##-##-####"], _TRADE),
+    (None, _DATES + _BARE_PHONES + ["%##-%###", "%## ### ###", "%#######", "%########"], _FALSE_CUES),
+    (None, ["19##-20##", "%#.######", "%##-%### times", "%## ### ### users", "%######## bytes"], _CALL + _PAPERS),
     (None, ["%#######", "%########", "1#########", "1############", "%###################", "%##########"], _PLAIN),
     (None, ["19##-20##", "%##-%###", "%# ### ###", "%## ### ###", "%#.######", "%##.###.###", "%###/%###"], _PLAIN),
     (None, ["%# %# %# %# %#", "% % % % % % %", "19## 19## 20## 20##", "978-#-###-#####-#", "+%.######"], _PLAIN),
@@ -57,8 +70,11 @@ _OPENINGS = ["", "^~~~~ ~~ ", "^~~ ~~~~~~ ~~~~ ~~~~~~~ ", "~~~~~~~~ ~~ ~~~~~~~~~
 _ENDINGS = ["", ".", ", ~~~ ~~~~.", " ~~~~ ~~~~~~", ".\n^~~~ ~~", "; ~~", '" ~~~~', " %###########"]
 
 
-def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Sentences as ``text``, each with the ``personal`` spans (``kind``, ``start``, ``end``) in it: one or none."""
+def made_up_examples(spark: SparkSession, count: int = 8_000, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Sentences as ``text``, each with the ``personal`` spans (``kind``, ``start``, ``end``) in it: one or none.
+
+    Sentences that announce a value by the same phrase have the same ``wording``.
+    """
 
     def choose(options: Column, purpose: str, *keys: Column) -> Column:
         return random_choice(options, seed, purpose, "id", *keys)
@@ -76,6 +92,7 @@ def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = DEFAUL
     def parts_of(form: Column) -> Column:
         return record(
             kind=form["kind"],
+            cue=choose(form["cues"], "cue"),
             before=F.concat(fill(name_array(_OPENINGS), "opening"), fill(form["cues"], "cue")),
             value=let(fill(form["shapes"], "value"), with_check_digit),
             after=fill(name_array(_ENDINGS), "ending"),
@@ -89,4 +106,5 @@ def made_up_examples(spark: SparkSession, count: int = 6_000, seed: int = DEFAUL
     return with_fields(spark.range(count), let(choose(forms, "form"), parts_of)).select(
         F.concat("before", "value", "after").alias("text"),
         F.filter(F.array(span), lambda own: own["kind"].isNotNull()).alias("personal"),
+        F.when(~F.col("cue").isin(_PLAIN), F.col("cue")).alias("wording"),
     )

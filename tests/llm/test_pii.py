@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from fleetplace.llm import jobs
 from fleetplace.llm.boosting import BoostedTrees, fit_calibration, sigmoid
-from fleetplace.llm.pii import find_personal_data, fit_pii_model, redact_personal_data
+from fleetplace.llm.pii import PiiModel, find_personal_data, fit_pii_model, redact_personal_data
 from fleetplace.llm.pii_examples import made_up_examples
 from fleetplace.runtime import small_frame
+from fleetplace.sources.tables import write_table
 from tests.llm.brute_force import PERSONAL_RULES, base_report, base_spans
 from tests.llm.corpus import ODD_ROWS, documents, sample_column, with_clashes
 from tests.support import assert_rows, physical_plan
@@ -87,6 +88,56 @@ def test_precision_and_recall_on_unseen_examples(spark, model):
     assert np.mean([bool(row.personal) for row in rows if row.truth]) > 0.95
 
 
+def test_cues_count_only_as_whole_words(spark, model):
+    texts = {
+        "Typically 100-2000 samples": None,
+        "a stubborn bug since 2021-04-05": None,
+        "The syntax error at 12345678 bytes": None,
+        "Our department line is 415-555-0132": "Our department line is [PHONE]",
+        "My phone: 4155550132": "My phone: [PHONE]",
+    }
+    redacted = redact_personal_data(documents(spark, enumerate(texts)), model).orderBy("doc_id")
+    assert [row.text for row in redacted.collect()] == [changed or text for text, changed in texts.items()]
+
+
+def test_precision_and_recall_on_sentence_forms_that_no_example_has(spark, model):
+    phones = ["(202) 555-0143", "202-555-0178", "2025550199", "01632 960123"]
+    dates, numbers = ["1979-11-30", "30/11/1979", "7/4/1962"], ["987654321", "X98765432", "987-65-4321"]
+    personal = {
+        "You can reach the front desk at {} after noon.": phones,
+        "Give me a ring on {}!": phones,
+        "If the parcel is late, telephone {} and ask for Kim": phones,
+        "Meine Handy-Nummer lautet {}.": phones,
+        "Mi teléfono es {}, gracias": phones,
+        "The patient, born in Leeds on {}, was admitted": dates,
+        "Their birthday is {}.": dates,
+        "Date de naissance : {}": dates,
+        "I lost my passport, number {}, on the train": numbers,
+        "Enter the applicant's SSN ({}) below": numbers,
+    }
+    harmless = {
+        "The treaty took effect on {} and still holds.": dates,
+        "A newborn star was sighted {}": dates,
+        "We locally cached {} rows": ["2025550199", "300-4000", "12 345 678"],
+        "The galaxy holds some {} stars": ["2025550199", "987654321", "200-4000"],
+        "Please quote invoice {} when you call.": phones + numbers,
+        "Nobody answered the phone. Later the counter read {}": ["2025550199", "987654321"],
+        "Call support and give them ticket {}": phones,
+        "The tax was levied {}.": ["1914-1918", "2001-2009"],
+    }
+    cases = [(form.format(value), form in personal) for form, own in (personal | harmless).items() for value in own]
+    rows = find_personal_data(documents(spark, enumerate(text for text, _ in cases)), model).collect()
+    assert np.mean([cases[row.doc_id][1] for row in rows if row.personal]) >= 0.95
+    assert np.mean([bool(row.personal) for row in rows if cases[row.doc_id][1]]) >= 0.9
+
+
+def test_the_job_takes_a_saved_model(spark, model, tmp_path):
+    model.save(spark, str(tmp_path))
+    write_table(documents(spark, [(1, "call 415-555-0132")]), str(tmp_path), "documents")
+    assert PiiModel.load(spark, str(tmp_path)) == model
+    assert jobs.personal_data_findings(spark, str(tmp_path), str(tmp_path)).first().spans == "phone:5:17"
+
+
 def test_without_examples_only_certain_spans_are_taken(spark, no_docs):
     untrained = fit_pii_model(made_up_examples(spark, 0))
     docs = documents(spark, [(1, "call 415-555-0132 or a@example.org")])
