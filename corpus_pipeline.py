@@ -24,6 +24,7 @@ def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the documents that a classifier, trained on the corpus's labels, takes for junk or toxic.
 
     Without usable labels all stay. A null text is judged as an empty one, and repeated rows share their verdict.
+    A text of any length is judged whole, other columns pass whatever their names, and no rows give no rows.
     """
     ratings = quality_classifier.grade_labels(Corpus(spark, sf_dir).labels)
     return quality_classifier.select_documents(docs, quality_classifier.fit_quality_model(docs, ratings))
@@ -32,25 +33,38 @@ def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group whose five-word shingles have a similarity of 0.8 or more.
 
-    Rows without words or without an id all stay. Of repeated rows, one does.
+    Rows without words or without an id all stay. Of repeated rows, one does. A text of any length is compared whole,
+    other columns pass whatever their names, and no rows give no rows.
     """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by the name of its kind. All rows stay, and a null text stays null."""
+    """Replace every credential by the name of its kind.
+
+    All rows stay, repeated or not, and a null or empty text stays what it is. A text of any length is scanned whole,
+    other columns pass whatever their names, and no rows give no rows.
+    """
     return secret_scan.redact_secrets(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents until each source has its weight. Repeats keep their id; null is a source."""
+    """Leave out or repeat documents until each source has its weight.
+
+    Repeats keep their id, null is a source, and a null or empty text has size 0. Repeated rows share their fate. A text
+    of any length is taken whole or not at all, other columns pass whatever their names, and no rows give no rows.
+    """
     sizes = mixing.measure(docs)
     plan = mixing.plan_mixes(sizes, mixing.cyclic_weights(sizes, SOURCE_WEIGHTS), [MIX_BUDGET])
     return mixing.take_mix(docs, plan, MIX_BUDGET)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Turn each row into its ``token_ids``, and check that they decode to the text. A null text has none."""
+    """Turn each row into its ``token_ids``, and check that they decode to the text.
+
+    A null or empty text has none, and one of any length is encoded whole. Repeated rows all stay. Of the other columns
+    only the id, language and source do, and no rows give no rows.
+    """
     return bpe.round_trip(docs, bpe.Vocabulary.load()).select(
         "doc_id",
         "lang",
