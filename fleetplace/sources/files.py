@@ -3,7 +3,6 @@
 import json
 import uuid
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,10 +28,12 @@ class Folder:
         """Whether a file or folder of that name exists here."""
         return self._files.exists(self._child(name))
 
-    def holds(self, file_uri: str) -> bool:
-        """Whether a file, as ``DataFrame.inputFiles`` names it, is this path or lies below it."""
-        own, other = (self._files.makeQualified(self._root), self._new_path(unquote(file_uri)))
-        return f"{other.toString()}/".startswith(f"{own.toString()}/")
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder below this one a path that is not taken."""
+        target = self._child(new_name)
+        self._files.mkdirs(target.getParent())
+        if self._files.exists(target) or not self._files.rename(self._child(name), target):
+            raise FileExistsError(f"{self.path}/{new_name} was published by another writer.")
 
     def names(self, pattern: str = "*") -> list[str]:
         """The names that match a glob pattern, sorted."""
@@ -63,8 +64,7 @@ class Folder:
         """Add a new JSON file that appears whole or not at all."""
         draft = f"{name}.{uuid.uuid4().hex}.draft"
         self.write_json(draft, value)
-        if self.contains(name) or not self._files.rename(self._child(draft), self._child(name)):
-            raise FileExistsError(f"{self.path}/{name} was published by another writer.")
+        self.move(draft, name)
 
 
 class FreshFolder(Folder):

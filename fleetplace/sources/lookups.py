@@ -1,7 +1,8 @@
 """A layout of the base tables in which a lookup by service, region pair or date reads little.
 
-Facts lie in one folder per day, so a range of dates opens no other day. Within a file the rows are sorted by the
-lookup key, so Parquet's statistics rule out all row groups and pages but those that hold the key. There is no index.
+Facts lie in one folder per day, so a range of dates opens no other day. The files of a day each hold one range
+of the lookup key, sorted, so Parquet's statistics rule out all files, row groups and pages but those that hold the key.
+There is no index.
 """
 
 from collections.abc import Mapping
@@ -16,8 +17,8 @@ from fleetplace.functions.calendar import day_of
 from fleetplace.functions.numeric import or_zero, present, total
 from fleetplace.runtime import run_together, stack
 from fleetplace.schemas import BASE_TABLES, LINK
-from fleetplace.sources.files import Folder
-from fleetplace.sources.tables import load_tables, table_path
+from fleetplace.sources.replacement import replacing
+from fleetplace.sources.tables import load_tables, readable_path, table_path
 
 LOOKUP_KEYS = {table: LINK if table == "regional_latency" else ["service_id"] for table in BASE_TABLES}
 
@@ -32,8 +33,12 @@ class LookupTables:
     folder: str
 
     def store(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Store every row of the tables in place of earlier ones, and make each known to ``spark.sql`` by name."""
-        run_together(self.spark, *(partial(self._write, name, rows) for name, rows in tables.items()))
+        """Store every row of the tables in place of earlier ones, and make each known to ``spark.sql`` by name.
+
+        No table is replaced until all are written.
+        """
+        with replacing(self.spark, self.folder) as draft:
+            run_together(self.spark, *(partial(_write, rows, draft, name) for name, rows in tables.items()))
         return load_tables(self.spark, self.folder, tables)
 
     def of_service(self, table: str, service_id: int, first: date | None = None, last: date | None = None) -> DataFrame:
@@ -61,20 +66,10 @@ class LookupTables:
             or_zero(F.max(F.when(F.col("has_key"), F.col("count")))).alias("max_key_rows"),
         )
 
-    def _write(self, table: str, rows: DataFrame) -> None:
-        target = Folder(self.spark, table_path(self.folder, table))
-        if any(map(target.holds, rows.inputFiles()[:1])):
-            raise ValueError(f"{target.path} cannot be replaced while it is being read; store to another folder.")
-        days = ["day"] if "timestamp" in rows.columns else []
-        # Rebalancing gathers a small day in one file, and splits a large one among many tasks.
-        dealt = rows.withColumn("day", day_of()).hint("rebalance", "day") if days else rows.hint("rebalance")
-        writer = dealt.sortWithinPartitions(*days, *LOOKUP_KEYS[table]).write.partitionBy(*days)
-        options = {"parquet.block.size": _ROW_GROUP_BYTES, "partitionOverwriteMode": "static"}
-        writer.options(**options).parquet(target.path, mode="overwrite")
-
     def _read(self, table: str) -> DataFrame:
         """A table with its ``day``, which is null for the catalog."""
-        return self.spark.read.schema(f"{BASE_TABLES[table].toDDL()}, day date").parquet(table_path(self.folder, table))
+        path = readable_path(self.spark, self.folder, table)
+        return self.spark.read.schema(f"{BASE_TABLES[table].toDDL()}, day date").parquet(path)
 
     def _find(self, table: str, has_key: Column, first: date | None, last: date | None) -> DataFrame:
         rows = self._read(table).where(has_key)
@@ -83,3 +78,11 @@ class LookupTables:
         if last:
             rows = rows.where(F.col("day") <= last.isoformat())
         return rows.drop("day")
+
+
+def _write(rows: DataFrame, folder: str, table: str) -> None:
+    days = {"day": day_of()} if "timestamp" in rows.columns else {}
+    order = [*days, *LOOKUP_KEYS[table]]
+    # The hash lets a range end within a key, so that a hot service is shared among neighbouring files.
+    dealt = rows.withColumns(days).repartitionByRange(*order, F.xxhash64(*rows.columns)).sortWithinPartitions(*order)
+    dealt.write.partitionBy(*days).option("parquet.block.size", _ROW_GROUP_BYTES).parquet(table_path(folder, table))

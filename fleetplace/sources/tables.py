@@ -11,6 +11,7 @@ from fleetplace import schemas
 from fleetplace.runtime import run_together, stack
 from fleetplace.sources.csv_files import read_lines
 from fleetplace.sources.files import Folder, list_files
+from fleetplace.sources.replacement import current_path, replacing
 
 
 def table_path(folder: str, name: str) -> str:
@@ -18,25 +19,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def readable_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where to read the table of that name, also while it is being replaced or after that has failed."""
+    return current_path(spark, folder, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open a stored table, with its fixed schema if it has one."""
+    path = readable_path(spark, folder, name)
     if name not in schemas.TABLES:
-        return spark.read.parquet(table_path(folder, name))
+        return spark.read.parquet(path)
     # A table that is stored by day would otherwise bring that column along.
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(folder, name)).drop("day")
+    return spark.read.schema(schemas.TABLES[name]).parquet(path).drop("day")
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Store a table in place of an earlier one of that name, and return it as stored."""
-    path = table_path(folder, name)
-    rows.write.parquet(path, mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Store a table in place of an earlier one of that name, which a failure leaves whole, and return it as stored."""
+    return write_tables(rows.sparkSession, {name: rows}, folder)[name]
 
 
 def write_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Store several tables side by side, and return them as stored."""
-    writes = (partial(write_table, rows, folder, name) for name, rows in tables.items())
-    return dict(zip(tables, run_together(spark, *writes), strict=True))
+    """Store several tables side by side, and return them as stored. None is replaced until all are written."""
+    with replacing(spark, folder) as draft:
+        run_together(spark, *(partial(rows.write.parquet, table_path(draft, name)) for name, rows in tables.items()))
+    return {name: spark.read.schema(rows.schema).parquet(table_path(folder, name)) for name, rows in tables.items()}
 
 
 def load_tables(
@@ -90,7 +96,7 @@ class Fleet:
         ``csv_lines`` stands for the delivery, in whichever form it came.
         """
         raw = {"csv_lines": self.folder} if self._is_raw else {}
-        paths = (raw.get(name, table_path(self.folder, name)) for name in names)
+        paths = (raw.get(name, readable_path(self.spark, self.folder, name)) for name in names)
         files = list_files(self.spark, *paths).distinct()
         return files.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64(*files.columns)), F.lit(0)))).first()[0]
 

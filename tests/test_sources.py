@@ -260,8 +260,8 @@ def test_lookups_find_their_rows_and_skip_the_rest(spark, messy_dir, tmp_path):
     for path in stored_rows(tmp_path / "traffic_patterns.parquet"):
         keys = pq.ParquetFile(path).read()["service_id"].drop_null().to_pylist()
         assert keys == sorted(keys)
-    with pytest.raises(ValueError, match="while it is being read"):
-        jobs.store_lookup_tables(spark, str(tmp_path), str(tmp_path))
+    in_place = jobs.store_lookup_tables(spark, str(tmp_path), str(tmp_path))
+    assert_rows(in_place, sql_rows(messy_dir, sql_for(jobs.store_lookup_tables)))
 
 
 class TestPartitionedTable:
