@@ -115,7 +115,7 @@ class PartitionedTable(VersionedTable):
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         previous = self.version
-        self._rewrite(previous, rows, set(previous.folders), None)
+        self.rewrite(previous, rows, set(previous.folders), None)
 
     def merge(self, changes: DataFrame, combine: Combine, batch_id: int | None = None) -> None:
         """Replace the partitions that ``changes`` fall in by ``combine(their stored rows, changes)``.
@@ -124,13 +124,14 @@ class PartitionedTable(VersionedTable):
         """
         previous = self.version
         if not previous.includes(batch_id) and (touched := self.partitions_of(changes)):
-            self._rewrite(previous, combine(self.read(touched), changes), touched, batch_id)
+            self.rewrite(previous, combine(self.read(touched), changes), touched, batch_id)
 
     def accumulate(self, rows: DataFrame, summarize: Summarize, batch_id: int | None = None) -> None:
         """Merge raw rows into a table of summaries. ``summarize`` must take its own results as rows too."""
         self.merge(rows, lambda stored, arrived: summarize(stored.select(*rows.columns).union(arrived)), batch_id)
 
-    def _rewrite(self, previous: Version, rows: DataFrame, replaced: set[str], batch_id: int | None) -> None:
+    def rewrite(self, previous: Version, rows: DataFrame, replaced: set[str], batch_id: int | None) -> None:
+        """Follow a version by one that has ``rows`` in place of the ``replaced`` partitions."""
         folder = self._next_folder(previous)
         partitioned = rows.select(*self._schema.names, self._partition.alias(_PARTITION))
         partitioned.hint("rebalance", _PARTITION).write.parquet(folder.path, "append", _PARTITION)

@@ -14,6 +14,7 @@ from fleetplace.streaming.feeds import replay
 from fleetplace.streaming.live import LiveTable
 from fleetplace.streaming.placement import CurrentPlacement, ErrorIncidents
 from fleetplace.streaming.recommendations import Recommendations
+from fleetplace.streaming.silences import DEFAULT_TOLERATED_MINUTES, SilentLinks
 from fleetplace.streaming.traffic import InstanceLoad, RegionTraffic, TrafficIngest
 
 
@@ -42,6 +43,17 @@ def stream_latency_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     return _caught_up(live, live.start(_feed(live, data_dir, "regional_latency")))
 
 
+def stream_silent_links(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tolerated_minutes: float = DEFAULT_TOLERATED_MINUTES,
+) -> DataFrame:
+    """Alert when a link stops delivering probes, and close the alert when they resume."""
+    live = SilentLinks(spark, output_folder(spark, output_dir), tolerated_minutes=tolerated_minutes)
+    return _caught_up(live, live.start(_feed(live, data_dir, "regional_latency")))
+
+
 def stream_current_placement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of where every service runs now."""
     live = CurrentPlacement(spark, output_folder(spark, output_dir))

@@ -9,15 +9,27 @@ from fleetplace.streaming.alerts import LatencyAlerts
 from fleetplace.streaming.feeds import replay, watch
 from fleetplace.streaming.placement import CurrentPlacement, ErrorIncidents
 from fleetplace.streaming.recommendations import Recommendations
+from fleetplace.streaming.silences import SilentLinks
 from fleetplace.streaming.traffic import InstanceLoad, RegionTraffic, TrafficIngest
 from tests import messy_fleet
-from tests.support import Stop, assert_rows, at, rows_of, sql_rows, stored_rows, table, write_rows
+from tests.support import (
+    Stop,
+    assert_rows,
+    at,
+    rows_of,
+    sql_rows,
+    stopping_before_publish,
+    stored_rows,
+    table,
+    write_rows,
+)
 
 LIVE_TABLES = {
     jobs.stream_traffic_ingest: TrafficIngest,
     jobs.stream_region_traffic: RegionTraffic,
     jobs.stream_instance_load: InstanceLoad,
     jobs.stream_latency_alerts: LatencyAlerts,
+    jobs.stream_silent_links: SilentLinks,
     jobs.stream_current_placement: CurrentPlacement,
     jobs.stream_error_incidents: ErrorIncidents,
     jobs.stream_recommendations: Recommendations,
@@ -159,3 +171,47 @@ def test_a_running_query_follows_a_service_that_moves(spark, tmp_path):
     finally:
         query.stop()
     assert_rows(CurrentPlacement(spark, str(tmp_path)).read(), [(1, "new", at("2025-03-06").date(), 2)])
+
+
+def test_a_silent_link_alerts_once_across_restarts_and_late_probes_put_it_right(spark, tmp_path):
+    feed, told = Feed(spark, tmp_path, "regional_latency"), []
+
+    def clock(text):
+        return text and at(f"2025-03-09 {text}")
+
+    def restart_with(*probes):
+        """The notices that are new after a restart on these probes, each a destination and a time."""
+        feed.send(*(("a", probe[0], 5.0, clock(probe[2:])) for probe in probes), ("a", "b", -1.0, clock("01:00")))
+        live = SilentLinks(spark, str(tmp_path))
+        live.start(feed.stream).awaitTermination()
+        notices = sorted(live.notices().where("region2 = 'b'").collect(), key=lambda row: (row.batch_id, row[2]))
+        fresh, told[:] = notices[len(told) :], notices
+        return [(row.change, f"{row.last_seen_at:%H:%M}") for row in fresh]
+
+    def alerts():
+        return SilentLinks(spark, str(tmp_path)).read().where("region2 = 'b'").drop("region1", "region2")
+
+    assert restart_with("b 00:00", "c 02:00") == []
+    with stopping_before_publish(), pytest.raises(StreamingQueryException):
+        restart_with("c 02:00:00.6")
+    assert SilentLinks(spark, str(tmp_path)).notices().isEmpty()
+    assert restart_with() == [("raised", "00:00")]
+    assert_rows(alerts(), [(clock("00:00"), None, 120.01)])
+    assert restart_with("c 04:00") == []
+    assert restart_with("b 09:00") == [("closed", "00:00")]
+    assert restart_with("b 03:00", "b 03:00") == [("shortened", "00:00"), ("raised", "03:00")]
+    assert restart_with("b 02:00") == [("withdrawn", "00:00")]
+    assert_rows(alerts(), [(clock("03:00"), clock("09:00"), 360.0)])
+    with pytest.raises(ValueError, match="another tolerance"):
+        SilentLinks(spark, str(tmp_path), tolerated_minutes=5).start(feed.stream)
+
+
+def test_a_timely_probe_rewrites_no_earlier_alert(spark, tmp_path):
+    feed, live = Feed(spark, tmp_path, "regional_latency"), SilentLinks(spark, str(tmp_path / "out"))
+    for days in (range(1, 29), [29]):
+        before = stored_rows(f"{live.path}/spells")
+        feed.send(*(("a", "b", 5.0, at(f"2025-03-{day:02} 10:{minute:02}")) for day in days for minute in range(60)))
+        live.start(feed.stream).awaitTermination()
+
+    assert sum(rows for path, rows in stored_rows(f"{live.path}/spells").items() if path not in before) == 2
+    assert live.read().count() == 28
