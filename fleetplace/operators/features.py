@@ -2,8 +2,11 @@
 
 Each shrinks a table of measurements to one row per deployment, link or region before anything is shuffled
 or joined, so a service that holds much of a table costs no more downstream than any other.
+With further columns in ``by``, such as a day, there is one such row for each of their values.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,11 +14,11 @@ from fleetplace.functions.numeric import nan_to_null, present, smoothed_ratio
 from fleetplace.schemas import DEPLOYMENT, LINK
 
 
-def traffic_features(traffic: DataFrame) -> DataFrame:
+def traffic_features(traffic: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The level, spread and peak of requests for each service in each region."""
     return (
         traffic.where(present(*DEPLOYMENT))
-        .groupBy(*DEPLOYMENT)
+        .groupBy(*DEPLOYMENT, *by)
         .agg(
             F.avg("requests").alias("avg_requests"),
             F.stddev_samp("requests").alias("std_requests"),
@@ -26,10 +29,10 @@ def traffic_features(traffic: DataFrame) -> DataFrame:
     )
 
 
-def mean_demand(traffic: DataFrame) -> DataFrame:
+def mean_demand(traffic: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``avg_requests`` for each service in each region where it has a count."""
     counted = traffic.where(present(*DEPLOYMENT, "requests"))
-    return counted.groupBy(*DEPLOYMENT).agg(F.avg("requests").alias("avg_requests"))
+    return counted.groupBy(*DEPLOYMENT, *by).agg(F.avg("requests").alias("avg_requests"))
 
 
 def pair_latency_features(latency: DataFrame) -> DataFrame:
@@ -42,11 +45,11 @@ def pair_latency_features(latency: DataFrame) -> DataFrame:
     )
 
 
-def outbound_latency(latency: DataFrame) -> DataFrame:
+def outbound_latency(latency: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The mean of all successful probes sent from each region, those to itself included."""
     return (
         latency.where(present("region1", "latency_ms") & ~F.isnan("latency_ms"))
-        .groupBy(F.col("region1").alias("region"))
+        .groupBy(F.col("region1").alias("region"), *by)
         .agg(F.avg("latency_ms").alias("avg_outbound_latency"))
     )
 

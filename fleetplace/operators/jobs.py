@@ -6,10 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetplace.operators import (
+    change_points,
     demand,
     demand_factors,
     features,
     forecast,
+    incidents,
     network,
     placements,
     quality,
@@ -138,6 +140,11 @@ def relay_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.relay_latency(Fleet(spark, data_dir).latency)
 
 
+def link_change_points(spark: SparkSession, data_dir: str, penalty: float = change_points.DEFAULT_PENALTY) -> DataFrame:
+    """Split each link's latency history into periods of steady level, and show by how much it changed."""
+    return change_points.link_change_points(Fleet(spark, data_dir).latency, penalty)
+
+
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the time of day, the weekend flag and the demand multiplier to every traffic record."""
     return demand.calendar_features(Fleet(spark, data_dir).traffic)
@@ -241,3 +248,12 @@ def service_reliability(spark: SparkSession, data_dir: str, objective: float = 0
     """Report each service's availability and latency, weighted by its traffic."""
     fleet = Fleet(spark, data_dir)
     return placements.service_reliability(fleet.placement, fleet.traffic, objective)
+
+
+def incidents_during_congestion(
+    spark: SparkSession, data_dir: str, tolerated_rate: float = incidents.DEFAULT_TOLERATED_RATE
+) -> DataFrame:
+    """Match every deployment's error incidents with the episodes of network congestion in its region."""
+    fleet = Fleet(spark, data_dir)
+    episodes = incidents.congestion_episodes(fleet.latency, fleet.bands)
+    return incidents.incidents_during_congestion(incidents.error_incidents(fleet.placement, tolerated_rate), episodes)

@@ -62,12 +62,17 @@ def probe_coverage(latency: DataFrame, bands: DataFrame, regions: DataFrame) ->
     return expected.join(measured, LINK, "left").withColumns({"samples": or_zero("samples"), "status": status})
 
 
+def banded_probes(latency: DataFrame, bands: DataFrame) -> DataFrame:
+    """The good, timed probes between different regions whose pair has a band in either direction, with that band."""
+    probes = latency.where(is_good_probe() & present("timestamp") & (F.col("region1") != F.col("region2")))
+    return probes.join(broadcast_if_small(two_way_bands(bands)), LINK)
+
+
 def latency_band_breaches(latency: DataFrame, bands: DataFrame) -> DataFrame:
     """Per day and pair of different regions, how often and how far probes left the expected band."""
     reading = F.col("latency_ms")
     return (
-        latency.where(is_good_probe() & present("timestamp") & (F.col("region1") != F.col("region2")))
-        .join(broadcast_if_small(two_way_bands(bands)), LINK)
+        banded_probes(latency, bands)
         .groupBy(*LINK, day_of().alias("day"))
         .agg(
             F.count("*").alias("samples"),
