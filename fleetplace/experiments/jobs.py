@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetplace.experiments import bootstrap, plan_tests, report, shifts, significance
+from fleetplace.experiments import bootstrap, plan_tests, report, sequential, shifts, significance
 from fleetplace.experiments.ab_test import Experiment
 from fleetplace.functions.calendar import DEFAULT_PROFILE
 from fleetplace.functions.hashing import DEFAULT_SEED
@@ -41,6 +41,15 @@ def paired_plan_test(spark: SparkSession, data_dir: str, control: str = INCUMBEN
     return plan_tests.paired_plan_test(plan_tests.service_gains(_service_latencies(fleet), control), fleet.services)
 
 
+def sequential_plan_test(
+    spark: SparkSession, data_dir: str, control: str = INCUMBENT, alpha: float = DEFAULT_ALPHA
+) -> DataFrame:
+    """Follow each plan's latency gain day by day, with a test that stays valid however often one looks."""
+    fleet = Fleet(spark, data_dir)
+    gains = sequential.daily_gains(fleet.plans, fleet.traffic, fleet.latency, control)
+    return sequential.sequential_test(gains, ["strategy"], "gain_ms", alpha)
+
+
 def bootstrap_plan_intervals(spark: SparkSession, data_dir: str, control: str = INCUMBENT) -> DataFrame:
     """Put a 95% interval on each plan's mean latency gain, without assuming normal data."""
     return bootstrap.bootstrap_mean_gain(plan_tests.service_gains(_service_latencies(Fleet(spark, data_dir)), control))
