@@ -23,9 +23,9 @@ DEFAULT_SLACK_MS = 5.0
 
 
 def score_candidate_placements(
-    model: Model, features: LatencyFeatures, placement: DataFrame, regions: DataFrame
+    model: Model, features: LatencyFeatures, placement: DataFrame, regions: DataFrame, *keep: str
 ) -> DataFrame:
-    """Predict every service's latency in every region, next to what was observed where it has run."""
+    """Predict every service's latency in every region, next to what was observed there and the features to ``keep``."""
     sized = _with_usual_instances(features.services.select("service_id"), placement)
     candidates = in_every_region(spread(sized, "service_id"), regions.select("region"))
     observed = (
@@ -33,7 +33,7 @@ def score_candidate_placements(
         .groupBy(*DEPLOYMENT)
         .agg(F.avg(LATENCY_LABEL).alias("observed_latency_ms"))
     )
-    return _predict_latency(model, features, candidates.join(observed, DEPLOYMENT, "left"))
+    return _predict_latency(model, features, candidates.join(observed, DEPLOYMENT, "left"), *keep)
 
 
 def model_driven_plan(

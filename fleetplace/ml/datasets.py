@@ -59,21 +59,25 @@ def feature_matrix(rows: DataFrame, keys: Sequence[str], features: Sequence[str]
 class LatencyFeatures:
     """What is known about a deployment from the catalog, its traffic and its region's network.
 
-    Training and scoring attach features through the same object, so they cannot drift apart.
+    Training and scoring attach features through the same object, so they cannot drift apart. Traffic and
+    probes count over all time, or else only where they agree with a deployment's row in the columns ``by``.
     """
 
     services: DataFrame
     traffic_stats: DataFrame
     outbound: DataFrame
+    by: Sequence[str] = ()
 
     @classmethod
-    def of(cls, services: DataFrame, traffic: DataFrame, latency: DataFrame) -> "LatencyFeatures":
+    def of(
+        cls, services: DataFrame, traffic: DataFrame, latency: DataFrame, by: Sequence[str] = ()
+    ) -> "LatencyFeatures":
         """The features that follow from the base tables."""
-        return cls(services, traffic_features(traffic), outbound_latency(latency))
+        return cls(services, traffic_features(traffic, by), outbound_latency(latency, by), by)
 
     def stored(self) -> "LatencyFeatures":
         """The same features, computed now, for attaching more than once."""
-        return LatencyFeatures(self.services, *materialize_all(self.traffic_stats, self.outbound))
+        return LatencyFeatures(self.services, *materialize_all(self.traffic_stats, self.outbound), self.by)
 
     def attach(self, deployments: DataFrame, salting: Salting | None = None) -> DataFrame:
         """Add the features to rows with a service, a region and ``instances``. Missing ones become 0.
@@ -83,9 +87,9 @@ class LatencyFeatures:
         salting = salting or Salting.for_records(deployments)
         added = [*_SERVICE_DETAILS, *_TRAFFIC_DETAILS, "avg_outbound_latency"]
         return (
-            salting.join(deployments, self.traffic_stats, DEPLOYMENT)
+            salting.join(deployments, self.traffic_stats, [*DEPLOYMENT, *self.by])
             .transform(salting.join, self.services.select("service_id", *_SERVICE_DETAILS), ["service_id"])
-            .join(broadcast_if_small(self.outbound), "region", "left")
+            .join(broadcast_if_small(self.outbound), ["region", *self.by], "left")
             .select(*deployments.columns, *added)
             .transform(fill_missing, ["instances", *added])
         )

@@ -48,7 +48,12 @@ class FleetModels:
         return self.ready(purpose).load(purpose)
 
     def evaluate(self, purpose: str) -> DataFrame:
-        """The held-out scores of the model that was saved for these very tables; other rows were not held out.
+        """The scores of a saved model on the rows that were held out from it."""
+        training, model = self.with_its_split(purpose)
+        return training.evaluate(model)
+
+    def with_its_split(self, purpose: str) -> tuple[LatencyTraining | StrategyTraining, Model]:
+        """The split of these tables, and the model that was saved for these very tables; no other has that split.
 
         If there is none, one is trained and saved first, without displacing a model in use.
         """
@@ -58,7 +63,7 @@ class FleetModels:
             if not self.store.has(purpose):
                 self.store.promote(purpose, name)
             self.store.promote(purpose, name, tables)
-        return training.evaluate(self.store.load(purpose, tables))
+        return training, self.store.load(purpose, tables)
 
     def plan_candidates(self, slack_ms: float = advice.DEFAULT_SLACK_MS) -> DataFrame:
         """The stored result of ``advice.model_driven_plan`` with the latency model in use."""

@@ -4,7 +4,7 @@ Training jobs save to ``output_dir``. Jobs that apply a model take that folder a
 they first train and save a model of their own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
@@ -14,16 +14,28 @@ from pyspark.sql import functions as F
 from fleetplace.functions.calendar import DAYS_PER_WEEK, local_time
 from fleetplace.functions.hashing import DEFAULT_SEED
 from fleetplace.functions.numeric import is_true
-from fleetplace.ml import advice, clustering, datasets, evaluation, retraining, scaling, splits
+from fleetplace.ml import (
+    advice,
+    clustering,
+    datasets,
+    drift,
+    evaluation,
+    explanations,
+    intervals,
+    retraining,
+    scaling,
+    splits,
+    tuning,
+)
 from fleetplace.ml.datasets import LATENCY_FEATURES, LATENCY_LABEL, LatencyFeatures
 from fleetplace.ml.fleet_models import FleetModels
-from fleetplace.ml.models import export_importances
+from fleetplace.ml.models import Model, export_importances
 from fleetplace.ml.splits import DEFAULT_TEST_SHARE
 from fleetplace.ml.store import LATENCY, STRATEGY
 from fleetplace.runtime import materialize, output_folder, run_together, stack
-from fleetplace.schemas import PLACEMENT_KEY
+from fleetplace.schemas import DEPLOYMENT, PLACEMENT_KEY
 from fleetplace.sources.csv_files import export_plans
-from fleetplace.sources.tables import Fleet
+from fleetplace.sources.tables import Fleet, write_table
 
 
 def high_traffic_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +118,55 @@ def retrain_latency_model(spark: SparkSession, data_dir: str, output_dir: str |
     return retraining.retrain_latency_model(*tables, FleetModels(fleet, output_dir).store)
 
 
+def tune_latency_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depths: Sequence[int] = tuning.DEFAULT_SEARCH.depths,
+    tree_counts: Sequence[int] = tuning.DEFAULT_SEARCH.tree_counts,
+    folds: int = tuning.DEFAULT_SEARCH.folds,
+) -> DataFrame:
+    """Choose the latency model's settings by cross-validation on unseen services, and fit and save the winner."""
+    fleet = Fleet(spark, data_dir)
+    search, store = tuning.Search(depths, tree_counts, folds), FleetModels(fleet, output_dir).store
+    return tuning.tune_latency_model(fleet.placement, _latency_features(fleet), store, search)
+
+
+def latency_model_drift(
+    spark: SparkSession, data_dir: str, tolerated_score: float = drift.DEFAULT_TOLERATED_SCORE
+) -> DataFrame:
+    """Measure week by week how far the latency model's features and label have drifted from the first week."""
+    fleet = Fleet(spark, data_dir)
+    return drift.latency_model_drift(fleet.placement, fleet.services, fleet.traffic, fleet.latency, tolerated_score)
+
+
+def latency_prediction_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    level: float = intervals.DEFAULT_LEVEL,
+) -> DataFrame:
+    """Put an interval, calibrated for each region on held-out rows, around every prediction, and store the margins."""
+    training, model = FleetModels(Fleet(spark, data_dir), models_dir).with_its_split(LATENCY)
+    records = intervals.with_roles(training.counted_predictions(model))
+    margins = intervals.calibrate(records.where(F.col("role") == "calibration"), level)
+    stored = write_table(margins, output_folder(spark, output_dir), intervals.MARGINS)
+    records = records.select(*PLACEMENT_KEY, LATENCY_LABEL, "role", "prediction", "copies")
+    return splits.unfold_copies(intervals.with_intervals(records, stored))
+
+
+def explain_latency_predictions(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Explain the latency predicted for every service in every region as what each feature adds or saves."""
+    fleet = Fleet(spark, data_dir)
+    models = FleetModels(fleet, models_dir)
+    folder = models.ready(LATENCY).promoted_folder(LATENCY)
+    model, attached = Model.load(spark, folder), (name for name in LATENCY_FEATURES if name != "instances")
+    scored = advice.score_candidate_placements(model, models.features, fleet.placement, fleet.regions, *attached)
+    explained = explanations.explain_predictions(scored, model, folder, [*DEPLOYMENT, "predicted_latency_ms"])
+    return explained.select(*explained.drop("predicted_latency_ms").columns, "predicted_latency_ms")
+
+
 def evaluate_saved_models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Load both saved models and score them on the rows that were held out from their training."""
     return _for_both_models(spark, FleetModels(Fleet(spark, data_dir), models_dir).evaluate)

@@ -1,17 +1,24 @@
 """The two tree models: fitting, prediction, importances and storage, each together with its scaler."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from datetime import date
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetplace.functions.calendar import day_of
 from fleetplace.functions.hashing import DEFAULT_SEED
 from fleetplace.functions.literals import constant
 from fleetplace.functions.numeric import or_zero, weighted_mean
+from fleetplace.ml import ensembles
 from fleetplace.ml.datasets import (
     LATENCY_FEATURES,
     LATENCY_LABEL,
@@ -27,6 +34,8 @@ from fleetplace.schemas import DEPLOYMENT
 from fleetplace.sources.csv_files import write_csv
 from fleetplace.sources.files import Folder
 
+cloudpickle.register_pickle_by_value(ensembles)
+
 IMPORTANCE_EXPORT = "importance"
 IMPORTANCES = "feature string, importance double"
 
@@ -51,10 +60,11 @@ DEFAULT_SETTINGS = TreeSettings()
 
 @dataclass(frozen=True)
 class Model:
-    """A fitted tree ensemble and the scaler that its inputs go through."""
+    """A fitted tree ensemble and the scaler that its inputs go through. It saw no label after ``cutoff_day``."""
 
     scaler: Scaler
     trees: GBTRegressionModel | RandomForestClassificationModel
+    cutoff_day: date | None = None
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``prediction`` to rows with finite features; a classifier also adds the ``probability`` of 1."""
@@ -66,14 +76,43 @@ class Model:
             "prediction", (F.col("probability") > 0.5).cast("int")
         )
 
+    def on_inputs(self, function: Callable[[np.ndarray], np.ndarray]) -> Column:
+        """An array for each row, from a function that takes the scaled features of many rows as a matrix."""
+
+        @F.arrow_udf("array<double>")
+        def apply(inputs: pa.Array) -> pa.Array:
+            results = function(inputs.flatten().to_numpy().reshape(len(inputs), -1))
+            return pa.ListArray.from_arrays(np.arange(len(inputs) + 1) * results.shape[1], results.reshape(-1))
+
+        return apply(F.array(*self.scaler.z_scores()))
+
+    def save_trees(self, folder: str) -> None:
+        """Store the trees alone, which is enough for ``ensemble``."""
+        self.trees.save(f"{folder}/trees")
+
+    def ensemble(self, spark: SparkSession, folder: str) -> ensembles.Ensemble:
+        """The nodes of boosted trees, which MLlib does not offer in Python, as they were saved in ``folder``."""
+        nodes = _saved_nodes(spark, folder).selectExpr(
+            "treeID AS tree",
+            "id",
+            "prediction",
+            "impurityStats[0] AS cover",
+            "leftChild AS left",
+            "rightChild AS right",
+            "greatest(split.featureIndex, 0) AS feature",
+            "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) AS threshold",
+        )
+        return ensembles.Ensemble.of(nodes.toArrow(), self.trees.treeWeights)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the trees, the scaler and, as CSV, the importances in a folder that holds no model yet."""
-        self.trees.save(f"{folder}/trees")
+        self.save_trees(folder)
         self.scaler.save(spark, folder)
         gains = self.split_gains(spark, folder)
         shares = [(feature, gain / (sum(gains.values()) or 1.0)) for feature, gain in gains.items()]
         export_importances(small_frame(spark, shares, IMPORTANCES), folder)
-        Folder(spark, folder).write_json("model.json", {"kind": type(self.trees).__name__})
+        about = {"kind": type(self.trees).__name__, "cutoff_day": self.cutoff_day and self.cutoff_day.isoformat()}
+        Folder(spark, folder).write_json("model.json", about)
 
     def split_gains(self, spark: SparkSession, folder: str) -> dict[str, float]:
         """What the splits on each feature improve; for boosted trees, the training rows' total squared error.
@@ -85,7 +124,7 @@ class Model:
         if not isinstance(self.trees, GBTRegressionModel):
             return dict(zip(self.scaler.features, self.trees.featureImportances.toArray().tolist(), strict=True))
         effects = constant([1.0, *(weight - weight**2 for weight in self.trees.treeWeights[1:])], "array<double>")
-        splits = spark.read.parquet(f"{folder}/trees/data").select("treeID", "nodeData.*").where("leftChild >= 0")
+        splits = _saved_nodes(spark, folder).where("leftChild >= 0")
         achieved = F.col("gain") * F.col("impurityStats")[0] * effects[F.col("treeID")]
         gains = dict(splits.groupBy("split.featureIndex").agg(F.sum(achieved)).collect())
         return {feature: gains.get(index, 0.0) for index, feature in enumerate(self.scaler.features)}
@@ -93,8 +132,9 @@ class Model:
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Model":
         """The model that was saved in a folder."""
-        kind = _TREE_MODELS[Folder(spark, folder).read_json("model.json")["kind"]]
-        return cls(Scaler.load(spark, folder), kind.load(f"{folder}/trees"))
+        about = Folder(spark, folder).read_json("model.json")
+        cutoff_day = about.get("cutoff_day") and date.fromisoformat(about["cutoff_day"])
+        return cls(Scaler.load(spark, folder), _TREE_MODELS[about["kind"]].load(f"{folder}/trees"), cutoff_day)
 
 
 def export_importances(importances: DataFrame, folder: str) -> None:
@@ -106,18 +146,29 @@ def export_importances(importances: DataFrame, folder: str) -> None:
 def fit_latency_model(
     records: DataFrame, features: LatencyFeatures, settings: TreeSettings = DEFAULT_SETTINGS
 ) -> Model:
-    """Fit gradient-boosted trees to placement records with a finite label, each counting ``copies`` times.
+    """Fit gradient-boosted trees to placement records with a finite label, each counting ``copies`` times."""
+    return boost(latency_examples(records, features), settings)
+
+
+def latency_examples(records: DataFrame, features: LatencyFeatures, **more: Column) -> DataFrame:
+    """Store one example for each deployment and number of instances, with any ``more`` aggregates of its records.
 
     A deployment has the same features on all days with the same instances. Under squared loss, one row with
-    their mean label and their number as its weight gives the same splits as all of them, so boosting makes
+    their mean ``label`` and their number as its ``weight`` gives the same splits as all of them, so boosting makes
     its hundreds of passes over a table that does not grow with the length of the history.
     """
-    examples = materialize(
+    figures = {"weight": F.sum("copies"), "last_day": day_of(F.max("timestamp")), **more}
+    label = weighted_mean(LATENCY_LABEL, "copies").alias("label")
+    return materialize(
         records.groupBy(*DEPLOYMENT, or_zero("instances").alias("instances"))
-        .agg(F.sum("copies").alias("weight"), weighted_mean(LATENCY_LABEL, "copies").alias("label"))
+        .agg(label, *(figure.alias(name) for name, figure in figures.items()))
         .transform(features.attach, NO_SALTING)
-        .transform(feature_matrix, [*DEPLOYMENT, "weight"], LATENCY_FEATURES, "label")
+        .transform(feature_matrix, [*DEPLOYMENT, *figures], LATENCY_FEATURES, "label")
     )
+
+
+def boost(examples: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> Model:
+    """Fit a scaler and gradient-boosted trees to some or all ``latency_examples``."""
     booster = GBTRegressor(
         lossType="squared",
         maxIter=settings.trees,
@@ -125,7 +176,8 @@ def fit_latency_model(
         stepSize=settings.learning_rate / 2,
     )
     scaler = Scaler.fit(examples, LATENCY_FEATURES, copies="weight")
-    return _fit(booster, examples, [*DEPLOYMENT, "instances"], scaler, settings)
+    model = _fit(booster, examples, [*DEPLOYMENT, "instances"], scaler, settings)
+    return replace(model, cutoff_day=examples.agg(F.max("last_day")).first()[0])
 
 
 def fit_strategy_model(services: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> Model:
@@ -164,3 +216,7 @@ def _fit(
 
 def _feature_vector(scaler: Scaler) -> Column:
     return array_to_vector(F.array(*scaler.z_scores()))
+
+
+def _saved_nodes(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/trees/data").select("treeID", "nodeData.*")

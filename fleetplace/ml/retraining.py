@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetplace.functions.calendar import DAYS_PER_WEEK, day_of, local_time
 from fleetplace.functions.numeric import is_finite, present
 from fleetplace.ml.datasets import LATENCY_LABEL, LatencyFeatures
-from fleetplace.ml.models import DEFAULT_SETTINGS, TreeSettings, fit_latency_model
+from fleetplace.ml.models import DEFAULT_SETTINGS, Model, TreeSettings, fit_latency_model
 from fleetplace.ml.store import LATENCY, ModelStore
 from fleetplace.runtime import broadcast_if_small, run_together, small_frame
 
@@ -48,8 +48,8 @@ def retrain_latency_model(
     """Let a model that is two weeks old compete with one that is a week old, on the latest week.
 
     Neither sees a label, a count or a probe from after its cutoff. Both are saved with their scores, and the
-    one with the lower error is promoted; the older one wins a tie. If the store has a model in use that does
-    better still, that one stays and neither is promoted. Returns one row per new model.
+    one with the lower error is promoted; the older one wins a tie. A model in use stays only if it does better
+    than the winner on those test rows that are later than its own cutoff. Returns one row per new model.
     """
     spark = placement.sparkSession
     unbounded = broadcast_if_small(services.where(F.abs("cpu_cores") == float("inf")).select("service_id"))
@@ -60,7 +60,7 @@ def retrain_latency_model(
     week = timedelta(days=DAYS_PER_WEEK)
     test = records.where(~_is_known_on(last_day - week))
 
-    def compete(name: str, cutoff: date) -> tuple[Trial, str, DataFrame]:
+    def compete(name: str, cutoff: date) -> tuple[Trial, str, Model, DataFrame]:
         is_known = _is_known_on(cutoff)
         training = records.where(is_known)
         features = LatencyFeatures.of(services, traffic.where(is_known), latency.where(is_known)).stored()
@@ -70,22 +70,29 @@ def retrain_latency_model(
         results = model.predict(tested).agg(F.count("*"), _rmse(F.lit(mean_label)), _rmse(F.col("prediction"))).first()
         trial = Trial(name, cutoff, train_rows, *results)
         scores = asdict(trial) | {"cutoff_day": cutoff.isoformat()}
-        return trial, store.save(f"{LATENCY}-{name}", model, scores), tested
+        return trial, store.save(f"{LATENCY}-{name}", model, scores), model, tested
 
     entries = run_together(
         spark, partial(compete, "current", last_day - 2 * week), partial(compete, "retrained", last_day - week)
     )
-    winner, saved_as, tested = min(entries, key=lambda entry: entry[0].rmse)
-    if store.has(LATENCY):
-        in_use = store.load(LATENCY).predict(tested).agg(_rmse(F.col("prediction"))).first()[0]
-        if in_use < winner.rmse * (1 - _NOISE):
-            _log.info("The model in use stays: its error is %.3f, against %.3f.", in_use, winner.rmse)
-            winner = None
+    winner, saved_as, model, tested = min(entries, key=lambda entry: entry[0].rmse)
+    if store.has(LATENCY) and _does_better(store.load(LATENCY), model, tested):
+        winner = None
     if winner:
         store.promote(LATENCY, saved_as)
     return small_frame(spark, [(*astuple(trial), trial is winner) for trial, _, _ in entries], _TRIALS_SCHEMA)
 
 
+def _does_better(in_use: Model, challenger: Model, tested: DataFrame) -> bool:
+    """Whether the model in use wins on rows that it cannot have learned from. Without such rows, it does not."""
+    if in_use.cutoff_day is None:
+        return False
+    unseen = tested.where(~_is_known_on(in_use.cutoff_day))
+    own, other = (model.predict(unseen).agg(_rmse(F.col("prediction"))).first()[0] for model in (in_use, challenger))
+    _log.info("After its cutoff, the model in use has an error of %s, against %s.", own, other)
+    return own is not None and own < other * (1 - _NOISE)
+
+
 def _is_known_on(day: date) -> Column:
     return F.col("timestamp") < local_time(day + timedelta(days=1))
 

@@ -28,15 +28,16 @@ def counted_split(rows: DataFrame, test_share: float = DEFAULT_TEST_SHARE, seed:
     Copies of a row cannot be told apart by a hash, so their count is shared out by random rounding. The test
     share then holds over rows, even if one row makes up much of the table.
     """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return share_out(counted, test_share, random_fraction(seed, "holdout", *rows.columns))
+
+
+def share_out(counted: DataFrame, test_share: float, draw: Column) -> DataFrame:
+    """Each row once per side, ``is_test`` or not, with its share of the ``copies``, rounded by a draw from 0 to 1."""
     copies = F.col("copies")
-    tested = F.floor(copies * test_share + random_fraction(seed, "holdout", *rows.columns))
-    sides = F.create_map(F.lit(True), tested, F.lit(False), copies - tested)
-    return (
-        rows.groupBy(*rows.columns)
-        .agg(F.count("*").alias("copies"))
-        .select(*rows.columns, F.explode(sides).alias("is_test", "copies"))
-        .where(copies > 0)
-    )
+    tested = F.floor(copies * test_share + draw)
+    sides = F.explode(F.create_map(F.lit(True), tested, F.lit(False), copies - tested))
+    return counted.select(*counted.drop("copies").columns, sides.alias("is_test", "copies")).where(copies > 0)
 
 
 def unfold_copies(counted: DataFrame) -> DataFrame:

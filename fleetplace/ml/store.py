@@ -14,6 +14,7 @@ from fleetplace.sources.files import Folder
 # The purposes that a model can have.
 LATENCY = "latency"
 STRATEGY = "strategy"
+TUNED_LATENCY = "tuned_latency"
 
 _log = logging.getLogger(__name__)
 

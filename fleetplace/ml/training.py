@@ -56,10 +56,13 @@ class LatencyTraining:
         figures = {"train_rows": train_rows, "test_rows": scores.pop("num_rows"), **scores}
         return _metric_rows(predictions.sparkSession, {"all": figures})
 
-    def _predictions(self, model: Model) -> DataFrame:
+    def counted_predictions(self, model: Model) -> DataFrame:
+        """Each distinct usable record on each side of the split, with its ``prediction`` and its ``copies`` there."""
         scored = model.predict(self.features.attach(self._records).where(all_finite(LATENCY_FEATURES)))
-        counted = scored.select(*PLACEMENT_KEY, LATENCY_LABEL, "is_test", "prediction", "copies")
-        return unfold_copies(materialize(counted))
+        return materialize(scored.select(*PLACEMENT_KEY, LATENCY_LABEL, "is_test", "prediction", "copies"))
+
+    def _predictions(self, model: Model) -> DataFrame:
+        return unfold_copies(self.counted_predictions(model))
 
     @cached_property
     def _records(self) -> DataFrame:

@@ -207,12 +207,15 @@ def test_a_release_that_is_stopped_at_any_write_leaves_the_old_model(spark, mode
 
 
 @pytest.mark.usefixtures("trained")
-def test_retraining_keeps_a_better_model_in_use(spark, sample_dir, models, store):
-    store.release(LATENCY, ModelStore(spark, str(models)).load(LATENCY))
+@pytest.mark.parametrize(("saved_in", "last_seen"), [("retrained_models", "2025-03-30"), ("models", "2025-04-06")])
+def test_a_model_in_use_can_only_win_on_unseen_rows(spark, sample_dir, store, request, saved_in, last_seen):
+    store.release(LATENCY, ModelStore(spark, str(request.getfixturevalue(saved_in))).load(LATENCY))
     in_use, fleet = store.promoted_folder(LATENCY), Fleet(spark, sample_dir)
+    assert store.load(LATENCY).cutoff_day.isoformat() == last_seen
     trials = retrain_latency_model(fleet.placement, fleet.services, fleet.traffic, fleet.latency, store, FEW_TREES)
-    assert trials.where("is_promoted").isEmpty()
-    assert store.promoted_folder(LATENCY) == in_use
+    stays = saved_in == "retrained_models"
+    assert trials.where("is_promoted").count() == (not stays)
+    assert (store.promoted_folder(LATENCY) == in_use) == stays
 
 
 @pytest.mark.usefixtures("trained")
