@@ -6,7 +6,18 @@ from fleetplace.functions.hashing import DEFAULT_SEED
 from fleetplace.operators.features import mean_demand, outbound_latency, traffic_features
 from fleetplace.operators.placements import current_deployments
 from fleetplace.operators.regions import priced_regions
-from fleetplace.plans import capacity, compliance, near_users, needs, optimizer, rollout, routing, rules, scoring
+from fleetplace.plans import (
+    capacity,
+    compliance,
+    cost_bound,
+    near_users,
+    needs,
+    optimizer,
+    rollout,
+    routing,
+    rules,
+    scoring,
+)
 from fleetplace.runtime import materialize, output_folder
 from fleetplace.schemas import DEPLOYMENT
 from fleetplace.sources.csv_files import export_plans
@@ -136,6 +147,14 @@ def optimize_for_requirements(spark: SparkSession, data_dir: str) -> DataFrame:
     return optimizer.optimize_placement(*_declared(fleet), _routes(fleet), fleet.regions)
 
 
+def placement_cost_bound(
+    spark: SparkSession, data_dir: str, tolerance: float = cost_bound.DEFAULT_TOLERANCE
+) -> DataFrame:
+    """Prove how far the optimized placement can be from the cheapest, and price each region's CPU and memory."""
+    fleet = Fleet(spark, data_dir)
+    return cost_bound.optimality_gap(*_declared(fleet), _routes(fleet), fleet.regions, tolerance)
+
+
 def plan_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each proposed plan breaks a latency budget, a need for redundancy or a region's limits."""
     fleet = Fleet(spark, data_dir)
