@@ -71,7 +71,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     Returns ``doc_id``, the ``BASE_COLUMNS`` and the columns of ``judge``. A null text is empty, and fails. Rows
     without a language make up a language of their own. Repeated rows are each judged, but count once in a
-    reference. Equally common words rank alphabetically. Other columns are ignored, and no rows give no rows.
+    reference. Equally common words rank alphabetically. Other columns are ignored, and no rows give no rows. A text of
+    any length is measured whole.
     """
     vocabulary = find_common_words(docs, rules.common_words)
     words = {word for own in vocabulary.values() for word in own}
