@@ -143,4 +143,5 @@ def _visible_share(distinct: np.ndarray, axes: np.ndarray) -> float:
     remoteness = (distinct**2).sum(axis=1) - 2 * distinct[trials] @ distinct.T
     remoteness[np.arange(len(trials)), trials] = np.inf
     gaps = distinct[trials] - distinct[remoteness.argmin(axis=1)]
-    return float(np.quantile(np.linalg.norm(gaps @ axes, axis=1) / np.linalg.norm(gaps, axis=1), 0.95))
+    shares = np.linalg.norm(gaps @ axes, axis=1) / np.linalg.norm(gaps, axis=1)
+    return float(np.fmax(np.quantile(shares, 0.95), math.sqrt(axes.shape[1] / axes.shape[0])))

@@ -2,8 +2,11 @@
 
 The index is a stored table, cut into shards of bounded size. A shard holds vectors, their binary codes and the
 substring tables of those codes, which are built once. Queries stay a DataFrame and are cut into blocks, and a task
-takes one block against one shard. It widens each query's Hamming radius until a vector nearer than the k-th found so
-far would hardly lie outside it, so the radius adapts to the data, and recall does not depend on a tuned constant.
+takes one block against one shard. A query's Hamming radius widens until a vector nearer than the k-th found so far
+would hardly lie outside it, so the radius adapts to the data, and recall does not depend on a tuned constant.
+
+One shard of many holds few of a query's neighbours, and on its own would have to look far. So all shards first probe a
+small radius, and only the queries that this does not settle go on, bounded by what all shards have found together.
 
 Vectors of different lengths have no distance. Each length has its own codes and shards, and is searched on its own.
 """
@@ -13,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from fleetplace.functions.hashing import DEFAULT_SEED, random_fraction
@@ -21,10 +24,13 @@ from fleetplace.functions.numeric import is_finite, is_true, present
 from fleetplace.llm.batches import as_lists, run_starts
 from fleetplace.llm.binary_codes import BinaryCoder, MultiIndex, hamming_radii
 from fleetplace.operators.skew import lookup
-from fleetplace.runtime import materialize, releases_scratch, spread
+from fleetplace.runtime import materialize, releases_scratch, small_frame, spread
 
 PART_VALUES = 2**21
 
+_PAIRS = "query_id bigint, vec_id bigint, score double"
+# The most that each pass may widen the radius to, as a share of the bits.
+_RADIUS_SHARES = (1 / 5, 1 / 3, 1)
 # A row counts for at least this many components in a shard or block, since it also has a code and table entries.
 _LEAST_ROW_VALUES = 32
 # The most pairs of a query and a row that are probed at once, and the most components that are reranked at once.
@@ -84,27 +90,42 @@ def nearest_neighbours(
     with a chance of about ``miss_rate`` at most. Queries that ``build_index`` would leave out give no rows, and so does
     an empty index. A repeated id counts once, with its least distance. A block holds about ``block_values`` components.
     """
-    vectors, sizes = _in_parts(queries, block_values)
-    grid = materialize(sizes.join(index.coders, "length"))
 
     def with_geometry(coder: BinaryCoder, codes: np.ndarray) -> dict:
         return {"bits": np.full(len(codes), coder.bits), "visible": np.full(len(codes), coder.visible)}
 
+    vectors, sizes = _in_parts(queries, block_values)
+    encoded = _encode(vectors, sizes.join(index.coders, "length"), with_geometry, "bits bigint, visible double")
+    waiting = materialize(encoded.drop("part").withColumn("reach", F.lit(np.inf)))
+    found = small_frame(queries.sparkSession, [], _PAIRS)
+    for share in _RADIUS_SHARES:
+        best = materialize(_top(found.union(_probe(index, waiting, k, miss_rate, share, block_values)), k + 1))
+        unsettled = best.where(~present("vec_id") & (F.col("rank") <= k)).select(F.col("query_id").alias("vec_id"))
+        if unsettled.isEmpty():
+            break
+        bounds = best.where(F.col("rank") > k).select("query_id", "score").toDF("vec_id", "reach")
+        waiting = materialize(waiting.drop("reach").join(unsettled.join(bounds, "vec_id", "left"), "vec_id"))
+        found = best.where(present("vec_id")).drop("rank")
+    return best.where(F.col("rank") <= k)
+
+
+def _probe(index: VectorIndex, queries: DataFrame, k: int, miss_rate: float, share: float, values: int) -> DataFrame:
+    """What ``_Shard.search`` finds for every block of queries in every shard of their length."""
+    sizes = queries.groupBy("length").count().withColumn("blocks", _parts_needed(values))
+    grid = materialize(sizes.join(index.coders, "length").select("length", "blocks", "shards"))
+
     def search(block: pa.Table, rows: pa.Table) -> pa.Table:
-        found = [pa.table({"query_id": np.zeros(0, int), "vec_id": np.zeros(0, int), "score": np.zeros(0)})]
-        if len(block) and len(rows):
-            shard, step = _Shard(rows, block["bits"][0].as_py(), miss_rate), max(1, _BATCH_PAIRS // len(rows))
-            found += [shard.search(block[start : start + step], k) for start in range(0, len(block), step)]
-        return pa.concat_tables(found)
+        if not len(block) or not len(rows):
+            return pa.table({})
+        shard, step = _Shard(rows, block["bits"][0].as_py(), miss_rate), max(1, _BATCH_PAIRS // len(rows))
+        return pa.concat_tables(shard.search(block[at : at + step], k, share) for at in range(0, len(block), step))
 
-    def in_every(rows: DataFrame, name: str, count: str) -> DataFrame:
-        counted = lookup(rows, grid.select("length", count), "length")
-        return spread(counted.withColumn(name, _each_of(count)), *cell).groupBy(*cell)
+    def by_task(rows: DataFrame, **numbers: Column) -> GroupedData:
+        task = ["length", "shard", "block"]
+        return spread(lookup(rows, grid, "length").withColumns(numbers).drop("blocks", "shards"), *task).groupBy(*task)
 
-    cell = ["length", "shard", "block"]
-    blocks = _encode(vectors, grid, with_geometry, "bits bigint, visible double").withColumnRenamed("part", "block")
-    meetings = in_every(blocks, "shard", "shards").cogroup(in_every(index.rows, "block", "parts"))
-    return _top(meetings.applyInArrow(search, "query_id bigint, vec_id bigint, score double"), k)
+    blocks = by_task(queries, block=F.pmod(F.xxhash64("vec_id", "embedding"), "blocks"), shard=_each_of("shards"))
+    return blocks.cogroup(by_task(index.rows, block=_each_of("blocks"))).applyInArrow(search, _PAIRS)
 
 
 def _in_parts(embeddings: DataFrame, part_values: int) -> tuple[DataFrame, DataFrame]:
@@ -115,12 +136,15 @@ def _in_parts(embeddings: DataFrame, part_values: int) -> tuple[DataFrame, DataF
 
     vectors = embeddings.select(F.size("embedding").alias("length"), F.col("vec_id").cast("long"), "embedding")
     vectors = vectors.where(present("vec_id") & is_sound(F.col("embedding")))
-    parts = F.ceil(F.col("count") * F.greatest("length", F.lit(_LEAST_ROW_VALUES)) / part_values)
-    sizes = materialize(vectors.groupBy("length").count().withColumn("parts", parts))
+    sizes = materialize(vectors.groupBy("length").count().withColumn("parts", _parts_needed(part_values)))
     part = F.pmod(F.xxhash64("vec_id", "embedding"), F.col("parts"))
     return lookup(vectors, sizes, "length").distinct().withColumn("part", part), sizes
 
 
+def _parts_needed(part_values: int) -> Column:
+    return F.ceil(F.col("count") * F.greatest("length", F.lit(_LEAST_ROW_VALUES)) / part_values)
+
+
 def _encode(vectors: DataFrame, coders: DataFrame, more: Callable[..., dict], more_fields: str) -> DataFrame:
     """Part by part, add each vector's ``code`` and ``norm``, and the columns that ``more(coder, codes)`` gives."""
     kept = vectors.select("length", "part", "vec_id", "embedding")
@@ -163,21 +187,29 @@ class _Shard:
         self._vectors, self._radii = _matrix(rows["embedding"]), hamming_radii(bits, miss_rate)
         self._index = MultiIndex(_codes(rows), bits, _matrix(rows["postings"], np.int32))
 
-    def search(self, batch: pa.Table, k: int) -> pa.Table:
-        """The best ``k`` of this shard for each query, all of which are probed together."""
+    def search(self, batch: pa.Table, k: int, share: float) -> pa.Table:
+        """Each query's best ``k`` within its ``reach``, and within a radius of that share of the bits.
+
+        Where that radius was too small, a row without an id has the least distance of what may have been left out.
+        """
         own_ids, vectors = batch["vec_id"].to_numpy(), _matrix(batch["embedding"])
-        norms, visible = batch["norm"].to_numpy(), batch["visible"].to_numpy()
-        radii = np.full(len(batch), self._radii[-1])
+        norms, visible, reach = (batch[name].fill_null(np.inf).to_numpy() for name in ("norm", "visible", "reach"))
+        widest = np.searchsorted(self._radii, share * self._radii[-1], "right") - 1
+        angles = self._widest_angles(norms, visible * reach)
+        radii = self._radii[np.minimum(angles, widest)]
         queries, ids, distances = np.zeros(0, int), np.zeros(0, int), np.zeros(0)
         for asking, rows in self._index.rings(_codes(batch), radii):
-            is_other = self._ids[rows] != own_ids[asking]
-            asking, rows = asking[is_other], rows[is_other]
-            ring = asking, self._ids[rows], self._distances(vectors, asking, rows)
-            queries, ids, distances = _nearest(*map(np.append, (queries, ids, distances), ring), k)
-            last = np.flatnonzero(_places(queries) == k - 1)
-            full = queries[last]
-            radii[full] = self._radii[self._widest_angles(norms[full], visible[full] * distances[last])]
-        return pa.table({"query_id": own_ids[queries], "vec_id": ids, "score": distances})
+            if len(others := np.flatnonzero(self._ids[rows] != own_ids[asking])):
+                ring = asking[others], self._ids[rows[others]], self._distances(vectors, asking[others], rows[others])
+                queries, ids, distances = _nearest(*map(np.append, (queries, ids, distances), ring), k)
+                full = queries[last := _places(queries) == k - 1]
+                needed = self._widest_angles(norms[full], visible[full] * distances[last])
+                angles[full] = np.minimum(angles[full], needed)
+                radii[:] = self._radii[np.minimum(angles, widest)]
+        cut = np.flatnonzero(angles > widest)
+        horizons = self._least_distances(norms[cut], widest) / visible[cut]
+        found = [own_ids[queries], ids, distances], [own_ids[cut], pa.nulls(len(cut), pa.int64()), horizons]
+        return pa.concat_tables(pa.table(columns, ["query_id", "vec_id", "score"]) for columns in found)
 
     def _distances(self, vectors: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
         distances, step = np.empty(len(rows)), max(1, _BATCH_VALUES // vectors.shape[1])
@@ -192,6 +224,11 @@ class _Shard:
         cosines = np.divide(norms**2 + other**2 - reach**2, product, np.full(len(norms), -1.0), where=product > 0)
         return np.ceil(np.degrees(np.arccos(np.clip(cosines, -1, 1)))).astype(int)
 
+    def _least_distances(self, norms: np.ndarray, degrees: int) -> np.ndarray:
+        """The inverse: how near each query a vector of the shard could be that lies at least so many degrees away."""
+        along, across = norms * np.cos(np.radians(degrees)), norms * np.sin(np.radians(degrees))
+        return np.hypot(np.clip(along, self._norms.min(), self._norms.max()) - along, across)
+
 
 def _nearest(queries: np.ndarray, ids: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """Each query's ``k`` nearest distinct ids, by query and then nearest first."""
