@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetplace.sources.files import Folder
-from fleetplace.sources.tables import table_path
+from fleetplace.sources.tables import readable_path
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -27,7 +27,7 @@ class Corpus:
     def documents(self) -> DataFrame:
         """The documents. A small table is dealt out to all cores, since each text is a lot of work."""
         rows = self._read("documents")
-        if Folder(self.spark, table_path(self.folder, "documents")).size() < _UNSPLIT_BYTES:
+        if Folder(self.spark, readable_path(self.spark, self.folder, "documents")).size() < _UNSPLIT_BYTES:
             return rows.repartition(self.spark.sparkContext.defaultParallelism)
         return rows
 
@@ -47,4 +47,4 @@ class Corpus:
         return self._read("conversations")
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(table_path(self.folder, name))
+        return self.spark.read.parquet(readable_path(self.spark, self.folder, name))
