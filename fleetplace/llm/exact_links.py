@@ -1,4 +1,4 @@
-"""Exact links within families of similar documents that are too large for one task, such as a site's templated pages.
+"""Exact links within groups of similar documents that may be too large for one task, such as a site's templated pages.
 
 Shingles that exactly the same documents hold are interchangeable, so they become one *feature*, weighted by their
 number. A page of a template is then a dozen features in place of its text, and all overlaps stay exact.
@@ -20,7 +20,7 @@ from fleetplace.functions.numeric import total, varies
 from fleetplace.llm.batches import offsets_of, owners_of, spans_of
 from fleetplace.llm.expressions import record, running
 from fleetplace.operators.skew import lookup
-from fleetplace.runtime import materialize, releases_scratch, spread, stack
+from fleetplace.runtime import materialize, spread, stack
 
 # A split has to leave at most this share of the shuffle, which keeps the rounds logarithmic.
 _WORTHWHILE = 0.9
@@ -31,31 +31,24 @@ def is_similar(shared, union, similarity: Fraction):
     return shared * similarity.denominator >= union * similarity.numerator
 
 
-@releases_scratch
-def link_families(members: DataFrame, shingles: DataFrame, similarity: Fraction, block_features: int) -> DataFrame:
-    """Pairs of components, enough to connect all that have similar documents in the same family.
+def link_groups(members: DataFrame, shingles: DataFrame, similarity: Fraction, block_features: int) -> DataFrame:
+    """Pairs of components, enough to connect all that have similar documents in the same group.
 
-    ``members`` have a ``doc_id``, ``family``, ``component`` and ``n_shingles``, and ``shingles`` a row with the first
-    three for each ``shingle`` of theirs. A block holds about ``block_features`` features.
+    ``members`` have a ``group``, ``doc_id``, ``component`` and ``n_shingles``. A group is best named after its *main*
+    component, whose documents need no comparing with each other. ``shingles`` has a row with the id and component for
+    each ``shingle`` of a document. A block holds about ``block_features`` features.
     """
-    groups, settled, links = _profiles(members, shingles), [], []
+    # ``agreed`` is the weight that a whole group is known to share.
+    start = {"is_main": F.col("component") == F.col("group"), "agreed": F.lit(0).cast("long")}
+    groups, settled, links = members.join(_profiles(shingles), "doc_id").withColumns(start), [], []
     smallest = F.min(F.struct("n_shingles", "component")).alias("smallest")
     while True:
         sizes = groups.groupBy("group").agg(*_block_counts(block_features), smallest).where(F.col("cost") > 0)
         sized = materialize(lookup(groups, materialize(sizes), "group"))
         crowded = sized.where(F.col("blocks") > 1)
-        split = materialize(
-            _subgroups(crowded, similarity)
-            .groupBy("parent", "parent_cost", "group")
-            .agg(*_block_counts(block_features))
-            .groupBy(F.col("parent").alias("group"), "parent_cost")
-            .agg(F.sum("cost").alias("cost"))
-            .where(F.col("cost") <= _WORTHWHILE * F.col("parent_cost"))
-            .select("group")
-        )
+        if crowded.isEmpty() or (split := _worth_splitting(crowded, similarity, block_features)).isEmpty():
+            return stack([*links, _link_blocks(stack([*settled, sized]), similarity)])
         settled.append(lookup(sized, split, "group", "left_anti"))
-        if split.isEmpty():
-            return stack([*links, _link_blocks(stack(settled), similarity)])
         parents = lookup(crowded, split, "group", "left_semi")
         # Two documents that are linked without sharing a further feature are both linked with the smallest as well.
         union = F.col("n_shingles") + F.col("smallest.n_shingles") - F.col("agreed")
@@ -64,12 +57,9 @@ def link_families(members: DataFrame, shingles: DataFrame, similarity: Fraction,
         groups = _subgroups(parents, similarity).drop("parent", "parent_cost")
 
 
-def _profiles(members: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Each document in its family's ``group``, with the ``features`` that it shares with another component.
-
-    ``agreed`` is the weight that the whole group is known to share, and ``is_main`` marks the largest component.
-    """
-    held = materialize(shingles.select("doc_id", "component", F.xxhash64("family", "shingle").alias("shingle")))
+def _profiles(shingles: DataFrame) -> DataFrame:
+    """Each document's ``features`` that another component has too."""
+    held = materialize(shingles)
     holders = F.count("*").alias("holders"), F.bit_xor(F.xxhash64("doc_id")).alias("holders_hash")
     features = materialize(
         held.groupBy("shingle")
@@ -80,16 +70,7 @@ def _profiles(members: DataFrame, shingles: DataFrame) -> DataFrame:
     )
     rarest_first = F.sort_array(F.collect_list(F.struct("holders", "shingle", "weight")))
     listed = F.transform(rarest_first, lambda feature: feature.dropFields("holders")).alias("features")
-    profiles = lookup(held, features, "shingle").groupBy("doc_id").agg(listed)
-    largest = F.max(F.struct("count", "component"))["component"].alias("main")
-    mains = materialize(members.groupBy("family", "component").count().groupBy("family").agg(largest))
-    return (
-        lookup(members, mains, "family")
-        .join(profiles, "doc_id")
-        .withColumns({"is_main": F.col("component") == F.col("main"), "agreed": F.lit(0).cast("long")})
-        .select(F.col("family").alias("group"), "doc_id", "component", "is_main", "n_shingles", "agreed", "features")
-        .transform(materialize)
-    )
+    return materialize(lookup(held, features, "shingle").groupBy("doc_id").agg(listed))
 
 
 def _block_counts(block_features: int) -> list[Column]:
@@ -106,6 +87,19 @@ def _block_counts(block_features: int) -> list[Column]:
     ]
 
 
+def _worth_splitting(crowded: DataFrame, similarity: Fraction, block_features: int) -> DataFrame:
+    """Each ``group`` whose subgroups would shuffle clearly less than its own pairs of blocks."""
+    return materialize(
+        _subgroups(crowded, similarity)
+        .groupBy("parent", "parent_cost", "group")
+        .agg(*_block_counts(block_features))
+        .groupBy(F.col("parent").alias("group"), "parent_cost")
+        .agg(F.sum("cost").alias("cost"))
+        .where(F.col("cost") <= _WORTHWHILE * F.col("parent_cost"))
+        .select("group")
+    )
+
+
 def _subgroups(rows: DataFrame, similarity: Fraction) -> DataFrame:
     """Each row once for every feature that could be the next that it shares with a linked document of its group."""
 

@@ -7,8 +7,8 @@
 4. A bucket that still spans several components and blocks is *open*. Of its documents, those with too many
    shingles of their own can have no link, which rules out texts that merely share a passage, and copies with too
    many edits.
-5. The open buckets tie the rest into *families*. One that fits a block is one more task. A larger one is linked
-   exactly by ``large_families``, without its texts. So no bucket is capped, and no text is shuffled once per partner.
+5. What stays open is linked by ``exact_links``, on a few weighted features in place of each text. So no bucket is
+   capped, and no text is shuffled once per partner.
 
 A task estimates similarity from the registers, verifies only the promising pairs, and emits a spanning forest
 rather than pairs. The texts of step 3 are fetched by a broadcast of their ids or, if those are too many, by one
@@ -22,19 +22,19 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplace.functions.numeric import or_zero, present, total, varies
 from fleetplace.llm.batches import as_lists, offsets_of, text_blocks
 from fleetplace.llm.components import connected_components
+from fleetplace.llm.exact_links import is_similar, link_groups
 from fleetplace.llm.expressions import with_fields
 from fleetplace.llm.hyperminhash import REGISTER, Sketcher
-from fleetplace.llm.large_families import is_similar, link_families
 from fleetplace.operators.skew import Salting, lookup
 from fleetplace.runtime import materialize, releases_scratch, spread
 
-# So many features of a large family take the place of one document in a block.
+# So many features take the place of one document in a block.
 _FEATURES_PER_DOCUMENT = 128
 
 
@@ -136,7 +136,7 @@ def _components(texts: DataFrame, originals: DataFrame, linking: Linking) -> Dat
     open_members = _in_open_buckets(members.select("bucket", "doc_id").join(placed, "doc_id"), by_bucket)
     if open_members.isEmpty():
         return components
-    unshared = _unshared_shingles(_shingles(candidates.join(open_members, "doc_id", "left_semi"), linking.sketcher))
+    unshared = _unshared_shingles(_shingles(candidates, open_members, linking.sketcher))
     # At best, a partner has all the other shingles and is no larger than that takes, or than the bucket's smallest.
     own = or_zero("unshared")
     shareable = F.col("n_shingles") - own
@@ -146,7 +146,11 @@ def _components(texts: DataFrame, originals: DataFrame, linking: Linking) -> Dat
     rest = _in_open_buckets(linkable.drop("least_shingles", "least_component"), by_bucket)
     if rest.isEmpty():
         return components
-    return connected_components(components.union(_link_rest(rest, candidates, linking)))
+    # The many buckets of a family mostly have the same least component, so that makes one group of them.
+    groups = rest.select(F.col("least_component").alias("group"), "doc_id", "component", "n_shingles").distinct()
+    shingles = _shingles(candidates, rest, linking.sketcher)
+    links = link_groups(groups, shingles, linking.ratio, _FEATURES_PER_DOCUMENT * linking.block_documents)
+    return connected_components(components.union(links))
 
 
 def _bucket_members(originals: DataFrame, linking: Linking) -> tuple[DataFrame, Salting]:
@@ -171,15 +175,11 @@ def _homes(members: DataFrame, by_bucket: Salting) -> DataFrame:
     return materialize(by_document.agg(F.max("centre")["doc_id"].alias("home")))
 
 
-def _blocks_needed(linking: Linking) -> Column:
-    """Aggregate: the number of blocks that a group's documents fill."""
-    share = F.greatest("n_bytes", F.lit(linking.block_bytes // linking.block_documents))
-    return F.ceil(F.sum(share) / linking.block_bytes).alias("parts")
-
-
 def _cut_into_blocks(rows: DataFrame, linking: Linking) -> DataFrame:
     """Add a ``block``, which holds rows of one home only, and of a large home only a part."""
-    large = materialize(rows.groupBy("home").agg(_blocks_needed(linking)).where(F.col("parts") > 1))
+    share = F.greatest("n_bytes", F.lit(linking.block_bytes // linking.block_documents))
+    parts = rows.groupBy("home").agg(F.ceil(F.sum(share) / linking.block_bytes).alias("parts"))
+    large = materialize(parts.where(F.col("parts") > 1))
     block = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), F.col("parts")))
     return lookup(rows, large, "home", "left").select(*rows.columns, block.alias("block"))
 
@@ -192,16 +192,17 @@ def _in_open_buckets(members: DataFrame, by_bucket: Salting) -> DataFrame:
     return materialize(by_bucket.join(members, buckets.where("is_open").drop("is_open"), ["bucket"], "inner"))
 
 
-def _shingles(candidates: DataFrame, sketcher: Sketcher, *kept: str) -> DataFrame:
-    """One row for each document and ``shingle`` of its text."""
+def _shingles(candidates: DataFrame, members: DataFrame, sketcher: Sketcher) -> DataFrame:
+    """The id and component of each document among the members, once for each ``shingle`` of its text."""
 
     @F.arrow_udf("array<bigint>")
     def shingles(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for sets in map(sketcher.shingle_sets, text_blocks(batches)):
             yield as_lists(np.concatenate(sets).view(np.int64), [len(own) for own in sets])
 
-    texts = spread(candidates.select("doc_id", *kept, "text"), "doc_id")
-    return texts.select("doc_id", *kept, F.explode_outer(shingles("text")).alias("shingle"))
+    documents = members.select("doc_id", "component").distinct()
+    texts = spread(documents.join(candidates.select("doc_id", "text"), "doc_id"), "doc_id")
+    return texts.select(*documents.columns, F.explode_outer(shingles("text")).alias("shingle"))
 
 
 def _unshared_shingles(shingles: DataFrame) -> DataFrame:
@@ -215,25 +216,6 @@ def _unshared_shingles(shingles: DataFrame) -> DataFrame:
     )
 
 
-def _link_rest(open_members: DataFrame, candidates: DataFrame, linking: Linking) -> DataFrame:
-    """The links within each family: the components that chains of open buckets tie together."""
-    families = connected_components(open_members.select("component", "least_component")).toDF("component", "family")
-    documents = open_members.select("doc_id", "component", "n_shingles", "n_bytes").distinct()
-    documents = lookup(documents, families, "component", "left").withColumn("family", F.coalesce("family", "component"))
-    documents = materialize(documents)
-    sizes = documents.groupBy("family").agg(_blocks_needed(linking))
-    large = materialize(sizes.where(F.col("parts") > 1).select("family"))
-    seats = lookup(documents, large, "family", "left_anti").select(F.col("family").alias("task"), "doc_id", "component")
-    links = _link(seats, candidates, linking)
-    if large.isEmpty():
-        return links
-    members = lookup(documents, large, "family", "left_semi")
-    texts = candidates.select("doc_id", "text").join(members, "doc_id")
-    shingles = _shingles(texts, linking.sketcher, "family", "component")
-    block_features = _FEATURES_PER_DOCUMENT * linking.block_documents
-    return links.union(link_families(members, shingles, linking.ratio, block_features))
-
-
 def _link(seats: DataFrame, candidates: DataFrame, linking: Linking) -> DataFrame:
     """Confirmed links among the documents of each task, just enough of them to connect what can be connected."""
     least_estimate = linking.sketcher.least_estimate(linking.similarity, linking.miss_rate)

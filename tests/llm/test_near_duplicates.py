@@ -10,8 +10,8 @@ import pytest
 
 from fleetplace.llm import jobs
 from fleetplace.llm.components import connected_components
+from fleetplace.llm.exact_links import link_groups
 from fleetplace.llm.hyperminhash import Sketcher
-from fleetplace.llm.large_families import link_families
 from fleetplace.llm.near_duplicates import Linking, drop_near_duplicates, near_duplicate_groups
 from fleetplace.runtime import small_frame
 from tests.llm.brute_force import least_reachable, near_duplicate_rows, shingles_of
@@ -89,17 +89,17 @@ def test_pages_of_one_template_are_linked_as_by_all_pairs(spark, values, similar
 
 @pytest.mark.usefixtures("large_tables")
 @pytest.mark.parametrize("block_features", [20, 10_000])
-def test_large_families_lose_no_link_however_they_are_split(spark, block_features):
+def test_large_groups_lose_no_link_however_they_are_split(spark, block_features):
     draw = random.Random(5)
     pieces = [range(100 * at, 100 * at + draw.choice([1, 2, 5])) for at in range(40)]
     cores = [range(-size, 0) for size in (12, 30, 34, 70)]
     sets = {at: {*draw.choice(cores)}.union(*draw.sample(pieces, draw.randrange(1, 5))) for at in range(300)}
     known = {at: at if at > 40 else 0 for at in sets}
-    names = "doc_id bigint, family bigint, component bigint"
-    members = small_frame(spark, [(at, 7, known[at], len(sets[at])) for at in sets], f"{names}, n_shingles long")
-    held = small_frame(spark, [(at, 7, known[at], one) for at in sets for one in sets[at]], f"{names}, shingle long")
+    sizes, names = [(at, known[at], 0, len(sets[at])) for at in sets], "doc_id bigint, component bigint"
+    members = small_frame(spark, sizes, f"{names}, group bigint, n_shingles bigint")
+    held = small_frame(spark, [(at, known[at], one) for at in sets for one in sets[at]], f"{names}, shingle bigint")
 
-    links = link_families(members, held, Fraction(4, 5), block_features).collect()
+    links = link_groups(members, held, Fraction(4, 5), block_features).collect()
 
     pairs = [(a, b) for a, b in combinations(sets, 2) if 5 * len(sets[a] & sets[b]) >= 4 * len(sets[a] | sets[b])]
     assert least_reachable(sets, [*known.items(), *links]) == least_reachable(sets, [*known.items(), *pairs])
