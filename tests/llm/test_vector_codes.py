@@ -50,6 +50,8 @@ def test_means_round_down_and_unused_entries_stay(spark):
     assert codebooks.entries.tolist() == [[[-3], [-4], [7]]]
     restored = decompress(compress(table, codebooks), codebooks)["code", "error", "restored"]
     assert_rows(restored, [*[(b"\1", 0, [-3.5])] * 2, (b"\2", 4, [7.5]), (b"\0", 4, [-2.5]), (b"\2", 1, [7.5])])
+    with pytest.raises(Exception, match="up to 0 components"):
+        compress(table, fit_codebooks(table.limit(0))).collect()
 
 
 @pytest.mark.parametrize("lengths", [[12], [0, 3, 10, 12], [0]], ids=["equal", "mixed", "empty"])
