@@ -48,6 +48,14 @@ def test_the_search_finds_the_cheapest_of_all_sets(monkeypatch, hosts, seed):
         assert cost + rent @ mask == pytest.approx(min(own + rent[[*some]].sum() for some, own in options.items()))
 
 
+def test_the_search_copes_with_many_regions():
+    places, prices = np.arange(150.0), np.where(np.arange(150) % 15 > 5, 1.0, 2.0)
+    latency = np.abs(places[5::15, None] - places)
+    service = {"demand": [1.0] * 10, "latency_ms": latency.reshape(-1), "budget_ms": 1.0, "min_hosts": 12}
+    [chosen], [cost] = ExactSearch(pa.array([service]), prices).cheapest(np.ones((1, 150)))
+    assert (chosen.sum(), cost) == (12, pytest.approx(prices[6::15].sum()))
+
+
 def test_a_blend_by_hand():
     blender = Blender(np.array([1.5]), np.array([1.0, 1.0]), np.ones((2, 1)))
     assert blender.blend(np.array([9.0])).exceeds.all()
