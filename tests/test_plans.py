@@ -258,4 +258,6 @@ def test_a_plan_for_the_declared_requirements_breaks_only_what_it_reports(spark,
 def test_a_service_that_fits_nowhere_is_reported(spark, messy_dir):
     placed = optimize(spark, messy_dir, 0.25, 1e12)
     assert len(placed) == Fleet(spark, messy_dir).services.count()
-    assert {(row.region, row.status) for rows in placed.values() for row in rows} == {(None, "no_room")}
+    sized = "SELECT service_id, NULL FROM services WHERE isfinite(cpu_cores) AND cpu_cores > 0"
+    unplaced = [row[:2] for rows in placed.values() for row in rows if row.status == "no_room"]
+    assert_rows(unplaced, sql_rows(messy_dir, sized))
