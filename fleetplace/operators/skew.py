@@ -34,13 +34,13 @@ class Salting:
         return cls.for_counts(records.groupBy(key).count(), records.count())
 
     @classmethod
-    def for_counts(cls, counts: DataFrame, records: int) -> "Salting":
-        """The same from a table of a key and its ``count``, out of so many records in all.
+    def for_counts(cls, counts: DataFrame, records: int, min_rows: int | None = None) -> "Salting":
+        """The same from a table of a key and its ``count``, out of so many records. Up to ``min_rows`` are never split.
 
         There are fewer hot keys than ``_SALTS_PER_TASK`` times the tasks, so they are safe to broadcast.
         """
         spark = counts.sparkSession
-        rows_per_salt = max(records / (_SALTS_PER_TASK * parallelism(spark)), _MIN_ROWS_PER_SALT)
+        rows_per_salt = max(records / (_SALTS_PER_TASK * parallelism(spark)), min_rows or _MIN_ROWS_PER_SALT)
         salts = counts.withColumn("count", F.ceil(F.col("count") / rows_per_salt)).where(F.col("count") > 1)
         hot = salts.collect()
         return cls(F.broadcast(small_frame(spark, hot, salts.schema)) if hot else None, counts.columns[0])
