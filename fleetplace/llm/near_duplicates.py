@@ -164,7 +164,7 @@ def _bucket_members(originals: DataFrame, linking: Linking) -> tuple[DataFrame,
     bands = originals.select("doc_id", "registers", numbers).select(F.xxhash64("band", band).alias("bucket"), "doc_id")
     shared = materialize(bands.groupBy("bucket").count().where(F.col("count") > 1))
     centrality = F.sum("count").over(Window.partitionBy("doc_id")).alias("centrality")
-    by_bucket = Salting.for_counts(shared, shared.agg(total("count")).first()[0])
+    by_bucket = Salting.for_counts(shared, shared.agg(total("count")).first()[0], linking.block_documents // 4)
     members = by_bucket.join(bands, shared, ["bucket"], "inner").select("bucket", "doc_id", centrality)
     return materialize(members), by_bucket
 
