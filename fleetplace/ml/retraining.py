@@ -80,7 +80,7 @@ def retrain_latency_model(
         winner = None
     if winner:
         store.promote(LATENCY, saved_as)
-    return small_frame(spark, [(*astuple(trial), trial is winner) for trial, _, _ in entries], _TRIALS_SCHEMA)
+    return small_frame(spark, [(*astuple(trial), trial is winner) for trial, *_ in entries], _TRIALS_SCHEMA)
 
 
 def _does_better(in_use: Model, challenger: Model, tested: DataFrame) -> bool:
