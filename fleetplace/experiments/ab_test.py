@@ -16,7 +16,8 @@ from fleetplace.plans.scoring import enrich_plan, plan_metrics
 from fleetplace.runtime import materialize, materialize_all
 from fleetplace.schemas import PLACEMENT_PLANS
 from fleetplace.sources.csv_files import export_plans
-from fleetplace.sources.report_files import write_report
+from fleetplace.sources.replacement import replacing
+from fleetplace.sources.report_files import saved_report, write_report
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,7 @@ class Experiment:
 
     def run(self, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
         """Save both plans as CSV, score them as saved, save the report as JSON, and return it as saved."""
-        return write_report(self.report(materialize(export_plans(self.plans(seed), folder))), folder)
+        return self._publish(self.plans(seed), TREATMENT, folder)[1]
 
     def run_against(self, plan: DataFrame, name: str, folder: str, seed: int = DEFAULT_SEED) -> DataFrame:
         """Like ``run``, with any plan as the treatment. Services that it leaves out get random regions.
@@ -59,8 +60,8 @@ class Experiment:
         """
         control = baseline_plan(self.services, self.regions, seed=seed)
         treatment = with_random_fallback(plan, self.services, self.regions, seed).withColumn("strategy", F.lit(name))
-        saved = materialize(export_plans(plan_lines(control).unionByName(plan_lines(treatment)), folder))
-        report = write_report(self.report(saved, name), folder).select("improvements.*", "statistical_significance.*")
+        saved, report = self._publish(plan_lines(control).unionByName(plan_lines(treatment)), name, folder)
+        verdict = report.select(F.struct("improvements.*", "statistical_significance.*"))
 
         def served(arm: str) -> Column:
             return F.when((F.col("strategy") == arm) & present("avg_latency") & (requests > 0), requests)
@@ -77,7 +78,14 @@ class Experiment:
                 *(weighted_mean("avg_latency", served(arm)).alias(f"{arm}_latency_ms") for arm in arms),
                 *(total("cost", where=F.col("strategy") == arm).alias(f"{arm}_cost") for arm in arms),
             )
-            .withColumn("verdict", report.select(F.struct("*")).scalar())
+            .withColumn("verdict", verdict.scalar())
             .select("*", "verdict.*")
             .drop("verdict")
         )
+
+    def _publish(self, plans: DataFrame, treatment: str, folder: str) -> tuple[DataFrame, DataFrame]:
+        """The plans and their report as saved. Both appear at once, so a report never lies beside other plans."""
+        with replacing(plans.sparkSession, folder) as draft:
+            saved = materialize(export_plans(plans, draft))
+            write_report(self.report(saved, treatment), draft)
+        return saved, saved_report(plans.sparkSession, folder)

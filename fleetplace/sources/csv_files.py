@@ -10,10 +10,12 @@ from pyspark.sql.types import DoubleType, StructType
 from fleetplace import schemas
 from fleetplace.functions.numeric import nan_to_null
 from fleetplace.runtime import materialize
+from fleetplace.sources.replacement import current_path, replace_one
 
 # Inner quotes are doubled, a backslash is an ordinary character, and outer spaces belong to the value.
 DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_PLANS = "plans"
 _MAX_FOLDER_NAME = 64
 # The ending of a CSV file, plain or compressed in a way that Spark can read.
 _CSV_ENDING = r"\.(?i:csv)(?:\.(?:gz|bz2|deflate|lz4|snappy|zst))?"
@@ -24,11 +26,11 @@ _log = logging.getLogger(__name__)
 def write_csv(rows: DataFrame, folder: str, name: str) -> str:
     """Export ``rows`` under that name, in place of an earlier export, and return the export's path.
 
-    The files are in the format of a delivery, in which times are given to the second.
+    The files are in the format of a delivery, in which times are given to the second. A failure leaves the earlier
+    export whole.
     """
-    path = f"{folder}/{name}.csv"
-    rows.write.options(**DIALECT, timestampNTZFormat=_TIMESTAMP_FORMAT).csv(path, mode="overwrite")
-    return path
+    writer = rows.write.options(**DIALECT, timestampNTZFormat=_TIMESTAMP_FORMAT)
+    return replace_one(rows.sparkSession, folder, f"{name}.csv", writer.csv)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, **options: object) -> DataFrame:
@@ -46,15 +48,15 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, **options: obje
 def export_plans(plans: DataFrame, folder: str) -> DataFrame:
     """Replace the export ``plans`` by one with a CSV folder per plan, and return the rows as read back."""
     named = plans.select(*schemas.PLACEMENT_PLANS.names, _folder_name(F.col("strategy")).alias("plan"))
-    writer = named.write.partitionBy("plan").options(**DIALECT, lineSep="\n", partitionOverwriteMode="static")
-    writer.csv(f"{folder}/plans", mode="overwrite")
+    writer = named.write.partitionBy("plan").options(**DIALECT, lineSep="\n")
+    replace_one(plans.sparkSession, folder, _PLANS, writer.csv)
     return read_plans(plans.sparkSession, folder)
 
 
 def read_plans(spark: SparkSession, folder: str) -> DataFrame:
     """The plans that ``export_plans`` wrote. Plans have no nulls, so an empty field is an empty text."""
     options = {"multiLine": True, "lineSep": "\n", "recursiveFileLookup": True}
-    return read_csv(spark, f"{folder}/plans", schemas.PLACEMENT_PLANS, **options).fillna("")
+    return read_csv(spark, current_path(spark, folder, _PLANS), schemas.PLACEMENT_PLANS, **options).fillna("")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

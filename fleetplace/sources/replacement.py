@@ -1,44 +1,58 @@
-"""Replace stored tables so that a failure at any point leaves readers a whole one.
+"""Replace stored tables and exports so that a failure at any point leaves readers all the earlier ones, whole.
 
 Spark's overwrite mode deletes first and writes afterwards. Here all new tables are written to a fresh folder first.
-Only then is each earlier table moved aside and the new one moved in, and a reader who comes between those two steps
-is given the earlier one. Like Spark's own commit of files, this relies on the file system renaming atomically.
+Only then is each earlier table moved aside and the new one moved in. Until the last of these moves, a journal sends
+readers to the earlier tables, so they never get a new table beside an old one that it does not belong with. If the
+job is killed meanwhile, the next replacement of any of those tables first moves them all back. Like Spark's own commit
+of files, this relies on the file system renaming atomically.
 
 Earlier tables are kept under ``_replaced``, so that a bad delivery can be undone. ``replaced_tables`` lists them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from fleetplace.sources.files import Folder, FreshFolder
 
-_REPLACED = "_replaced"
+_DRAFT, _JOURNAL, _REPLACED = "_draft", ".journal", "_replaced"
 
 
 @contextmanager
 def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
-    """A folder to write in. If the block succeeds, what it wrote takes the place of its namesakes in ``folder``."""
-    target, draft = Folder(spark, folder), FreshFolder(spark, folder, "_draft")
+    """A folder to write in. If the block succeeds, all that it wrote takes the place of its namesakes in ``folder``."""
+    target, draft = Folder(spark, folder), FreshFolder(spark, folder, _DRAFT)
+
+    def next_version(name: str) -> int:
+        return max(map(int, _history(spark, folder, name).names()), default=0) + 1 if target.contains(name) else 0
+
     try:
         yield draft.path
-        for name in draft.names():
-            if target.contains(name):
-                number = max(map(int, _history(spark, folder, name).names()), default=0) + 1
-                target.move(name, f"{_REPLACED}/{name}/{number:08d}")
-            target.move(f"{draft.name}/{name}", name)
+        names = draft.names()
+        for killed in _Swap.unfinished(target):
+            if killed.versions.keys() & names:
+                killed.undo()
+        _Swap(target, draft.name, {name: next_version(name) for name in names}).run()
     finally:
         draft.remove()
 
 
-def current_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where to read ``name``: in its own place, unless a replacement has moved it aside and not got any further."""
-    if not Folder(spark, folder).contains(name) and (earlier := _history(spark, folder, name).names()):
-        return f"{folder}/{_REPLACED}/{name}/{earlier[-1]}"
+def replace_one(spark: SparkSession, folder: str, name: str, write: Callable[[str], None]) -> str:
+    """Put what ``write`` makes at the path that it is given in the place of ``name``, and return that place."""
+    with replacing(spark, folder) as draft:
+        write(f"{draft}/{name}")
     return f"{folder}/{name}"
 
 
+def current_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Where to read ``name``: in its own place, unless a replacement that has not finished has moved it aside."""
+    swaps = (swap for swap in _Swap.unfinished(Folder(spark, folder)) if name in swap.versions)
+    return f"{folder}/{next((swap.earlier(name) for swap in swaps), name)}"
+
+
 def replaced_tables(spark: SparkSession, folder: str) -> list[str]:
     """The paths of the earlier tables that no reader is sent to any more, for a retention job."""
     paths = []
@@ -48,5 +62,64 @@ def replaced_tables(spark: SparkSession, folder: str) -> list[str]:
     return paths
 
 
+@dataclass(frozen=True)
+class _Swap:
+    """The moves out of one ``draft``. Each earlier table is kept under its number in ``versions``; 0 if none exists."""
+
+    target: Folder
+    draft: str
+    versions: dict[str, int]
+
+    @classmethod
+    def unfinished(cls, target: Folder) -> list["_Swap"]:
+        swaps = []
+        for journal in target.names(f"{_DRAFT}-*{_JOURNAL}"):
+            try:
+                swaps.append(cls(target, journal.removesuffix(_JOURNAL), target.read_json(journal)))
+            except Py4JJavaError:
+                # A journal that is gone since the listing belongs to a swap that has just finished.
+                if target.contains(journal):
+                    raise
+        return swaps
+
+    def run(self) -> None:
+        self.target.write_json(self._idle_journal, self.versions)
+        self.target.move(self._idle_journal, self._journal)
+        try:
+            for name, version in self.versions.items():
+                if version:
+                    self.target.move(name, self._aside(name))
+                self.target.move(f"{self.draft}/{name}", name)
+            self.target.move(self._journal, self._idle_journal)
+        except BaseException:
+            self.undo()
+            raise
+
+    def undo(self) -> None:
+        """Take back the moves made so far. This can itself be stopped anywhere, and taken up again."""
+        for name, version in self.versions.items():
+            if self.earlier(name) != name:
+                if self.target.contains(name):
+                    self.target.move(name, f"{self.draft}/{name}")
+                if version:
+                    self.target.move(self._aside(name), name)
+        self.target.move(self._journal, self._idle_journal)
+
+    def earlier(self, name: str) -> str:
+        """Where the table from before this swap is now. If there was none, nothing is at that path."""
+        return name if self.versions[name] and not self.target.contains(self._aside(name)) else self._aside(name)
+
+    def _aside(self, name: str) -> str:
+        return f"{_REPLACED}/{name}/{self.versions[name]:08d}"
+
+    @property
+    def _journal(self) -> str:
+        return f"{self.draft}{_JOURNAL}"
+
+    @property
+    def _idle_journal(self) -> str:
+        return f"{self.draft}/{self._journal}"
+
+
 def _history(spark: SparkSession, folder: str, name: str) -> Folder:
     return Folder(spark, f"{folder}/{_REPLACED}/{name}")

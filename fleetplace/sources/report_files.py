@@ -7,23 +7,31 @@ from pyspark.sql.types import DoubleType
 from fleetplace.functions.numeric import is_true, nan_to_null
 from fleetplace.runtime import evaluate_once
 from fleetplace.schemas import REPORT
+from fleetplace.sources.replacement import current_path, replace_one
 
 # Standard JSON, but for the bare NaN that many writers emit.
 _JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_REPORT_NAME = "report.json"
 _COLUMN_PREFIXES = {"control_metrics": "control_", "treatment_metrics": "treatment_"}
 
 
 def report_path(folder: str) -> str:
     """Where the report of an experiment lies among its outputs."""
-    return f"{folder}/report.json"
+    return f"{folder}/{_REPORT_NAME}"
 
 
 def write_report(report: DataFrame, folder: str) -> DataFrame:
-    """Save a one-row report in place of an earlier one, and return it as read back."""
-    report.coalesce(1).write.json(report_path(folder), mode="overwrite", ignoreNullFields=False)
+    """Save a one-row report in place of an earlier one, which a failure leaves whole, and return it as read back."""
+    writer = report.coalesce(1).write.options(ignoreNullFields=False)
+    replace_one(report.sparkSession, folder, _REPORT_NAME, writer.json)
     return read_report(report.sparkSession, report_path(folder))
 
 
+def saved_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report that was last saved in a folder, also while it is being replaced or after that has failed."""
+    return read_report(spark, current_path(spark, folder, _REPORT_NAME))
+
+
 def read_report(spark: SparkSession, path: str) -> DataFrame:
     """One row of four sections per report file, whether it is indented or on one line. A damaged one is an error."""
     texts = spark.read.text(path, wholetext=True).select("_metadata.file_path", "value")

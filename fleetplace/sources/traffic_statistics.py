@@ -7,6 +7,7 @@ from fleetplace.functions.numeric import present
 from fleetplace.runtime import small_frame
 from fleetplace.schemas import DEPLOYMENT
 from fleetplace.sources.delivery import accepted_rows
+from fleetplace.sources.replacement import replace_one
 from fleetplace.sources.versioned import LayeredTable
 
 # ``squares`` is the sum of squared distances from the mean. Unlike a plain sum of squares, it merges
@@ -66,8 +67,8 @@ class TrafficStatistics:
 
     def _announce(self, files: DataFrame) -> DataFrame:
         """List files under the coming version. They count as applied only once that version is published."""
-        path = f"{self._ledger_path}/version={self._moments.version.number + 1}"
-        files.write.parquet(path, mode="overwrite")
+        coming = f"version={self._moments.version.number + 1}"
+        path = replace_one(self._spark, self._ledger_path, coming, files.write.parquet)
         return self._spark.read.schema(files.schema).parquet(path)
 
 

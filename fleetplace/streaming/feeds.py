@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetplace.schemas import BASE_TABLES
 from fleetplace.sources.files import Folder
+from fleetplace.sources.replacement import replacing
 from fleetplace.sources.tables import read_table, table_path
 
 DEFAULT_BATCHES = 3
@@ -30,7 +31,7 @@ def replay(
     """
     rows, landing = read_table(spark, data_dir, table), Folder(spark, table_path(landing_dir, table))
     if not landing.contains(_CUT_FILES):
-        landing.publish_json(_CUT_FILES, _cut_large_files(rows, landing.path, batches))
+        landing.publish_json(_CUT_FILES, _cut_large_files(rows, landing_dir, table, batches))
     # As a pattern, the name matches a table that is one file as well as one that is a folder.
     pattern = table_path(data_dir, f"{{{table}}}")
     stream = watch(spark, pattern, table, _files_per_batch(len(rows.inputFiles()), batches))
@@ -40,13 +41,15 @@ def replay(
     return stream
 
 
-def _cut_large_files(rows: DataFrame, path: str, batches: int) -> list[str]:
+def _cut_large_files(rows: DataFrame, landing_dir: str, table: str, batches: int) -> list[str]:
     """Write the rows of oversized files in pieces, and name those files. There are fewer of them than batches."""
     piece = max(math.ceil(rows.count() / batches), 1)
     sizes = rows.select(_FILE).groupBy("file_path").count()
     large = [name for name, _ in sizes.where(F.col("count") > piece).collect()]
     if large:
-        rows.where(F.col(_FILE).isin(large)).write.option("maxRecordsPerFile", piece).parquet(path, mode="overwrite")
+        writer = rows.where(F.col(_FILE).isin(large)).write.option("maxRecordsPerFile", piece)
+        with replacing(rows.sparkSession, landing_dir) as draft:
+            writer.parquet(table_path(draft, table))
     return large
 
 

@@ -13,6 +13,7 @@ from fleetplace.functions.numeric import present
 from fleetplace.runtime import MAX_BROADCAST_ROWS, run_together, small_frame
 from fleetplace.schemas import DEPLOYMENT, TRAFFIC_PATTERNS
 from fleetplace.sources.files import Folder
+from fleetplace.sources.replacement import replace_one
 from fleetplace.sources.versioned import LayeredTable, PartitionedTable
 from fleetplace.streaming.live import LiveTable
 
@@ -34,10 +35,11 @@ class TrafficIngest(LiveTable):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         is_valid = present(*DEPLOYMENT, "requests", "timestamp") & (F.col("requests") >= 0)
+        invalid = batch.where(~is_valid)
         run_together(
             self.spark,
             lambda: self._append_unseen(batch.where(is_valid).withColumn("day", day_of())),
-            lambda: batch.where(~is_valid).write.parquet(f"{self.path}/quarantine/batch={batch_id}", "overwrite"),
+            lambda: replace_one(self.spark, f"{self.path}/quarantine", f"batch={batch_id}", invalid.write.parquet),
         )
 
     def read(self) -> DataFrame:

@@ -24,7 +24,7 @@ from fleetplace.runtime import run_together, stack
 from fleetplace.sources.csv_files import read_plans
 from fleetplace.sources.delivery import accepted_rows, latest_per_key, load_delivery
 from fleetplace.sources.files import Folder
-from fleetplace.sources.report_files import read_report, report_path
+from fleetplace.sources.report_files import saved_report
 from fleetplace.sources.tables import Fleet, read_table, table_row_counts, write_table
 
 # The loaded services with one row per id. The ``services`` table itself keeps every accepted line.
@@ -91,7 +91,7 @@ class StagedRun:
             "train": {f"{purpose}_importance": self._models.importances(purpose) for purpose in (LATENCY, STRATEGY)},
             "compare": {
                 "treatment_plan": read_plans(spark, compared).where(F.col("strategy") == TREATMENT),
-                "report": read_report(spark, report_path(compared)),
+                "report": saved_report(spark, compared),
             },
         }
         counts = (table_row_counts(tables).select(F.lit(stage), "*") for stage, tables in outputs.items())

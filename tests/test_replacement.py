@@ -1,15 +1,21 @@
 """Whatever fails while tables are replaced, readers get whole tables."""
 
+from contextlib import contextmanager
+from itertools import count
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from fleetplace.experiments.jobs import placement_ab_test
 from fleetplace.sources import jobs
+from fleetplace.sources.csv_files import export_plans, read_csv, read_plans, write_csv
 from fleetplace.sources.files import Folder
 from fleetplace.sources.lookups import LookupTables
-from fleetplace.sources.replacement import replaced_tables
+from fleetplace.sources.replacement import current_path, replaced_tables, replacing
+from fleetplace.sources.report_files import saved_report
 from fleetplace.sources.tables import Fleet, read_table, write_table, write_tables
 from tests.support import Stop, assert_rows, stored_rows
 
@@ -26,18 +32,12 @@ def test_a_failed_write_replaces_no_table_and_leaves_nothing_behind(spark, tmp_p
     assert {path.name for path in tmp_path.iterdir()} == {"one.parquet", "other.parquet"}
 
 
-@pytest.mark.parametrize("moves_allowed", [0, 1])
-def test_a_stop_around_either_move_leaves_the_earlier_table(spark, tmp_path, moves_allowed):
-    folder, move, allowed = str(tmp_path), Folder.move, iter(range(moves_allowed))
-
-    def move_or_stop(*arguments):
-        if next(allowed, None) is None:
-            raise Stop
-        move(*arguments)
-
+@pytest.mark.parametrize("moves_allowed", range(4))
+def test_a_stop_around_any_move_leaves_the_earlier_table(spark, tmp_path, moves_allowed):
+    folder = str(tmp_path)
     for size in (1, 2):
         write_table(spark.range(size), folder, "numbers")
-    with patch.object(Folder, "move", move_or_stop), pytest.raises(Stop):
+    with failing_moves(lambda number: number >= moves_allowed):
         write_table(spark.range(3), folder, "numbers")
 
     assert read_table(spark, folder, "numbers").count() == 2
@@ -46,12 +46,91 @@ def test_a_stop_around_either_move_leaves_the_earlier_table(spark, tmp_path, mov
     assert [spark.read.parquet(path).count() for path in replaced_tables(spark, folder)] == [1, 2]
 
 
+@contextmanager
+def failing_moves(fails):
+    """Stop the moves whose number, from 0, ``fails``. A killed job is one in which all later moves fail too."""
+    move, numbers = Folder.move, count()
+
+    def move_or_stop(*arguments):
+        if fails(next(numbers)):
+            raise Stop
+        move(*arguments)
+
+    with patch.object(Folder, "move", move_or_stop), pytest.raises(Stop):
+        yield
+
+
+def store(spark, folder, **values):
+    with replacing(spark, str(folder)) as draft:
+        for name, value in values.items():
+            Folder(spark, draft).write_json(f"{name}/value", value)
+
+
+def stored(spark, folder):
+    places = {name: Folder(spark, current_path(spark, str(folder), name)) for name in "abcd"}
+    return {name: place.read_json("value") for name, place in places.items() if place.contains("value")}
+
+
+@pytest.mark.parametrize("next_killed_at", range(7))
+@pytest.mark.parametrize("killed_at", range(7))
+def test_tables_change_together_wherever_a_job_and_its_successor_are_killed(spark, tmp_path, killed_at, next_killed_at):
+    store(spark, tmp_path, a=1, c=1)
+    for value, last in ((2, killed_at), (3, next_killed_at)):
+        with failing_moves(last.__le__):
+            store(spark, tmp_path, a=value, b=value, c=value)
+        assert stored(spark, tmp_path) == {"a": 1, "c": 1}
+        assert not replaced_tables(spark, str(tmp_path))
+
+    store(spark, tmp_path, d=4)
+    assert stored(spark, tmp_path) == {"a": 1, "c": 1, "d": 4}
+    store(spark, tmp_path, c=5)
+    assert stored(spark, tmp_path) == {"a": 1, "c": 5, "d": 4}
+
+
+@pytest.mark.parametrize("failed", range(7))
+def test_a_job_that_outlives_a_failed_move_puts_everything_back(spark, tmp_path, failed):
+    store(spark, tmp_path, a=1, c=1)
+    with failing_moves(failed.__eq__):
+        store(spark, tmp_path, a=2, b=2, c=2)
+    assert {path.parent.name: path.read_text() for path in tmp_path.rglob("value")} == {"a": "1", "c": "1"}
+    assert not list(tmp_path.glob("_draft*"))
+
+
+def test_a_first_table_is_not_seen_before_those_that_come_with_it(spark, tmp_path):
+    with failing_moves(lambda number: number >= 2):
+        write_tables(spark, {"one": spark.range(1), "other": spark.range(1)}, str(tmp_path))
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        read_table(spark, str(tmp_path), "one")
+
+
+def test_failed_exports_leave_the_earlier_ones(spark, messy_dir, tmp_path):
+    folder, numbers, plans = str(tmp_path), spark.range(300), Fleet(spark, messy_dir).plans
+    path = write_csv(numbers, folder, "numbers")
+    export_plans(plans, folder)
+    with pytest.raises(Exception, match="disk full"):
+        write_csv(failing(numbers), folder, "numbers")
+    with pytest.raises(Exception, match="disk full"):
+        export_plans(failing(plans), folder)
+    assert_rows(read_csv(spark, path, numbers.schema), numbers)
+    assert_rows(read_plans(spark, folder), plans)
+
+
+def test_an_experiment_that_cannot_save_its_report_keeps_the_earlier_plans(spark, messy_dir, sample_dir, tmp_path):
+    folder = str(tmp_path)
+    placement_ab_test(spark, messy_dir, folder)
+    report, plans = saved_report(spark, folder).collect(), read_plans(spark, folder).collect()
+    with patch("fleetplace.experiments.ab_test.write_report", side_effect=Stop), pytest.raises(Stop):
+        placement_ab_test(spark, sample_dir, folder)
+    assert saved_report(spark, folder).collect() == report
+    assert_rows(read_plans(spark, folder), plans)
+
+
 def test_a_failed_load_leaves_all_base_tables_as_they_were(spark, messy_dir, sample_dir, tmp_path):
     before = jobs.store_lookup_tables(spark, messy_dir, str(tmp_path)).collect()
-    stored, arriving = LookupTables(spark, str(tmp_path)), Fleet(spark, sample_dir)
+    lookups, arriving = LookupTables(spark, str(tmp_path)), Fleet(spark, sample_dir)
     with pytest.raises(Exception, match="disk full"):
-        stored.store({"services": arriving.services, "traffic_patterns": failing(arriving.traffic)})
-    assert_rows(stored.daily_contents(), before)
+        lookups.store({"services": arriving.services, "traffic_patterns": failing(arriving.traffic)})
+    assert_rows(lookups.daily_contents(), before)
 
 
 @pytest.mark.usefixtures("many_partitions")
