@@ -20,6 +20,7 @@ from fleetplace.plans.compliance import plan_breaches
 from fleetplace.plans.needs import RESOURCES, declared_limits, declared_needs, needs_from_usage
 from fleetplace.plans.routing import Routes
 from fleetplace.plans.rules import baseline_plan
+from fleetplace.runtime import small_frame
 from fleetplace.sources.csv_files import read_plans
 from fleetplace.sources.tables import Fleet
 from fleetplace.streaming.jobs import stream_current_placement
@@ -255,6 +256,36 @@ def test_a_plan_for_the_declared_requirements_breaks_only_what_it_reports(spark,
     assert slow.count() < 15
 
 
+@pytest.mark.parametrize("is_large", [False, True])
+def test_only_services_that_gain_room_search_again(spark, monkeypatch, request, is_large):
+    if is_large:
+        request.getfixturevalue("large_tables")
+        monkeypatch.setattr(optimizer, "_MAX_BROADCAST_HOSTS", 0)
+    offers = [("cheap", 1.0, 1.0, 0.0), ("fair", 2.0, 2.0, 0.0), ("dear", 3.0, 9.0, 0.0)]
+    hosts = small_frame(spark, offers, "region string, cost_per_request double, cpu_cores double, memory_mb double")
+    # Service 2 fits the fair host only once service 1 has left it for the cheap one. Service 3 fits neither.
+    demands = spark.range(1, 4).selectExpr(
+        *("id AS service_id", "double(id) AS cpu_cores", "0D AS memory_mb", "double(NULL) AS budget_ms"),
+        *("1L AS own_instances", "0L AS shared_instances", "1L AS min_hosts"),
+        *("array(10D) AS demand", "array(5D, 5D, 5D) AS latency_ms"),
+        "struct(array(struct(int(least(id, 2)) AS host, 1L AS instances, 10D AS requests)) AS hosts, "
+        "5D AS latency_ms, 0D AS gain) AS held",
+    )
+    services = demands.drop("demand", "latency_ms").withColumn("setbacks", F.lit(0))
+    market, searched = optimizer._Market(services, demands, hosts.collect()), []
+    market._free, wishes = np.array([[1.0, 0.0], [1.0, 0.0], [4.0, 0.0]]), market._wishes
+
+    def noted_wishes(seekers, *arguments):
+        searched.append(sorted(row.service_id for row in seekers.collect()))
+        return wishes(seekers, *arguments)
+
+    monkeypatch.setattr(market, "_wishes", noted_wishes)
+    market.admit(np.zeros((3, 2)))
+
+    assert searched == [[1, 2, 3], [2], []]
+    assert_rows(market.services.select("service_id", "held.hosts.host"), [(1, [0]), (2, [1]), (3, [2])])
+
+
 def test_a_service_that_fits_nowhere_is_reported(spark, messy_dir):
     placed = optimize(spark, messy_dir, 0.25, 1e12)
     assert len(placed) == Fleet(spark, messy_dir).services.count()
