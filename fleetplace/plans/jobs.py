@@ -13,6 +13,7 @@ from fleetplace.plans import (
     near_users,
     needs,
     optimizer,
+    regrets,
     rollout,
     routing,
     rules,
@@ -155,6 +156,12 @@ def placement_cost_bound(
     return cost_bound.optimality_gap(*_declared(fleet), _routes(fleet), fleet.regions, tolerance)
 
 
+def placement_regrets(spark: SparkSession, data_dir: str, tolerance: float = cost_bound.DEFAULT_TOLERANCE) -> DataFrame:
+    """Show which services keep the optimized placement from the cheapest, and where each would best run."""
+    fleet = Fleet(spark, data_dir)
+    return regrets.optimizer_regrets(*_declared(fleet), _routes(fleet), fleet.regions, tolerance)
+
+
 def plan_compliance(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each proposed plan breaks a latency budget, a need for redundancy or a region's limits."""
     fleet = Fleet(spark, data_dir)

@@ -1,6 +1,7 @@
 """The bound is what its prices prove, lies below the true optimum, and is near the best that any prices give."""
 
 import random
+from functools import partial
 from itertools import combinations, product
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from fleetplace.plans import jobs
 from fleetplace.plans.blending import Blender
 from fleetplace.plans.exact_hosts import ExactSearch
+from fleetplace.runtime import run_together
 from tests.support import assert_rows, write_fleet
 
 
@@ -81,7 +83,8 @@ def test_the_bound_lies_below_the_exhaustive_optimum_and_that_below_the_plan(spa
         traffic_patterns=[(key, names[at], 0, count, None) for (key, at), count in np.ndenumerate(demand)],
     )
 
-    rows = sorted(jobs.placement_cost_bound(spark, fleet).collect())
+    both = (partial(job, spark, fleet) for job in (jobs.placement_cost_bound, jobs.placement_regrets))
+    rows, regrets = (sorted(result.collect()) for result in run_together(spark, *both))
 
     options = []
     for own, size, (budget, min_hosts, instances) in zip(demand, sizes, needs, strict=True):
@@ -100,6 +103,13 @@ def test_the_bound_lies_below_the_exhaustive_optimum_and_that_below_the_plan(spa
     nudges = np.random.default_rng(0).normal(0, [3, 0.03], (2_000, 3, 2))
     assert max(proven_by(np.maximum(rents + nudge, 0)) for nudge in nudges) <= 1.002 * bound
 
+    least = [min(cost + (rents * use).sum() for cost, use in own) for own in options]
+    placed = zip(regrets, needs, sizes, strict=True)
+    unused = limits - sum(need[2] * np.outer(np.isin([*names], row.regions), size) for row, need, size in placed)
+    assert [row.least_charge for row in regrets] == pytest.approx(least)
+    assert min(row.regret for row in regrets) > -1e-9
+    assert sum(row.regret for row in regrets) + (rents * unused).sum() == pytest.approx(plan_cost - bound)
+
 
 @pytest.mark.parametrize("cores", [4.0, 1.0])
 def test_a_fleet_that_fits_freely_and_one_that_cannot(spark, tmp_path, cores):
@@ -121,3 +131,4 @@ def test_no_services_and_no_regions(spark, empty_dir, tmp_path):
     fleet = write_fleet(tmp_path, cloud_regions=[("a", None, 0.5, None)], capacity_pools=[(1, "a", 1.0, 2)])
     assert_rows(jobs.placement_cost_bound(spark, fleet), [("a", 1.0, 2, 0.0, 0.0, 0.0, 0.0, 0.0, None)])
     assert jobs.placement_cost_bound(spark, empty_dir).isEmpty()
+    assert jobs.placement_regrets(spark, empty_dir).isEmpty()
