@@ -16,6 +16,7 @@ from fleetplace.functions.hashing import DEFAULT_SEED
 from fleetplace.functions.numeric import is_true
 from fleetplace.ml import (
     advice,
+    backtest,
     clustering,
     datasets,
     drift,
@@ -25,6 +26,7 @@ from fleetplace.ml import (
     retraining,
     scaling,
     splits,
+    strategy_tuning,
     tuning,
 )
 from fleetplace.ml.datasets import LATENCY_FEATURES, LATENCY_LABEL, LatencyFeatures
@@ -132,6 +134,26 @@ def tune_latency_model(
     return tuning.tune_latency_model(fleet.placement, _latency_features(fleet), store, search)
 
 
+def tune_strategy_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    depths: Sequence[int] = strategy_tuning.DEFAULT_DEPTHS,
+    folds: int = tuning.DEFAULT_SEARCH.folds,
+) -> DataFrame:
+    """Choose the strategy classifier's depth by stratified cross-validation, and fit and save the winner."""
+    fleet = Fleet(spark, data_dir)
+    models, tables = FleetModels(fleet, output_dir), (fleet.services, fleet.placement)
+    return strategy_tuning.tune_strategy_model(*tables, models.store, depths, folds, models.settings)
+
+
+def backtest_latency_model(spark: SparkSession, data_dir: str, cutoffs: int = backtest.DEFAULT_CUTOFFS) -> DataFrame:
+    """Fit the latency model as of each of the last weeks, and show how its error grows in the weeks that follow."""
+    fleet = Fleet(spark, data_dir)
+    tables = fleet.placement, fleet.services, fleet.traffic, fleet.latency
+    return backtest.backtest_latency_model(*tables, cutoffs, FleetModels.settings)
+
+
 def latency_model_drift(
     spark: SparkSession, data_dir: str, tolerated_score: float = drift.DEFAULT_TOLERATED_SCORE
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from fleetplace.sources.files import Folder
 LATENCY = "latency"
 STRATEGY = "strategy"
 TUNED_LATENCY = "tuned_latency"
+TUNED_STRATEGY = "tuned_strategy"
 
 _log = logging.getLogger(__name__)
 

@@ -77,10 +77,15 @@ def tune_latency_model(
     return errors.join(judged, SETTING).select(*SETTING, "service_id", "fold", "num_rows", rmse, "cv_rmse", "is_best")
 
 
-def with_folds(rows: DataFrame, group: str, folds: int, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Add a ``fold`` from 1. The groups, null included, are shuffled and dealt out like cards, so folds stay even."""
+def with_folds(
+    rows: DataFrame, group: str, folds: int, seed: int = DEFAULT_SEED, strata: Sequence[str] = ()
+) -> DataFrame:
+    """Add a ``fold`` from 1. The groups, null included, are shuffled and dealt out like cards, so folds stay even.
+
+    They are also even within any ``strata``: columns, such as a class, that have one value in each group.
+    """
     draw = random_key(seed, "folds", group)
-    shuffled = materialize(with_sort_key(rows.select(group).distinct(), draw, group))
+    shuffled = materialize(with_sort_key(rows.select(group, *strata).distinct(), *strata, draw, group))
     fold = ((F.col("place") - 1) % folds + 1).cast("int").alias("fold")
     dealt = running_sums(shuffled, {"place": F.lit(1)}).select(F.col(group).alias("dealt_to"), fold)
     return rows.join(dealt, F.col(group).eqNullSafe(F.col("dealt_to"))).drop("dealt_to")
