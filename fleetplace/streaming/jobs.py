@@ -14,7 +14,7 @@ from fleetplace.streaming.feeds import replay
 from fleetplace.streaming.live import LiveTable
 from fleetplace.streaming.placement import CurrentPlacement, ErrorIncidents
 from fleetplace.streaming.recommendations import Recommendations
-from fleetplace.streaming.silences import DEFAULT_TOLERATED_MINUTES, SilentLinks
+from fleetplace.streaming.silences import DEFAULT_SILENT_PERCENT, DEFAULT_TOLERATED_MINUTES, SilentLinks
 from fleetplace.streaming.traffic import InstanceLoad, RegionTraffic, TrafficIngest
 
 
@@ -54,6 +54,19 @@ def stream_silent_links(
     return _caught_up(live, live.start(_feed(live, data_dir, "regional_latency")))
 
 
+def stream_silent_regions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    tolerated_minutes: float = DEFAULT_TOLERATED_MINUTES,
+    min_percent: int = DEFAULT_SILENT_PERCENT,
+) -> DataFrame:
+    """Raise one alert when most links from or to a region are silent at once, as in an outage."""
+    live = SilentLinks(spark, output_folder(spark, output_dir), tolerated_minutes=tolerated_minutes)
+    _caught_up(live, live.start(_feed(live, data_dir, "regional_latency")))
+    return live.silent_regions(min_percent)
+
+
 def stream_current_placement(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a table of where every service runs now."""
     live = CurrentPlacement(spark, output_folder(spark, output_dir))

@@ -23,8 +23,10 @@ from fleetplace.sources.versioned import PartitionedTable
 from fleetplace.streaming.live import LiveTable
 
 DEFAULT_TOLERATED_MINUTES = 120.0
+DEFAULT_SILENT_PERCENT = 80
 
 _ALERT = [*LINK, "last_seen_at"]
+_SIDE = ["region", "direction"]
 _SETTINGS = "settings.json"
 
 
@@ -89,6 +91,31 @@ class SilentLinks(LiveTable):
         written = self.spark.read.schema(schema).parquet(table_path(f"{self.path}/notices", "*"))
         return written.where(F.col("batch_id") <= version.last_batch)
 
+    def silent_regions(self, min_percent: int = DEFAULT_SILENT_PERCENT) -> DataFrame:
+        """One alert in place of many: the times for which ``min_percent`` of a region's known links were all silent.
+
+        Each ``direction`` counts on its own. Outbound silence alone points at the region's prober, and silence both
+        ways at the region. A link is known from its first probe on. Like those of links, these alerts last longer than
+        is tolerated, and an open one has no ``ended_at``.
+        """
+        spells, in_time = self._spells.read(), Window.partitionBy(*_SIDE).orderBy("moment")
+        is_down = 100 * F.col("silent") >= min_percent * F.col("known")
+        ended_at = F.min(F.when(~is_down, F.col("moment"))).over(Window.partitionBy(*_SIDE).orderBy(F.desc("moment")))
+        seconds = _seconds_between(F.col("began_at"), F.coalesce("ended_at", "now"))
+        return (
+            _link_changes(spells)
+            .withColumns({count: F.sum(count).over(in_time) for count in ("known", "silent")})
+            .withColumn("ended_at", ended_at)
+            .where(is_down)
+            .groupBy(*_SIDE, "ended_at")
+            .agg(F.min("moment").alias("began_at"), F.max("silent").alias("silent"), F.max("known").alias("known"))
+            .withColumn("now", spells.agg(F.max("last_seen_at")).scalar())
+            .where(seconds > self._tolerated_seconds)
+            .withColumn("silent_minutes", seconds.cast("double") / 60)
+            .select(*_SIDE, "began_at", "ended_at", "silent_minutes", "silent", "known")
+            .withColumnsRenamed({"silent": "most_silent_links", "known": "known_links"})
+        )
+
     def _condense(self, probes: DataFrame) -> DataFrame:
         """Each link's first and last probe in every slot too short to hold an alert, so that no link is a hot key."""
         width = int(self._tolerated_seconds / 2)
@@ -113,6 +140,28 @@ class SilentLinks(LiveTable):
         )
 
 
+def _link_changes(spells: DataFrame) -> DataFrame:
+    """By how many a region's ``known`` and ``silent`` links changed at each ``moment``."""
+
+    def change(moment: Column, known: int, silent: int) -> Column:
+        return F.struct(moment.alias("moment"), F.lit(known).alias("known"), F.lit(silent).alias("silent"))
+
+    # Each spell adds a known link, and takes it back when the next one begins. Only the last is followed by no alert.
+    changes = F.array(
+        change(F.col("first_seen_at"), 1, 0),
+        change(F.when(F.col("is_alert"), F.col("last_seen_at")), 0, 1),
+        change(F.col("resumed_at"), -1, -1),
+    )
+    sides = F.create_map(F.lit("outbound"), "region1", F.lit("inbound"), "region2")
+    return (
+        spells.select(*LINK, F.inline(changes))
+        .where(present("moment"))
+        .select("*", F.explode(sides).alias("direction", "region"))
+        .groupBy(*_SIDE, "moment")
+        .agg(F.sum("known").alias("known"), F.sum("silent").alias("silent"))
+    )
+
+
 def _notices(before: DataFrame, after: DataFrame) -> DataFrame:
     was = before.where("is_alert").select(*_ALERT, F.struct("resumed_at").alias("was"))
     change = (

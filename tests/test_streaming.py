@@ -21,6 +21,7 @@ from tests.support import (
     stopping_before_publish,
     stored_rows,
     table,
+    write_fleet,
     write_rows,
 )
 
@@ -215,3 +216,18 @@ def test_a_timely_probe_rewrites_no_earlier_alert(spark, tmp_path):
 
     assert sum(rows for path, rows in stored_rows(f"{live.path}/spells").items() if path not in before) == 2
     assert live.read().count() == 28
+
+
+def test_links_that_fall_silent_together_make_one_alert_for_their_region(spark, tmp_path):
+    def hour(number):
+        return at(f"2025-03-09 {number:02d}:00")
+
+    missed = {"ab": range(3, 9), "ac": range(5, 12), "ba": [], "ca": range(5, 9), "bc": range(19, 24), "cb": []}
+    probes = [(*link, 1.0, hour(own)) for link, gaps in missed.items() for own in range(24) if own not in gaps]
+    fleet, folder = write_fleet(tmp_path / "fleet", regional_latency=probes), str(tmp_path / "live")
+
+    outages = [("a", "outbound", hour(4), hour(9), 300.0, 2, 2)]
+    assert_rows(jobs.stream_silent_regions(spark, fleet, folder), outages)
+    halves = SilentLinks(spark, folder).silent_regions(50).where("direction = 'outbound'")
+    expected = [("a", hour(2), hour(12), 2), ("b", hour(18), None, 1), ("c", hour(4), hour(9), 1)]
+    assert_rows(halves.select("region", "began_at", "ended_at", "most_silent_links"), expected)
