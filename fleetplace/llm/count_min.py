@@ -2,99 +2,118 @@
 
 A key's estimate is the least of its counters, and is never below its true count. So an estimate of one is proof. No
 higher count matters, and the counters stop at two: a counter is one bit for "seen" and one for "seen again".
+
+The sketch is as wide as the rows need, so it is kept in *shards* and is never whole in one place. Tasks send each shard
+their combined increments, four bytes apiece. Only the counters that reach two are broadcast, folded onto a bitmap of
+bounded size. Folding can raise an estimate but never lower it, and keys that occur once leave next to no mark in it.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetplace.llm.batches import run_starts
+from fleetplace.llm.batches import as_lists, run_starts
 
 MAX_SKETCH_BYTES = 2**25
 
 _HASHES = 3
-# With so many counters for each key and hash, about one single key in a hundred fails to be proven single.
-_COUNTERS_PER_KEY = 4
-# Sketches are merged in stripes of this size, each by a task of its own.
-_STRIPE_BYTES = 2**10
-_STRIPES = "stripe bigint, seen binary, again binary"
+# With so many counters for each key and hash, one single key in 64 shares its counter.
+_COUNTERS_PER_KEY = 64
+_FOLDED_BITS_PER_KEY = 4
+# A counter's place in its shard and the bit for "seen again" fit 32 bits together.
+_COUNTERS_PER_SHARD = 2**28
+# So many Arrow batches of keys are combined before their increments are sent.
+_BATCHES_PER_SEND = 32
 
 
 class CountMin:
-    """The sketch of a stored table's 64-bit hashes in column ``key``. Every task sketches its own rows.
+    """The sketch of a stored table's 64-bit hashes in column ``key``, of which up to ``max_bytes`` are broadcast.
 
-    The sketch grows with the rows until its broadcast has ``max_bytes``. From then on it proves ever fewer keys
-    single, but never a wrong one.
+    It proves 99 in 100 single keys while there are fewer distinct repeated ones than half of ``max_bytes``, counting
+    one more for every 128 rows. From then on it proves ever fewer, but never a wrong one.
     """
 
     def __init__(self, rows: DataFrame, key: str, max_bytes: int = MAX_SKETCH_BYTES):
-        wanted = rows.count() * _COUNTERS_PER_KEY // (8 * _STRIPE_BYTES) + 1
-        stripes = _HASHES * max(1, min(wanted, max_bytes // (_HASHES * _STRIPE_BYTES)))
-
-        def sketch_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen, again = np.zeros((2, stripes, _STRIPE_BYTES), np.uint8)
-            for batch in batches:
-                counters = np.sort(_counters_of(batch[0].to_numpy(), seen), axis=None)
-                _set(again, counters[_is_set(seen, counters) | ~run_starts(counters)])
-                _set(seen, counters)
-            used = np.flatnonzero(seen.any(axis=1))
-            for start in range(0, len(used), _STRIPE_BYTES):
-                some = used[start : start + _STRIPE_BYTES]
-                yield _as_rows(some, seen[some], again[some])
-
-        by_task = rows.select(key).mapInArrow(sketch_task, _STRIPES)
-        merged = by_task.repartition("stripe").mapInArrow(_merge_stripes, _STRIPES).drop("seen").toArrow()
-        again = np.zeros((stripes, _STRIPE_BYTES), np.uint8)
-        again[merged["stripe"].to_numpy()] = _as_bits(merged["again"])
-        self._again = rows.sparkSession.sparkContext.broadcast(again)
+        self._shape = shape = _Shape.for_keys(rows.count(), max_bytes)
+        sent = rows.select(key).mapInArrow(shape.increments, "shard bigint, increments array<int>")
+        by_shard = sent.repartition("shard").sortWithinPartitions("shard")
+        again = np.zeros((_HASHES * shape.shards_per_hash, shape.folded_bytes), np.uint8)
+        for shard, folded in by_shard.mapInArrow(shape.add_up, "shard bigint, folded binary").collect():
+            again[shard] = np.frombuffer(folded, np.uint8)
+        self._again = rows.sparkSession.sparkContext.broadcast(again.reshape(-1))
 
     def proves_single(self, key: Column | str) -> Column:
         """For a key that was sketched, whether its estimate is one."""
-        again = self._again
+        again, shape = self._again, self._shape
 
         @F.arrow_udf("boolean")
         def is_single(keys: pa.Array) -> pa.Array:
-            return pa.array(~_is_set(again.value, _counters_of(keys.to_numpy(), again.value)).all(axis=0))
+            (shards, places), bits = shape.counters_of(keys.to_numpy()), 8 * shape.folded_bytes
+            return pa.array(~_is_set(again.value, shards * bits + places % bits).all(axis=0))
 
         return is_single(key)
 
 
-def _merge_stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the tasks' versions of each stripe as they stream by."""
-    sums = {}
-    for batch in batches:
-        for stripe, seen, again in zip(batch["stripe"].to_pylist(), _as_bits(batch["seen"]), _as_bits(batch["again"])):
-            seen_before, again_before = sums.get(stripe, (0, 0))
-            sums[stripe] = seen_before | seen, again_before | again | (seen_before & seen)
-    if sums:
-        yield _as_rows(list(sums), *zip(*sums.values(), strict=True))
-
-
-def _counters_of(keys: np.ndarray, bits: np.ndarray) -> np.ndarray:
-    """By hash and key, the number of the counter. Each hash has its own share of them."""
-    width, mixed, counters = 8 * bits.size // _HASHES, keys.astype(np.uint64), []
-    for row in range(_HASHES):
-        counters.append(row * width + (mixed % np.uint64(width)).astype(np.int64))
-        mixed = mixed * np.uint64(0x9E3779B97F4A7C15)
-        mixed ^= mixed >> np.uint64(32)
-    return np.stack(counters)
-
-
-def _is_set(bits: np.ndarray, counters: np.ndarray) -> np.ndarray:
-    return (bits.reshape(-1)[counters >> 3] >> (counters & 7) & 1).astype(bool)
-
-
-def _set(bits: np.ndarray, counters: np.ndarray) -> None:
-    np.bitwise_or.at(bits.reshape(-1), counters >> 3, (1 << (counters & 7)).astype(np.uint8))
-
-
-def _as_rows(stripes, seen, again) -> pa.RecordBatch:
-    planes = (pa.array(map(bytes, plane), pa.binary()) for plane in (seen, again))
-    return pa.record_batch([pa.array(stripes, pa.int64()), *planes], ["stripe", "seen", "again"])
-
-
-def _as_bits(stripes: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(stripes.to_pylist()), np.uint8).reshape(-1, _STRIPE_BYTES)
+@dataclass(frozen=True)
+class _Shape:
+    """Each hash has its own shards. A shard's counters are ``folds`` times as many as the bits it is folded onto."""
+
+    shards_per_hash: int
+    folds: int
+    folded_bytes: int
+
+    @classmethod
+    def for_keys(cls, keys: int, max_bytes: int) -> "_Shape":
+        shards = keys * _COUNTERS_PER_KEY // _COUNTERS_PER_SHARD + 1
+        folded_bytes = max(1, min(keys * _FOLDED_BITS_PER_KEY // 8, max_bytes // _HASHES) // shards)
+        return cls(shards, keys * _COUNTERS_PER_KEY // (8 * folded_bytes * shards) + 1, folded_bytes)
+
+    def counters_of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """By hash and key, the shard of the counter and its place there."""
+        per_shard = 8 * self.folded_bytes * self.folds
+        width, mixed, counters = self.shards_per_hash * per_shard, keys.astype(np.uint64), []
+        for row in range(_HASHES):
+            counters.append(row * width + (mixed % np.uint64(width)).astype(np.int64))
+            mixed = mixed * np.uint64(0x9E3779B97F4A7C15)
+            mixed ^= mixed >> np.uint64(32)
+        return np.divmod(np.stack(counters), per_shard)
+
+    def increments(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Per shard, twice the place of each counter that some keys hit, plus one if they hit it more than once."""
+        batches = filter(len, batches)
+        while keys := [batch[0].to_numpy() for batch in islice(batches, _BATCHES_PER_SEND)]:
+            shards, places = self.counters_of(np.concatenate(keys))
+            counters, hits = _counted(np.sort(shards << 32 | places, axis=None))
+            shards, sizes = _counted(counters >> 32)
+            increments = 2 * counters.astype(np.int32) + (hits > 1)
+            yield pa.record_batch({"shard": shards, "increments": as_lists(increments, sizes)})
+
+    def add_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Apply the increments of one shard after another as they stream by, and fold what reached two."""
+        sent = (row for batch in batches for row in zip(batch["shard"].to_pylist(), batch["increments"], strict=True))
+        for shard, own in groupby(sent, itemgetter(0)):
+            seen, folded = np.zeros(self.folds * self.folded_bytes, np.uint8), np.zeros(self.folded_bytes, np.uint8)
+            for _, increments in own:
+                places, is_repeated = np.divmod(increments.values.to_numpy(), 2)
+                _set(folded, places[_is_set(seen, places) | (is_repeated > 0)] % (8 * self.folded_bytes))
+                _set(seen, places)
+            yield pa.record_batch({"shard": [shard], "folded": [folded.tobytes()]})
+
+
+def _counted(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = np.flatnonzero(run_starts(ordered))
+    return ordered[starts], np.diff(starts, append=len(ordered))
+
+
+def _is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places >> 3] >> (places & 7) & 1).astype(bool)
+
+
+def _set(bits: np.ndarray, places: np.ndarray) -> None:
+    np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))

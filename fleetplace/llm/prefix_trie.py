@@ -64,7 +64,7 @@ def build_trie(turns: DataFrame, conv_ids: DataFrame | None = None, sketch_bytes
     Turns are ordered by ``turn``, null first. Those that tie come in a fixed order of their content, and repeated rows
     all stay. A null role or text is empty, and texts and conversations may be of any length. Rows without a
     ``conv_id`` belong to no conversation, and other columns are ignored. Without conversations there is no root.
-    ``sketch_bytes`` bounds the sketch; it changes how much is shuffled, and never the result.
+    ``sketch_bytes`` bounds what is broadcast of the sketch; it changes how much is shuffled, and never the result.
     """
     prefixes = materialize(_prefixes(turns, conv_ids))
     sketch = CountMin(prefixes, "digest.high", sketch_bytes)

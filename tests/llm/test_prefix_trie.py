@@ -39,6 +39,18 @@ def test_the_sketch_proves_most_single_keys_and_no_other(spark, max_bytes, least
     assert shares[False] == 0 and shares[True] >= least_proven
 
 
+@pytest.mark.usefixtures("many_partitions")
+def test_a_sharded_sketch_proves_single_keys_with_a_broadcast_of_under_a_bit_for_each(spark, monkeypatch):
+    monkeypatch.setattr("fleetplace.llm.count_min._COUNTERS_PER_SHARD", 2**20)
+    monkeypatch.setattr("fleetplace.llm.count_min._BATCHES_PER_SEND", 2)
+    # 1,000 keys come twice, far apart, and one holds a third of the rows.
+    value = F.when(F.col("id") < 200_000, F.col("id") % 199_000).otherwise(-1)
+    keys = spark.range(300_000, numPartitions=5).select(F.xxhash64(value).alias("key"), value.alias("value"))
+    is_proven = CountMin(keys, "key", max_bytes=2**13).proves_single("key").cast("int")
+    shares = dict(keys.withColumn("proven", is_proven).groupBy(F.col("value") >= 1_000).avg("proven").collect())
+    assert shares[False] == 0 and shares[True] >= 0.99
+
+
 @pytest.mark.usefixtures("many_partitions")
 def test_digests_of_lists_that_span_many_tasks(spark):
     rows = spark.range(-3_000, 30_000).select((F.col("id") % 1_000 == 0).alias("group"), "id")
