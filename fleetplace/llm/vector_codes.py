@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetplace.functions.literals import constant
@@ -19,6 +19,7 @@ from fleetplace.functions.numeric import is_finite, is_true
 from fleetplace.llm.batches import offsets_of, owners_of
 from fleetplace.llm.expressions import with_fields
 from fleetplace.llm.grid_cells import CellMemo
+from fleetplace.sources.files import Folder
 
 MAX_ENTRIES = 256
 # Scaled components saturate here, so that the difference of two always fits 64 bits.
@@ -27,6 +28,7 @@ MAX_COMPONENT = 2**61
 # The most differences between parts and entries that a task works on at once.
 _BLOCK_VALUES = 2**20
 _HALF_BITS = 32
+_SAVED_AS = "codebooks.json"
 
 
 @dataclass(frozen=True)
@@ -45,6 +47,17 @@ class Codebooks:
         """A fingerprint, which tells whether two sets of codes are comparable: of all components, joined by commas."""
         return hashlib.sha256(",".join(map(str, self.entries.reshape(-1).tolist())).encode()).hexdigest()
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the codebooks in a folder that holds none yet. Replacing them would make earlier codes meaningless."""
+        about = {"shape": self.entries.shape, "components": self.entries.reshape(-1).tolist(), "scale": self.scale}
+        Folder(spark, folder).publish_json(_SAVED_AS, about)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Codebooks":
+        """The codebooks that were saved in a folder, to restore stored codes or to encode new vectors alike."""
+        about = Folder(spark, folder).read_json(_SAVED_AS)
+        return cls(np.array(about["components"], np.int64).reshape(about["shape"]), about["scale"])
+
 
 def fit_codebooks(
     embeddings: DataFrame, parts: int = 16, entries: int = 64, rounds: int = 2, scale: int = 256

@@ -8,7 +8,7 @@ import pytest
 from fleetplace.llm import jobs
 from fleetplace.llm.grid_cells import CellMemo
 from fleetplace.llm.tables import EMBEDDINGS
-from fleetplace.llm.vector_codes import compress, decompress, fit_codebooks
+from fleetplace.llm.vector_codes import Codebooks, compress, decompress, fit_codebooks
 from fleetplace.runtime import small_frame
 from fleetplace.sources.tables import write_table
 from tests.llm.brute_force import nearest_entry, product_codes, sha256
@@ -80,6 +80,16 @@ def test_restored_vectors_are_near_the_originals(spark, sample_dir):
     assert ((originals - restored) ** 2).mean() < 0.25 * originals.var()
 
 
+@pytest.mark.parametrize("rows", [[], [(0, [0.5, -0.25, 3e38]), (1, [-1.0, 0.75, 0.0])]], ids=["none", "two"])
+def test_saved_codebooks_come_back_exactly_and_are_never_replaced(spark, tmp_path, rows):
+    fitted = fit_codebooks(small_frame(spark, rows, EMBEDDINGS), parts=2, rounds=0, scale=8)
+    fitted.save(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        Codebooks(fitted.entries + 1, 4).save(spark, str(tmp_path))
+    loaded = Codebooks.load(spark, str(tmp_path))
+    assert np.array_equal(loaded.entries, fitted.entries) and (loaded.scale, loaded.sha256) == (8, fitted.sha256)
+
+
 def test_the_job_on_few_rows_null_labels_an_overflow_and_no_rows(spark, tmp_path):
     def run(rows, **options):
         write_table(small_frame(spark, rows, f"{EMBEDDINGS}, label int"), str(tmp_path), "embeddings")
