@@ -93,8 +93,10 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
     assert all(runtime.shared_folder(spark).removeprefix("file:") in name for name in files)
 
 
-def test_an_operator_leaves_only_its_result_in_the_shared_folder(spark):
-    shared = Path(runtime.shared_folder(spark).removeprefix("file:"))
+def test_an_operator_leaves_only_its_result_in_the_shared_folder(spark, monkeypatch):
+    # Other applications may be using the shared folder, so this test watches a part of its own.
+    shared = Path(runtime.scratch_folder(spark).removeprefix("file:"))
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: str(shared))
     start = runtime.materialize(spark.range(3))
     before = set(shared.iterdir())
 
