@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import combinations
 from math import comb
 
 import numpy as np
@@ -62,36 +63,41 @@ class ShapleyTables:
     The worth of a set of features is a sum over leaves, and a leaf's term depends on a row only through which of the
     few conditions on its path the row meets. So each leaf's Shapley values are tabulated once for every such pattern
     (Yang, "Fast TreeSHAP"), and explaining a row takes one lookup per leaf. ``base`` is the worth of the empty set.
+
+    With a ``team_size`` of 2, the values are the Shapley interaction indexes (Grabisch and Roubens) of pairs: how much
+    more one feature adds when the other is known than when it is not.
     """
 
-    def __init__(self, ensemble: Ensemble):
-        self.base, self._leaves, games = 0.0, [], {}
+    def __init__(self, ensemble: Ensemble, team_size: int = 1):
+        self.base, self._team_size, self._leaves, games = 0.0, team_size, [], {}
         for value, path in ensemble.leaves():
             lows, highs, shares = np.array(list(path.values())).reshape(-1, 3).T
             self.base += float(value * shares.prod())
             if len(path) not in games:
-                games[len(path)] = _game(len(path))
+                games[len(path)] = _game(len(path), team_size)
             is_member, is_subset, weights = games[len(path)]
             worths = is_subset * value * np.where(is_member, 1.0, shares).prod(axis=1)
             self._leaves.append((list(path), lows, highs, np.einsum("ps,sf->fp", worths, weights).copy()))
 
     def contributions(self, rows: np.ndarray) -> np.ndarray:
-        """By row and feature, what the feature adds to ``base``."""
+        """By row and feature, what the feature adds to ``base``; or the values of teams, in lexicographic order."""
         columns = np.ascontiguousarray(rows.T)
-        sums = np.zeros_like(columns)
+        sums = {frozenset(team): np.zeros(len(rows)) for team in combinations(range(len(columns)), self._team_size)}
         for features, lows, highs, table in self._leaves:
             patterns = np.zeros(len(rows), np.intp)
             for bit, (feature, low, high) in enumerate(zip(features, lows, highs, strict=True)):
                 patterns += ((low < columns[feature]) & (columns[feature] <= high)) << bit
-            for feature, by_pattern in zip(features, table, strict=True):
-                sums[feature] += by_pattern[patterns]
-        return sums.T
+            for team, by_pattern in zip(combinations(features, self._team_size), table, strict=True):
+                sums[frozenset(team)] += by_pattern[patterns]
+        return np.column_stack(list(sums.values()))
 
 
-def _game(players: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For sets numbered by their bits: their members, their subsets, and their weight in each player's value."""
+def _game(players: int, team_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For sets numbered by their bits: their members, their subsets, and their weight in each team's value."""
     sets = np.arange(2**players)
     is_member = (sets[:, None] >> np.arange(players) & 1).astype(bool)
-    orders = np.array([players * comb(players - 1, others) for others in range(players)], float)
-    weights = np.where(is_member, 1, -1) / orders[is_member.sum(axis=1, keepdims=True) - is_member]
+    teams = np.array(list(combinations(range(players), team_size)), np.intp).reshape(-1, team_size)
+    in_team, rest = is_member[:, teams].sum(axis=2), players - team_size
+    orders = np.array([(rest + 1) * comb(rest, others) for others in range(rest + 1)], float)
+    weights = (-1) ** (team_size - in_team) / orders[is_member.sum(axis=1, keepdims=True) - in_team]
     return is_member, (sets[:, None] & sets) == sets, weights

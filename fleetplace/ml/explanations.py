@@ -1,13 +1,17 @@
 """Why the latency model predicts what it does: the milliseconds that each feature adds or saves."""
 
 from collections.abc import Sequence
+from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplace.functions.literals import name_array
+from fleetplace.functions.numeric import present, rounded_latency
 from fleetplace.ml.ensembles import ShapleyTables
 from fleetplace.ml.models import Model
+from fleetplace.runtime import spread
+from fleetplace.schemas import DEPLOYMENT
 
 
 def explain_predictions(rows: DataFrame, model: Model, saved_in: str, keep: Sequence[str]) -> DataFrame:
@@ -24,3 +28,48 @@ def explain_predictions(rows: DataFrame, model: Model, saved_in: str, keep: Sequ
     )
     explained = rows.select(*keep, F.inline_outer(parts).alias("feature", "feature_value", "contribution_ms"))
     return explained.withColumn("base_ms", F.lit(tables.base))
+
+
+def feature_interactions(rows: DataFrame, model: Model, saved_in: str, by: Sequence[str] = ()) -> DataFrame:
+    """For each pair of features and value of ``by``, how far the effect of one depends on the other, over all rows.
+
+    ``strength_ms`` is the mean size of the pair's exact interaction index, and ``least_ms`` and ``greatest_ms`` are its
+    range. A pair that no path of any tree splits on together has 0. Only each task's sums are shuffled.
+    """
+    tables = ShapleyTables(model.ensemble(rows.sparkSession, saved_in), team_size=2)
+    names = map(name_array, zip(*combinations(model.scaler.features, 2), strict=True))
+    pairs = F.inline_outer(F.arrays_zip(*names, model.on_inputs(tables.contributions)))
+    by_pair = rows.select(*by, pairs.alias("feature1", "feature2", "index")).groupBy(*by, "feature1", "feature2")
+    return by_pair.agg(
+        F.count("*").alias("num_rows"),
+        F.avg(F.abs("index")).alias("strength_ms"),
+        F.min("index").alias("least_ms"),
+        F.max("index").alias("greatest_ms"),
+    )
+
+
+def explain_plan_changes(explained: DataFrame, plans: DataFrame, baseline: str) -> DataFrame:
+    """Per ``strategy`` and ``feature``, the ``change_ms`` in predicted latency against the plan named ``baseline``.
+
+    ``explained`` is the result of ``explain_predictions`` for deployments. A service counts with the mean over its
+    distinct, explained hosts, and only if both plans give it one. The changes of a plan add up to its
+    ``total_change_ms``. ``main_reason_for`` counts the services for which the feature changes most; ties go by name.
+    """
+    hosted = spread(plans.select(*DEPLOYMENT, "strategy").distinct().join(explained, DEPLOYMENT), "service_id")
+    is_baseline, size = F.col("strategy") == baseline, rounded_latency(F.abs("change_ms"))
+    before = F.max(F.when(is_baseline, F.col("mean_ms"))).over(Window.partitionBy("service_id", "feature"))
+    place = F.row_number().over(Window.partitionBy("service_id", "strategy").orderBy(size.desc(), "feature"))
+    return (
+        hosted.groupBy("service_id", "strategy", "feature")
+        .agg(F.avg("contribution_ms").alias("mean_ms"))
+        .withColumn("change_ms", F.col("mean_ms") - before)
+        .where(~is_baseline & present("change_ms"))
+        .withColumn("is_main", (place == 1) & (size > 0))
+        .groupBy("strategy", "feature")
+        .agg(
+            F.count("*").alias("num_services"),
+            F.count_if("is_main").alias("main_reason_for"),
+            F.avg("change_ms").alias("change_ms"),
+        )
+        .withColumn("total_change_ms", F.sum("change_ms").over(Window.partitionBy("strategy")))
+    )

@@ -4,6 +4,7 @@ Among n errors on rows that the model has not seen, a new one is as likely to ta
 within the ⌈level × (n + 1)⌉-th smallest with a chance of at least ``level``, whatever the model and its errors.
 """
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -30,14 +31,16 @@ def with_roles(counted: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return counted.where(~F.col("is_test")).withColumn("role", F.lit("train")).unionByName(held_out).drop("is_test")
 
 
-def calibrate(counted: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
+def calibrate(counted: DataFrame, level: float = DEFAULT_LEVEL, by: Sequence[str] = ()) -> DataFrame:
     """The ``margin_ms`` of each ``region`` that has enough ``calibration_rows``, each row counting ``copies`` times.
 
     The row without a region has the margin of all rows together. Ranks are exact, and no region is sorted in one task.
+    Each value of the columns ``by`` is calibrated on its own.
     """
     if not 0 < level < 1:
         raise ValueError("The level must lie between 0 and 1.")
-    scopes = F.array_distinct(F.array(F.struct("region"), F.struct(F.lit(None).cast("string").alias("region"))))
+    pooled = F.lit(None).cast("string").alias("region")
+    scopes = F.array_distinct(F.array(F.struct(*by, "region"), F.struct(*by, pooled)))
     error = F.abs(F.col(LATENCY_LABEL) - F.col("prediction")).alias("margin_ms")
     counts = counted.select(F.explode(scopes).alias("scope"), error, "copies").groupBy("scope", "margin_ms")
     ordered = materialize(with_sort_key(counts.agg(F.sum("copies").alias("copies")), "scope", "margin_ms"))
@@ -47,7 +50,7 @@ def calibrate(counted: DataFrame, level: float = DEFAULT_LEVEL) -> DataFrame:
     return (
         lookup(running_sums(ordered, {"reached": F.col("copies")}, ["scope"]), sizes, "scope")
         .where(rank.between(F.col("reached") - F.col("copies") + 1, F.col("reached")))
-        .select("scope.region", F.lit(level).alias("level"), "calibration_rows", "margin_ms")
+        .select("scope.*", F.lit(level).alias("level"), "calibration_rows", "margin_ms")
     )
 
 

@@ -18,6 +18,7 @@ from fleetplace.ml import (
     advice,
     backtest,
     clustering,
+    coverage,
     datasets,
     drift,
     evaluation,
@@ -34,6 +35,7 @@ from fleetplace.ml.fleet_models import FleetModels
 from fleetplace.ml.models import Model, export_importances
 from fleetplace.ml.splits import DEFAULT_TEST_SHARE
 from fleetplace.ml.store import LATENCY, STRATEGY
+from fleetplace.plans.scoring import INCUMBENT
 from fleetplace.runtime import materialize, output_folder, run_together, stack
 from fleetplace.schemas import DEPLOYMENT, PLACEMENT_KEY
 from fleetplace.sources.csv_files import export_plans
@@ -178,17 +180,44 @@ def latency_prediction_intervals(
     return splits.unfold_copies(intervals.with_intervals(records, stored))
 
 
+def latency_interval_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    level: float = intervals.DEFAULT_LEVEL,
+    window_days: int = coverage.DEFAULT_WINDOW_DAYS,
+) -> DataFrame:
+    """Follow day by day how much fixed and daily recalibrated intervals cover, and store the next day's margins."""
+    training, model = FleetModels(Fleet(spark, data_dir), models_dir).with_its_split(LATENCY)
+    rolling = coverage.RollingCalibration(training.counted_predictions(model).where("is_test"), level, window_days)
+    write_table(rolling.next_margins(), output_folder(spark, output_dir), coverage.NEXT_MARGINS)
+    return rolling.coverage()
+
+
 def explain_latency_predictions(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Explain the latency predicted for every service in every region as what each feature adds or saves."""
-    fleet = Fleet(spark, data_dir)
-    models = FleetModels(fleet, models_dir)
-    folder = models.ready(LATENCY).promoted_folder(LATENCY)
-    model, attached = Model.load(spark, folder), (name for name in LATENCY_FEATURES if name != "instances")
-    scored = advice.score_candidate_placements(model, models.features, fleet.placement, fleet.regions, *attached)
+    scored, model, folder = _candidates_to_explain(Fleet(spark, data_dir), models_dir)
     explained = explanations.explain_predictions(scored, model, folder, [*DEPLOYMENT, "predicted_latency_ms"])
     return explained.select(*explained.drop("predicted_latency_ms").columns, "predicted_latency_ms")
 
 
+def latency_feature_interactions(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
+    """Show for each region which pairs of features act on the predicted latency together rather than each alone."""
+    return explanations.feature_interactions(*_candidates_to_explain(Fleet(spark, data_dir), models_dir), by=["region"])
+
+
+def explain_plan_changes(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, baseline: str = INCUMBENT
+) -> DataFrame:
+    """Split the change in predicted latency from the incumbent to each proposed plan among the model's features."""
+    fleet = Fleet(spark, data_dir)
+    scored, model, folder = _candidates_to_explain(fleet, models_dir)
+    proposed = scored.join(fleet.plans, DEPLOYMENT, "semi")
+    explained = explanations.explain_predictions(proposed, model, folder, DEPLOYMENT)
+    return explanations.explain_plan_changes(explained, fleet.plans, baseline)
+
+
 def evaluate_saved_models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Load both saved models and score them on the rows that were held out from their training."""
     return _for_both_models(spark, FleetModels(Fleet(spark, data_dir), models_dir).evaluate)
@@ -258,6 +287,15 @@ def _latency_features(fleet: Fleet) -> LatencyFeatures:
     return LatencyFeatures.of(fleet.services, fleet.traffic, fleet.latency)
 
 
+def _candidates_to_explain(fleet: Fleet, models_dir: str | None) -> tuple[DataFrame, Model, str]:
+    """Every service in every region with its features and prediction, the latency model, and where that is saved."""
+    models = FleetModels(fleet, models_dir)
+    folder = models.ready(LATENCY).promoted_folder(LATENCY)
+    model, attached = Model.load(fleet.spark, folder), (name for name in LATENCY_FEATURES if name != "instances")
+    scored = advice.score_candidate_placements(model, models.features, fleet.placement, fleet.regions, *attached)
+    return scored, model, folder
+
+
 def _for_both_models(spark: SparkSession, rows_of: Callable[[str], DataFrame]) -> DataFrame:
     """The rows for each ``model``, worked out side by side."""
 

@@ -1,7 +1,9 @@
 """Intervals cover, explanations add up and equal an enumeration, and drift is the area between two distributions."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 from functools import cache
 from itertools import combinations
 
@@ -9,7 +11,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from fleetplace.ml import intervals, jobs
+from fleetplace.ml import coverage, explanations, intervals, jobs
 from fleetplace.ml.datasets import LATENCY_FEATURES
 from fleetplace.ml.drift import distribution_drift
 from fleetplace.ml.fleet_models import FleetModels
@@ -17,9 +19,10 @@ from fleetplace.ml.models import TreeSettings
 from fleetplace.ml.store import LATENCY
 from fleetplace.runtime import small_frame
 from fleetplace.sources.tables import Fleet, read_table
-from tests.support import assert_rows, write_fleet
+from tests.support import assert_rows, at, table, write_fleet
 
 COUNTED = "region string, avg_latency_ms double, prediction double, copies bigint"
+DATED = f"timestamp timestamp_ntz, {COUNTED}"
 
 
 @pytest.fixture(scope="module")
@@ -70,27 +73,103 @@ def test_intervals_follow_the_calibration_rows_and_cover_the_test_rows(spark, sa
     assert np.mean(covered) == pytest.approx(0.9, abs=0.03)
 
 
-def test_contributions_equal_an_enumeration_and_add_up_to_the_prediction(spark, sample_dir, models, trained):
-    explained = defaultdict(dict)
+def margins_before(rows, day, window_days):
+    """The 90% margin and the number of its rows, for each region that has one and under None for all."""
+    errors = defaultdict(list)
+    for timestamp, region, label, prediction, copies in rows:
+        for scope in {region, None} if timestamp and 0 < (day - timestamp.date()).days <= window_days else ():
+            errors[scope] += [abs(label - prediction)] * copies
+    return {scope: (sorted(own)[(9 * len(own) + 8) // 10], len(own)) for scope, own in errors.items() if len(own) >= 9}
+
+
+def coverage_by_counting(rows, window_days):
+    cells = defaultdict(list)
+    for timestamp, region, label, prediction, copies in (row for row in rows if row[0]):
+        cells[timestamp.date(), region] += [abs(label - prediction)] * copies
+    first_day = min(day for day, _ in cells) + timedelta(window_days)
+    margins_on = cache(lambda day: margins_before(rows, day, window_days))
+    for (day, region), errors in cells.items():
+        both = (own.get(region) or own.get(None, (None, 0)) for own in map(margins_on, (day, first_day)))
+        (rolling, _), (fixed, behind) = both
+        shares = [None if own is None else float(np.less_equal(errors, own).mean()) for own in (rolling, fixed)]
+        is_stale = behind > 0 and shares[1] < 0.9 - 3 * math.sqrt(0.09 / len(errors) + 0.09 / behind)
+        if day >= first_day:
+            yield day, region, rolling, fixed, len(errors), *shares, is_stale
+
+
+@pytest.mark.usefixtures("large_tables")
+def test_rolling_margins_recover_from_a_drift_that_leaves_fixed_ones_stale(spark, monkeypatch):
+    monkeypatch.setattr("fleetplace.operators.skew.MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr("fleetplace.operators.skew._MIN_ROWS_PER_SALT", 50)
+    draw, start, rows = random.Random(4), at("2025-03-03 02:30"), [(None, "a", 99.0, 0.0, 500)]
+    for day in [*range(12), 20]:
+        for region in ["a"] * 200 + ["b"] * 100 + ["rare", None]:
+            error = round(draw.gauss(0, 4 if region == "a" and day >= 6 else 1), 1)
+            rows.append((start + timedelta(day), region, error, 0.0, draw.choice([1, 2])))
+
+    rolling = coverage.RollingCalibration(small_frame(spark, rows, DATED), window_days=3)
+    found = rolling.coverage().collect()
+
+    assert_rows(found, coverage_by_counting(rows, 3))
+    stale = {(row.region, row.day.day) for row in found if row.is_stale and row.region in ("a", "b")}
+    assert stale == {("a", day) for day in [*range(9, 15), 23]}
+    recovered = [row.rolling_coverage for row in found if row.region == "a" and 12 <= row.day.day <= 14]
+    assert np.mean(recovered) == pytest.approx(0.9, abs=0.04)
+    assert {row.rolling_margin_ms for row in found if row.day.day == 23} == {None}
+
+
+@pytest.mark.parametrize("copies", [0, 9])
+def test_a_history_shorter_than_the_window_has_margins_but_no_day_to_judge(spark, copies):
+    rows = [(at("2025-03-03"), None, 3.0, 1.0, 1)] * copies
+    rolling = coverage.RollingCalibration(small_frame(spark, rows, DATED))
+    assert rolling.coverage().isEmpty()
+    assert_rows(rolling.next_margins(), [(None, 0.9, 9, 2.0)] if copies else [])
+
+
+def test_coverage_is_judged_on_held_out_rows_alone(spark, sample_dir, models, trained, tmp_path):
+    found = jobs.latency_interval_coverage(spark, sample_dir, str(tmp_path), models.store.folder)
+
+    rows = [(row.timestamp, row.region, row.avg_latency_ms, row.prediction, 1) for row in trained if row.is_test]
+    assert_rows(found, coverage_by_counting(rows, 7))
+    margins = margins_before(rows, max(row[0] for row in rows if row[0]).date() + timedelta(1), 7)
+    stored = read_table(spark, str(tmp_path), coverage.NEXT_MARGINS)
+    assert_rows(stored, [(region, 0.9, size, margin) for region, (margin, size) in margins.items()])
+
+
+@pytest.fixture(scope="module")
+def explained(spark, sample_dir, models, trained):
+    """The rows of the explanation by deployment and feature."""
+    rows = defaultdict(dict)
     for row in jobs.explain_latency_predictions(spark, sample_dir, models.store.folder).collect():
-        explained[row[:2]][row.feature] = row
+        rows[row[:2]][row.feature] = row
+    return dict(rows)
+
+
+def test_contributions_equal_an_enumeration_and_add_up_to_the_prediction(spark, sample_dir, models, trained, explained):
     scored = jobs.score_candidate_placements(spark, sample_dir, models.store.folder).collect()
 
     base = np.mean([row.prediction for row in trained if not row.is_test])
     totals = [(*key, base + sum(row.contribution_ms for row in own.values())) for key, own in explained.items()]
     assert_rows(totals, [(*row[:2], row.predicted_latency_ms) for row in scored])
-    saved = pq.read_table(f"{models.store.promoted_folder(LATENCY)}/trees/data").to_pylist()
-    nodes, model = {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in saved}, models.load(LATENCY)
+    nodes, model = saved_nodes(models), models.load(LATENCY)
     for key in sorted(explained)[::600]:
         own = [explained[key][name] for name in LATENCY_FEATURES]
-        means, deviations = model.scaler.means, model.scaler.deviations
-        inputs = [(row.feature_value - means[row.feature]) / deviations[row.feature] for row in own]
-        expected = enumerated_shapley_values(nodes, model.trees.treeWeights, inputs)
+        worth, players = game_of(nodes, model, own), set(range(len(own)))
+        expected = [enumerated_shapley_value(worth, feature, players - {feature}) for feature in sorted(players)]
         assert [row.contribution_ms for row in own] == pytest.approx(expected, abs=1e-9)
         assert own[0].base_ms == pytest.approx(base)
 
 
-def enumerated_shapley_values(nodes, tree_weights, inputs):
+def saved_nodes(models):
+    saved = pq.read_table(f"{models.store.promoted_folder(LATENCY)}/trees/data").to_pylist()
+    return {(row["treeID"], row["nodeData"]["id"]): row["nodeData"] for row in saved}
+
+
+def game_of(nodes, model, rows):
+    """The worth of each set of features, for the deployment that these rows explain."""
+    means, deviations, tree_weights = model.scaler.means, model.scaler.deviations, model.trees.treeWeights
+    inputs = [(row.feature_value - means[row.feature]) / deviations[row.feature] for row in rows]
+
     def expectation(tree, node_id, known):
         node = nodes[tree, node_id]
         children, feature = (node["leftChild"], node["rightChild"]), node["split"]["featureIndex"]
@@ -105,12 +184,60 @@ def enumerated_shapley_values(nodes, tree_weights, inputs):
     def worth(known):
         return sum(weight * expectation(tree, 0, known) for tree, weight in enumerate(tree_weights))
 
-    def value_of(feature):
-        others = set(range(len(inputs))) - {feature}
-        by_size = (map(frozenset, combinations(others, size)) for size in range(len(inputs)))
-        return np.mean([np.mean([worth(known | {feature}) - worth(known) for known in sets]) for sets in by_size])
+    return worth
+
+
+def enumerated_shapley_value(worth, feature, others, given=frozenset()):
+    by_size = (map(given.union, combinations(others, size)) for size in range(len(others) + 1))
+    return float(np.mean([np.mean([worth(known | {feature}) - worth(known) for known in sets]) for sets in by_size]))
+
+
+def test_interactions_equal_an_enumeration(spark, sample_dir, models, explained):
+    nodes, model, players = saved_nodes(models), models.load(LATENCY), set(range(len(LATENCY_FEATURES)))
+    some = [[explained[key][name] for name in LATENCY_FEATURES] for key in sorted(explained)[::600]]
+    games, expected = [game_of(nodes, model, own) for own in some], []
+    for one, other in combinations(sorted(players), 2):
+        with_other, without = (
+            np.array([enumerated_shapley_value(worth, one, players - {one, other}, given) for worth in games])
+            for given in (frozenset([other]), frozenset())
+        )
+        indexes = with_other - without
+        figures = map(float, (np.abs(indexes).mean(), indexes.min(), indexes.max()))
+        expected.append((LATENCY_FEATURES[one], LATENCY_FEATURES[other], len(some), *figures))
+    schema = ", ".join(f"{name} double" for name in LATENCY_FEATURES)
+    rows = small_frame(spark, [[row.feature_value for row in own] for own in some], schema)
+
+    assert_rows(explanations.feature_interactions(rows, model, models.store.promoted_folder(LATENCY)), expected)
+    assert max(row[3] for row in expected) > 0.1
+    whole = jobs.latency_feature_interactions(spark, sample_dir, models.store.folder).collect()
+    assert sum(row.num_rows for row in whole) == len(expected) * len(explained)
+
+
+def test_plan_changes_by_hand(spark):
+    parts = {(1, "a"): (1, 1), (1, "b"): (5, -1), (1, "c"): (9, 1), (2, "a"): (7, 7), (3, "a"): (50, 50)}
+    rows = [(*key, feature, float(ms)) for key, own in parts.items() for feature, ms in zip("xy", own)]
+    explained = small_frame(spark, rows, "service_id bigint, region string, feature string, contribution_ms double")
+    lines = {"old": "1a 2a", "new": "1b 1b 1c 1z 2a 3a", "apart": "3a"}
+    plans = table(spark, "placement_plans", [(int(key), to, name) for name in lines for key, to in lines[name].split()])
+    expected = [("new", "x", 2, 1, 3.0, 2.5), ("new", "y", 2, 0, -0.5, 2.5)]
+    assert_rows(explanations.explain_plan_changes(explained, plans, "old"), expected)
+    assert explanations.explain_plan_changes(explained, plans, "absent").isEmpty()
+
+
+def test_plan_changes_add_up_to_the_change_of_the_predictions(spark, sample_dir, models, explained):
+    hosts, changes = defaultdict(list), defaultdict(list)
+    for service_id, region, strategy in set(Fleet(spark, sample_dir).plans.collect()):
+        if own := explained.get((service_id, region)):
+            hosts[strategy, service_id].append(own["instances"].predicted_latency_ms)
+    for (strategy, service_id), predictions in hosts.items():
+        if strategy != "incumbent" and ("incumbent", service_id) in hosts:
+            changes[strategy].append(np.mean(predictions) - np.mean(hosts["incumbent", service_id]))
+
+    found = jobs.explain_plan_changes(spark, sample_dir, models.store.folder)
 
-    return list(map(value_of, range(len(inputs))))
+    totals = [(strategy, len(own), float(np.mean(own))) for strategy, own in changes.items()]
+    assert totals
+    assert_rows(found["strategy", "num_services", "total_change_ms"], totals * len(LATENCY_FEATURES))
 
 
 @pytest.mark.usefixtures("few_trees")
