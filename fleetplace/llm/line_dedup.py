@@ -4,6 +4,8 @@ Texts are exploded into one narrow row per line: the document, the position, and
 line. Only these rows are shuffled to count documents, first by line and document and then, combined, by line, so a
 line that is in every document is no hot key. The positions to drop are then brought to the texts: by broadcast if
 they are few, and else by the one shuffle of the corpus. Everything runs in the JVM.
+
+Counts of separate deliveries add up, so a growing corpus keeps its ``count_lines`` and never rereads earlier texts.
 """
 
 from string import ascii_lowercase, ascii_uppercase, whitespace
@@ -23,7 +25,9 @@ _MAX_BROADCAST_BYTES = 2**24
 _KEY_BYTES, _POSITION_BYTES = 96, 4
 
 
-def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1) -> DataFrame:
+def drop_shared_lines(
+    docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1, earlier_counts: DataFrame | None = None
+) -> DataFrame:
     """The same rows, each ``text`` without the lines whose key is found in ``min_documents`` documents or more.
 
     A line ends at a line feed, and its key is ``line_key``. A key shorter than ``min_chars`` is never dropped, so blank
@@ -33,15 +37,11 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     A null or empty text is one empty line and stays what it is; a text that loses every line becomes empty. Rows
     with the same ``doc_id`` count as one document, and so do rows without an id that have the same text. No rows give
     no rows.
+
+    ``earlier_counts`` holds the ``count_lines`` of any deliveries of other documents, which then count as well.
     """
-    dropped = _dropped_positions(docs, min_documents, min_chars)
-    key, positions = (unused_name(docs) + name for name in ("key", "positions"))
-    keyed, named = docs.withColumn(key, _row_key()), dropped.select("row", "positions").toDF(key, positions)
-    size = _KEY_BYTES + _POSITION_BYTES * F.size("positions").cast("long")
-    if dropped.agg(total(size)).first()[0] <= _MAX_BROADCAST_BYTES:
-        joined = keyed.join(F.broadcast(named), key, "left")
-    else:
-        joined = Salting.for_records(keyed, key).join(keyed, named, [key])
+    positions = unused_name(docs) + "positions"
+    joined = _with_positions(docs, _dropped_positions(docs, min_documents, min_chars, earlier_counts), positions)
 
     def reassembled(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), positions)
@@ -50,7 +50,32 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_c
     counts = {"n_lines": F.size(_lines()), "n_dropped": F.coalesce(F.array_size(positions), F.lit(0))}
     counted = joined.withColumns({name: count.cast("long") for name, count in counts.items()})
     text = F.when(F.col(positions).isNotNull() & F.col("text").isNotNull(), let(_lines(), reassembled))
-    return with_text(counted, text.otherwise(F.col("text"))).drop(key, positions)
+    return with_text(counted, text.otherwise(F.col("text"))).drop(positions)
+
+
+def count_lines(docs: DataFrame, min_chars: int = 1) -> DataFrame:
+    """For the hash of every key, as ``line``, the number of ``documents`` as ``drop_shared_lines`` counts them."""
+    return _document_counts(_hashed_lines(docs, min_chars))
+
+
+@releases_scratch
+def list_shared_lines(docs: DataFrame, min_documents: int = MIN_DOCUMENTS, min_chars: int = 1) -> DataFrame:
+    """What ``drop_shared_lines`` would drop: each ``key``, with its number of ``documents`` and of ``n_lines``.
+
+    Each key is read back from one of its lines, so a line that millions share is spelled out only once.
+    """
+    lines = materialize(_hashed_lines(docs, min_chars))
+    shared = materialize(_document_counts(lines).where(F.col("documents") >= min_documents))
+    counted = materialize(
+        lookup(lines, shared, "line")
+        .groupBy("line", "documents")
+        .agg(F.count("*").alias("n_lines"), F.min(F.struct("row", "at")).alias("first"))
+    )
+    wanted = materialize(counted.select("first.*").groupBy("row").agg(F.collect_set("at").alias("positions")))
+    holders = _with_positions(docs.select("doc_id", "text"), wanted, "positions").where(F.col("positions").isNotNull())
+    keys = let(_lines(), lambda own: F.transform("positions", lambda position: line_key(own[position])))
+    spelled = holders.select(F.explode_outer(keys).alias("key")).distinct().withColumn("line", wide_hash("key"))
+    return spelled.join(counted, "line").select("key", "documents", "n_lines")
 
 
 def line_key(line: Column) -> Column:
@@ -62,18 +87,37 @@ def line_key(line: Column) -> Column:
 
 
 @releases_scratch
-def _dropped_positions(docs: DataFrame, min_documents: int, min_chars: int) -> DataFrame:
+def _dropped_positions(docs: DataFrame, min_documents: int, min_chars: int, earlier: DataFrame | None) -> DataFrame:
     """For each ``row`` that loses lines, their ``positions``."""
+    lines = materialize(_hashed_lines(docs, min_chars))
+    counts = _document_counts(lines)
+    if earlier is not None:
+        both = counts.union(earlier.select(*counts.columns))
+        counts = both.groupBy("line").agg(F.sum("documents").alias("documents"))
+    shared = materialize(counts.where(F.col("documents") >= min_documents).select("line"))
+    return lookup(lines, shared, "line", "left_semi").groupBy("row").agg(F.collect_set("at").alias("positions"))
+
+
+def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     exploded = docs.select(_row_key().alias("row"), "text").select("row", F.posexplode(_lines()).alias("at", "line"))
-    lines = materialize(
-        exploded.where(F.length(_stripped(F.col("line"))) >= min_chars).withColumn(
-            "line", wide_hash(line_key(F.col("line")))
-        )
-    )
+    long_enough = exploded.where(F.length(_stripped(F.col("line"))) >= min_chars)
+    return long_enough.withColumn("line", wide_hash(line_key(F.col("line"))))
+
+
+def _document_counts(lines: DataFrame) -> DataFrame:
     doc_id = F.col("row.doc_id")
     documents = F.count_distinct(doc_id.isNull(), F.coalesce(doc_id, "row.text_hash")).alias("documents")
-    shared = materialize(lines.groupBy("line").agg(documents).where(F.col("documents") >= min_documents).select("line"))
-    return lookup(lines, shared, "line", "left_semi").groupBy("row").agg(F.collect_set("at").alias("positions"))
+    return lines.groupBy("line").agg(documents)
+
+
+def _with_positions(docs: DataFrame, by_row: DataFrame, name: str) -> DataFrame:
+    """Add the stored ``positions`` of each ``row`` under a name: by broadcast if they are few, else by a shuffle."""
+    key = unused_name(docs) + "key"
+    keyed, named = docs.withColumn(key, _row_key()), by_row.select("row", "positions").toDF(key, name)
+    size = _KEY_BYTES + _POSITION_BYTES * F.size("positions").cast("long")
+    if by_row.agg(total(size)).first()[0] <= _MAX_BROADCAST_BYTES:
+        return keyed.join(F.broadcast(named), key, "left").drop(key)
+    return Salting.for_records(keyed, key).join(keyed, named, [key]).drop(key)
 
 
 def _row_key() -> Column:

@@ -8,7 +8,8 @@ import pytest
 
 from fleetplace.definitions import sql_for
 from fleetplace.llm import jobs
-from fleetplace.llm.line_dedup import drop_shared_lines
+from fleetplace.llm.line_dedup import count_lines, drop_shared_lines, list_shared_lines
+from fleetplace.sources.tables import write_table
 from tests.llm.brute_force import sha256, without_shared_lines
 from tests.llm.corpus import ODD_ROWS, documents, sample_column, with_clashes
 from tests.support import assert_rows, physical_plan
@@ -48,8 +49,28 @@ def test_odd_rows_hot_lines_and_a_flood_of_one_row(spark, monkeypatch, min_chars
     assert_rows(cleaned.select(*RESULT), without_shared_lines(rows, 5, min_chars))
 
 
+def test_a_delivery_is_cleaned_by_stored_counts_as_if_the_earlier_texts_were_there(spark, tmp_path):
+    draw = random.Random(5)
+    rows = [(doc_id, "\n".join(f"Line {draw.randrange(60)}" for _ in range(4))) for doc_id in range(60)]
+    first, second, latest = (documents(spark, rows[start : start + 20]) for start in (0, 20, 40))
+    counts = write_table(count_lines(first).union(count_lines(second)), str(tmp_path), "line_counts")
+
+    cleaned = drop_shared_lines(latest, 5, earlier_counts=counts)
+
+    expected = [row for row in without_shared_lines(rows, 5) if row[0] >= 40]
+    assert_rows(cleaned.select(*RESULT), expected)
+    assert expected != list(without_shared_lines(rows[40:], 5))
+
+
+def test_the_shared_lines_are_listed_once_each(spark):
+    rows = [(None, "Menu\n ÉTÉ Ok\nmenu")] * 2 + [(1, "\tMENU\r\n\nown"), (2, "ÉtÉ ok\n\nété ok"), (3, None), (4, "")]
+    docs = with_clashes(documents(spark, rows), "positions", "line", "row")
+    assert_rows(list_shared_lines(docs, min_documents=2), [("menu", 2, 5), ("ÉtÉ ok", 2, 3)])
+
+
 def test_no_rows(no_docs):
     assert drop_shared_lines(no_docs).isEmpty()
+    assert list_shared_lines(no_docs).isEmpty() and count_lines(no_docs).isEmpty()
 
 
 def test_the_job_matches_a_plain_count_and_its_statement_and_runs_no_python(spark, sample_dir):
