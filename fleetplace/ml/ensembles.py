@@ -2,12 +2,16 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import combinations
 from math import comb
 
 import numpy as np
 import pyarrow as pa
 
+# Leaves share most conditions on their paths. Remembering which rows meet one takes a byte per row.
+_REMEMBERED_CONDITIONS = 512
+
 
 @dataclass(frozen=True)
 class Ensemble:
@@ -83,12 +87,18 @@ class ShapleyTables:
         """By row and feature, what the feature adds to ``base``; or the values of teams, in lexicographic order."""
         columns = np.ascontiguousarray(rows.T)
         sums = {frozenset(team): np.zeros(len(rows)) for team in combinations(range(len(columns)), self._team_size)}
+
+        @lru_cache(_REMEMBERED_CONDITIONS)
+        def meets(feature: int, low: float, high: float) -> np.ndarray:
+            return ((low < columns[feature]) & (columns[feature] <= high)).view(np.uint8)
+
         for features, lows, highs, table in self._leaves:
-            patterns = np.zeros(len(rows), np.intp)
-            for bit, (feature, low, high) in enumerate(zip(features, lows, highs, strict=True)):
-                patterns += ((low < columns[feature]) & (columns[feature] <= high)) << bit
+            patterns = np.zeros(len(rows), np.min_scalar_type(2 ** len(features) - 1))
+            for condition in zip(features[::-1], lows[::-1], highs[::-1], strict=True):
+                patterns += patterns + meets(*condition)
+            patterns = patterns.astype(np.intp)
             for team, by_pattern in zip(combinations(features, self._team_size), table, strict=True):
-                sums[frozenset(team)] += by_pattern[patterns]
+                sums[frozenset(team)] += by_pattern.take(patterns, mode="wrap")
         return np.column_stack(list(sums.values()))
 
 
