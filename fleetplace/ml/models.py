@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +19,7 @@ from fleetplace.functions.hashing import DEFAULT_SEED
 from fleetplace.functions.literals import constant
 from fleetplace.functions.numeric import or_zero, weighted_mean
 from fleetplace.ml import ensembles
+from fleetplace.ml.boosting import find_cuts, grow_trees
 from fleetplace.ml.datasets import (
     LATENCY_FEATURES,
     LATENCY_LABEL,
@@ -42,6 +43,8 @@ IMPORTANCES = "feature string, importance double"
 _TREE_MODELS = {kind.__name__: kind for kind in (GBTRegressionModel, RandomForestClassificationModel)}
 # A fit makes hundreds of passes, and a task of fewer rows spends most of each on being started and merged.
 _ROWS_PER_TASK = 50_000
+# The same for boosting, whose tasks work on whole arrays.
+_BOOSTED_ROWS_PER_TASK = 400_000
 
 
 @dataclass(frozen=True)
@@ -169,15 +172,13 @@ def latency_examples(records: DataFrame, features: LatencyFeatures, **more: Colu
 
 def boost(examples: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> Model:
     """Fit a scaler and gradient-boosted trees to some or all ``latency_examples``."""
-    booster = GBTRegressor(
-        lossType="squared",
-        maxIter=settings.trees,
-        # MLlib fits each tree to twice the residual, so half the step gives the stated learning rate.
-        stepSize=settings.learning_rate / 2,
-    )
-    scaler = Scaler.fit(examples, LATENCY_FEATURES, copies="weight")
-    model = _fit(booster, examples, [*DEPLOYMENT, "instances"], scaler, settings)
-    return replace(model, cutoff_day=examples.agg(F.max("last_day")).first()[0])
+    scaler, keys = Scaler.fit(examples, LATENCY_FEATURES, copies="weight"), [*DEPLOYMENT, "instances"]
+    columns = *scaler.z_scores(), "label", F.col("weight").cast("double")
+    cuts = find_cuts(in_fixed_layout(examples, keys).select(*columns), settings.bins, settings.seed)
+    training = in_fixed_layout(examples, keys, _BOOSTED_ROWS_PER_TASK).select(*columns)
+    # Each tree is fitted to twice the residual, so half the step gives the stated learning rate.
+    trees = grow_trees(training, cuts, settings.trees, settings.depth, settings.learning_rate / 2)
+    return Model(scaler, trees, examples.agg(F.max("last_day")).first()[0])
 
 
 def fit_strategy_model(services: DataFrame, settings: TreeSettings = DEFAULT_SETTINGS) -> Model:
@@ -189,20 +190,20 @@ def fit_strategy_model(services: DataFrame, settings: TreeSettings = DEFAULT_SET
     return _fit(forest, examples, ["service_id"], Scaler.fit(services, STRATEGY_FEATURES), settings)
 
 
-def in_fixed_layout(examples: DataFrame, keys: list[str]) -> DataFrame:
+def in_fixed_layout(examples: DataFrame, keys: list[str], rows_per_task: int = _ROWS_PER_TASK) -> DataFrame:
     """Partition and order rows by their unique keys alone.
 
     MLlib draws its samples partition by partition, so this is what makes a rerun agree on any cluster. The
     tasks grow in step with the rows, so a pass takes no longer on a cluster that grows with them.
     """
-    tasks = math.ceil(examples.count() / _ROWS_PER_TASK)
+    tasks = math.ceil(examples.count() / rows_per_task)
     if not tasks:
         raise ValueError("There are no usable training rows.")
     return examples.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
 def _fit(
-    estimator: GBTRegressor | RandomForestClassifier,
+    estimator: RandomForestClassifier,
     examples: DataFrame,
     keys: list[str],
     scaler: Scaler,
