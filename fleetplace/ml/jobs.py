@@ -190,7 +190,7 @@ def latency_interval_coverage(
 ) -> DataFrame:
     """Follow day by day how much fixed and daily recalibrated intervals cover, and store the next day's margins."""
     training, model = FleetModels(Fleet(spark, data_dir), models_dir).with_its_split(LATENCY)
-    rolling = coverage.RollingCalibration(training.counted_predictions(model).where("is_test"), level, window_days)
+    rolling = coverage.RollingCalibration(training.held_out_predictions(model), level, window_days)
     write_table(rolling.next_margins(), output_folder(spark, output_dir), coverage.NEXT_MARGINS)
     return rolling.coverage()
 

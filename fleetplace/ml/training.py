@@ -58,7 +58,14 @@ class LatencyTraining:
 
     def counted_predictions(self, model: Model) -> DataFrame:
         """Each distinct usable record on each side of the split, with its ``prediction`` and its ``copies`` there."""
-        scored = model.predict(self.features.attach(self._records).where(all_finite(LATENCY_FEATURES)))
+        return self._scored(self._records, model)
+
+    def held_out_predictions(self, model: Model) -> DataFrame:
+        """The ``counted_predictions`` of the test side."""
+        return self._scored(self._records.where("is_test"), model)
+
+    def _scored(self, records: DataFrame, model: Model) -> DataFrame:
+        scored = model.predict(self.features.attach(records).where(all_finite(LATENCY_FEATURES)))
         return materialize(scored.select(*PLACEMENT_KEY, LATENCY_LABEL, "is_test", "prediction", "copies"))
 
     def _predictions(self, model: Model) -> DataFrame:
