@@ -1,9 +1,11 @@
 """Live tables fed by the stream of hourly request counts."""
 
+import math
+from collections import Counter
 from functools import cached_property
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DateType, StructField, StructType
@@ -17,6 +19,9 @@ from fleetplace.sources.replacement import replace_one
 from fleetplace.sources.versioned import LayeredTable, PartitionedTable
 from fleetplace.streaming.live import LiveTable
 
+# A task of the ingest takes enough rows for a file of useful size, and few enough to compare them in memory.
+_FEWEST_ROWS_PER_TASK, _MOST_ROWS_PER_TASK = 100_000, 750_000
+
 
 class TrafficIngest(LiveTable):
     """Every distinct valid count exactly once, in a plain Parquet table partitioned by ``day``.
@@ -50,29 +55,40 @@ class TrafficIngest(LiveTable):
         return self._read_partitions("quarantine", TRAFFIC_PATTERNS)
 
     def _append_unseen(self, valid: DataFrame) -> None:
-        stored = self._stored_like(valid)
+        self._unseen(valid).write.parquet(f"{self.path}/rows", "append", "day")
+
+    def _unseen(self, valid: DataFrame) -> DataFrame:
+        """The distinct rows that are not stored yet. One shuffle both brings copies together and gathers the days."""
+        figures = F.count("*").alias("size"), F.approx_count_distinct(F.xxhash64(*valid.columns), 0.15).alias("unique")
+        hours = valid.groupBy("day", _clock_hour().alias("clock_hour")).agg(*figures).collect()
+        stored = self._stored_like(valid, hours)
+        sizes = Counter(dict(stored.groupBy("day").count().collect()))
+        # Copies of one row would all go to one task, so a flood of them is first thinned out where it is read.
+        floods = {row.clock_hour for row in hours if row.size > 2 * row.unique + _FEWEST_ROWS_PER_TASK}
+        for row in hours:
+            sizes[row.day] += row.unique if row.clock_hour in floods else row.size
+        is_flooded = _clock_hour().isin(floods)
+        arrived = valid.where(~is_flooded).unionByName(valid.where(is_flooded).distinct()) if floods else valid
         # One aggregation drops both the repeats within the batch and the rows that are stored already.
-        unseen = (
+        return (
             stored.withColumn("is_stored", F.lit(True))
-            .unionByName(valid.withColumn("is_stored", F.lit(False)))
-            .groupBy(*valid.columns)
+            .unionByName(arrived.withColumn("is_stored", F.lit(False)))
+            .transform(_deal_by_day, sizes, valid.columns)
+            .groupBy("task", *valid.columns)
             .agg(F.max("is_stored").alias("is_stored"))
             .where(~F.col("is_stored"))
-            .drop("is_stored")
+            .select(*valid.columns)
         )
-        unseen.hint("rebalance", "day").write.parquet(f"{self.path}/rows", "append", "day")
 
-    def _stored_like(self, valid: DataFrame) -> DataFrame:
+    def _stored_like(self, valid: DataFrame, hours: list[Row]) -> DataFrame:
         """The stored rows that the batch may repeat, picked without a shuffle.
 
         They are all rows of the batch's busy hours. Its other hours, as many as are safe to broadcast, hold the
         late rows; of those hours only the stored rows with the same keys are taken.
         """
-        hour, keys = F.floor(epoch_seconds() / SECONDS_PER_HOUR), [*DEPLOYMENT, "timestamp"]
-        hours = valid.groupBy("day", hour.alias("hour")).count().collect()
-        hours.sort(key=lambda row: row["count"])
-        reached = accumulate(row["count"] for row in hours)
-        is_busy = hour.isin([row.hour for row, rows in zip(hours, reached, strict=True) if rows > MAX_BROADCAST_ROWS])
+        hours, keys = sorted(hours, key=lambda row: row.size), [*DEPLOYMENT, "timestamp"]
+        reached = zip(hours, accumulate(row.size for row in hours), strict=True)
+        is_busy = _clock_hour().isin([row.clock_hour for row, rows in reached if rows > MAX_BROADCAST_ROWS])
         stored = self._read_partitions("rows", self._SCHEMA, {f"day={row.day}" for row in hours})
         late = F.broadcast(valid.where(~is_busy).select(*keys))
         return stored.where(is_busy).unionByName(stored.where(~is_busy).join(late, keys, "semi"))
@@ -159,6 +175,24 @@ class InstanceLoad(LiveTable):
         return matched.withColumn("requests_per_instance", F.col("total_requests") / F.col("instances"))
 
 
+def _clock_hour() -> Column:
+    return F.floor(epoch_seconds() / SECONDS_PER_HOUR)
+
+
+def _deal_by_day(rows: DataFrame, sizes: Counter, keys: list[str]) -> DataFrame:
+    """Shuffle rows to even tasks, numbered in ``task``, given the rows of each ``day``. Equal keys stay together.
+
+    The days are laid end to end and cut into equal parts, so a large day is shared out and a small one makes one file.
+    """
+    spark, days, in_all = rows.sparkSession, sorted(sizes), max(sizes.total(), 1)
+    busy_cores = min(spark.sparkContext.defaultParallelism, in_all // _FEWEST_ROWS_PER_TASK)
+    tasks, lengths = max(math.ceil(in_all / _MOST_ROWS_PER_TASK), busy_cores), [sizes[day] for day in days]
+    spans = small_frame(spark, zip(days, lengths, accumulate(lengths), strict=True), "day date, length long, stop long")
+    place = F.col("stop") - 1 - F.pmod(F.xxhash64(*keys), "length")
+    task = (place / math.ceil(in_all / tasks)).cast("int").alias("task")
+    return rows.join(F.broadcast(spans), "day").select(*rows.columns, task).repartitionById(tasks, F.col("task"))
+
+
 def _daily_load(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*DEPLOYMENT, "day").agg(
         F.sum("total_requests").alias("total_requests"), F.max("instances").alias("instances")

@@ -1,5 +1,7 @@
 """Live tables resume after a stop and take late rows into account."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,6 +18,7 @@ from tests.support import (
     Stop,
     assert_rows,
     at,
+    physical_plan,
     rows_of,
     sql_rows,
     stopping_before_publish,
@@ -135,6 +138,23 @@ def test_ingest_drops_late_redeliveries_and_quarantines_invalid_rows(spark, tmp_
     assert_rows(live.quarantined(), [reset, (None, None, None, None, None)])
 
 
+@pytest.mark.usefixtures("large_tables")
+@pytest.mark.parametrize(("copies", "shuffles"), [(1, 1), (2_000, 2)])
+def test_ingest_shuffles_once_and_only_a_flood_twice(spark, tmp_path, monkeypatch, copies, shuffles):
+    for bound in ("_FEWEST_ROWS_PER_TASK", "_MOST_ROWS_PER_TASK"):
+        monkeypatch.setattr(f"fleetplace.streaming.traffic.{bound}", 200)
+    times = [at("2025-03-03 12:00")] * 900 + [at("2025-03-04 01:00")] * 50 + [at("2025-03-05 01:00")] * 50
+    rows, live = [(1, "a", None, count, time) for count, time in enumerate(times)], TrafficIngest(spark, str(tmp_path))
+    live.apply_batch(table(spark, "traffic_patterns", rows[::2]), 0)
+    assert len(list(tmp_path.glob("*/rows/day=*/*.parquet"))) == 3 + 1 + 1
+
+    batch = table(spark, "traffic_patterns", rows + rows[-1:] * copies)
+    unseen = live._unseen(batch.selectExpr("*", "date(timestamp) AS day"))
+
+    assert len(re.findall(r"^\(\d+\) Exchange", physical_plan(unseen), re.MULTILINE)) == shuffles
+    assert_rows(unseen.drop("day"), rows[1::2])
+
+
 def test_a_late_probe_withdraws_an_alert(spark, tmp_path):
     bands = table(spark, "latency_bands", [("b", "a", 10.0, 50.0)])
     feed, live = Feed(spark, tmp_path, "regional_latency"), LatencyAlerts(spark, str(tmp_path), bands)
