@@ -2,7 +2,7 @@
 
 The model is fitted as it would have been one, two or more weeks ago, and scored on each week that followed. It sees no
 label, count or probe from after its cutoff. The placement history is read once, into one row per deployment, size and
-week, from which all fits and errors follow exactly.
+week, from which all fits and errors follow exactly. One pass over the traffic gives its features at every cutoff.
 """
 
 from datetime import date, timedelta
@@ -46,11 +46,10 @@ def backtest_latency_model(
     if last_day is None or cutoffs < 1:
         return no_rows
     weeks = materialize(_weekly_labels(records, last_day))
+    days = [last_day - timedelta(weeks=age) for age in range(1, cutoffs + 1)]
+    known = [F.col("timestamp") < local_time(cutoff + timedelta(days=1)) for cutoff in days]
 
-    def errors(age: int) -> DataFrame:
-        cutoff = last_day - timedelta(weeks=age)
-        is_known = F.col("timestamp") < local_time(cutoff + timedelta(days=1))
-        features = LatencyFeatures.of(services, traffic.where(is_known), latency.where(is_known)).stored()
+    def errors(age: int, cutoff: date, is_known: Column, features: LatencyFeatures) -> DataFrame:
         examples = latency_examples(weeks.where(is_known), features)
         if examples.isEmpty():
             return no_rows
@@ -63,7 +62,8 @@ def backtest_latency_model(
         groups = boost(examples, settings).predict(tested).groupBy(F.lit(cutoff), ahead, ~present("so_far"))
         return groups.agg(F.sum("copies"), _rmse(prediction), bias, _rmse(baseline)).toDF(*no_rows.columns)
 
-    return stack(run_together(spark, *(partial(errors, age) for age in range(1, cutoffs + 1))))
+    fits = zip(days, known, LatencyFeatures.within(services, traffic, latency, known), strict=True)
+    return stack(run_together(spark, *(partial(errors, age, *fit) for age, fit in enumerate(fits, 1))))
 
 
 def _weekly_labels(records: DataFrame, last_day: date) -> DataFrame:

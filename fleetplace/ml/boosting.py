@@ -2,7 +2,8 @@
 
 ``GBTRegressor`` keeps several objects for every example, and caches new ones for every tree. Here the examples are
 cached as blocks of arrays, and a level of a tree is one job of few tasks. Bins, gains and ties follow MLlib's rules, so
-the trees are those that it would grow, and they are returned as its model.
+the trees are those that it would grow, and they are returned as its model. Of two children of a large node only the
+lighter is added up; the other has what is left of their parent's sums.
 """
 
 import json
@@ -25,6 +26,10 @@ cloudpickle.register_pickle_by_value(histograms)
 _SAMPLE_FOR_CUTS = 10_000
 _NODES_PER_PASS = 64
 _SUMS_PER_MERGE = 64
+# Lighter nodes are always added up: their splits often tie, and then MLlib's rounding decides.
+_MIN_DERIVED_WEIGHT = 50_000
+# So is a node with less than this share of its parent's squares, which a difference would blur.
+_MIN_DERIVED_SQUARES = 1e-3
 # After so many trees the predictions are made anew from the first blocks, which keeps their lineage short.
 _TREES_PER_CHAIN = 10
 _SAVED_NODES = (
@@ -106,11 +111,16 @@ def _cuts(values: np.ndarray, weights: np.ndarray, expected_weight: float, bins:
 def _grow_tree(blocks: RDD, cuts: list[np.ndarray], depth: int, factor: float) -> _Tree:
     width, first_varying = max(map(len, cuts)) + 1, np.argmax([len(own) > 0 for own in cuts])
     merges = max(math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_MERGE)), 1)
-    splits, gains, sums, levels, waiting = [], [], [], [0], [0]
+    splits, gains, sums, levels, waiting, parents = [], [], [], [0], [0], {}
     while waiting:
         nodes, waiting = waiting[:_NODES_PER_PASS], waiting[_NODES_PER_PASS:]
-        by_bin = blocks.map(partial(histograms.sums, splits[:], nodes, width, factor)).treeReduce(add, merges)
-        for node, left in zip(nodes, by_bin.cumsum(axis=-1), strict=True):
+        derived = [node for node in nodes if node in parents and _sibling(node) in nodes]
+        asked = [node for node in nodes if node not in derived]
+        added_up = blocks.map(partial(histograms.sums, splits[:], asked, width, factor)).treeReduce(add, merges)
+        by_bin = dict(zip(asked, added_up, strict=True))
+        by_bin |= {node: _rest(parents.pop(node), by_bin[_sibling(node)]) for node in derived}
+        for node in nodes:
+            left = by_bin[node].cumsum(axis=-1)
             right = left[..., -1:] - left
             sums = sums or [(left + right)[:, first_varying, 0]]
             options = _gains(sums[node], left, right)
@@ -124,9 +134,21 @@ def _grow_tree(blocks: RDD, cuts: list[np.ndarray], depth: int, factor: float) -
                 levels.append(levels[node] + 1)
                 if levels[-1] < depth and abs(_variance(sums[-1])) >= np.finfo(float).eps:
                     waiting.append(len(sums) - 1)
+            heavier = len(sums) - (2 if sums[-2][0] > sums[-1][0] else 1)
+            if sums[heavier][0] >= _MIN_DERIVED_WEIGHT and sums[heavier][2] >= _MIN_DERIVED_SQUARES * sums[node][2]:
+                parents[heavier] = by_bin[node]
     return _Tree(splits, gains, np.array(sums))
 
 
+def _sibling(node: int) -> int:
+    return node + 1 if node % 2 else node - 1
+
+
+def _rest(whole: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """The sums by power, feature and bin that a part leaves. A bin without weight keeps no rounding error."""
+    return np.where(whole[0] > part[0], whole - part, 0.0)
+
+
 def _gains(parent: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """By how much each split lowers the variance. One that leaves a side empty is no option."""
     weight = left[0] + right[0]

@@ -9,7 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetplace.functions.numeric import is_finite, is_true, present
-from fleetplace.operators.features import outbound_latency, regions_per_service, traffic_features
+from fleetplace.operators.features import (
+    outbound_latency,
+    regions_per_service,
+    traffic_features,
+    traffic_features_within,
+)
 from fleetplace.operators.ordering import exact_median
 from fleetplace.operators.skew import Salting
 from fleetplace.runtime import broadcast_if_small, materialize, materialize_all
@@ -75,6 +80,19 @@ class LatencyFeatures:
         """The features that follow from the base tables."""
         return cls(services, traffic_features(traffic, by), outbound_latency(latency, by), by)
 
+    @classmethod
+    def within(
+        cls, services: DataFrame, traffic: DataFrame, latency: DataFrame, parts: Sequence[Column]
+    ) -> list["LatencyFeatures"]:
+        """The stored features of the traffic and probes that meet each condition. The traffic is read once for all."""
+        named = {f"part_{number}": part for number, part in enumerate(parts)}
+        probes = (outbound_latency(latency.where(part)) for part in parts)
+        stats, *outbound = materialize_all(traffic_features_within(traffic, named), *probes)
+        return [
+            cls(services, stats.where(present(name)).select(*DEPLOYMENT, f"{name}.*"), own)
+            for name, own in zip(named, outbound, strict=True)
+        ]
+
     def stored(self) -> "LatencyFeatures":
         """The same features, computed now, for attaching more than once."""
         return LatencyFeatures(self.services, *materialize_all(self.traffic_stats, self.outbound), self.by)

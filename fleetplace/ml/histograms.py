@@ -24,8 +24,10 @@ def pack(cuts: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]) -> Itera
 
 
 def unpack(cuts: Sequence[np.ndarray], row: Sequence[bytes]) -> tuple:
-    """The block of a packed row, before the first tree."""
+    """The block of a packed row, before the first tree. Every pass reads it, so whole weights are kept narrow."""
     label, weight = map(np.frombuffer, row[1:])
+    if np.array_equal(narrow := weight.astype(np.min_scalar_type(int(weight.max()))), weight):
+        weight = narrow
     return np.frombuffer(row[0], _bin_type(cuts)).reshape(len(cuts), -1), label, weight, np.zeros(len(label))
 
 
@@ -43,15 +45,19 @@ def sums(splits: list, nodes: Sequence[int], width: int, factor: float, block: t
     The target is the residual times ``factor``.
     """
     bins, label, weight, prediction = block
-    target, size = factor * (label - prediction), len(nodes) * width
+    residual, size = label - prediction, len(nodes) * width
     offsets = np.full(2 * len(splits) + 1, size)
     offsets[nodes] = np.arange(0, size, width)
-    offsets, amounts = offsets.take(_nodes_reached(bins, splits)), (weight, weight * target, weight * target * target)
+    offsets = offsets.take(_nodes_reached(bins, splits))
+    if len(asked := np.flatnonzero(offsets < size)) < len(offsets):
+        bins, weight, residual, offsets = (values.take(asked, axis=-1) for values in (bins, weight, residual, offsets))
+    weight, target = weight.astype(float), factor * residual
+    amounts = weight, weight * target, weight * target * target
     found = np.empty((len(nodes), len(amounts), len(bins), width))
     for feature, own in enumerate(bins):
         cells = offsets + own
         for power, amount in enumerate(amounts):
-            found[:, power, feature] = np.bincount(cells, amount, size)[:size].reshape(-1, width)
+            found[:, power, feature] = np.bincount(cells, amount, size).reshape(-1, width)
     return found
 
 

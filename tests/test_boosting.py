@@ -1,12 +1,14 @@
 """Boosting on blocks of arrays grows the trees that MLlib grows, without its shuffles and checkpoints."""
 
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
-from fleetplace.ml import models
+from fleetplace.ml import boosting, histograms, models
 from fleetplace.ml.datasets import LATENCY_FEATURES
 from fleetplace.runtime import materialize
 
@@ -49,3 +51,27 @@ def test_a_level_of_a_tree_takes_one_stage(spark):
         planned = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
         stages.append(sum(bool(stage and stage.numCompletedTasks) for stage in map(tracker.getStageInfo, planned)))
     assert stages[1] - stages[0] == 3 * 2
+
+
+def test_only_the_lighter_child_of_a_large_node_is_added_up(monkeypatch):
+    draw, asked = np.random.default_rng(0), []
+    bins = draw.integers(0, 16, (3, 5_000), np.uint8)
+    block = bins, np.sin(bins[0]) + bins[1] / 9 + draw.random(5_000), draw.integers(500, 900, 5_000), np.zeros(5_000)
+
+    def one_block(sums):
+        asked.append(len(found := sums(block)))
+        return SimpleNamespace(treeReduce=lambda *_: found)
+
+    blocks, cuts = SimpleNamespace(getNumPartitions=lambda: 1, map=one_block), [np.arange(15.0)] * 3
+    tree = boosting._grow_tree(blocks, cuts, depth=4, factor=2.0)
+    assert asked == [1, 1, 2, 4]
+
+    monkeypatch.setattr(boosting, "_MIN_DERIVED_WEIGHT", np.inf)
+    plain = boosting._grow_tree(blocks, cuts, depth=4, factor=2.0)
+    assert tree.splits == plain.splits and tree.sums == pytest.approx(plain.sums, rel=1e-9)
+
+
+@pytest.mark.parametrize(("weights", "size"), [([1.0, 255.0], 1), ([1.0, 70_000.0], 4), ([0.5, 2.0], 8)])
+def test_weights_are_kept_exactly_in_the_least_room(weights, size):
+    kept = histograms.unpack([np.zeros(1)], (bytes(2), bytes(16), np.array(weights).tobytes()))[2]
+    assert (kept.tolist(), kept.itemsize) == (weights, size)
