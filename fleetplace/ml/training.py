@@ -15,6 +15,7 @@ from fleetplace.ml.datasets import (
     LatencyFeatures,
     all_finite,
     feature_matrix,
+    fill_missing,
     strategy_training_set,
 )
 from fleetplace.ml.evaluation import classification_report, regression_metrics
@@ -22,8 +23,9 @@ from fleetplace.ml.models import DEFAULT_SETTINGS, Model, TreeSettings, fit_late
 from fleetplace.ml.splits import counted_split, stratified_split, unfold_copies
 from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
 from fleetplace.operators.reports import class_distribution
+from fleetplace.operators.skew import NO_SALTING, Salting
 from fleetplace.runtime import materialize, small_frame
-from fleetplace.schemas import PLACEMENT_KEY
+from fleetplace.schemas import DEPLOYMENT, PLACEMENT_KEY
 
 
 @dataclass
@@ -65,7 +67,11 @@ class LatencyTraining:
         return self._scored(self._records.where("is_test"), model)
 
     def _scored(self, records: DataFrame, model: Model) -> DataFrame:
-        scored = model.predict(self.features.attach(records).where(all_finite(LATENCY_FEATURES)))
+        """A deployment has the same features on all days with the same instances, so one of them is scored for all."""
+        alike, records = [*DEPLOYMENT, "instances"], fill_missing(records, ["instances"])
+        usable = self.features.attach(records.dropDuplicates(alike), NO_SALTING).where(all_finite(LATENCY_FEATURES))
+        predictions = materialize(model.predict(usable).select(*alike, "prediction"))
+        scored = Salting.for_records(records).join(records, predictions, alike, "inner", nulls_match=True)
         return materialize(scored.select(*PLACEMENT_KEY, LATENCY_LABEL, "is_test", "prediction", "copies"))
 
     def _predictions(self, model: Model) -> DataFrame:

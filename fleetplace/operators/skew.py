@@ -45,10 +45,12 @@ class Salting:
         hot = salts.collect()
         return cls(F.broadcast(small_frame(spark, hot, salts.schema)) if hot else None, counts.columns[0])
 
-    def join(self, records: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    def join(
+        self, records: DataFrame, details: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
+    ) -> DataFrame:
         """An inner, left, semi or anti join on keys that include ``key``. Hot details are copied for each salt."""
         if self.hot_keys is None:
-            return records.join(details, list(keys), how)
+            return _join(records, details, list(keys), how, nulls_match)
         # Longer than any column's name, so that none can clash with the two added here.
         salt = "_" * max(map(len, [*records.columns, *details.columns])) + "salt"
         salts = f"{salt}s"
@@ -62,7 +64,7 @@ class Salting:
         # The partition number parts exact copies of a row. Unlike a random salt, it is the same on a retry.
         salted = with_salt(records, F.pmod(F.xxhash64(*hashable, F.spark_partition_id()), count))
         copied = with_salt(details, F.explode(F.sequence(F.lit(0), count - 1)))
-        return salted.join(copied, [*keys, salt], how).drop(salt)
+        return _join(salted, copied, [*keys, salt], how, nulls_match).drop(salt)
 
 
 # For rows that were aggregated, so that no key has many.
@@ -75,3 +77,11 @@ def lookup(records: DataFrame, table: DataFrame, key: str, how: str = "inner") -
     if table.count() <= MAX_BROADCAST_ROWS * (_IDS_PER_ROW if is_bare_ids else 1):
         return records.join(F.broadcast(table), key, how)
     return Salting.for_records(records, key).join(records, table, [key], how)
+
+
+def _join(records: DataFrame, details: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:
+    if not nulls_match:
+        return records.join(details, keys, how)
+    others = {name: f"_other_{name}" for name in keys}
+    is_match = [F.col(name).eqNullSafe(F.col(other)) for name, other in others.items()]
+    return records.join(details.withColumnsRenamed(others), is_match, how).drop(*others.values())

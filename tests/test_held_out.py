@@ -1,5 +1,6 @@
 """The coverage of intervals is judged on held-out records, so only those are scored."""
 
+from itertools import product
 from types import SimpleNamespace
 from unittest.mock import patch
 
@@ -7,8 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetplace.ml import coverage, jobs
+from fleetplace.ml.datasets import LatencyFeatures
 from fleetplace.ml.fleet_models import FleetModels
-from tests.support import Stop
+from fleetplace.ml.splits import unfold_copies
+from fleetplace.ml.training import LatencyTraining
+from fleetplace.operators import skew
+from fleetplace.schemas import PLACEMENT_KEY
+from tests.support import INF, Stop, assert_rows, at, table
 
 
 def test_coverage_scores_no_training_record(spark, messy_dir, monkeypatch):
@@ -23,3 +29,24 @@ def test_coverage_scores_no_training_record(spark, messy_dir, monkeypatch):
     with patch.object(coverage, "RollingCalibration", side_effect=Stop), pytest.raises(Stop):
         jobs.latency_interval_coverage(spark, messy_dir)
     assert sides == {True}
+
+
+@pytest.mark.parametrize("rows_per_salt", [10, 10_000])
+def test_a_deployment_is_scored_once_for_each_of_its_sizes(spark, monkeypatch, rows_per_salt):
+    monkeypatch.setattr(skew, "_MIN_ROWS_PER_SALT", rows_per_salt)
+    sizes, scored = list(product((1, 2, None), ("a", None), (3, 0, None))), []
+    days = [at(f"2025-03-{day}") for day in (10, 10, *range(11, 20))]
+    placement = [(key, region, day, instances, 1.0, 0.0) for key, region, instances in sizes for day in days]
+    services = table(spark, "services", [{"service_id": 1, "cpu_cores": 20.0}, {"service_id": 2, "cpu_cores": INF}])
+    features = LatencyFeatures.of(services, table(spark, "traffic_patterns", []), table(spark, "regional_latency", []))
+
+    def predict(rows):
+        scored.append(rows.count())
+        return rows.withColumn("prediction", F.col("cpu_cores") + F.col("instances"))
+
+    training = LatencyTraining(table(spark, "service_placement", placement), features)
+    found = unfold_copies(training.counted_predictions(SimpleNamespace(predict=predict)))
+
+    expected = [(*row[:3], 20.0 * (row[0] == 1) + (row[3] or 0)) for row in placement if row[0] != 2]
+    assert_rows(found.select(*PLACEMENT_KEY, "prediction"), expected)
+    assert scored == [8]
