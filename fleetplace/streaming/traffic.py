@@ -61,8 +61,10 @@ class TrafficIngest(LiveTable):
         """The distinct rows that are not stored yet. One shuffle both brings copies together and gathers the days."""
         figures = F.count("*").alias("size"), F.approx_count_distinct(F.xxhash64(*valid.columns), 0.15).alias("unique")
         hours = valid.groupBy("day", _clock_hour().alias("clock_hour")).agg(*figures).collect()
-        stored = self._stored_like(valid, hours)
-        sizes = Counter(dict(stored.groupBy("day").count().collect()))
+        late, busy = _late_and_busy(hours)
+        stored = self._stored_like(valid, late, busy)
+        # Of late hours only copies of arriving rows are taken. They join those rows' groups, and need no room.
+        sizes = Counter(dict(self._stored_days(busy).where(_is_within(busy)).groupBy("day").count().collect()))
         # Copies of one row would all go to one task, so a flood of them is first thinned out where it is read.
         floods = {row.clock_hour for row in hours if row.size > 2 * row.unique + _FEWEST_ROWS_PER_TASK}
         for row in hours:
@@ -80,18 +82,18 @@ class TrafficIngest(LiveTable):
             .select(*valid.columns)
         )
 
-    def _stored_like(self, valid: DataFrame, hours: list[Row]) -> DataFrame:
-        """The stored rows that the batch may repeat, picked without a shuffle.
+    def _stored_like(self, valid: DataFrame, late: list[Row], busy: list[Row]) -> DataFrame:
+        """The stored rows that the batch may repeat, picked in one scan and without a shuffle.
 
-        They are all rows of the batch's busy hours. Its other hours, as many as are safe to broadcast, hold the
-        late rows; of those hours only the stored rows with the same keys are taken.
+        They are all rows of the batch's busy hours, and those with the hash of one of its late rows. The hash
+        only narrows the search: rows are compared in full afterwards.
         """
-        hours, keys = sorted(hours, key=lambda row: row.size), [*DEPLOYMENT, "timestamp"]
-        reached = zip(hours, accumulate(row.size for row in hours), strict=True)
-        is_busy = _clock_hour().isin([row.clock_hour for row, rows in reached if rows > MAX_BROADCAST_ROWS])
-        stored = self._read_partitions("rows", self._SCHEMA, {f"day={row.day}" for row in hours})
-        late = F.broadcast(valid.where(~is_busy).select(*keys))
-        return stored.where(is_busy).unionByName(stored.where(~is_busy).join(late, keys, "semi"))
+        row_hash = F.xxhash64(*TRAFFIC_PATTERNS.names)
+        late_hashes = F.broadcast(valid.where(_is_within(late)).select(row_hash))
+        return self._stored_days(late + busy).where(_is_within(busy) | row_hash.isin(late_hashes))
+
+    def _stored_days(self, hours: list[Row]) -> DataFrame:
+        return self._read_partitions("rows", self._SCHEMA, {f"day={row.day}" for row in hours})
 
     def _read_partitions(self, table: str, schema: StructType, wanted: set[str] | None = None) -> DataFrame:
         """All partitions of a table, or some by folder name. The files of the others are not even listed."""
@@ -179,6 +181,17 @@ def _clock_hour() -> Column:
     return F.floor(epoch_seconds() / SECONDS_PER_HOUR)
 
 
+def _is_within(hours: list[Row]) -> Column:
+    return _clock_hour().isin([row.clock_hour for row in hours])
+
+
+def _late_and_busy(hours: list[Row]) -> tuple[list[Row], list[Row]]:
+    """A batch's smallest hours, which hold its late rows, as many as are safe to broadcast; and all its other hours."""
+    hours = sorted(hours, key=lambda row: row.size)
+    num_late = sum(rows <= MAX_BROADCAST_ROWS for rows in accumulate(row.size for row in hours))
+    return hours[:num_late], hours[num_late:]
+
+
 def _deal_by_day(rows: DataFrame, sizes: Counter, keys: list[str]) -> DataFrame:
     """Shuffle rows to even tasks, numbered in ``task``, given the rows of each ``day``. Equal keys stay together.
 

@@ -155,6 +155,33 @@ def test_ingest_shuffles_once_and_only_a_flood_twice(spark, tmp_path, monkeypatc
     assert_rows(unseen.drop("day"), rows[1::2])
 
 
+@pytest.mark.usefixtures("large_tables")
+@pytest.mark.parametrize("broadcast_rows", [0, 5, 100])
+def test_ingest_scans_the_stored_rows_once_for_late_and_busy_hours(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("fleetplace.streaming.traffic.MAX_BROADCAST_ROWS", broadcast_rows)
+    dawn, noon, live = at("2025-03-03 05:00"), at("2025-03-04 12:00"), TrafficIngest(spark, str(tmp_path))
+    stored = [(1, "a", None, 5, dawn), (1, "", 5, 0, dawn), *((1, "a", 12, count, noon) for count in range(10))]
+    live.apply_batch(table(spark, "traffic_patterns", stored), 0)
+
+    new = [(1, "a", 5, 5, dawn), (1, "a", None, 6, dawn), (1, "a", None, 5, noon)]
+    batch = table(spark, "traffic_patterns", stored + new + new[:1])
+    unseen = live._unseen(batch.selectExpr("*", "date(timestamp) AS day"))
+
+    assert len(re.findall(r"^\(\d+\) Scan parquet", physical_plan(unseen), re.MULTILINE)) == 1
+    assert len(re.findall(r"^\(\d+\) Exchange", physical_plan(unseen), re.MULTILINE)) == 1
+    assert_rows(unseen.drop("day"), new)
+
+
+def test_ingest_reads_no_stored_day_to_size_a_batch_of_late_rows(spark, tmp_path):
+    rows, live = [(1, "a", None, count, at("2025-03-03")) for count in range(3)], TrafficIngest(spark, str(tmp_path))
+    live.apply_batch(table(spark, "traffic_patterns", rows), 0)
+    # The stored files are deliberately corrupted, so that reading them fails.
+    for path in stored_rows(tmp_path / live.name / "rows"):
+        path.write_text("not Parquet")
+
+    live._unseen(table(spark, "traffic_patterns", rows).selectExpr("*", "date(timestamp) AS day"))
+
+
 def test_a_late_probe_withdraws_an_alert(spark, tmp_path):
     bands = table(spark, "latency_bands", [("b", "a", 10.0, 50.0)])
     feed, live = Feed(spark, tmp_path, "regional_latency"), LatencyAlerts(spark, str(tmp_path), bands)
