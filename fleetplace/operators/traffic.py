traffic_anomalies: sum hours and compare peers after one shuffle

Symptom: The job shuffled six times the size of its input.
Evidence: Nearly every count is alone in its hour, so summing first turned 12.1 million rows into 10.8 million, and these were shuffled twice: 146 MB for the sums and 183 MB for the peer window.
Fix: Counts are shuffled once, by deployment and hour of the day, which serves both steps. A counting pass finds the tasks that repeated reports would more than double, and only their rows are summed beforehand, so a hot key cannot fill one task.
Effect: at 1 GB of input CPU 788 -> 782 s, shuffle 4.44 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 1.61 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 738 -> 537 MB; at 6 GB of input CPU 3436 -> 3430 s, shuffle 27.06 -> 12.68 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 9.63 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 738 -> 570 MB; with hot keys, at 1 GB of input CPU 772 -> 749 s, shuffle 3.74 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 1.58 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 671 -> 470 MB.

@@ -4,23 +4,26 @@ Raw counts are summed per hour or day first. What a window sees of one service i
 calendar, however many front ends report for it.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetplace.functions.calendar import DAYS_PER_WEEK, day_of, hour_start, week_start
 from fleetplace.functions.numeric import finite_or_null, or_zero, present, total
-from fleetplace.runtime import broadcast_if_small
+from fleetplace.runtime import broadcast_if_small, parallelism
 from fleetplace.schemas import DEPLOYMENT
 
 # HyperLogLog sketches of 2**14 registers have a standard error of 0.8%.
 SKETCH_BITS = 14
+# A task that sums hours and then sorts them fills two hash tables and a sort buffer. It therefore takes a fraction
+# of the usual shuffle partition, unless that would leave it too few rows to be worth starting.
+_PARTS_PER_PARTITION, _FEWEST_ROWS_PER_TASK = 6, 100_000
 
 
-def hourly_requests(traffic: DataFrame) -> DataFrame:
-    """``requests`` summed per service, region and clock hour (``hour_start``)."""
+def hourly_requests(traffic: DataFrame, *by: Column) -> DataFrame:
+    """``requests`` summed per service, region, clock hour (``hour_start``) and any further keys."""
     return (
         traffic.where(present(*DEPLOYMENT, "requests", "timestamp"))
-        .groupBy(*DEPLOYMENT, hour_start().alias("hour_start"))
+        .groupBy(*DEPLOYMENT, hour_start().alias("hour_start"), *by)
         .agg(F.sum("requests").alias("requests"))
     )
 
@@ -64,8 +67,7 @@ def traffic_anomalies(traffic: DataFrame, min_peers: int = 8, max_deviations: fl
     excess = F.col("requests") - F.col("median_requests")
     deviation = F.col("median_deviation")
     return (
-        hourly_requests(traffic)
-        .withColumn("hour", F.hour("hour_start"))
+        hourly_requests(_deal_to_peers(traffic), F.hour("timestamp").alias("hour"))
         .withColumn("num_peers", F.count("*").over(peers))
         .where(F.col("num_peers") >= min_peers)
         .withColumn("median_requests", F.median("requests").over(peers))
@@ -122,3 +124,21 @@ def cost_rollup(traffic: DataFrame, regions: DataFrame) -> DataFrame:
         .where(present("provider") | (F.col("level") == "total"))
         .select("level", "provider", "region", "week_start", *figures)
     )
+
+
+def _deal_to_peers(traffic: DataFrame) -> DataFrame:
+    """Shuffle counts by deployment and hour of the day, which serves both the hourly sums and a window over them.
+
+    A count that is alone in its hour gains nothing from being summed first. But where repeated reports more than
+    double a task's share of the keys, as those of a service with many front ends may, they are summed on the way.
+    """
+    counts = traffic.where(present(*DEPLOYMENT, "requests", "timestamp")).select(*DEPLOYMENT, "timestamp", "requests")
+    peers, parts = [*DEPLOYMENT, F.hour("timestamp")], _PARTS_PER_PARTITION * parallelism(traffic.sparkSession)
+    part = F.pmod(F.hash(*peers), parts)
+    hours = F.approx_count_distinct(F.xxhash64(*DEPLOYMENT, hour_start()), 0.15)
+    loads = counts.groupBy(part.alias("part")).agg(F.count("*").alias("size"), hours.alias("hours")).collect()
+    if crowded := [load.part for load in loads if load.size > 2 * load.hours]:
+        summed = hourly_requests(counts.where(part.isin(crowded))).withColumnRenamed("hour_start", "timestamp")
+        counts = counts.where(~part.isin(crowded)).unionByName(summed)
+    tasks = min(parts, sum(load.size for load in loads) // _FEWEST_ROWS_PER_TASK + 1)
+    return counts.repartition(tasks, *peers)

@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetplace import runtime
+from fleetplace.definitions import sql_for
 from fleetplace.operators import jobs as operator_jobs
+from fleetplace.operators import traffic
 from fleetplace.operators.skew import NO_SALTING, Salting, lookup
 from fleetplace.plans import jobs as plan_jobs
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, at, physical_plan, sql_rows, table, write_fleet
 
 
 def largest_share(rows):
@@ -77,6 +79,23 @@ def test_partitioning_is_reused(spark, sample_dir, job, most_shuffles):
     assert shuffles(job(spark, sample_dir)) <= most_shuffles
 
 
+@pytest.mark.usefixtures("large_tables")
+@pytest.mark.parametrize(("front_ends", "expected_shuffles"), [(0, 1), (500, 2)])
+def test_anomalies_shuffle_once_and_only_crowded_hours_twice(spark, tmp_path, front_ends, expected_shuffles):
+    usual = list(enumerate([98, 99, 100, -100, 101, 102, 103, 500], start=1))
+    keys = [(service_id, region) for service_id in (*range(20), None) for region in ("a", "A", "", None)]
+    rows = [(*key, None, count, at(f"2025-03-0{day + 1} 02:15")) for key in keys for day, count in usual]
+    rows += [rows[0], (1, "a", 2, None, at("2025-03-10 02:00")), (1, "a", 2, 7, None)]
+    rows += [(2, "a", 2, 1, at(f"2025-03-09 02:{number % 60:02d}")) for number in range(front_ends)]
+    fleet = write_fleet(tmp_path, traffic_patterns=rows)
+
+    anomalies = operator_jobs.traffic_anomalies(spark, fleet)
+
+    assert shuffles(anomalies) == expected_shuffles
+    assert_rows(anomalies, sql_rows(fleet, sql_for(operator_jobs.traffic_anomalies)))
+    assert traffic._deal_to_peers(table(spark, "traffic_patterns", rows)).count() < len(keys) * len(usual)
+
+
 def test_plan_scoring_reads_three_columns_of_traffic_once(spark, sample_dir):
     plan = physical_plan(plan_jobs.plan_metrics(spark, sample_dir))
     assert re.findall(r"traffic_patterns.parquet\]\n(.*)\n(.*)", plan) == [
