@@ -7,7 +7,7 @@ it had left behind, and so do all stages after it.
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,9 +44,12 @@ class StagedRun:
     input_dir: str
     output_dir: str
     settings: TreeSettings = DEFAULT_SETTINGS
+    # Summaries of loaded tables that one stage leaves for the next, for the length of one run.
+    _summaries: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def run(self) -> DataFrame:
         """Run the stages that have not finished, and count the rows of the outputs as stored."""
+        self._summaries.clear()
         delivery = Fleet(self.spark, self.input_dir).fingerprint("csv_lines", "cloud_regions")
         loaded = self._finish("load", self.load, f"delivery {delivery}")
         trained = self._finish("train", self.train, f"{loaded} with {self.settings}")
@@ -76,12 +79,17 @@ class StagedRun:
             StrategyTraining(catalog, loaded.placement, self.settings),
         )
         run_together(self.spark, *(partial(training.run, self._models) for training in trainings))
+        self._summaries["traffic"] = features.traffic_stats.withColumnRenamed("avg_requests", "requests")
 
     def compare(self) -> None:
-        """Run the placement experiment on the stored tables, saving both plans and the report."""
+        """Run the placement experiment on the stored tables, saving both plans and the report.
+
+        Of the traffic it needs only each deployment's mean. Training has stored those, so the traffic itself is read
+        again only by a run that resumes here.
+        """
         catalog, loaded = self._loaded()
-        regions = Fleet(self.spark, self.input_dir).regions
-        Experiment.over(catalog, loaded.traffic, loaded.latency, regions).run(self.folder("compare"))
+        traffic, regions = self._summaries.pop("traffic", loaded.traffic), Fleet(self.spark, self.input_dir).regions
+        Experiment.over(catalog, traffic, loaded.latency, regions).run(self.folder("compare"))
 
     def output_counts(self) -> DataFrame:
         """One row per ``stage`` and ``output_name``, with the ``row_count`` read back from it."""

@@ -7,10 +7,12 @@ import pytest
 
 from fleetplace import cli
 from fleetplace.definitions import sql_for
+from fleetplace.experiments.ab_test import Experiment
 from fleetplace.experiments.jobs import comparison_table
 from fleetplace.ml.jobs import model_driven_plan
 from fleetplace.ml.models import TreeSettings
 from fleetplace.ml.store import LATENCY, STRATEGY, ModelStore
+from fleetplace.ml.training import LatencyTraining, StrategyTraining
 from fleetplace.operators.jobs import region_latency_stats
 from fleetplace.plans.jobs import baseline_plan
 from fleetplace.sources.csv_files import read_plans
@@ -85,6 +87,26 @@ def test_a_stopped_run_ends_like_an_unbroken_one(spark, sample_dir, raw_delivery
         assert_rows(found, wanted)
 
 
+def test_the_comparison_reads_the_traffic_again_only_on_resuming(spark, tmp_path, monkeypatch):
+    counts = [(1, "a", 1), (1, "a", 1), (1, "a", 5), (1, "a", None), (1, "", -4), (2, "a", None), (None, "a", 3)]
+    traffic = [(service_id, region, None, requests, None) for service_id, region, requests in [*counts, (3, None, 3)]]
+    write_fleet(tmp_path / "load", traffic_patterns=traffic)
+    write_rows(tmp_path / "load/catalog.parquet", "services", [])
+    demands, run = [], StagedRun(spark, write_fleet(tmp_path / "in"), str(tmp_path))
+    monkeypatch.setattr(Experiment, "run", lambda experiment, folder: demands.append(rows_of(experiment.demand)))
+    for training in (LatencyTraining, StrategyTraining):
+        monkeypatch.setattr(training, "run", lambda training, store: None)
+
+    run.compare()
+    run.train()
+    write_rows(tmp_path / "load/traffic_patterns.parquet", "traffic_patterns", [])
+    run.compare()
+
+    resumed, unbroken = demands
+    assert_rows(resumed, [(1, "a", 7 / 3), (1, "", -4.0)])
+    assert_rows(unbroken, resumed, tolerance=0)
+
+
 @pytest.fixture
 def stages_run(monkeypatch):
     """The stages that were run, each with the name of its input folder, in place of their work."""
